@@ -18,9 +18,14 @@ def as_double(column: ColumnOrName) -> Column:
     return as_column(column).cast("double")
 
 
+def is_finite(column: ColumnOrName) -> Column:
+    """Whether the value is a number other than NaN, which Spark orders above infinity."""
+    return F.abs(as_double(column)) < math.inf
+
+
 def finite(column: ColumnOrName) -> Column:
     """The value in its own type, or null if it is NaN or infinite."""
-    return F.when(F.abs(as_double(column)) < math.inf, as_column(column))
+    return F.when(is_finite(column), as_column(column))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

@@ -1,12 +1,14 @@
 """Typed top-level properties of JSON text."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType, VariantType
 
-from tallywell.functions.columns import ColumnOrName
+from tallywell.functions.columns import ColumnOrName, as_column
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -21,8 +23,8 @@ ACCEPTED_KINDS = {
 _END_MARK = "_end_of_text"
 
 
-def json_object(text: ColumnOrName, keys: Iterable[str]) -> Column:
-    """A struct of the keys' values as variants; null unless the text is exactly one JSON object.
+def json_object(text: ColumnOrName, keys: Collection[str]) -> Column:
+    """A struct of the keys' values as variants, all null unless the text is one JSON object.
 
     Spark stops reading at the end of the first value and so accepts trailing junk. The text is
     therefore read as the first element of an array, whose second must be a closing mark.
@@ -36,8 +38,10 @@ def json_object(text: ColumnOrName, keys: Iterable[str]) -> Column:
         is_whole = (F.size(elements) == 2) & F.get(elements, 1)[_END_MARK]
         return F.when(is_whole, F.get(elements, 0))
 
+    # Text in which no key is spelled out, plainly or by escapes, need not be parsed at all.
+    may_hold_key = reduce(or_, (as_column(text).contains(part) for part in (*keys, "\\")))
     # Binding the parsed array to a lambda's argument has the text parsed once, not once per use.
-    return F.transform(parsed, sole_object)[0]
+    return F.when(may_hold_key, F.transform(parsed, sole_object)[0])
 
 
 def typed_property(value: Column, data_type: str) -> Column:

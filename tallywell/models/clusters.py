@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.numeric import as_double, finite, ratio, sample_variance
+from tallywell.workspace import single_row
 
 # The search stops once no centre moves further than this many standard deviations.
 CENTRE_TOLERANCE = 0.02
@@ -20,11 +21,12 @@ def assign_clusters(df: DataFrame, features: Sequence[str], k: int, seed: int =
     Features are standardised so that each weighs the same. An unknown value counts as average.
     """
     values = [finite(as_double(name)) for name in features]
-    rows, means, deviations = df.agg(
+    moments = df.agg(
         F.count("*"),
         F.array(*(F.avg(value) for value in values)),
         F.array(*(F.sqrt(sample_variance(value)) for value in values)),
-    ).first()
+    )
+    rows, means, deviations = single_row(moments)
     if rows == 0:
         return df.withColumn("cluster", F.lit(0))
     scores = (

@@ -9,17 +9,17 @@ second time without the prices that the first could not explain.
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.functions.numeric import as_double, clamp, finite, lift, mean, ratio, total
+from tallywell.functions.numeric import as_double, clamp, finite, lift, ratio, total
 from tallywell.functions.text import normalized
 from tallywell.operators.joins import enrich, join_groups
 from tallywell.operators.quantiles import MEDIAN, summarize
-from tallywell.operators.reshape import aliased, stack_measures
-from tallywell.workspace import materialize
+from tallywell.operators.reshape import stack_measures
+from tallywell.workspace import materialize, single_row
 
 # No true price per square metre is this many times above or below the median, as a logarithm.
 PLAUSIBLE_SPREAD = math.log(8)
@@ -54,44 +54,33 @@ def _distance() -> Column:
     return _within(F.col("centre_km"), 0, 1000)
 
 
-def _features() -> dict[str, Column]:
-    """The regressors. An unknown or impossible attribute is 0, with a flag of its own."""
+def _examples(listings: DataFrame, places: DataFrame) -> DataFrame:
+    """Add the vector of ``features``. An unknown or impossible attribute is 0 and has a flag."""
     km = F.coalesce(_distance(), F.col("place_km"))
     season = F.dayofyear("listed_on") * (2 * math.pi / 365.25)
-    optional = {
-        "km": km,
-        "log_km": F.log1p(km),
-        "living_share": _within(ratio("living_area", "total_area"), 0, 1),
-        "kitchen_share": _within(ratio("kitchen_area", "total_area"), 0, 1),
-        "rooms": _within(F.col("rooms"), 0, 20),
-        "log_floors": F.log(_within(F.col("floors_total"), 1, 200)),
-        "ceiling_m": _within(F.col("ceiling_m"), 2, 6),
-        "balconies": _within(F.col("balconies"), 0, 10),
-    }
-    always = {
-        "place_level": F.col("place_level"),
-        "log_area": F.log("total_area"),
-        "is_ground_floor": F.col("floor_no") == 1,
-        "is_top_floor": F.col("floor_no") == F.col("floors_total"),
-        "years": F.unix_date("listed_on") / 365.25,
-        "season_sine": F.sin(season),
-        "season_cosine": F.cos(season),
-    }
-    unknown = {f"no_{name}": value.isNull() for name, value in optional.items() if name != "log_km"}
-    return {name: F.zeroifnull(as_double(value)) for name, value in (optional | always | unknown).items()}
-
-
-def _fit_line(rows: DataFrame) -> tuple[Column, float]:
-    """The least-squares formula for ``level``, and its standard error."""
-    if rows.isEmpty():
-        return F.lit(0.0), 0.0
-    features = _features()
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-        rows.select("level", *aliased(features))
-    )
-    line = LinearRegression(labelCol="level", solver="normal", regParam=RIDGE_PENALTY).fit(vectors)
-    terms = (value * float(weight) for value, weight in zip(features.values(), line.coefficients))
-    return sum(terms, F.lit(line.intercept)), line.summary.rootMeanSquaredError
+    optional = [
+        km,
+        _within(ratio("living_area", "total_area"), 0, 1),
+        _within(ratio("kitchen_area", "total_area"), 0, 1),
+        _within(F.col("rooms"), 0, 20),
+        F.log(_within(F.col("floors_total"), 1, 200)),
+        _within(F.col("ceiling_m"), 2, 6),
+        _within(F.col("balconies"), 0, 10),
+    ]
+    regressors = [
+        *optional,
+        *map(F.isnull, optional),
+        F.log1p(km),
+        F.col("place_level"),
+        F.log("total_area"),
+        F.col("floor_no") == 1,
+        F.col("floor_no") == F.col("floors_total"),
+        F.unix_date("listed_on") / 365.25,
+        F.sin(season),
+        F.cos(season),
+    ]
+    features = array_to_vector(F.array(*(F.zeroifnull(as_double(x)) for x in regressors)))
+    return enrich(listings, places, ["place"]).withColumn("features", features)
 
 
 def _blended_mean(value: Column) -> Column:
@@ -100,21 +89,24 @@ def _blended_mean(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A fitted model. ``level`` is the log of a flat's price per square metre over the median's."""
+    """A fitted model. One that had no listings to learn from has no ``line``."""
 
     median_unit_price: float
     places: DataFrame
-    level: Column
+    line: LinearRegressionModel | None
 
     def predict(self, listings: DataFrame) -> DataFrame:
         """Add ``predicted_price``, and ``baseline_price``: the area at the median unit price."""
-        placed = enrich(listings.withColumn("place", normalized("locality")), self.places, ["place"])
-        level = self.level + F.zeroifnull("place_correction")
+        scored, level = listings, F.lit(0.0)
+        if self.line is not None:
+            placed = listings.withColumn("place", normalized("locality"))
+            scored = self.line.transform(_examples(placed, self.places))
+            level = F.col("prediction") + F.zeroifnull("place_correction")
         baseline = F.col("total_area") * self.median_unit_price
-        bounded = clamp("_level", -2 * PLAUSIBLE_SPREAD, 2 * PLAUSIBLE_SPREAD)
-        return placed.withColumn("_level", level).select(
+        price = baseline * F.exp(clamp(level, -PLAUSIBLE_SPREAD, PLAUSIBLE_SPREAD))
+        return scored.select(
             *listings.columns,
-            clamp(baseline * F.exp(bounded), 0.01, 1e300).alias("predicted_price"),
+            clamp(price, 0.01, 1e300).alias("predicted_price"),
             baseline.alias("baseline_price"),
         )
 
@@ -125,28 +117,31 @@ def fit_price_model(listings: DataFrame) -> PriceModel:
     Without any listing there is no price level to learn, and a square metre is valued at 1.
     """
     unit_price = finite(ratio("price", "total_area"))
-    median = summarize(listings, unit_price, quantiles=MEDIAN).first()["median"] or 1.0
+    median = single_row(summarize(listings, unit_price, quantiles=MEDIAN))["median"] or 1.0
     level = F.col("level")
-    rows = materialize(
-        listings.select(
-            "listing_id",
-            *_ATTRIBUTES,
-            normalized("locality").alias("place"),
-            F.log(unit_price / median).alias("level"),
-        ).where(F.abs(level) < PLAUSIBLE_SPREAD)
-    )
+    plausible = listings.select(
+        "listing_id",
+        *_ATTRIBUTES,
+        normalized("locality").alias("place"),
+        F.log(unit_price / median).alias("level"),
+    ).where(F.abs(level) < PLAUSIBLE_SPREAD)
     places = materialize(
-        rows.groupBy("place").agg(
-            mean(_distance()).alias("place_km"), _blended_mean(level).alias("place_level")
+        plausible.groupBy("place").agg(
+            F.avg(_distance()).alias("place_km"), _blended_mean(level).alias("place_level")
         )
     )
-    placed = enrich(rows, places, ["place"])
-
-    rough_line, error = _fit_line(placed)
-    explained = placed.where(F.abs(level - rough_line) <= TRIMMED_ERRORS * error + 1e-9)
-    line, _ = _fit_line(explained)
-    corrections = explained.groupBy("place").agg(
-        _blended_mean(level - line).alias("place_correction")
+    if places.isEmpty():
+        return PriceModel(median, places, None)
+
+    examples = materialize(_examples(plausible, places).select("place", "level", "features"))
+    regression = LinearRegression(labelCol="level", solver="normal", regParam=RIDGE_PENALTY)
+    miss = level - F.col("prediction")
+    rough = regression.fit(examples)
+    tolerance = max(TRIMMED_ERRORS * rough.summary.rootMeanSquaredError, 0.01)
+    explained = rough.transform(examples).where(F.abs(miss) <= tolerance).drop("prediction")
+    line = regression.fit(explained)
+    corrections = (
+        line.transform(explained).groupBy("place").agg(_blended_mean(miss).alias("place_correction"))
     )
     return PriceModel(median, materialize(join_groups(places, corrections, ["place"])), line)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.numeric import as_double, ratio
-from tallywell.operators.quantiles import with_ranks
+from tallywell.operators.ordering import with_ranks
 
 
 def prioritize(hypotheses: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallywell.operators.joins import salted_join
 from tallywell.operators.reshape import one_row_each, record
-from tallywell.workspace import materialize
+from tallywell.workspace import materialize, single_row
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
@@ -35,9 +35,13 @@ def _flaws(edges: DataFrame) -> tuple[bool, bool]:
     ends = one_row_each(
         [record(id=F.col("node"), parents=1), record(id=F.col("parent"), parents=0)]
     )
-    nodes = edges.select(ends).groupBy("id").agg(F.sum("parents").alias("parents"), F.count("*").alias("degree"))
+    nodes = (
+        edges.select(ends)
+        .groupBy("id")
+        .agg(F.sum("parents").alias("parents"), F.count("*").alias("degree"))
+    )
     is_inner = (F.col("parents") > 0) & (F.col("degree") > F.col("parents"))
-    inner, forked = nodes.agg(F.count_if(is_inner), F.count_if(F.col("parents") > 1)).first()
+    inner, forked = single_row(nodes.agg(F.count_if(is_inner), F.count_if(F.col("parents") > 1)))
     return inner > 0, forked > 0
 
 

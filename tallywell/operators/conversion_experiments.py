@@ -5,11 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.functions.dates import date_of, days_between
 from tallywell.functions.numeric import lift, ratio
-from tallywell.operators.enrolment import clean_participants
+from tallywell.operators.enrolment import clean_participants, during_test
 from tallywell.operators.funnels import funnel_by_arm
-from tallywell.operators.joins import is_within
+from tallywell.operators.horizons import acted_within_horizon
 from tallywell.operators.reshape import one_row_each, record, stack_labels
 from tallywell.operators.significance import ALPHA, bonferroni, z_test
 
@@ -26,6 +25,7 @@ def experiment_funnel(
 ) -> DataFrame:
     """One test's ``funnel_by_arm`` over its clean participants, with rows for each of ``arms``."""
     participants = clean_participants(enrolments, test_name, arms)
+    events = during_test(events, enrolments, test_name, days)
     expected = [{"test_name": test_name, "arm": arm} for arm in arms]
     return funnel_by_arm(events, participants, steps, days, expected)
 
@@ -102,12 +102,8 @@ def segment_conversion_tests(
 
     ``participants`` carries the ``dims``. They convert by buying within ``days`` of enrolment.
     """
-    buying_days = purchases.select("user_id", date_of("ts").alias("day")).distinct()
-    in_horizon = is_within(days_between("enrolled_on", "day"), days)
     counts = (
-        participants.join(buying_days, "user_id", "left")
-        .groupBy("user_id", "arm", *dims)
-        .agg(F.bool_or(in_horizon).alias("converted"))
+        acted_within_horizon(participants, purchases, {"converted": F.lit(True)}, days)
         .groupBy("arm", *dims)
         .agg(F.count("*").alias("users"), F.count_if("converted").alias("buyers"))
     )

@@ -3,15 +3,13 @@
 """
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.dates import date_of, period_start
 from tallywell.operators.activity import SKETCH_BITS
-from tallywell.operators.cleaning import drop_copies
-from tallywell.operators.distinct import count_distinct_ids
+from tallywell.operators.distinct import count_bitmaps, count_distinct_ids, id_bitmaps
 from tallywell.operators.joins import join_groups
 from tallywell.operators.reshape import stack_periods
 from tallywell.operators.summaries import share_of_total
@@ -27,6 +25,15 @@ def daily_interactions(events: DataFrame, dims: Sequence[str]) -> DataFrame:
     return counts.withColumn("day_share", share_of_total("interactions", ["event_date"]))
 
 
+def _in_every_subset(df: DataFrame, dims: Sequence[str]) -> DataFrame:
+    subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dims) - 1)))
+    applied = {
+        name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(dims))
+    }
+    return df.withColumn("rolled_up", subsets).withColumns(applied)
+
+
 def dashboard_cube(events: DataFrame, dims: Sequence[str], grain: str = "week") -> DataFrame:
     """Interactions and exact readers per period for every subset of the filters in ``dims``.
 
@@ -34,18 +41,17 @@ def dashboard_cube(events: DataFrame, dims: Sequence[str], grain: str = "week")
     applied is null and has its bit set in ``rolled_up``; the last of ``dims`` is the lowest bit.
     """
     dated = events.withColumn("period_start", period_start("ts", grain))
-    distinct = drop_copies(dated, "event_id", ["period_start", *dims, "reader_id"])
-    subsets = [
-        ["period_start", *subset]
-        for size in range(len(dims) + 1)
-        for subset in combinations(dims, size)
-    ]
-    cube = distinct.groupingSets(subsets, "period_start", *dims).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.count("*").alias("interactions"),
-        F.count_distinct("reader_id").alias("readers"),
+    finest, cell = ["period_start", *dims], ["period_start", "rolled_up", *dims]
+    interactions = (
+        _in_every_subset(count_distinct_ids(dated, finest, {"interactions": "event_id"}), dims)
+        .groupBy(*cell)
+        .agg(F.sum("interactions").alias("interactions"))
     )
-    return cube.select("period_start", "rolled_up", *dims, "interactions", "readers")
+    # With all rows of the same 64 readers in one task, every subset is counted where they lie:
+    # the rows are multiplied after the shuffle instead of before it.
+    bitmaps = id_bitmaps(dated, finest, {"readers": "reader_id"}).repartition("period_start", "word")
+    readers = count_bitmaps(_in_every_subset(bitmaps, dims), cell, ["readers"])
+    return join_groups(interactions, readers, cell)
 
 
 def daily_reach_summaries(events: DataFrame, dims: Sequence[str]) -> DataFrame:

@@ -1,9 +1,11 @@
 """How strongly the columns of a table depend on each other."""
 
 from collections.abc import Sequence
-from itertools import combinations
+from functools import reduce
+from itertools import combinations, product
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -11,44 +13,65 @@ from tallywell.functions.columns import ColumnOrName
 from tallywell.functions.distributions import chi2_p_value
 from tallywell.functions.numeric import (
     as_double,
+    clamp,
     comparable,
     equal_width_bin,
     finite,
+    is_finite,
     pearson,
     ratio,
     total,
+    varies,
 )
 from tallywell.functions.phik import phik
 from tallywell.operators.joins import with_scalars
-from tallywell.operators.quantiles import with_ranks
-from tallywell.operators.reshape import aliased, ensure_groups, one_row_each, record
+from tallywell.operators.ordering import with_ranks
+from tallywell.operators.reshape import column_pairs, ensure_groups, stack_measures
+from tallywell.workspace import single_row
 
 _PAIR = ["column_a", "column_b"]
 
 
+def _cross_products(columns: Sequence[str]) -> Column:
+    """Aggregate: the sums of products of every two of the centred ``columns``, row by row."""
+    sums = (f"sum(`{min(pair)}` * `{max(pair)}`)" for pair in product(columns, repeat=2))
+    return F.expr(f"array({', '.join(sums)})")
+
+
+def _correlation(products: Column, size: int) -> Column:
+    """The correlation of the columns at positions ``a`` and ``b``, from ``_cross_products``."""
+    a, b = F.col("a"), F.col("b")
+    spread = F.sqrt(products[a * size + a]) * F.sqrt(products[b * size + b])
+    return clamp(ratio(products[a * size + b], spread), -1.0, 1.0)
+
+
 def correlation_matrix(
     df: DataFrame, columns: Sequence[str], methods: Sequence[str] = ("pearson", "spearman")
 ) -> DataFrame:
     """Each method's correlation for each pair of columns, over the ``n`` rows complete in all.
 
-    Spearman's uses exact ranks, with ties sharing their mean rank.
+    Spearman's uses exact ranks, with ties sharing their mean rank. A constant column gives null.
     """
     suffixes = {method: {"pearson": "", "spearman": "_rank"}[method] for method in methods}
-    rows = df.withColumns({name: finite(as_double(name)) for name in columns}).dropna(
-        subset=list(columns)
-    )
+    rows = df.where(reduce(and_, map(is_finite, columns)))
+    # Centring a constant on its own value, not on a rounded mean, makes its spread exactly 0.
+    centres = (F.when(varies(x), F.avg(x)).otherwise(F.min(x)) for x in map(as_double, columns))
+    n, *means = single_row(rows.agg(F.count("*"), *centres))
+    centred = {name: as_double(name) - F.lit(mean) for name, mean in zip(columns, means)}
     if "spearman" in methods:
         rows = with_ranks(rows, columns)
-    pairs = [
-        record(
-            column_a=a,
-            column_b=b,
-            n=F.count("*"),
-            **{method: pearson(a + suffix, b + suffix) for method, suffix in suffixes.items()},
+        centred.update({f"{name}_rank": F.col(f"{name}_rank") - (n + 1) / 2 for name in columns})
+    products = rows.withColumns(centred).agg(
+        *(
+            _cross_products([name + suffix for name in columns]).alias(method)
+            for method, suffix in suffixes.items()
         )
-        for a, b in combinations(columns, 2)
-    ]
-    return rows.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    )
+    return column_pairs(products, columns).select(
+        *_PAIR,
+        F.lit(n).cast("bigint").alias("n"),
+        *(_correlation(F.col(method), len(columns)).alias(method) for method in methods),
+    )
 
 
 def rank_factors(
@@ -58,23 +81,17 @@ def rank_factors(
 
     Each ``feature`` uses the ``n`` rows in which both it and the target are known.
     """
-    rows = df.select(
-        *by,
-        finite(as_double(target)).alias("_target"),
-        *(finite(as_double(name)).alias(name) for name in features),
-    ).where(F.col("_target").isNotNull())
-    factors = [
-        record(
-            feature=name,
-            n=F.count(name),
-            correlation=pearson(name, F.when(F.col(name).isNotNull(), F.col("_target"))),
-        )
-        for name in features
-    ]
+    rows = df.where(is_finite(target)).withColumn("_target", as_double(target))
+    values = stack_measures(rows, [*by, "_target"], features, "feature")
+    if not by:
+        values = ensure_groups(values, ({"feature": name} for name in features))
+    paired_target = F.when(F.col("value").isNotNull(), F.col("_target"))
+    factors = values.groupBy(*by, "feature").agg(
+        F.count("value").alias("n"), pearson("value", paired_target).alias("correlation")
+    )
     strongest_first = Window.partitionBy(*by).orderBy(comparable(F.abs("correlation")).desc())
     rank = F.when(F.col("correlation").isNotNull(), F.rank().over(strongest_first))
-    groups = rows.groupBy(*by).agg(F.array(*factors).alias("factors"))
-    return groups.select(*by, F.inline("factors")).withColumn("factor_rank", rank)
+    return factors.withColumn("factor_rank", rank)
 
 
 def _binned(df: DataFrame, columns: Sequence[str], bins: int) -> DataFrame:
@@ -104,12 +121,10 @@ def _contingency_tables(
     pairs = list(combinations(names, 2))
     # Equal rows are counted first, so that the fan-out to pairs applies to far fewer of them.
     combos = _binned(df, numeric, bins).groupBy(*names).agg(F.count("*").alias("_observed"))
-    labels = combos.select("_observed", *aliased({n: F.col(n).cast("string") for n in names}))
-    per_pair = one_row_each(
-        record(column_a=a, column_b=b, value_a=F.col(a), value_b=F.col(b)) for a, b in pairs
-    )
+    labels = F.array(*(F.col(name).cast("string") for name in names))
     cells = (
-        labels.select("_observed", per_pair)
+        column_pairs(combos.select("_observed", labels.alias("labels")), names)
+        .withColumns({"value_a": F.expr("labels[a]"), "value_b": F.expr("labels[b]")})
         .dropna(subset=["value_a", "value_b"])
         .groupBy(*_PAIR, "value_a", "value_b")
         .agg(F.sum("_observed").alias("observed"))

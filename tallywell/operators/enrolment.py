@@ -12,11 +12,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallywell.functions.dates import date_of, days_between
 from tallywell.functions.distributions import chi2_p_value
 from tallywell.functions.numeric import ratio, total, varies
 from tallywell.operators.distinct import count_distinct_ids
-from tallywell.operators.joins import is_within
+from tallywell.operators.horizons import acted_within_horizon, in_any_horizon
 from tallywell.operators.reshape import one_row_each, record
 from tallywell.operators.significance import ALPHA, is_significant
 from tallywell.workspace import materialize
@@ -60,6 +59,13 @@ def clean_participants(
     return clean if arms is None else clean.where(F.col("arm").isin(*arms))
 
 
+def during_test(
+    events: DataFrame, enrolments: DataFrame, test_name: str, days: int | None = None
+) -> DataFrame:
+    """The stretch of ``events`` that can matter to a test whose horizon is ``days``."""
+    return in_any_horizon(events, enrolments.where(F.col("test_name") == test_name), days)
+
+
 def audit_experiment(enrolments: DataFrame, events: DataFrame, spec: ExperimentSpec) -> DataFrame:
     """Check a test against its specification: per ``rule``, the users ``observed`` and a verdict.
 
@@ -78,17 +84,12 @@ def audit_experiment(enrolments: DataFrame, events: DataFrame, spec: ExperimentS
         )
         .where(F.col("enrolled_on").isNotNull())
     )
-    active_days = events.select("user_id", date_of("ts").alias("day")).distinct()
-    in_horizon = is_within(days_between("enrolled_on", "day"), spec.horizon_days)
+    events = during_test(events, enrolments, spec.test_name, spec.horizon_days)
+    seen = acted_within_horizon(audience, events, {"log_coverage": F.lit(True)}, spec.horizon_days)
     violations = ("enrolment_dates", "several_arms", "other_tests")
-    counts = (
-        audience.join(active_days, "user_id", "left")
-        .groupBy("user_id", *violations)
-        .agg(F.bool_or(in_horizon).alias("log_coverage"))
-        .agg(
-            F.count("*").alias("audience_size"),
-            *(F.count_if(rule).alias(rule) for rule in (*violations, "log_coverage")),
-        )
+    counts = seen.agg(
+        F.count("*").alias("audience_size"),
+        *(F.count_if(rule).alias(rule) for rule in (*violations, "log_coverage")),
     )
     needed_in_log = F.col("audience_size") * F.lit(Decimal(str(spec.min_log_coverage)))
     verdicts = {

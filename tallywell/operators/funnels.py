@@ -4,19 +4,19 @@ A funnel has one row per group and ``step``, numbered from 1. ``users`` counts t
 step and ``entered`` those who reached the one before; all ``participants`` enter the first.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate, pairwise
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.functions.dates import date_of, days_between, seconds_between
+from tallywell.functions.dates import seconds_between
 from tallywell.functions.numeric import as_double, ratio
 from tallywell.operators.distinct import count_distinct_ids
-from tallywell.operators.joins import hot_keys, is_within, salt, with_scalars
-from tallywell.operators.reshape import ensure_groups, one_row_each, record
-
-# The steps that a user has done are kept as the bits of one integer.
-MOST_STEPS = 63
+from tallywell.operators.horizons import acted_within_horizon
+from tallywell.operators.joins import hot_keys, salt, with_scalars
+from tallywell.operators.reshape import aliased, ensure_groups
 
 
 def event_frequency(events: DataFrame, by: Sequence[str] = ("event_type",)) -> DataFrame:
@@ -27,17 +27,13 @@ def event_frequency(events: DataFrame, by: Sequence[str] = ("event_type",)) -> D
     return with_scalars(counts, everyone).select(*counts.columns, user_share)
 
 
-def _is_step(steps: Sequence[str]) -> Column:
-    if not 1 <= len(steps) <= MOST_STEPS:
-        raise ValueError(f"a funnel has from 1 to {MOST_STEPS} steps")
+def is_step(steps: Sequence[str]) -> Column:
+    """Whether an event is a known user's move along the funnel."""
     return F.col("user_id").isNotNull() & F.col("event_type").isin(*steps)
 
 
-def _step_bits(steps: Sequence[str]) -> Column:
-    return sum(
-        F.when(F.col("event_type") == step, F.lit(1 << index).cast("bigint")).otherwise(0)
-        for index, step in enumerate(steps)
-    )
+def _step_flags(steps: Sequence[str]) -> dict[str, Column]:
+    return {f"did_{index}": F.col("event_type") == step for index, step in enumerate(steps)}
 
 
 def _count_steps(
@@ -47,41 +43,42 @@ def _count_steps(
     reached: Sequence[Column],
     **per_step: Sequence[Column],
 ) -> DataFrame:
-    """The funnel of a table of users; ``reached[k]`` tells who has completed the first k steps."""
-    counts = [F.count_if(condition) for condition in reached]
-    rows = [
-        record(
-            step=index + 1,
-            event_type=step,
-            participants=counts[0],
-            entered=counts[index],
-            users=counts[index + 1],
-            from_previous=ratio(counts[index + 1], counts[index] if index else F.lit(None)),
-            from_first=ratio(counts[index + 1], counts[1]),
-            **{name: values[index] for name, values in per_step.items()},
-        )
-        for index, step in enumerate(steps)
-    ]
-    groups = users.groupBy(*by).agg(*(row.alias(f"_{index}") for index, row in enumerate(rows)))
-    return groups.select(*by, one_row_each(F.col(f"_{index}") for index in range(len(steps))))
-
-
-def _count_done(users: DataFrame, steps: Sequence[str], by: Sequence[str]) -> DataFrame:
-    prefixes = [(1 << length) - 1 for length in range(len(steps) + 1)]
-    reached = [F.col("done").bitwiseAND(prefix) == prefix for prefix in prefixes]
-    return _count_steps(users, steps, by, reached)
+    """The funnel of a table of users; ``reached[k]`` tells who has completed the first k steps.
+
+    Each further argument gives a column, as one aggregate per step.
+    """
+    groups = users.groupBy(*by).agg(
+        F.array(*map(F.count_if, reached)).alias("counts"),
+        *(F.array(*values).alias(name) for name, values in per_step.items()),
+    )
+    counts, index = F.col("counts"), F.col("index")
+    rows = groups.select("*", F.posexplode(F.lit(list(steps))).alias("index", "event_type"))
+    entered, passed = counts[index], counts[index + 1]
+    return rows.select(
+        *by,
+        (index + 1).alias("step"),
+        "event_type",
+        counts[0].alias("participants"),
+        entered.alias("entered"),
+        passed.alias("users"),
+        F.when(index > 0, ratio(passed, entered)).alias("from_previous"),
+        ratio(passed, counts[1]).alias("from_first"),
+        *(F.col(name)[index].alias(name) for name in per_step),
+    )
+
+
+def _count_flags(users: DataFrame, steps: Sequence[str], by: Sequence[str]) -> DataFrame:
+    flags = [F.col(f"did_{index}") for index in range(len(steps))]
+    return _count_steps(users, steps, by, [flags[0].isNotNull(), *accumulate(flags, and_)])
 
 
 def funnel(events: DataFrame, steps: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Users who did each step and all earlier ones, in any order, within each group of events."""
     # Other events only show that their group exists, so they collapse into one anonymous user.
-    walker = F.when(_is_step(steps), F.col("user_id"))
-    users = (
-        events.where(F.col("user_id").isNotNull())
-        .groupBy(*by, walker)
-        .agg(F.bit_or(_step_bits(steps)).alias("done"))
-    )
-    return _count_done(users, steps, by).drop("participants", "entered")
+    walker = F.when(is_step(steps), F.col("user_id"))
+    flags = {name: F.bool_or(flag) for name, flag in _step_flags(steps).items()}
+    users = events.where(F.col("user_id").isNotNull()).groupBy(*by, walker).agg(*aliased(flags))
+    return _count_flags(users, steps, by).drop("participants", "entered")
 
 
 def ordered_funnel(events: DataFrame, steps: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -91,7 +88,7 @@ def ordered_funnel(events: DataFrame, steps: Sequence[str], by: Sequence[str] =
     user's events are ever gathered or sorted in one place.
     """
     walker = F.struct("user_id", *by) if by else F.col("user_id")
-    moves = events.where(_is_step(steps)).select(walker.alias("walker"), "event_type", "ts")
+    moves = events.where(is_step(steps)).select(walker.alias("walker"), "event_type", "ts")
     hot = hot_keys(moves, ["walker"])
     times = [f"reached_{index}" for index in range(len(steps))]
 
@@ -99,12 +96,12 @@ def ordered_funnel(events: DataFrame, steps: Sequence[str], by: Sequence[str] =
         return moves.where(F.col("event_type") == step).drop("event_type")
 
     progress = attempts(steps[0]).groupBy("walker").agg(F.min("ts").alias(times[0]))
-    for step, earlier, later in zip(steps[1:], times, times[1:]):
+    for step, (earlier, later) in zip(steps[1:], pairwise(times)):
         candidates, walkers, keys = salt(attempts(step), progress, ["walker"], hot)
         first_after = F.min(F.when(F.col("ts") > F.col(earlier), F.col("ts"))).alias(later)
         progress = walkers.join(candidates, keys, "left").groupBy(*progress.columns).agg(first_after)
 
-    waits = [F.avg(as_double(seconds_between(*pair))) for pair in zip(times, times[1:])]
+    waits = [F.avg(as_double(seconds_between(*pair))) for pair in pairwise(times)]
     return _count_steps(
         progress.select(*(F.col("walker")[key].alias(key) for key in by), *times),
         steps,
@@ -119,29 +116,17 @@ def funnel_by_arm(
     participants: DataFrame,
     steps: Sequence[str],
     days: int | None = None,
-    expected: Iterable[Mapping[str, str]] = (),
+    expected: Sequence[Mapping[str, str]] = (),
 ) -> DataFrame:
     """The any-order funnel of each ``test_name`` and ``arm``, over all its participants.
 
     Events count from the day of enrolment, for ``days`` days if given. The ``expected`` arms are
     reported even if they have nobody.
     """
-    # One row per user and day, so that no user weighs on the join.
-    daily = (
-        events.where(_is_step(steps))
-        .groupBy("user_id", date_of("ts").alias("day"))
-        .agg(F.bit_or(_step_bits(steps)).alias("done"))
-    )
-    counts = is_within(days_between("enrolled_on", "day"), days)
-    users = (
-        participants.join(daily, "user_id", "left")
-        .groupBy("user_id", "test_name", "arm")
-        .agg(F.bit_or(F.when(counts, F.col("done")).otherwise(0)).alias("done"))
-    )
-    expected = list(expected)
-    if expected:
-        users = ensure_groups(users, expected)
-    return _count_done(users, steps, ["test_name", "arm"])
+    arm = ["test_name", "arm"]
+    moves = events.where(is_step(steps))
+    users = acted_within_horizon(participants, moves, _step_flags(steps), days)
+    return _count_flags(ensure_groups(users, expected) if expected else users, steps, arm)
 
 
 def funnel_bottleneck(arm_funnel: DataFrame, by: Sequence[str] = ("test_name", "arm")) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from tallywell.functions.dates import days_between
 from tallywell.functions.numeric import total
+from tallywell.workspace import single_row
 
 # The hash of each hot key, with the number of pieces into which its rows are cut.
 HotKeys = Mapping[int, int]
@@ -24,12 +24,14 @@ MOST_HOT_KEYS = 1024
 # Pieces land on tasks at random, so they are cut smaller than a task's fair share.
 PIECES_PER_TASK = 4
 
+_SLOT_BYTES = 16
+
 _FACT_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
-def with_scalars(df: DataFrame, single_row: DataFrame) -> DataFrame:
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row table, such as a grand total, to every row, without a join."""
-    scalars = single_row.select(F.struct(*single_row.columns)).scalar()
+    scalars = one_row.select(F.struct(*one_row.columns)).scalar()
     return df.withColumn("_scalars", scalars).select(*df.columns, "_scalars.*")
 
 
@@ -51,8 +53,10 @@ def hot_keys(fact: DataFrame, on: Sequence[str]) -> HotKeys:
     which can change how evenly a join is spread but never its result.
     """
     tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    frequent = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(MOST_HOT_KEYS))
-    rows, keys = fact.agg(F.count("*"), frequent).first()
+    candidates = min(2 * tasks, MOST_HOT_KEYS)
+    sketch_size = F.lit(max(10 * candidates, 500))
+    frequent = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(candidates), sketch_size)
+    rows, keys = single_row(fact.agg(F.count("*"), frequent))
     fair_shares = {key: count * tasks / rows for key, count in keys or []}
     return {
         key: math.ceil(shares * PIECES_PER_TASK)
@@ -102,19 +106,23 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def _field_bytes(field: StructField) -> Column:
+def _payload_bytes(field: StructField) -> Column | None:
+    """The bytes that a value takes beyond its fixed slot in a row; None if it takes none."""
     if isinstance(field.dataType, (StringType, BinaryType)):
-        return 16 + F.zeroifnull(F.octet_length(field.name))
+        return F.octet_length(field.name)
     if isinstance(field.dataType, AtomicType):
-        return F.lit(16)
-    return 16 + 4 * F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+        return None
+    return 4 * F.octet_length(F.col(field.name).cast("string"))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the table's measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = _broadcast_limit(df.sparkSession)
-    row_bytes = sum(_field_bytes(field).cast("bigint") for field in df.schema)
-    return limit >= 0 and df.agg(total(row_bytes)).first()[0] <= limit
+    if limit < 0:
+        return False
+    payloads = [size for size in map(_payload_bytes, df.schema) if size is not None]
+    rows, *payload_bytes = single_row(df.agg(F.count("*"), *map(total, payloads)))
+    return rows * _SLOT_BYTES * len(df.columns) + sum(payload_bytes) <= limit
 
 
 def enrich(
@@ -144,24 +152,3 @@ def filter_members(
     """The rows whose key is among the members', or with ``keep=False`` those whose key is not."""
     how = "left_semi" if keep else "left_anti"
     return salted_join(df, members.select(*on).distinct(), on, how).select(*df.columns)
-
-
-def is_within(age: Column, days: int | None) -> Column:
-    """Whether an age in days lies in the first ``days`` days; None sets no end."""
-    return age >= 0 if days is None else age.between(0, days - 1)
-
-
-def within_horizon(
-    events: DataFrame,
-    anchors: DataFrame,
-    days: int | None = None,
-    anchor: str = "enrolled_on",
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """The events in the ``days`` calendar days that start with their user's anchor date.
-
-    ``anchors`` has one row per ``user_id``. Each event gets its columns and ``age_days``.
-    """
-    joined = salted_join(events, anchors, ["user_id"], hot=hot)
-    aged = joined.withColumn("age_days", days_between(anchor, "ts"))
-    return aged.where(is_within(F.col("age_days"), days))

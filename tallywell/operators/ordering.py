@@ -1,4 +1,4 @@
-"""Running sums over groups of any size.
+"""Running sums and ranks over groups of any size.
 
 A window puts a whole group into one task. Here the rows are instead cut into ranges of their
 order; each range is summed on its own and then shifted by the totals of the ranges before it.
@@ -6,14 +6,31 @@ order; each range is summed on its own and then shifted by the totals of the ran
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallywell.functions.numeric import as_double
+from tallywell.operators.joins import enrich
+from tallywell.operators.reshape import stack_measures
 from tallywell.workspace import materialize
 
+# A group that is known to have at most this many rows is left to an ordinary window.
+ROWS_PER_WINDOW = 1_000_000
 
-def _earlier_rows(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+_RANKS = {
+    "average": "count_before + (count + 1) / 2",
+    "leaderboard": "count_total - count_before - count + 1",
+}
+
+
+def _in_window(rows: WindowSpec, sums: Sequence[str], previous: Sequence[str]) -> dict[str, Column]:
+    earlier = rows.rowsBetween(Window.unboundedPreceding, -1)
+    whole = rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {
+        **{f"{name}_before": F.zeroifnull(F.sum(name).over(earlier)) for name in sums},
+        **{f"{name}_total": F.sum(name).over(whole) for name in sums},
+        **{f"{name}_previous": F.lag(name).over(rows) for name in previous},
+    }
 
 
 def accumulate(
@@ -22,44 +39,60 @@ def accumulate(
     order: Sequence[str],
     sums: Sequence[str],
     previous: Sequence[str] = (),
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Relate each row to the rows before it in its group. ``order`` must not tie in a group.
 
     For each column ``c`` in ``sums`` this adds ``c_before``, the sum over the earlier rows, and
-    ``c_total``, the sum over the group. For each in ``previous`` it adds ``c_previous``, the value
-    in the row just before.
+    ``c_total``, the sum over the group. For each other in ``previous`` it adds ``c_previous``, the
+    value in the row just before. ``largest_group`` is a bound on a group's rows, if one is known.
     """
-    ranged = df.repartitionByRange(*by, *order)
+    if largest_group is not None and largest_group <= ROWS_PER_WINDOW:
+        return df.withColumns(_in_window(Window.partitionBy(*by).orderBy(*order), sums, previous))
+
+    slice_key = F.struct(*by, F.spark_partition_id().alias("_range"))
     # Range bounds come from a sample, so they are fixed here for both of the readers below.
-    rows = materialize(
-        ranged.withColumn("_slice", F.struct(*by, F.spark_partition_id().alias("_range")))
-    )
+    rows = materialize(df.repartitionByRange(*by, *order).withColumn("_slice", slice_key))
 
-    group = Window.partitionBy(*(F.col("_slice")[key] for key in by))
-    slices = group.orderBy("_slice._range")
-    carried = (
-        rows.groupBy("_slice")
-        .agg(
-            *(F.sum(name).alias(f"_sum_{name}") for name in sums),
-            *(F.max_by(name, F.struct(*order)).alias(f"_last_{name}") for name in previous),
-        )
-        .select(
-            "_slice",
-            *(F.sum(f"_sum_{name}").over(group).alias(f"{name}_total") for name in sums),
-            *(
-                F.sum(f"_sum_{name}").over(_earlier_rows(slices)).alias(f"{name}_before")
-                for name in sums
-            ),
-            *(F.lag(f"_last_{name}").over(slices).alias(f"{name}_previous") for name in previous),
-        )
+    slices = rows.groupBy("_slice").agg(
+        *(F.sum(name).alias(name) for name in sums),
+        *(F.max_by(name, F.struct(*order)).alias(name) for name in previous),
     )
+    across = Window.partitionBy(*(F.col("_slice")[key] for key in by)).orderBy("_slice._range")
+    carry = _in_window(across, sums, previous)
+    carried = slices.withColumns(carry).select("_slice", F.struct(*carry).alias("_carry"))
 
     within = Window.partitionBy("_slice").orderBy(*order)
-    completed = {}
+    columns, inherited = _in_window(within, sums, previous), F.col("_carry")
     for name in sums:
-        own = F.sum(name).over(_earlier_rows(within))
-        completed[f"{name}_before"] = F.zeroifnull(f"{name}_before") + F.zeroifnull(own)
-    for name in previous:
-        from_last_slice = F.when(F.row_number().over(within) == 1, F.col(f"{name}_previous"))
-        completed[f"{name}_previous"] = from_last_slice.otherwise(F.lag(name).over(within))
-    return rows.join(carried, "_slice").withColumns(completed).drop("_slice")
+        columns[f"{name}_before"] += inherited[f"{name}_before"]
+        columns[f"{name}_total"] = inherited[f"{name}_total"]
+    for name in (f"{name}_previous" for name in previous):
+        opens_slice = F.row_number().over(within) == 1
+        columns[name] = F.when(opens_slice, inherited[name]).otherwise(columns[name])
+    return rows.join(carried, "_slice").withColumns(columns).drop("_slice", "_carry")
+
+
+def with_ranks(
+    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), method: str = "average"
+) -> DataFrame:
+    """Add ``<column>_rank`` within the group for each column; null where the value is missing.
+
+    With ``average`` the lowest value has rank 1 and ties share the mean of their ranks.
+    With ``leaderboard`` the rank is 1 plus the number of higher values.
+    Only distinct values are ordered; the rows then look their rank up.
+    """
+    ranking = [*by, "measure"]
+    values = stack_measures(df, by, columns).where(F.col("value").isNotNull())
+    counts = accumulate(values.groupBy(*ranking, "value").count(), ranking, ["value"], ["count"])
+    ranks = materialize(counts.select(*ranking, "value", F.expr(_RANKS[method]).alias("rank")))
+    ranked = df
+    for column in columns:
+        of_column = ranks.where(F.col("measure") == column).select(
+            *by, F.col("value").alias("_value"), F.col("rank").alias(f"{column}_rank")
+        )
+        key = {"_value": as_double(column)}
+        ranked = enrich(
+            ranked.withColumns(key), of_column, [*by, "_value"], skew_like=df.withColumns(key)
+        )
+    return ranked.drop("_value")

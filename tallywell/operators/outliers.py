@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.numeric import as_double, finite
 from tallywell.operators.joins import enrich, filter_members, with_scalars
-from tallywell.operators.quantiles import Quantile, ranked_values
+from tallywell.operators.quantiles import order_statistics
 from tallywell.workspace import materialize
 
 
@@ -18,15 +18,10 @@ def flag_outliers(df: DataFrame, column: str, by: Sequence[str] = (), k: float =
 
     For money the fences are exact decimals, so a price on a fence is never flagged by rounding.
     """
-    quartiles = (
-        ranked_values(df, column, by)
-        .groupBy(*by)
-        .agg(Quantile(0.25).value().alias("q1"), Quantile(0.75).value().alias("q3"))
-    )
-    reach = (F.col("q3") - F.col("q1")) * F.lit(Decimal(str(k)))
-    fences = quartiles.select(
-        *by, (F.col("q1") - reach).alias("lower_fence"), (F.col("q3") + reach).alias("upper_fence")
-    )
+    quartiles = order_statistics(df, column, by, {"q1": 0.25, "q3": 0.75})
+    q1, q3 = F.col("q1.value"), F.col("q3.value")
+    reach = (q3 - q1) * F.lit(Decimal(str(k)))
+    fences = quartiles.select(*by, (q1 - reach).alias("lower_fence"), (q3 + reach).alias("upper_fence"))
     return enrich(df, materialize(fences), by).withColumns(
         {
             "lower_fence": as_double("lower_fence"),
@@ -48,14 +43,10 @@ def anomalous_users(orders: DataFrame, q: float = 0.99) -> DataFrame:
     counts = buyers.select(F.lit("orders").alias("measure"), F.col("orders").alias("value"))
     values = orders.select(F.lit("revenue").alias("measure"), F.col("revenue").alias("value"))
     # An observed value is above the quantile exactly if it is above the value just below it.
-    limits = (
-        ranked_values(counts.unionByName(values), "value", ["measure"])
-        .groupBy("measure")
-        .agg(Quantile(q).lower().alias("limit"))
-        .agg(
-            F.max(F.when(F.col("measure") == "orders", F.col("limit"))).alias("orders_limit"),
-            F.max(F.when(F.col("measure") == "revenue", F.col("limit"))).alias("revenue_limit"),
-        )
+    limit = F.col("limit.lower")
+    limits = order_statistics(counts.unionByName(values), "value", ["measure"], {"limit": q}).agg(
+        F.max(F.when(F.col("measure") == "orders", limit)).alias("orders_limit"),
+        F.max(F.when(F.col("measure") == "revenue", limit)).alias("revenue_limit"),
     )
     too_many = F.col("orders") > F.col("orders_limit")
     too_large = F.col("largest") > F.col("revenue_limit")

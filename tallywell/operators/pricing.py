@@ -6,9 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.dates import CALENDAR_PARTS
-from tallywell.functions.numeric import as_double, finite, floor_to, mean, pearson, ratio, total, varies
+from tallywell.functions.numeric import (
+    as_double,
+    finite,
+    floor_to,
+    is_finite,
+    mean,
+    pearson,
+    ratio,
+    varies,
+)
 from tallywell.operators.joins import enrich
-from tallywell.operators.quantiles import MEDIAN, QUARTILES, Quantile, ranked_values, summarize
+from tallywell.operators.quantiles import MEDIAN, QUARTILES, order_statistics, summarize
 from tallywell.operators.reshape import stack
 from tallywell.operators.series import previous_step
 from tallywell.operators.summaries import pooled_mean
@@ -17,7 +26,7 @@ from tallywell.workspace import materialize
 
 def is_positive(column: str) -> Column:
     """Whether a price or area is a usable number above zero."""
-    return (F.col(column) > 0) & finite(column).isNotNull()
+    return (F.col(column) > 0) & is_finite(column)
 
 
 def _price_summary() -> list[Column]:
@@ -33,18 +42,15 @@ def time_to_sell(listings: DataFrame, days: str, by: Sequence[str] = ()) -> Data
 
     Sales below the group's first quartile are ``fast``, those above its third ``slow``.
     """
-    fast, slow = Quantile(0.25).count_below(), Quantile(0.75).count_above()
-    return (
-        ranked_values(listings, days, by)
-        .groupBy(*by)
-        .agg(
-            F.max("mean").alias("mean_days"),
-            *(as_double(Quantile(q).value()).alias(f"{name}_days") for name, q in QUARTILES.items()),
-            fast.alias("fast"),
-            (total("ties") - fast - slow).alias("typical"),
-            slow.alias("slow"),
-            (total("rows") - total("ties")).alias("unsold"),
-        )
+    fast, slow = F.col("q1.below"), F.col("q3.above")
+    return order_statistics(listings, days, by, QUARTILES).select(
+        *by,
+        F.col("mean").alias("mean_days"),
+        *(as_double(f"{name}.value").alias(f"{name}_days") for name in QUARTILES),
+        fast.alias("fast"),
+        (F.col("n") - fast - slow).alias("typical"),
+        slow.alias("slow"),
+        (F.col("rows") - F.col("n")).alias("unsold"),
     )
 
 

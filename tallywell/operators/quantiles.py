@@ -1,22 +1,22 @@
-"""Exact quantiles and ranks for groups of any size.
+"""Exact quantiles for groups of any size, interpolated linearly at position (n - 1)q.
 
-Spark's exact ``percentile`` holds a whole group in one task's memory. These operators count each
-distinct value instead and find its position by a distributed running sum.
-Quantiles are interpolated linearly at position (n - 1)q of the sorted values.
+Spark's exact ``percentile`` holds a whole group in one task's memory, and sorting would shuffle
+every value. Here a first pass counts the values in narrow buckets, which tells in which buckets
+the wanted positions lie. A second pass orders only the values of those, about one in a hundred; it
+is not needed at all where each such bucket holds a single value, as with ratings or counts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.columns import ColumnOrName
-from tallywell.functions.numeric import as_double, finite, ratio, sample_variance, total, varies
+from tallywell.functions.numeric import as_double, finite, is_finite, sample_variance, total
 from tallywell.operators.joins import enrich
 from tallywell.operators.ordering import accumulate
-from tallywell.operators.reshape import stack_measures
-from tallywell.workspace import materialize
+from tallywell.workspace import materialize, single_row
 
 MEDIAN = {"median": 0.5}
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -24,60 +24,105 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # An estimated quantile's rank is off by at most the number of values divided by this.
 SKETCH_ACCURACY = 10_000
 
+# Buckets keep the order of values and are 0.8% wide, so no group can have 200,000 of them.
+_BUCKET = "floor(signum(value) * log1p(abs(CAST(value AS DOUBLE)) * 1024) * 128)"
 
-def ranked_values(df: DataFrame, value: ColumnOrName, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group and distinct ``value``, in its own type; missing values share a null row.
+# A run is a stretch of a group's sorted values: ``size`` values from ``low`` to ``high``, with
+# ``below`` smaller ones before them in a group of ``n``.
+_RUN = ("low", "high", "size", "below", "n")
 
-    ``rows`` counts the value's occurrences and ``ties`` does so too, but is 0 for null.
-    ``below`` counts the group's smaller values; ``n`` and ``mean`` describe the whole group.
-    """
-    counts = df.groupBy(*by, finite(value).alias("value")).agg(F.count("*").alias("rows"))
-    ties = F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)
-    weighted = counts.withColumns({"ties": ties, "mass": as_double("value") * F.col("rows")})
-    return accumulate(weighted, by, ["value"], sums=["ties", "mass"]).select(
-        *by,
-        "value",
-        "rows",
-        "ties",
-        F.col("ties_before").alias("below"),
-        F.col("ties_total").alias("n"),
-        ratio("mass_total", "ties_total").alias("mean"),
-    )
 
+def _position(q: float) -> str:
+    """SQL for the quantile's position. In decimals, one that is whole on paper is whole here."""
+    if not 0 <= q <= 1:
+        raise ValueError(f"a quantile lies between 0 and 1, unlike {q}")
+    return f"((n - 1) * {Decimal(str(q)):f}BD)"
 
-class Quantile:
-    """Aggregates over a group's ``ranked_values`` that concern its ``q`` quantile."""
 
-    def __init__(self, q: float):
-        if not 0 <= q <= 1:
-            raise ValueError(f"a quantile lies between 0 and 1, unlike {q}")
-        # In decimal arithmetic a position that is whole on paper is whole here too.
-        self._position = (F.col("n") - 1) * F.lit(Decimal(str(q)))
-        self._holds_lower = self._holds(F.floor(self._position))
-        self._holds_upper = self._holds(F.ceil(self._position))
+def _holds(rounding: str, q: float) -> str:
+    """SQL: whether a run holds the value just below (``floor``) or above (``ceil``) a quantile."""
+    return f"({rounding}({_position(q)}) - below BETWEEN 0 AND size - 1)"
 
-    @staticmethod
-    def _holds(position: Column) -> Column:
-        offset = position.cast("bigint") - F.col("below")
-        return (offset >= 0) & (offset < F.col("ties"))
 
-    def lower(self) -> Column:
-        """The greatest value that does not exceed the quantile."""
-        return F.max(F.when(self._holds_lower, F.col("value")))
+def _buckets(values: DataFrame, by: Sequence[str], qs: Iterable[float]) -> DataFrame:
+    """A run per bucket, with its moments. One that ``is_open`` hides a wanted value."""
+    counted = values.groupBy(*by, "bucket").agg(
+        F.count("*").alias("rows"),
+        F.count("value").alias("size"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        F.avg(as_double("value")).alias("own_mean"),
+        F.var_pop("value").alias("own_variance"),
+    )
+    in_order = Window.partitionBy(*by).orderBy("bucket")
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = counted.withColumns(
+        {
+            "below": F.sum("size").over(in_order) - F.col("size"),
+            "n": F.sum("size").over(group),
+            "value_sum": F.expr("sum(own_mean * size)").over(group),
+        }
+    )
+    wanted = [_holds(rounding, q) for q in qs for rounding in ("floor", "ceil")]
+    return placed.withColumn("is_open", F.expr(f"low < high AND ({' OR '.join(['false', *wanted])})"))
+
+
+def _single_value_runs(values: DataFrame, buckets: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Runs of one value each that, between them, hold every wanted position."""
+    settled = buckets.where("low = high").select(*by, *_RUN)
+    open_buckets = buckets.where("is_open")
+    (largest,) = single_row(open_buckets.agg(F.max("size")))
+    if largest is None:
+        return settled
+    bucket = [*by, "bucket"]
+    counts = (
+        enrich(values, open_buckets.select(*bucket, "below", "n"), bucket, "inner")
+        .groupBy(*bucket, "below", "n", "value")
+        .agg(F.count("*").alias("size"))
+    )
+    ordered = accumulate(counts, bucket, ["value"], sums=["size"], largest_group=largest)
+    run = {"low": F.col("value"), "high": F.col("value"), "below": F.expr("below + size_before")}
+    return settled.unionByName(ordered.withColumns(run).select(*by, *_RUN))
+
+
+def _quantile(q: float) -> Column:
+    def at(rounding: str, expression: str) -> str:
+        return f"max({expression}) FILTER (WHERE rows IS NULL AND {_holds(rounding, q)})"
+
+    lower, upper, fraction = at("floor", "low"), at("ceil", "low"), at("floor", f"{_position(q)} % 1")
+    return F.expr(
+        f"""named_struct(
+            'value', if({lower} = {upper}, {lower}, {lower} * (1 - {fraction}) + {upper} * {fraction}),
+            'lower', {lower},
+            'below', coalesce({at("ceil", "below")}, 0),
+            'above', coalesce({at("floor", "n - below - size")}, 0))"""
+    )
 
-    def value(self) -> Column:
-        """The quantile itself; an exact decimal if the values are integers or decimals."""
-        lower, upper = self.lower(), F.max(F.when(self._holds_upper, F.col("value")))
-        fraction = F.max(F.when(self._holds_lower, self._position % 1))
-        return F.when(lower == upper, lower).otherwise(lower * (1 - fraction) + upper * fraction)
 
-    def count_below(self) -> Column:
-        """The number of values strictly below the quantile."""
-        return total(F.when(self._holds_upper, F.col("below")))
+def order_statistics(
+    df: DataFrame, value: ColumnOrName, by: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Like ``summarize``, but each quantile is a struct in the values' own precision.
 
-    def count_above(self) -> Column:
-        """The number of values strictly above the quantile."""
-        return total(F.when(self._holds_lower, F.col("n") - F.col("below") - F.col("ties")))
+    ``value`` is the quantile, an exact decimal if the values are integers or decimals. ``lower`` is
+    the greatest value that does not exceed it. ``below`` and ``above`` count the values strictly on
+    either side of it.
+    """
+    values = df.select(*by, finite(value).alias("value")).withColumn("bucket", F.expr(_BUCKET))
+    buckets = materialize(_buckets(values, by, quantiles.values()))
+    # Buckets bring the moments and single-value runs, which have no ``rows``, the quantiles.
+    runs = buckets.unionByName(_single_value_runs(values, buckets, by), allowMissingColumns=True)
+    squares = "sum(size * (own_variance + pow(own_mean - try_divide(value_sum, n), 2)))"
+    variance = f"CASE WHEN min(low) < max(high) THEN {squares} / (max(n) - 1) WHEN max(n) > 1 THEN 0 END"
+    return runs.groupBy(*by).agg(
+        total("rows").alias("rows"),
+        F.zeroifnull(F.max("n")).alias("n"),
+        F.try_divide(F.max("value_sum"), F.max("n")).alias("mean"),
+        F.expr(variance).alias("variance"),
+        as_double(F.min("low")).alias("minimum"),
+        as_double(F.max("high")).alias("maximum"),
+        *(_quantile(q).alias(name) for name, q in quantiles.items()),
+    )
 
 
 def summarize(
@@ -87,39 +132,26 @@ def summarize(
     quantiles: Mapping[str, float] = QUARTILES,
     approx: bool = False,
 ) -> DataFrame:
-    """Per group: ``rows``, then ``n``, ``mean``, ``variance``, ``minimum`` and ``maximum`` of the
-    values, and a column for each of the named ``quantiles``.
+    """Describe each group's values, with a column for each of the named ``quantiles``.
 
-    ``approx`` estimates the quantiles by a sketch, which needs no sort at all.
+    ``rows`` counts the group's rows and ``n`` its values; their ``mean``, sample ``variance``,
+    ``minimum`` and ``maximum`` follow. ``approx`` sketches the quantiles in a single pass.
     """
-    x = as_double("value")
-    extremes = [F.min(x).alias("minimum"), F.max(x).alias("maximum")]
-    if approx:
-        estimates = F.percentile_approx(x, list(quantiles.values()), SKETCH_ACCURACY)
-        return (
-            df.select(*by, finite(value).alias("value"))
-            .groupBy(*by)
-            .agg(
-                F.count("*").alias("rows"),
-                F.count(x).alias("n"),
-                F.avg(x).alias("mean"),
-                sample_variance(x).alias("variance"),
-                *extremes,
-                *(F.get(estimates, index).alias(name) for index, name in enumerate(quantiles)),
-            )
-        )
-    n = total("ties")
-    squares = F.sum(F.col("ties") * (x - F.col("mean")) * (x - F.col("mean")))
+    if not approx:
+        exact = order_statistics(df, value, by, quantiles)
+        return exact.withColumns({name: as_double(F.col(name)["value"]) for name in quantiles})
+    estimates = F.percentile_approx("value", list(quantiles.values()), SKETCH_ACCURACY)
     return (
-        ranked_values(df, value, by)
+        df.select(*by, finite(as_double(value)).alias("value"))
         .groupBy(*by)
         .agg(
-            total("rows").alias("rows"),
-            n.alias("n"),
-            F.max("mean").alias("mean"),
-            F.when(varies(x), ratio(squares, n - 1)).when(n > 1, 0.0).alias("variance"),
-            *extremes,
-            *(as_double(Quantile(q).value()).alias(name) for name, q in quantiles.items()),
+            F.count("*").alias("rows"),
+            F.count("value").alias("n"),
+            F.avg("value").alias("mean"),
+            sample_variance("value").alias("variance"),
+            F.min("value").alias("minimum"),
+            F.max("value").alias("maximum"),
+            *(F.get(estimates, index).alias(name) for index, name in enumerate(quantiles)),
         )
     )
 
@@ -130,34 +162,10 @@ def estimate_percentiles(
     """One row per group with values and per ``pct``: the exact ``n`` and a sketched percentile."""
     estimates = F.percentile_approx(value, [pct / 100 for pct in percents], SKETCH_ACCURACY)
     groups = (
-        df.where(finite(value).isNotNull())
+        df.where(is_finite(value))
         .groupBy(*by)
         .agg(F.count("*").alias("n"), estimates.alias("estimates"))
     )
     by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
     rows = groups.select(*by, "n", F.explode(by_percent).alias("pct", value))
     return rows.select(*by, "pct", "n", value)
-
-
-def with_ranks(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), method: str = "average"
-) -> DataFrame:
-    """Add ``<column>_rank`` within the group for each column; null where the value is missing.
-
-    With ``average`` the lowest value has rank 1 and ties share the mean of their ranks.
-    With ``leaderboard`` the rank is 1 plus the number of higher values.
-    """
-    below, ties = F.col("below"), F.col("ties")
-    rank = {"average": below + (ties + 1) / 2, "leaderboard": F.col("n") - below - ties + 1}[method]
-    values = ranked_values(stack_measures(df, by, columns), "value", [*by, "measure"])
-    ranks = materialize(values.where(ties > 0).select(*by, "measure", "value", rank.alias("rank")))
-    ranked = df
-    for column in columns:
-        of_column = ranks.where(F.col("measure") == column).select(
-            *by, F.col("value").alias("_value"), F.col("rank").alias(f"{column}_rank")
-        )
-        key = {"_value": as_double(column)}
-        ranked = enrich(
-            ranked.withColumns(key), of_column, [*by, "_value"], skew_like=df.withColumns(key)
-        )
-    return ranked.drop("_value")

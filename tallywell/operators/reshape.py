@@ -1,7 +1,9 @@
 """Changing a table's shape so that many columns or groups are analysed in one pass."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,8 +68,18 @@ def stack_periods(
     return stack(df, keep, starts, "grain", "period_start")
 
 
+def column_pairs(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per input row and pair of the named columns.
+
+    ``column_a`` and ``column_b`` hold their names, ``a`` and ``b`` their positions in ``names``.
+    """
+    pairs = ", ".join(f"({a} AS a, {b} AS b)" for a, b in combinations(range(len(names)), 2))
+    listed = F.lit(list(names))
+    paired = df.select("*", F.inline(F.expr(f"array({pairs})")))
+    return paired.withColumns({"column_a": listed[F.col("a")], "column_b": listed[F.col("b")]})
+
+
 def ensure_groups(df: DataFrame, groups: Iterable[Mapping[str, object]]) -> DataFrame:
     """Add a row for each group, null in all other columns, so that aggregating reports it."""
-    placeholders = one_row_each(record(**group) for group in groups)
-    rows = df.sparkSession.range(1, numPartitions=1).select(placeholders)
-    return df.unionByName(rows, allowMissingColumns=True)
+    placeholders = df.sparkSession.createDataFrame(pa.Table.from_pylist(list(groups)))
+    return df.unionByName(placeholders.coalesce(1), allowMissingColumns=True)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tallywell.functions.dates import date_of
 from tallywell.functions.numeric import as_double, lift, money_total, ratio, sample_variance, total
 from tallywell.operators.acquisition import distinct_orders
-from tallywell.operators.joins import hot_keys, salted_join, with_scalars, within_horizon
+from tallywell.operators.horizons import within_horizon
+from tallywell.operators.joins import hot_keys, salted_join, with_scalars
 from tallywell.operators.outliers import anomalous_users
 from tallywell.operators.reshape import ensure_groups, stack_measures
 from tallywell.operators.series import densify, running_total

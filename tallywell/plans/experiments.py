@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallywell.operators import conversion_experiments, enrolment, funnels, revenue_experiments
 from tallywell.operators.acquisition import FIRST_TOUCH, distinct_orders, first_visits
 from tallywell.operators.cleaning import dedup_exact
-from tallywell.operators.enrolment import ExperimentSpec, clean_participants
-from tallywell.operators.joins import hot_keys, within_horizon
+from tallywell.operators.enrolment import ExperimentSpec, clean_participants, during_test
+from tallywell.operators.horizons import within_horizon
+from tallywell.operators.joins import hot_keys
 from tallywell.operators.outliers import drop_anomalous_users
 from tallywell.plans.product import SALES_FUNNEL
 from tallywell.sources.catalog import read_table
@@ -38,7 +39,7 @@ def _revenue_test(spark: SparkSession, data_dir: str, test_name: str) -> tuple[D
     """The orders and the participants of a revenue test."""
     enrolments = read_table(spark, data_dir, "enrolments")
     participants = materialize(clean_participants(enrolments, test_name, REVENUE_ARMS))
-    purchases = read_table(spark, data_dir, "purchases")
+    purchases = during_test(read_table(spark, data_dir, "purchases"), enrolments, test_name)
     return revenue_experiments.participant_orders(purchases, participants), participants
 
 
@@ -87,10 +88,12 @@ def segment_conversion_tests(
 ) -> DataFrame:
     """A test's purchase conversion in each channel, device and country, corrected by Bonferroni."""
     arms = (spec.control, spec.treatment)
-    participants = clean_participants(read_table(spark, data_dir, "enrolments"), spec.test_name, arms)
+    enrolments = read_table(spark, data_dir, "enrolments")
+    participants = clean_participants(enrolments, spec.test_name, arms)
+    purchases = read_table(spark, data_dir, "purchases")
     return conversion_experiments.segment_conversion_tests(
         participants.join(first_visits(read_table(spark, data_dir, "visits")), "user_id"),
-        read_table(spark, data_dir, "purchases"),
+        during_test(purchases, enrolments, spec.test_name, spec.horizon_days),
         FIRST_TOUCH,
         *arms,
         spec.horizon_days,

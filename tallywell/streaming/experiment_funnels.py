@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywell.operators.enrolment import clean_participants
-from tallywell.operators.funnels import funnel_by_arm
+from tallywell.operators.funnels import funnel_by_arm, is_step
 from tallywell.sources.catalog import stream_table
 from tallywell.sources.results import publish, read_result, save_result
 from tallywell.streaming.runs import drain
@@ -45,7 +45,7 @@ def refresh_funnels(
 
     stream = (
         stream_table(spark, inbox, "app_log", files_per_batch)
-        .where(F.col("user_id").isNotNull() & F.col("event_type").isin(*steps))
+        .where(is_step(steps))
         .select("user_id", "event_type", "ts")
     )
     drain({"app_log": stream.writeStream.foreachBatch(merge)}, output_dir)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallywell.operators.acquisition import FIRST_TOUCH, touch
 from tallywell.sources.results import read_newest_partitions, read_result, save_result
-from tallywell.workspace import materialize
+from tallywell.workspace import materialize, single_row
 
 # Buyers who have not visited yet are stored too, with a null first visit, until their visit comes.
 _STORED_SCHEMA = """
@@ -48,7 +48,7 @@ def merge_profile_delivery(
     facts = visited.unionByName(paid, allowMissingColumns=True)
     news = materialize(_combined(facts.withColumn("bucket", bucket.cast("int"))))
 
-    touched = news.agg(F.collect_set("bucket")).first()[0]
+    (touched,) = single_row(news.agg(F.collect_set("bucket")))
     stored = _stored(spark, output_dir).where(F.col("bucket").isin(touched))
     save_result(_combined(stored.unionByName(news)), f"{output_dir}/users", "bucket")
 

@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,3 +33,9 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now into the shared folder, so that all later uses read the same rows."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def single_row(aggregate: DataFrame) -> Row:
+    """Compute an ungrouped aggregate now and return its one row."""
+    (row,) = aggregate.collect()
+    return row
