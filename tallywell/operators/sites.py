@@ -11,8 +11,8 @@ from tallywell.operators.joins import with_scalars
 from tallywell.operators.reshape import one_row_each, record
 from tallywell.workspace import materialize
 
-# A neighbourhood's ratings and prices are blended with the city's as if by this many venues,
-# so that a lone venue cannot make a site look exceptional.
+# Each factor is pulled toward 1 as if by this many ordinary venues, so that one venue more or less
+# cannot make a site look exceptional.
 PRIOR_VENUES = 5
 
 _CELL = ["cell_lat", "cell_lon"]
@@ -92,8 +92,7 @@ def score_sites(venues: DataFrame, centre: Point, cells_per_degree: int = 100) -
     The number of venues nearby stands for demand. The ``score`` is the product of three factors,
     each of which is 1 for an ordinary place:
 
-    * ``room``: the competitors that this demand supports elsewhere in the city, against those that
-      are here, counting the new venue on both sides;
+    * ``room``: the competitors that this demand supports elsewhere in the city, against those here;
     * ``quality_gap``: the category's citywide rating against that of its competitors here;
     * ``price_level``: their typical (geometric mean) bill against the category's citywide.
     """
@@ -114,7 +113,7 @@ def score_sites(venues: DataFrame, centre: Point, cells_per_degree: int = 100) -
         }
     )
     factors = {
-        "room": (expected + 1) / (F.col("competitors") + 1),
+        "room": (expected + PRIOR_VENUES) / (F.col("competitors") + PRIOR_VENUES),
         "quality_gap": F.coalesce(ratio("city_rating", "competitor_rating"), F.lit(1.0)),
         "price_level": F.coalesce(ratio("typical_bill", F.exp("city_log_bill")), F.lit(1.0)),
     }

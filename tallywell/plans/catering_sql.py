@@ -172,7 +172,7 @@ sites AS (
                / (count(rating) FILTER (is_rival) + 5) AS competitor_rating,
            exp((coalesce(sum(log_bill) FILTER (is_rival), 0) + 5 * city_log_bill)
                / (count(log_bill) FILTER (is_rival) + 5)) AS typical_bill,
-           (venues_nearby * city_share + 1) / (competitors + 1) AS room,
+           (venues_nearby * city_share + 5) / (competitors + 5) AS room,
            coalesce({ratio("city_rating", "competitor_rating")}, 1) AS quality_gap,
            coalesce(typical_bill / exp(city_log_bill), 1) AS price_level,
            room * quality_gap * price_level AS score

@@ -39,6 +39,10 @@ def _economics(spark: SparkSession, data_dir: str, spec: CohortSpec, by: Sequenc
     return cohorts.unit_economics(profiles, purchases, _daily_spend(spark, data_dir), spec, by)
 
 
+def _monthly_cac(profiles: DataFrame, spend: DataFrame) -> DataFrame:
+    return acquisition.cac(profiles, spend).withColumnRenamed("period_start", "month_start")
+
+
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and how each user first came, and whether they pay."""
     return _profiles(spark, data_dir, FIRST_TOUCH)
@@ -77,8 +81,7 @@ def daily_spend_dense(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def acquisition_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost of a new user per month and channel, and the spend that brought nobody."""
-    costs = acquisition.cac(_profiles(spark, data_dir, ["channel"]), _daily_spend(spark, data_dir))
-    return costs.withColumnRenamed("period_start", "month_start")
+    return _monthly_cac(_profiles(spark, data_dir, ["channel"]), _daily_spend(spark, data_dir))
 
 
 def cohort_activity(
@@ -122,6 +125,14 @@ def conversion_curve(
     return cohorts.conversion_curve(profiles, purchases, spec, ["device"])
 
 
+def roi_by_country(
+    spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS, as_of: date = AS_OF
+) -> DataFrame:
+    """LTV, CAC and ROI of each country's users by day of life."""
+    economics = _economics(spark, data_dir, CohortSpec(as_of, horizon), ["channel", "country"])
+    return cohorts.roi(economics, ["country"])
+
+
 def payback_by_channel_country(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS, as_of: date = AS_OF
 ) -> DataFrame:
@@ -165,7 +176,7 @@ def ad_payback_report(
         cohorts.unit_economics(profiles, purchases, spend, spec, ["channel", "country"])
     )
     reports = {
-        "spend_by_channel": acquisition.cac(profiles, spend),
+        "spend_by_channel": _monthly_cac(profiles, spend),
         "retention": cohorts.retention(profiles, visits, spec, ["channel", "is_payer"]),
         "active_users": activity.active_users(visits),
         "roi_by_country": cohorts.roi(economics, ["country"]),

@@ -29,6 +29,16 @@ FROM ({_USER_AGES}) UNPIVOT INCLUDE NULLS (segment FOR dimension IN (channel, de
 GROUP BY ALL
 """
 
+
+def _roi_curves(dimension: str) -> str:
+    return f"""
+    SELECT segment AS {dimension}, age, users, {ratio("earned", "users")} AS ltv,
+           cost / users AS cac, {ratio("earned", "cost")} AS roi
+    FROM ({_SEGMENT_AGES})
+    WHERE dimension = '{dimension}'
+    """
+
+
 USER_PROFILES = f"SELECT user_id, first_ts, channel, device, country, is_payer FROM ({PROFILES})"
 
 DEVICE_BREAKDOWN = f"""
@@ -169,9 +179,6 @@ WHERE age = 27
 WINDOW everyone AS (PARTITION BY dimension)
 """
 
-AD_PAYBACK_REPORT = f"""
-SELECT segment AS channel, age, users, {ratio("earned", "users")} AS ltv, cost / users AS cac,
-       {ratio("earned", "cost")} AS roi
-FROM ({_SEGMENT_AGES})
-WHERE dimension = 'channel'
-"""
+ROI_BY_COUNTRY = _roi_curves("country")
+
+AD_PAYBACK_REPORT = _roi_curves("channel")

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.sources.results import publish
+from tallywell.workspace import single_row
 
 # Without a fetch size some databases, PostgreSQL among them, send a whole result in one piece.
 FETCH_ROWS = 10_000
@@ -14,7 +15,7 @@ FETCH_ROWS = 10_000
 
 @dataclass(frozen=True)
 class Ranges:
-    """``count`` equal ranges of a numeric, date or timestamp column, each read by its own task.
+    """``count`` equal ranges of an integer, date or timestamp column, each read by its own task.
 
     The bounds only place the cuts. The first range also takes nulls and everything below
     ``lower``, the last everything above ``upper``, so every row is read exactly once.
@@ -54,6 +55,20 @@ def scan_jdbc(
     return spark.read.format("jdbc").options(**options).load()
 
 
+def measure_ranges(
+    spark: SparkSession,
+    url: str,
+    query: str,
+    column: str,
+    count: int,
+    properties: Mapping[str, str] | None = None,
+) -> Ranges | None:
+    """Ask the database for a column's bounds in a query's result; None if it has no values."""
+    bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM ({query}) measured"
+    lower, upper = single_row(scan_jdbc(spark, url, query=bounds, properties=properties))
+    return None if lower is None else Ranges(column, lower, upper, count)
+
+
 def extract_from_database(
     spark: SparkSession,
     url: str,

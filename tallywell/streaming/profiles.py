@@ -7,6 +7,8 @@ from tallywell.operators.acquisition import FIRST_TOUCH, touch
 from tallywell.sources.results import read_newest_partitions, read_result, save_result
 from tallywell.workspace import materialize, single_row
 
+BUCKETS = 16
+
 # Buyers who have not visited yet are stored too, with a null first visit, until their visit comes.
 _STORED_SCHEMA = """
     user_id bigint, bucket int,
@@ -34,7 +36,7 @@ def _combined(facts: DataFrame) -> DataFrame:
 
 
 def merge_profile_delivery(
-    visits: DataFrame, purchases: DataFrame, output_dir: str, *, buckets: int = 16
+    visits: DataFrame, purchases: DataFrame, output_dir: str, *, buckets: int = BUCKETS
 ) -> None:
     """Insert the delivery's new users and update its known ones; a late visit may become the first.
 

@@ -1,0 +1,96 @@
+"""The session and the tables that tests share."""
+
+import os
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from pathlib import Path
+
+import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tallywell.session import build_session
+from tests.support.awkward_tables import write_awkward_tables
+
+# Makes small tables take the paths of large ones: nothing is broadcast and no shuffle is merged
+# into one task. The time zone has summer time, which must not matter.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/New_York",
+}
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for a while."""
+    before = {key: spark.conf.get(key) for key in changed}
+    try:
+        for key, value in changed.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def spark() -> SparkSession:
+    session = build_session(
+        "tallywell tests",
+        {
+            "spark.master": "local[*]",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+        },
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch) -> Iterator[None]:
+    monkeypatch.setattr("tallywell.operators.ordering.ROWS_PER_WINDOW", 0)
+    with settings(spark, AS_IF_LARGE):
+        yield
+
+
+@pytest.fixture(params=["small", "large"])
+def any_scale(request) -> None:
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Builds a DataFrame from a schema and rows."""
+
+    def build(schema: str, rows) -> DataFrame:
+        fields = StructType.fromDDL(schema)
+        records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+        return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+    return build
+
+
+@pytest.fixture(scope="session")
+def test_data() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(test_data) -> str:
+    return str(test_data / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("empty"), size=0)
