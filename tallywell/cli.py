@@ -74,7 +74,8 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Command) -> None:
     for parameter in _parameters(command):
         if dataclasses.is_dataclass(parameter.default):
             for field in dataclasses.fields(parameter.default):
-                _add_argument(parser, field.name, field.type, getattr(parameter.default, field.name))
+                default = getattr(parameter.default, field.name)
+                _add_argument(parser, field.name, field.type, default)
         else:
             _add_argument(parser, parameter.name, parameter.annotation, parameter.default)
     parser.add_argument("--save", metavar="PATH", help="store the result as a table here")

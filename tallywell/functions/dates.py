@@ -20,6 +20,12 @@ def period_start(moment: ColumnOrName, grain: str) -> Column:
     return date_of(moment) if grain == "day" else F.trunc(date_of(moment), grain)
 
 
+def hour_start(timestamp: ColumnOrName) -> Column:
+    """The timestamp rounded down to the hour."""
+    midnight = date_of(timestamp).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(hours=F.hour(timestamp))
+
+
 def days_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """The number of midnights between two moments."""
     return F.datediff(date_of(later), date_of(earlier))

@@ -43,6 +43,11 @@ def comparable(statistic: ColumnOrName) -> Column:
     return F.round(statistic, COMPARISON_DECIMALS)
 
 
+def reaches(quotient: ColumnOrName, threshold: float) -> Column:
+    """Whether a quotient is at least the threshold, or short of it only by its rounding error."""
+    return as_column(quotient) >= threshold - 1e-13
+
+
 def money(amount: ColumnOrName) -> Column:
     """An amount in the exact type of totals; null becomes 0."""
     return F.zeroifnull(amount).cast(MONEY_TOTAL)

@@ -41,5 +41,7 @@ def assign_clusters(df: DataFrame, features: Sequence[str], k: int, seed: int =
         seed=seed,
         tol=CENTRE_TOLERANCE,
         maxIter=MOST_ITERATIONS,
+        # The block solver fails if there are fewer distinct points than clusters.
+        solver="row",
     )
     return search.fit(points).transform(points).drop("_point")

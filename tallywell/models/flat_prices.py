@@ -120,7 +120,6 @@ def fit_price_model(listings: DataFrame) -> PriceModel:
     median = single_row(summarize(listings, unit_price, quantiles=MEDIAN))["median"] or 1.0
     level = F.col("level")
     plausible = listings.select(
-        "listing_id",
         *_ATTRIBUTES,
         normalized("locality").alias("place"),
         F.log(unit_price / median).alias("level"),
@@ -140,9 +139,8 @@ def fit_price_model(listings: DataFrame) -> PriceModel:
     tolerance = max(TRIMMED_ERRORS * rough.summary.rootMeanSquaredError, 0.01)
     explained = rough.transform(examples).where(F.abs(miss) <= tolerance).drop("prediction")
     line = regression.fit(explained)
-    corrections = (
-        line.transform(explained).groupBy("place").agg(_blended_mean(miss).alias("place_correction"))
-    )
+    correction = _blended_mean(miss).alias("place_correction")
+    corrections = line.transform(explained).groupBy("place").agg(correction)
     return PriceModel(median, materialize(join_groups(places, corrections, ["place"])), line)
 
 
@@ -152,5 +150,6 @@ def valuation_errors(valuations: DataFrame) -> DataFrame:
         "model": F.abs(lift("predicted_price", "price")),
         "baseline": F.abs(lift("baseline_price", "price")),
     }
-    summary = summarize(stack_measures(valuations, [], errors, "method"), "value", ["method"], MEDIAN)
+    by_method = stack_measures(valuations, [], errors, "method")
+    summary = summarize(by_method, "value", ["method"], MEDIAN)
     return summary.select("method", "n", F.col("median").alias("median_error"))

@@ -50,7 +50,8 @@ def attribute_orders(purchases: DataFrame, profiles: DataFrame, how: str = "left
     """One row per order with its buyer's profile and ``age_days`` since their first visit."""
     hot = hot_keys(purchases, ["user_id"])
     orders = salted_join(distinct_orders(purchases), profiles, ["user_id"], how, hot)
-    return orders.withColumn("age_days", days_between("first_ts", "ts"))
+    age = days_between("first_ts", "ts").alias("age_days")
+    return orders.select("order_id", *orders.drop("order_id").columns, age)
 
 
 def _payer_counts(profiles: DataFrame, by: Sequence[str]) -> DataFrame:

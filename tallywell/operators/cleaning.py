@@ -48,9 +48,9 @@ def coerce_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 
     Surrounding spaces are ignored. ``bad_values`` counts a row's texts that were lost this way.
     """
-    typed = df.withColumns({f"_typed_{name}": parse_as(F.trim(name), to) for name, to in types.items()})
+    typed = {f"_typed_{name}": parse_as(F.trim(name), kind) for name, kind in types.items()}
     lost = [(F.trim(name) != "") & F.col(f"_typed_{name}").isNull() for name in types]
-    return typed.select(
+    return df.withColumns(typed).select(
         *(F.col(f"_typed_{name}").alias(name) if name in types else name for name in df.columns),
         _count_true(lost).alias("bad_values"),
     )
@@ -129,14 +129,25 @@ def dedup_exact(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 
 def dedup_implicit(
-    df: DataFrame, keys: Sequence[str], row_id: str, aliases: Aliases | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    aliases: Aliases | None = None,
+    spellings: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Keep the lowest ``row_id`` of the rows whose text ``keys`` differ only in spelling.
 
     Adds the ``<key>_norm`` columns and ``copies``. A row with a null or empty key says too little
-    to be a duplicate of any other.
+    to be a duplicate of any other. To merge typos too, ``spellings`` gives a key a table of each
+    normalised ``label`` with its ``canonical`` form, such as that of ``spelling_variants``.
     """
+    rows = normalize_text(df, keys, aliases)
+    for key, table in (spellings or {}).items():
+        norm = f"{key}_norm"
+        typos = table.where("label <> canonical").select(F.col("label").alias(norm), "canonical")
+        looked_up = enrich(rows, materialize(typos), [norm])
+        rows = looked_up.withColumn(norm, F.coalesce("canonical", norm)).drop("canonical")
     norms = [f"{key}_norm" for key in keys]
     is_blank = reduce(or_, (F.isnull(name) | (F.col(name) == "") for name in norms))
-    rows = normalize_text(df, keys, aliases).withColumn("_alone", F.when(is_blank, F.col(row_id)))
+    rows = rows.withColumn("_alone", F.when(is_blank, F.col(row_id)))
     return dedup_exact(rows, [*norms, "_alone"], [row_id]).drop("_alone")

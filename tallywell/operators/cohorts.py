@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.dates import date_of, period_start, periods_between
-from tallywell.functions.numeric import comparable, money, money_total, ratio, total
+from tallywell.functions.numeric import comparable, money, money_total, ratio, reaches, total
 from tallywell.operators.acquisition import attribute_orders
 from tallywell.operators.joins import join_groups
 from tallywell.operators.reshape import stack_labels
@@ -195,7 +195,8 @@ def roi(economics: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def by_segment(economics: DataFrame, dims: Sequence[str]) -> DataFrame:
     """``unit_economics`` once for each ``dimension``, with that column's value as ``segment``."""
-    return stack_labels(economics, ["age", "users", "cost", "revenue"], dims, "dimension", "segment")
+    kept = ["age", "users", "cost", "revenue"]
+    return stack_labels(economics, kept, dims, "dimension", "segment")
 
 
 def payback(roi_curves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -203,7 +204,7 @@ def payback(roi_curves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return roi_curves.groupBy(*by).agg(
         F.max("users").alias("users"),
         F.max_by("roi", "age").alias("final_roi"),
-        F.min(F.when(F.round("roi", 13) >= 1, F.col("age"))).alias("payback_age"),
+        F.min(F.when(reaches("roi", 1), F.col("age"))).alias("payback_age"),
     )
 
 

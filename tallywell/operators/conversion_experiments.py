@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.functions.numeric import lift, ratio
+from tallywell.functions.numeric import lift, ratio, reaches
 from tallywell.operators.enrolment import clean_participants, during_test
 from tallywell.operators.funnels import funnel_by_arm
 from tallywell.operators.horizons import acted_within_horizon
@@ -33,16 +33,15 @@ def experiment_funnel(
 def expected_effect(
     arm_funnel: DataFrame, control: str, treatment: str, min_lift: float, alpha: float = ALPHA
 ) -> DataFrame:
-    """Per step of an ``experiment_funnel``: the treatment's lift, its z-test, and
-    ``effect_met``, whether the lift is both significant and at least ``min_lift``.
+    """The treatment's lift and its z-test at each step of an ``experiment_funnel``.
+
+    ``effect_met`` tells whether the lift is both significant and at least ``min_lift``.
     """
     tests = z_test(arm_funnel, "users", "participants", "arm", control, treatment, _STEP, alpha)
     gain = lift(ratio("users_b", "n_b"), ratio("users_a", "n_a"))
-    is_met = F.coalesce(F.col("reject") & (F.round(gain, 13) >= min_lift), F.lit(False))
-    return tests.select(
-        *_STEP,
-        *("n_a", "n_b", "users_a", "users_b", gain.alias("lift"), "z", "p_value"),
-        is_met.alias("effect_met"),
+    is_met = F.coalesce(F.col("reject") & reaches(gain, min_lift), F.lit(False))
+    return tests.withColumns({"lift": gain, "effect_met": is_met}).select(
+        *_STEP, "n_a", "n_b", "users_a", "users_b", "lift", "z", "p_value", "effect_met"
     )
 
 
@@ -60,7 +59,7 @@ def compare_arms(
     comparisons: Mapping[str, tuple[Sequence[str], Sequence[str]]],
     alpha: float = ALPHA,
 ) -> DataFrame:
-    """Run each named ``comparison`` of two pools of arms at every step, as one Bonferroni family."""
+    """Test each ``comparison`` of two pools of arms at every step, as one Bonferroni family."""
     roles = one_row_each(
         record(comparison=name, side=side, member=arm)
         for name, pools in comparisons.items()

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.dates import date_of, period_start
-from tallywell.operators.activity import SKETCH_BITS
-from tallywell.operators.distinct import count_bitmaps, count_distinct_ids, id_bitmaps
+from tallywell.operators.distinct import SKETCH_BITS, count_bitmaps, count_distinct_ids, id_bitmaps
 from tallywell.operators.joins import join_groups
 from tallywell.operators.reshape import stack_periods
 from tallywell.operators.summaries import share_of_total
@@ -47,10 +46,11 @@ def dashboard_cube(events: DataFrame, dims: Sequence[str], grain: str = "week")
         .groupBy(*cell)
         .agg(F.sum("interactions").alias("interactions"))
     )
+    bitmaps = id_bitmaps(dated, finest, {"readers": "reader_id"})
     # With all rows of the same 64 readers in one task, every subset is counted where they lie:
     # the rows are multiplied after the shuffle instead of before it.
-    bitmaps = id_bitmaps(dated, finest, {"readers": "reader_id"}).repartition("period_start", "word")
-    readers = count_bitmaps(_in_every_subset(bitmaps, dims), cell, ["readers"])
+    by_reader = bitmaps.repartition("period_start", "word")
+    readers = count_bitmaps(_in_every_subset(by_reader, dims), cell, ["readers"])
     return join_groups(interactions, readers, cell)
 
 

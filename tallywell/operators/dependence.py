@@ -53,7 +53,7 @@ def correlation_matrix(
     Spearman's uses exact ranks, with ties sharing their mean rank. A constant column gives null.
     """
     suffixes = {method: {"pearson": "", "spearman": "_rank"}[method] for method in methods}
-    rows = df.where(reduce(and_, map(is_finite, columns)))
+    rows = df.select(*columns).where(reduce(and_, map(is_finite, columns)))
     # Centring a constant on its own value, not on a rounded mean, makes its spread exactly 0.
     centres = (F.when(varies(x), F.avg(x)).otherwise(F.min(x)) for x in map(as_double, columns))
     n, *means = single_row(rows.agg(F.count("*"), *centres))

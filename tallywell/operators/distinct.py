@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from tallywell.functions.numeric import total
 from tallywell.operators.reshape import stack
 
+# Where an estimate will do: a HyperLogLog sketch of 2**15 registers takes at most 32 KiB and has
+# a standard error of 0.6%.
+SKETCH_BITS = 15
+
 # The columns that follow the grouping columns in a table of bitmaps.
 BITMAP_COLUMNS = "counted string, word bigint, bits bigint"
 

@@ -99,7 +99,8 @@ def ordered_funnel(events: DataFrame, steps: Sequence[str], by: Sequence[str] =
     for step, (earlier, later) in zip(steps[1:], pairwise(times)):
         candidates, walkers, keys = salt(attempts(step), progress, ["walker"], hot)
         first_after = F.min(F.when(F.col("ts") > F.col(earlier), F.col("ts"))).alias(later)
-        progress = walkers.join(candidates, keys, "left").groupBy(*progress.columns).agg(first_after)
+        joined = walkers.join(candidates, keys, "left")
+        progress = joined.groupBy(*progress.columns).agg(first_after)
 
     waits = [F.avg(as_double(seconds_between(*pair))) for pair in pairwise(times)]
     return _count_steps(

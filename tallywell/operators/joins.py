@@ -70,15 +70,15 @@ def salt(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides and the keys of a join in which each hot key is cut into pieces.
 
-    A fact's piece follows from its values, so a repeated task sends it the same way.
-    The ``dim`` row of a hot key is copied to each piece.
+    A fact's piece follows from its values and its input partition, so even identical rows are
+    spread, yet a repeated task sends each the same way. A hot key's ``dim`` row goes to all pieces.
     """
     if not hot:
         return fact, dim, list(on)
     key = F.xxhash64(*on)
     pieces_of = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
     pieces = F.when(key.isin(*hot), pieces_of[key]).otherwise(1)
-    piece = F.pmod(F.xxhash64(*fact.columns), pieces).cast("int")
+    piece = F.pmod(F.xxhash64(F.spark_partition_id(), *fact.columns), pieces).cast("int")
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1))
     return fact.withColumn("_piece", piece), dim.withColumn("_piece", every_piece), [*on, "_piece"]
 

@@ -13,15 +13,17 @@ from tallywell.workspace import materialize
 
 
 def flag_outliers(df: DataFrame, column: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
-    """Add the group's Tukey fences, ``k`` interquartile ranges beyond the quartiles, and
-    ``is_outlier``: whether the value lies strictly outside them.
+    """Add the group's Tukey fences and ``is_outlier``: whether the value is strictly outside them.
 
-    For money the fences are exact decimals, so a price on a fence is never flagged by rounding.
+    The fences lie ``k`` interquartile ranges beyond the quartiles. For money they are exact
+    decimals, so a price on a fence is never flagged by rounding.
     """
     quartiles = order_statistics(df, column, by, {"q1": 0.25, "q3": 0.75})
     q1, q3 = F.col("q1.value"), F.col("q3.value")
     reach = (q3 - q1) * F.lit(Decimal(str(k)))
-    fences = quartiles.select(*by, (q1 - reach).alias("lower_fence"), (q3 + reach).alias("upper_fence"))
+    fences = quartiles.select(
+        *by, (q1 - reach).alias("lower_fence"), (q3 + reach).alias("upper_fence")
+    )
     return enrich(df, materialize(fences), by).withColumns(
         {
             "lower_fence": as_double("lower_fence"),
@@ -32,8 +34,9 @@ def flag_outliers(df: DataFrame, column: str, by: Sequence[str] = (), k: float =
 
 
 def anomalous_users(orders: DataFrame, q: float = 0.99) -> DataFrame:
-    """The ``user_id`` of each buyer whose number of orders is above the ``q`` quantile of buyers',
-    or who has an order above the ``q`` quantile of all orders' ``revenue``.
+    """The ``user_id`` of each buyer who has too many orders or too large a one.
+
+    The limits are the ``q`` quantiles of buyers' order counts and of all orders' ``revenue``.
     """
     buyers = materialize(
         orders.groupBy("user_id").agg(

@@ -16,7 +16,7 @@ from tallywell.functions.numeric import (
     ratio,
     varies,
 )
-from tallywell.operators.joins import enrich
+from tallywell.operators.joins import enrich, join_groups
 from tallywell.operators.quantiles import MEDIAN, QUARTILES, order_statistics, summarize
 from tallywell.operators.reshape import stack
 from tallywell.operators.series import previous_step
@@ -85,17 +85,11 @@ def price_per_area(listings: DataFrame, locality: str, k: int | None = None) ->
     With ``k``, only that many localities with the most listings are returned.
     """
     usable = listings.where(is_positive("price") & is_positive("total_area"))
-    distances = summarize(usable, "centre_km", [locality], MEDIAN)
-    prices = usable.groupBy(locality).agg(mean(ratio("price", "total_area")).alias("price_per_m2"))
-    localities = (
-        distances.unionByName(prices, allowMissingColumns=True)
-        .groupBy(locality)
-        .agg(
-            F.max("rows").alias("listings"),
-            F.max("median").alias("centre_km"),
-            F.max("price_per_m2").alias("price_per_m2"),
-        )
+    distances = summarize(usable, "centre_km", [locality], MEDIAN).select(
+        locality, F.col("rows").alias("listings"), F.col("median").alias("centre_km")
     )
+    prices = usable.groupBy(locality).agg(mean(ratio("price", "total_area")).alias("price_per_m2"))
+    localities = join_groups(distances, prices, [locality])
     return localities if k is None else localities.orderBy(F.desc("listings"), locality).limit(k)
 
 

@@ -64,7 +64,8 @@ def _buckets(values: DataFrame, by: Sequence[str], qs: Iterable[float]) -> DataF
         }
     )
     wanted = [_holds(rounding, q) for q in qs for rounding in ("floor", "ceil")]
-    return placed.withColumn("is_open", F.expr(f"low < high AND ({' OR '.join(['false', *wanted])})"))
+    is_wanted = " OR ".join(wanted) or "false"
+    return placed.withColumn("is_open", F.expr(f"low < high AND ({is_wanted})"))
 
 
 def _single_value_runs(values: DataFrame, buckets: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -89,10 +90,12 @@ def _quantile(q: float) -> Column:
     def at(rounding: str, expression: str) -> str:
         return f"max({expression}) FILTER (WHERE rows IS NULL AND {_holds(rounding, q)})"
 
-    lower, upper, fraction = at("floor", "low"), at("ceil", "low"), at("floor", f"{_position(q)} % 1")
+    lower, upper = at("floor", "low"), at("ceil", "low")
+    fraction = at("floor", f"{_position(q)} % 1")
+    between = f"{lower} * (1 - {fraction}) + {upper} * {fraction}"
     return F.expr(
         f"""named_struct(
-            'value', if({lower} = {upper}, {lower}, {lower} * (1 - {fraction}) + {upper} * {fraction}),
+            'value', if({lower} = {upper}, {lower}, {between}),
             'lower', {lower},
             'below', coalesce({at("ceil", "below")}, 0),
             'above', coalesce({at("floor", "n - below - size")}, 0))"""
@@ -112,13 +115,14 @@ def order_statistics(
     buckets = materialize(_buckets(values, by, quantiles.values()))
     # Buckets bring the moments and single-value runs, which have no ``rows``, the quantiles.
     runs = buckets.unionByName(_single_value_runs(values, buckets, by), allowMissingColumns=True)
-    squares = "sum(size * (own_variance + pow(own_mean - try_divide(value_sum, n), 2)))"
-    variance = f"CASE WHEN min(low) < max(high) THEN {squares} / (max(n) - 1) WHEN max(n) > 1 THEN 0 END"
+    squares = F.expr("sum(size * (own_variance + pow(own_mean - try_divide(value_sum, n), 2)))")
+    n = F.max("n")
+    variance = F.when(F.min("low") < F.max("high"), squares / (n - 1)).when(n > 1, 0.0)
     return runs.groupBy(*by).agg(
         total("rows").alias("rows"),
-        F.zeroifnull(F.max("n")).alias("n"),
-        F.try_divide(F.max("value_sum"), F.max("n")).alias("mean"),
-        F.expr(variance).alias("variance"),
+        F.zeroifnull(n).alias("n"),
+        F.try_divide(F.max("value_sum"), n).alias("mean"),
+        variance.alias("variance"),
         as_double(F.min("low")).alias("minimum"),
         as_double(F.max("high")).alias("maximum"),
         *(_quantile(q).alias(name) for name, q in quantiles.items()),

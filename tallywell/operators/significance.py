@@ -111,10 +111,8 @@ def pairwise_t_tests(
     pairs = join_groups(samples, others, by, "inner").where(F.col("group_a") < F.col("group_b"))
     tests = _with_t(_with_t(pairs, equal_var=True), equal_var=False, prefix="welch_")
     return tests.select(
-        *by,
-        *("group_a", "group_b", "n_a", "n_b", "t", "p_value", "welch_t", "welch_p_value"),
-        is_significant("p_value", alpha).alias("reject"),
-    )
+        *by, "group_a", "group_b", "n_a", "n_b", "t", "p_value", "welch_t", "welch_p_value"
+    ).withColumn("reject", is_significant("p_value", alpha))
 
 
 def mann_whitney(
@@ -192,8 +190,9 @@ def z_test(
 
 
 def bonferroni(tests: DataFrame, family: Sequence[str] = (), alpha: float = ALPHA) -> DataFrame:
-    """Add ``p_adjusted``, the p-value times the number of the family's tests that could be run,
-    and let ``reject`` follow it.
+    """Correct for running many tests at once, and let ``reject`` follow the corrected p-value.
+
+    ``p_adjusted`` is the p-value times the number of the family's tests that could be run.
     """
     run = F.count("p_value").over(Window.partitionBy(*family))
     adjusted = tests.withColumn("p_adjusted", clamp(F.col("p_value") * run, 0.0, 1.0))
@@ -217,7 +216,8 @@ def choose_test(
         F.bool_and(F.coalesce(x_a, x_b).isin(0, 1)).alias("is_binary"),
     )
     smaller = F.least("n_a", "n_b")
-    variance_share = ratio(F.least("variance_a", "variance_b"), F.greatest("variance_a", "variance_b"))
+    variances = ("variance_a", "variance_b")
+    variance_share = ratio(F.least(*variances), F.greatest(*variances))
     method = (
         F.when(smaller == 0, "none")
         .when(F.col("is_binary"), "z_test")

@@ -7,16 +7,19 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.geo import Point, great_circle_km, grid_cell, is_located
 from tallywell.functions.numeric import as_double, comparable, finite, ratio, total
-from tallywell.operators.joins import with_scalars
-from tallywell.operators.reshape import one_row_each, record
+from tallywell.operators.joins import enrich
+from tallywell.operators.reshape import aliased, one_row_each, record
 from tallywell.workspace import materialize
 
 # Each factor is pulled toward 1 as if by this many ordinary venues, so that one venue more or less
 # cannot make a site look exceptional.
 PRIOR_VENUES = 5
 
+# The side of a district, in map cells.
+DISTRICT_CELLS = 10
+
 _CELL = ["cell_lat", "cell_lon"]
-_TALLIES = ("venues", "rated", "rating_sum", "priced", "log_bill_sum")
+_TALLIES = ["venues", "rated", "rating_sum", "priced", "log_bill_sum"]
 
 
 def _cell_tallies(venues: DataFrame, cells_per_degree: int) -> DataFrame:
@@ -40,80 +43,67 @@ def _cell_tallies(venues: DataFrame, cells_per_degree: int) -> DataFrame:
 
 
 def _city_norms(cells: DataFrame) -> DataFrame:
-    """One row whose ``norms`` list each category's citywide share, rating and price level."""
-    categories = cells.groupBy("category").agg(
-        F.sum("venues").alias("city_venues"),
-        ratio(F.sum("rating_sum"), F.sum("rated")).alias("city_rating"),
-        ratio(F.sum("log_bill_sum"), F.sum("priced")).alias("city_log_bill"),
-    )
-    return categories.agg(
-        F.collect_list(F.struct(*categories.columns)).alias("norms"),
-        F.sum("city_venues").alias("all_venues"),
+    """Each category's citywide share of venues, rating and price level."""
+    categories = cells.groupBy("category").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+    return categories.select(
+        "category",
+        ratio("venues", cells.agg(F.sum("venues")).scalar()).alias("city_share"),
+        ratio("rating_sum", "rated").alias("city_rating"),
+        ratio("log_bill_sum", "priced").alias("city_log_bill"),
     )
 
 
-def _neighbourhoods(cells: DataFrame) -> DataFrame:
-    """For each occupied cell, the venues in it and the eight around it, in all and by category."""
+def _options(cells: DataFrame) -> DataFrame:
+    """Each occupied cell with each category of its district, and that category's tallies nearby."""
     around = one_row_each(
         record(north=north, east=east) for north, east in product((-1, 0, 1), repeat=2)
     )
-    per_category = (
-        cells.select("*", around)
-        .groupBy(
-            (F.col("cell_lat") + F.col("north")).alias("cell_lat"),
-            (F.col("cell_lon") + F.col("east")).alias("cell_lon"),
-            "category",
-        )
-        .agg(
-            F.bool_or((F.col("north") == 0) & (F.col("east") == 0)).alias("is_occupied"),
-            *(F.sum(name).alias(name) for name in _TALLIES),
-        )
+    nearby = cells.select("*", around).withColumns(
+        {"cell_lat": F.expr("cell_lat + north"), "cell_lon": F.expr("cell_lon + east")}
+    )
+    rivals = nearby.groupBy(*_CELL, "category").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+    sites = nearby.groupBy(*_CELL).agg(
+        F.bool_or(F.expr("north = 0 AND east = 0")).alias("is_occupied"),
+        F.sum("venues").alias("venues_nearby"),
     )
-    rivals = F.map_from_entries(F.collect_list(F.struct("category", F.struct(*_TALLIES))))
+    district = {f"district_{name}": F.floor(F.col(name) / DISTRICT_CELLS) for name in _CELL}
+    proven = cells.select(*aliased(district), "category").distinct()
     return (
-        per_category.groupBy(*_CELL)
-        .agg(
-            F.bool_or("is_occupied").alias("is_occupied"),
-            F.sum("venues").alias("venues_nearby"),
-            rivals.alias("rivals"),
-        )
-        .where("is_occupied")
+        sites.where("is_occupied")
+        .withColumns(district)
+        .join(proven, list(district))
+        .join(rivals, [*_CELL, "category"], "left")
+        .fillna(0, _TALLIES)
     )
 
 
-def _blended(value_sum: Column, count: Column, city_mean: str) -> Column:
-    prior = PRIOR_VENUES * F.col(city_mean)
-    return (F.zeroifnull(value_sum) + prior) / (F.zeroifnull(count) + PRIOR_VENUES)
+def _blended(value_sum: str, count: str, city_mean: str) -> Column:
+    return (F.col(value_sum) + PRIOR_VENUES * F.col(city_mean)) / (F.col(count) + PRIOR_VENUES)
 
 
 def score_sites(venues: DataFrame, centre: Point, cells_per_degree: int = 100) -> DataFrame:
-    """Score each category in each map cell that has a venue, by the cell and its eight neighbours.
+    """Score each map cell that has a venue, for each category that exists in its district.
 
-    The number of venues nearby stands for demand. The ``score`` is the product of three factors,
-    each of which is 1 for an ordinary place:
+    A cell is judged together with its eight neighbours, where the number of venues stands for
+    demand. The ``score`` is the product of three factors, each 1 for an ordinary place:
 
     * ``room``: the competitors that this demand supports elsewhere in the city, against those here;
     * ``quality_gap``: the category's citywide rating against that of its competitors here;
     * ``price_level``: their typical (geometric mean) bill against the category's citywide.
     """
     cells = materialize(_cell_tallies(venues, cells_per_degree))
-    options = with_scalars(_neighbourhoods(cells), _city_norms(cells)).select(
-        *_CELL, "venues_nearby", "rivals", "all_venues", F.inline("norms")
-    )
-    rivals = F.try_element_at("rivals", F.col("category"))
-    expected = F.col("venues_nearby") * ratio("city_venues", "all_venues")
-    log_bill = _blended(rivals["log_bill_sum"], rivals["priced"], "city_log_bill")
-    described = options.withColumns(
+    described = enrich(_options(cells), materialize(_city_norms(cells)), ["category"]).withColumns(
         {
             "lat": (F.col("cell_lat") + 0.5) / cells_per_degree,
             "lon": (F.col("cell_lon") + 0.5) / cells_per_degree,
-            "competitors": F.zeroifnull(rivals["venues"]),
-            "competitor_rating": _blended(rivals["rating_sum"], rivals["rated"], "city_rating"),
-            "typical_bill": F.exp(log_bill),
+            "competitors": F.col("venues"),
+            "competitor_rating": _blended("rating_sum", "rated", "city_rating"),
+            "typical_bill": F.exp(_blended("log_bill_sum", "priced", "city_log_bill")),
         }
     )
+    supported = F.col("venues_nearby") * F.col("city_share")
     factors = {
-        "room": (expected + PRIOR_VENUES) / (F.col("competitors") + PRIOR_VENUES),
+        "room": (supported + PRIOR_VENUES) / (F.col("competitors") + PRIOR_VENUES),
         "quality_gap": F.coalesce(ratio("city_rating", "competitor_rating"), F.lit(1.0)),
         "price_level": F.coalesce(ratio("typical_bill", F.exp("city_log_bill")), F.lit(1.0)),
     }
@@ -123,17 +113,18 @@ def score_sites(venues: DataFrame, centre: Point, cells_per_degree: int = 100) -
         "lat",
         "lon",
         great_circle_km("lat", "lon", centre).alias("centre_km"),
-        *("venues_nearby", "competitors", "competitor_rating", "typical_bill"),
-        *(factor.alias(name) for name, factor in factors.items()),
-        (factors["room"] * factors["quality_gap"] * factors["price_level"]).alias("score"),
-    )
+        "venues_nearby",
+        "competitors",
+        "competitor_rating",
+        "typical_bill",
+        *aliased(factors),
+    ).withColumn("score", F.expr("room * quality_gap * price_level"))
 
 
 def best_sites(scores: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best sites of each category from ``score_sites``, and their ``place`` overall."""
     best_first = [comparable("score").desc(), "category", *_CELL]
     in_category = F.row_number().over(Window.partitionBy("category").orderBy(*best_first))
-    shortlist = scores.select(in_category.alias("category_place"), "*").where(
-        F.col("category_place") <= k
-    )
+    ranked = scores.select(in_category.alias("category_place"), "*")
+    shortlist = ranked.where(F.col("category_place") <= k)
     return shortlist.select(F.row_number().over(Window.orderBy(*best_first)).alias("place"), "*")

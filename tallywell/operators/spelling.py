@@ -66,7 +66,7 @@ def spelling_variants(df: DataFrame, column: str) -> DataFrame:
 
 
 def spelling_clusters(df: DataFrame, column: str) -> DataFrame:
-    """Each normalised ``label`` with its cluster: all labels joined to it by chains of single edits.
+    """Each normalised ``label`` with its cluster: the labels tied to it by chains of single edits.
 
     A cluster is named after its most used label; ties go to the lower label.
     """

@@ -104,7 +104,9 @@ def churn_propensity_model(
     return scores
 
 
-def bank_churn_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bank_churn_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Segment the clients by rules and find which segments tend to leave.
 
     Stores ``client_segments`` for a dashboard, ``portrait``, ``hypothesis_tests`` and the returned

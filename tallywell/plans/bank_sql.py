@@ -19,6 +19,11 @@ rank() OVER (ORDER BY leavers / clients DESC)::INT AS churn_rank
 """
 
 
+def _share_of(clients: str) -> str:
+    everyone = f"SELECT count(*) FROM bank_clients WHERE {clients}"
+    return ratio(f"count(*) FILTER ({clients})", everyone)
+
+
 def _bin(column: str) -> str:
     cents = f"({column}::DECIMAL(30, 2) * 100)::HUGEINT"
     low, high = f"min({cents}) OVER ()", f"max({cents}) OVER ()"
@@ -29,10 +34,7 @@ def _bin(column: str) -> str:
 CHURN_PORTRAIT = f"""
 WITH numbers AS (FROM ({_FEATURES}) LEFT JOIN ({_FEATURE_VALUES}) USING (feature))
 SELECT feature, 'share' AS statistic, category,
-       {ratio("count(*) FILTER (churned)", "SELECT count(*) FROM bank_clients WHERE churned")}
-           AS leavers,
-       {ratio("count(*) FILTER (NOT churned)", "SELECT count(*) FROM bank_clients WHERE NOT churned")}
-           AS stayers
+       {_share_of("churned")} AS leavers, {_share_of("NOT churned")} AS stayers
 FROM (SELECT churned, COLUMNS('city|gender|has_card|is_active')::VARCHAR FROM bank_clients)
 UNPIVOT INCLUDE NULLS (category FOR feature IN (city, gender, has_card, is_active))
 GROUP BY feature, category

@@ -24,9 +24,9 @@ ADDRESS_ALIASES = {"ул": "улица"}
 EXPORTED_COLUMNS = ("venue_id", "name", "address", "lat", "lon", "avg_bill", "is_chain", "about")
 
 
-def _distinct_venues(venues: DataFrame) -> DataFrame:
+def _distinct_venues(venues: DataFrame, spellings: dict[str, DataFrame] | None = None) -> DataFrame:
     aliases = {"address": ADDRESS_ALIASES}
-    return cleaning.dedup_implicit(venues, ["name", "address"], "venue_id", aliases)
+    return cleaning.dedup_implicit(venues, ["name", "address"], "venue_id", aliases, spellings)
 
 
 def _top_chains(venues: DataFrame, k: int) -> DataFrame:
@@ -92,6 +92,14 @@ def venue_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.withColumnRenamed("cluster_uses", "cluster_venues")
 
 
+def venue_dedup_typos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``venue_dedup_implicit``, but names at one address may also differ by typos."""
+    entries = read_table(spark, data_dir, "venues").select("venue_id", "name", "address")
+    clusters = spelling.spelling_clusters(entries, "name")
+    spellings = {"name": clusters.withColumnRenamed("cluster_name", "canonical")}
+    return _distinct_venues(entries, spellings).drop("address")
+
+
 def top_chains(spark: SparkSession, data_dir: str, *, k: int = 15) -> DataFrame:
     """The chains with the most venues, and their mean ratings."""
     return _top_chains(read_table(spark, data_dir, "venues"), k)
@@ -140,7 +148,8 @@ def catering_market_study(
     returned ``categories``.
     """
     output_dir = output_dir or new_run_folder(spark, "catering_market_study")
-    venues = publish(_distinct_venues(read_table(spark, data_dir, "venues")), f"{output_dir}/venues")
+    entries = read_table(spark, data_dir, "venues")
+    venues = publish(_distinct_venues(entries), f"{output_dir}/venues")
     reports = {
         "top_chains": _top_chains(venues, k),
         "top_streets": _top_streets(venues, k),

@@ -57,7 +57,8 @@ WITH texts AS (
 ),
 typed AS (
     SELECT *,
-           if(regexp_full_match(count_text, '-?[0-9]+'), try_cast(count_text AS INT), NULL) AS seats,
+           if(regexp_full_match(count_text, '-?[0-9]+'), try_cast(count_text AS INT), NULL)
+               AS seats,
            CASE WHEN regexp_full_match(date_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
                     THEN try_strptime(date_text, '%Y-%m-%d')
                 WHEN regexp_full_match(date_text, '[0-9]{2}\.[0-9]{2}\.[0-9]{4}')
@@ -105,6 +106,16 @@ FROM reachable r JOIN names ON names.label = other
 GROUP BY ALL
 """
 
+VENUE_DEDUP_TYPOS = f"""
+SELECT venue_id, name, coalesce(cluster_name, name_norm) AS name_norm, address_norm,
+       count(*) OVER duplicates AS copies
+FROM ({_VENUES}) LEFT JOIN ({VENUE_NAME_CLUSTERS}) ON label = name_norm
+WINDOW duplicates AS (
+    PARTITION BY cluster_name, address_norm, if(label <> '' AND address_norm <> '', NULL, venue_id)
+)
+QUALIFY venue_id = min(venue_id) OVER duplicates
+"""
+
 TOP_CHAINS = f"""
 SELECT row_number() OVER (ORDER BY count(*) DESC, name_norm)::INT AS place, name_norm AS chain,
        count(*) AS venues, avg(rating) AS mean_rating
@@ -162,6 +173,8 @@ nearby AS (
     SELECT *, category = kind AS is_rival
     FROM (SELECT DISTINCT y AS cell_lat, x AS cell_lon FROM places)
     JOIN places ON abs(y - cell_lat) <= 1 AND abs(x - cell_lon) <= 1, city
+    WHERE (kind, floor(cell_lat / 10), floor(cell_lon / 10))
+        IN (SELECT (category, floor(y / 10), floor(x / 10)) FROM places)
 ),
 sites AS (
     SELECT kind AS category, cell_lat, cell_lon,

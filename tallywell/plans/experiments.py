@@ -14,7 +14,7 @@ from tallywell.operators.joins import hot_keys
 from tallywell.operators.outliers import drop_anomalous_users
 from tallywell.plans.product import SALES_FUNNEL
 from tallywell.sources.catalog import read_table
-from tallywell.sources.results import publish_all
+from tallywell.sources.results import publish, publish_all
 from tallywell.workspace import materialize, new_run_folder
 
 RECOMMENDER = ExperimentSpec(
@@ -35,7 +35,9 @@ FONT_TREATMENT = "B"
 PLANNED_SPLITS = {FONT_TEST: {"A1": 1, "A2": 1, "B": 1}}
 
 
-def _revenue_test(spark: SparkSession, data_dir: str, test_name: str) -> tuple[DataFrame, DataFrame]:
+def _revenue_test(
+    spark: SparkSession, data_dir: str, test_name: str
+) -> tuple[DataFrame, DataFrame]:
     """The orders and the participants of a revenue test."""
     enrolments = read_table(spark, data_dir, "enrolments")
     participants = materialize(clean_participants(enrolments, test_name, REVENUE_ARMS))
@@ -64,7 +66,7 @@ def audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def participant_events_in_horizon(
     spark: SparkSession, data_dir: str, *, days: int = 14
 ) -> DataFrame:
-    """The events of clean participants in their first days, each as first received, with its age."""
+    """Clean participants' events of their first days, each as first received, with its age."""
     log = read_table(spark, data_dir, "app_log").drop("platform", "props")
     events = dedup_exact(log, ["event_id"], ["received_at"]).drop("received_at", "copies")
     participants = clean_participants(read_table(spark, data_dir, "enrolments"))
@@ -111,7 +113,7 @@ def orders_per_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def orders_without_anomalous_users(
     spark: SparkSession, data_dir: str, *, quantile: float = 0.99
 ) -> DataFrame:
-    """The orders of users who neither order anomalously often nor place an anomalously large one."""
+    """The orders of users who have neither anomalously many nor an anomalously large one."""
     orders = distinct_orders(read_table(spark, data_dir, "purchases"))
     return drop_anomalous_users(orders, quantile)
 
@@ -179,7 +181,7 @@ def recommender_ab_evaluation(
     }
     funnel = publish_all(measured, output_dir)["funnel"]
     tests = conversion_experiments.expected_effect(funnel, *arms, spec.min_lift, spec.alpha)
-    return publish_all({"tests": tests}, output_dir)["tests"]
+    return publish(tests, f"{output_dir}/tests")
 
 
 def _font_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,14 +213,16 @@ def font_aab_evaluation(
         "funnel": _font_funnel(spark, data_dir),
     }
     funnel = publish_all(measured, output_dir)["funnel"]
-    comparisons = conversion_experiments.aab_test(funnel, FONT_CONTROLS, FONT_TREATMENT).select(
-        *("comparison", "step", "event_type"),
-        F.col("n_a").alias("n_left"),
-        F.col("n_b").alias("n_right"),
-        F.col("users_a").alias("users_left"),
-        F.col("users_b").alias("users_right"),
-        *("z", "p_value", "p_adjusted"),
-        F.col("reject").alias("significant"),
+    tests = conversion_experiments.aab_test(funnel, FONT_CONTROLS, FONT_TREATMENT)
+    # Here A and B name arms, so a comparison's sides are called left and right.
+    comparisons = tests.withColumnsRenamed(
+        {
+            "n_a": "n_left",
+            "n_b": "n_right",
+            "users_a": "users_left",
+            "users_b": "users_right",
+            "reject": "significant",
+        }
     )
     reports = {
         "control_check": conversion_experiments.aa_test(funnel, FONT_CONTROLS),

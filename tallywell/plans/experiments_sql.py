@@ -28,7 +28,7 @@ def _anomalous_users(orders: str) -> str:
     SELECT user_id
     FROM {orders}
     GROUP BY user_id
-    HAVING max(revenue)::DOUBLE > (SELECT round(quantile_cont(revenue::DOUBLE, 0.99), 6) FROM {orders})
+    HAVING max(revenue) > (SELECT round(quantile_cont(revenue::DOUBLE, 0.99), 6) FROM {orders})
         OR count(*) > (
             SELECT round(quantile_cont(n, 0.99), 6)
             FROM (SELECT count(*) AS n FROM {orders} GROUP BY user_id)

@@ -19,7 +19,7 @@ from tallywell.workspace import new_run_folder
 CITY = "Лумоград"
 
 # Advertisements that agree in all of these describe the same flat.
-FLAT_IDENTITY = ("locality", "price", "total_area", "rooms", "floor_no", "floors_total", "centre_km")
+SAME_FLAT = ("locality", "price", "total_area", "rooms", "floor_no", "floors_total", "centre_km")
 
 PRICE_FEATURES = (
     "total_area",
@@ -61,8 +61,8 @@ def listing_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first advertisement of each flat, and how often the flat was posted."""
     order = ["listed_on", "listing_id"]
-    listings = _listings(spark, data_dir).select(*order, *FLAT_IDENTITY)
-    first = cleaning.dedup_exact(listings, FLAT_IDENTITY, order)
+    listings = _listings(spark, data_dir).select(*order, *SAME_FLAT)
+    first = cleaning.dedup_exact(listings, SAME_FLAT, order)
     return first.select("listing_id", "listed_on", "locality", "price", "total_area", "copies")
 
 
@@ -94,8 +94,7 @@ def listing_typical_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson's and Spearman's correlations between the numeric attributes of flats."""
     columns = ["centre_km", "kitchen_area", "living_area", "price", "rooms", "total_area"]
-    listings = _listings(spark, data_dir).select("listing_id", *columns)
-    return dependence.correlation_matrix(listings, columns)
+    return dependence.correlation_matrix(_listings(spark, data_dir), columns)
 
 
 def listing_histograms(spark: SparkSession, data_dir: str, *, bins: int = 20) -> DataFrame:
@@ -138,6 +137,13 @@ def price_per_km(spark: SparkSession, data_dir: str, *, city: str = CITY) -> Dat
     return _price_per_km(_priced(spark, data_dir).where(F.col("locality") == city))
 
 
+def largest_localities(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
+    """The price of a square metre where most flats are listed, the dearest and cheapest marked."""
+    named = _listings(spark, data_dir).where(has_words("locality"))
+    listings = named.withColumn("locality", normalized("locality"))
+    return summaries.extremes(pricing.price_per_area(listings, "locality", k), "price_per_m2")
+
+
 def price_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much a flat's price falls per kilometre from the centre, by number of rooms."""
     return pricing.price_gradient(_priced(spark, data_dir), "centre_km", "price", ["rooms"])
@@ -154,7 +160,9 @@ def listing_market_value(spark: SparkSession, data_dir: str) -> DataFrame:
         "listing_id", "price", "total_area", "locality", "rooms", F.year("listed_on").alias("year")
     )
     valued = pricing.market_value(listings, ["locality", "rooms", "year"])
-    return valued.select("listing_id", "peers", "peer_price_per_m2", "market_value", "price_to_value")
+    return valued.select(
+        "listing_id", "peers", "peer_price_per_m2", "market_value", "price_to_value"
+    )
 
 
 def flat_price_model(
@@ -169,13 +177,11 @@ def flat_price_model(
     Stores the returned ``valuations`` and ``quality``: the held-out error beside the baseline's.
     """
     output_dir = output_dir or new_run_folder(spark, "flat_price_model")
-    listings = _priced(spark, data_dir).where(is_positive("total_area"))
-    is_held_out = F.col("listed_on") >= held_out_from
-    model = fit_price_model(listings.where(~is_held_out))
+    usable = _priced(spark, data_dir).where(is_positive("total_area"))
+    listings = usable.withColumn("held_out", F.col("listed_on") >= held_out_from)
+    valued = fit_price_model(listings.where(~F.col("held_out"))).predict(listings)
     valuations = publish(
-        model.predict(listings).select(
-            "listing_id", is_held_out.alias("held_out"), "price", "predicted_price", "baseline_price"
-        ),
+        valued.select("listing_id", "held_out", "price", "predicted_price", "baseline_price"),
         f"{output_dir}/valuations",
     )
     publish(valuation_errors(valuations.where("held_out")), f"{output_dir}/quality")

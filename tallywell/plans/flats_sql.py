@@ -219,24 +219,32 @@ WHERE total_area > 0
 WINDOW alike AS (PARTITION BY locality, rooms, year(listed_on))
 """
 
+_LOCALITIES = f"""(
+SELECT place AS locality, count(*) AS listings, median(centre_km) AS centre_km,
+       avg(price / total_area) AS price_per_m2
+FROM (SELECT *, {normalized("locality")} AS place FROM {_PRICED})
+WHERE total_area > 0 AND place <> ''
+GROUP BY ALL
+)"""
+
+_EXTREMES = """
+round(price_per_m2 / max(price_per_m2) OVER (), 12) = 1 AS is_highest,
+round(price_per_m2 / min(price_per_m2) OVER (), 12) = 1 AS is_lowest
+"""
+
+LARGEST_LOCALITIES = f"""
+SELECT *, {_EXTREMES} FROM (FROM {_LOCALITIES} ORDER BY listings DESC, locality LIMIT 10)
+"""
+
 FLAT_MARKET_STUDY = f"""
-WITH localities AS (
-    SELECT place AS locality, count(*) AS listings, median(centre_km) AS centre_km,
-           avg(price / total_area) AS price_per_m2
-    FROM (SELECT *, {normalized("locality")} AS place FROM {_PRICED})
-    WHERE total_area > 0 AND place <> ''
-    GROUP BY ALL
-),
-chosen AS (
-    FROM localities WHERE locality = 'лумоград'
+SELECT *, {_EXTREMES}
+FROM (
+    FROM {_LOCALITIES} WHERE locality = 'лумоград'
     UNION ALL (
-        FROM localities
+        FROM {_LOCALITIES}
         WHERE locality <> 'лумоград' AND centre_km IS NOT NULL
         ORDER BY centre_km, locality
         LIMIT 9
     )
 )
-SELECT *, round(price_per_m2 / max(price_per_m2) OVER (), 12) = 1 AS is_highest,
-       round(price_per_m2 / min(price_per_m2) OVER (), 12) = 1 AS is_lowest
-FROM chosen
 """

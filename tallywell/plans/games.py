@@ -16,6 +16,8 @@ from tallywell.workspace import new_run_folder
 
 REGIONS = {"na": "na_sales", "eu": "eu_sales", "jp": "jp_sales", "other": "other_sales"}
 
+TASTES = ("platform", "genre", "age_rating")
+
 # Platforms come and go, so only the latest years say anything about the next.
 RELEVANT_YEARS = 5
 
@@ -65,7 +67,11 @@ def game_score_t_tests(
 
 
 def game_market_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, years: int = RELEVANT_YEARS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    years: int = RELEVANT_YEARS,
 ) -> DataFrame:
     """Portray each region's buyers by its leading platforms, genres and age ratings.
 
@@ -77,6 +83,6 @@ def game_market_study(
     reports = {
         "success_factors": _success_factors(games),
         "score_tests": _score_tests(games),
-        "regional_portraits": regional_portrait(games, ["platform", "genre", "age_rating"], REGIONS),
+        "regional_portraits": regional_portrait(games, TASTES, REGIONS),
     }
     return publish_all(reports, output_dir)["regional_portraits"]

@@ -65,8 +65,8 @@ pairs AS (
            a.variance / a.n AS error_a, b.variance / b.n AS error_b,
            {ratio("a.mean - b.mean", "sqrt(pooled * (1 / a.n + 1 / b.n))")} AS t,
            {ratio("a.mean - b.mean", "sqrt(error_a + error_b)")} AS welch_t,
-           {ratio("(error_a + error_b) ** 2", "error_a ** 2 / (a.n - 1) + error_b ** 2 / (b.n - 1)")}
-               AS welch_dof
+           error_a ** 2 / (a.n - 1) + error_b ** 2 / (b.n - 1) AS error_spread,
+           {ratio("(error_a + error_b) ** 2", "error_spread")} AS welch_dof
     FROM samples a JOIN samples b ON a.dimension = b.dimension AND a.name < b.name
 )
 SELECT dimension, group_a, group_b, n_a, n_b, t, {student_p_value("t", "dof")} AS p_value,

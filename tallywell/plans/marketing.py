@@ -33,7 +33,9 @@ def _daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return acquisition.daily_spend(read_table(spark, data_dir, "ad_costs"))
 
 
-def _economics(spark: SparkSession, data_dir: str, spec: CohortSpec, by: Sequence[str]) -> DataFrame:
+def _economics(
+    spark: SparkSession, data_dir: str, spec: CohortSpec, by: Sequence[str]
+) -> DataFrame:
     purchases = read_table(spark, data_dir, "purchases")
     profiles = _profiles(spark, data_dir, by, spec)
     return cohorts.unit_economics(profiles, purchases, _daily_spend(spark, data_dir), spec, by)
@@ -62,8 +64,7 @@ def paying_channels(spark: SparkSession, data_dir: str) -> DataFrame:
 def purchases_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the channel, device and country through which its buyer first came."""
     profiles = acquisition.first_visits(read_table(spark, data_dir, "visits"))
-    orders = acquisition.attribute_orders(read_table(spark, data_dir, "purchases"), profiles)
-    return orders.select("order_id", "user_id", "ts", "revenue", "first_ts", *FIRST_TOUCH, "age_days")
+    return acquisition.attribute_orders(read_table(spark, data_dir, "purchases"), profiles)
 
 
 def ad_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:

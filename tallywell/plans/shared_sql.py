@@ -44,7 +44,8 @@ def correlation(x: str, y: str) -> str:
 
 def normalized(text: str) -> str:
     """The text in a single spelling."""
-    return rf"trim(regexp_replace(replace(lower({text}), 'ё', 'е'), '[^\p{{L}}\p{{N}}]+', ' ', 'g'))"
+    lowered = f"replace(lower({text}), 'ё', 'е')"
+    return rf"trim(regexp_replace({lowered}, '[^\p{{L}}\p{{N}}]+', ' ', 'g'))"
 
 
 def numbered_steps(steps: Sequence[str]) -> str:

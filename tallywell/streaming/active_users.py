@@ -19,12 +19,11 @@ def refresh_active_users(
 ) -> None:
     """Count the visit files that are new in ``inbox``. They may come in any order."""
 
-    def merge(visits: DataFrame, _batch_id: int) -> None:
+    def merge(visits: DataFrame) -> None:
         dates = {"week_start": period_start("ts", "week"), "visit_date": date_of("ts")}
         _DAILY_AUDIENCE.merge(visits.withColumns(dates), output_dir)
 
-    stream = stream_table(spark, inbox, "visits", files_per_batch)
-    drain({"visits": stream.writeStream.foreachBatch(merge)}, output_dir)
+    drain(stream_table(spark, inbox, "visits", files_per_batch), merge, output_dir)
 
 
 def read_active_users(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -39,7 +39,9 @@ def _status() -> Column:
     )
 
 
-def _read(spark: SparkSession, output_dir: str, table: str, properties: Mapping[str, str]) -> DataFrame:
+def _read(
+    spark: SparkSession, output_dir: str, table: str, properties: Mapping[str, str]
+) -> DataFrame:
     columns = [
         "event_id bigint, user_id bigint, ts timestamp_ntz, received_at timestamp_ntz",
         "event_type string, platform string",

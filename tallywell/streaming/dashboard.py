@@ -1,22 +1,32 @@
-"""The news dashboard's tables, kept current: daily from a stream, weekly from deliveries."""
+"""The news dashboard's tables, kept current from a stream of card events or from deliveries.
+
+For the streams, an event is on time if it was received at most ``lateness_hours`` after it
+happened, and not before. The row itself decides this, so results do not depend on how the stream
+is cut into files and runs.
+"""
 
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywell.functions.dates import date_of, period_start, utc_instant
+from tallywell.functions.dates import date_of, hour_start, period_start, utc_instant
+from tallywell.operators.distinct import SKETCH_BITS
 from tallywell.sources.catalog import SCHEMAS, stream_table
-from tallywell.sources.results import read_result, save_result
+from tallywell.sources.results import read_appended, read_result, save_result
 from tallywell.streaming.distinct_counts import DistinctCountTable
 from tallywell.streaming.runs import drain
 
 logger = logging.getLogger(__name__)
 
-_DAILY_KEYS = ("event_date", "topic", "age_segment", "event_type")
-_DAILY_SCHEMA = """
-    event_date date, topic string, age_segment string, event_type string, interactions bigint"""
+LATENESS_HOURS = 72
+
+_DAILY_COUNTS = DistinctCountTable(
+    keys="event_date date, topic string, age_segment string, event_type string",
+    period="event_date",
+    counts={"interactions": "event_id"},
+)
 
 _WEEKLY_TOPICS = DistinctCountTable(
     keys="week_start date, topic string",
@@ -25,11 +35,11 @@ _WEEKLY_TOPICS = DistinctCountTable(
 )
 
 
-def _without_copies(events: DataFrame, clock: str, memory_hours: int) -> DataFrame:
-    """Drop repeats, remembering an event until ``clock`` has moved on by ``memory_hours``."""
-    timed = events.withColumn("instant", utc_instant(clock))
-    watermarked = timed.withWatermark("instant", f"{memory_hours} hours")
-    return watermarked.dropDuplicates(["event_id", "instant"])
+def _fault(lateness_hours: int) -> Column:
+    """Why an event is not on time; null if it is."""
+    delay = F.col("received_at") - F.col("ts")
+    is_early, is_late = delay < timedelta(0), delay > timedelta(hours=lateness_hours)
+    return F.when(is_early, "clock_ahead").when(is_late, "too_late")
 
 
 def refresh_daily_counts(
@@ -37,63 +47,72 @@ def refresh_daily_counts(
     inbox: str,
     output_dir: str,
     *,
-    lateness_hours: int = 72,
-    disorder_hours: int = 168,
+    lateness_hours: int = LATENESS_HOURS,
     files_per_batch: int | None = None,
 ) -> None:
-    """Count the card events in the files that are new in ``inbox``.
+    """Count the on-time events in the files that are new in ``inbox``, and set the rest aside."""
+    folder = f"{output_dir}/daily"
 
-    An event is on time if it was received at most ``lateness_hours`` after it happened, and not
-    before. Others go to ``set_aside``. As the row itself decides this, the counts do not depend on
-    how the stream is cut. Files must come in order of ``received_at``, give or take
-    ``disorder_hours``; the watermarks then only free state and never drop an unseen event.
-    """
-    if disorder_hours < 1:
-        raise ValueError("allow at least an hour of disorder: two files may share an instant")
-    events = stream_table(spark, inbox, "card_events", files_per_batch)
-    delay = F.col("received_at") - F.col("ts")
-    fault = F.when(delay < timedelta(0), "clock_ahead").when(
-        delay > timedelta(hours=lateness_hours), "too_late"
-    )
-    on_time = _without_copies(events.where(fault.isNull()), "ts", lateness_hours + disorder_hours)
-    totals = (
-        on_time.withColumn("event_date", date_of("ts"))
-        .groupBy(F.window("instant", "1 day"), *_DAILY_KEYS)
-        .agg(F.count("*").alias("interactions"))
-        .drop("window")
-    )
-    faulty = events.withColumn("reason", fault).where(fault.isNotNull())
-    set_aside = _without_copies(faulty, "received_at", disorder_hours).drop("instant")
-
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        # The rows are totals, not increments, and totals only grow: a replay changes nothing.
-        stored = read_daily_counts(changed.sparkSession, output_dir)
-        merged = stored.unionByName(changed).groupBy(*_DAILY_KEYS)
-        save_result(merged.agg(F.max("interactions").alias("interactions")), f"{output_dir}/counts")
-
-    writers = {
-        "counts": totals.writeStream.outputMode("update").foreachBatch(store),
-        "set_aside": set_aside.writeStream.format("parquet").option("path", f"{output_dir}/set_aside"),
-    }
-    overdue = sum(
-        state.numRowsDroppedByWatermark
-        for query in drain(writers, output_dir)
-        for progress in query.recentProgress
-        for state in progress.stateOperators
-    )
-    if overdue:
-        logger.warning("%d rows came over %d hours out of order and were taken for repeats", overdue, disorder_hours)
+    def merge(events: DataFrame) -> None:
+        judged = events.withColumn("reason", _fault(lateness_hours))
+        on_time = judged.where(F.col("reason").isNull())
+        _DAILY_COUNTS.merge(on_time.withColumn("event_date", date_of("ts")), folder)
+        save_result(judged.where(F.col("reason").isNotNull()).distinct(), f"{folder}/set_aside")
+
+    drain(stream_table(spark, inbox, "card_events", files_per_batch), merge, folder)
 
 
 def read_daily_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """On-time interactions per date, topic, age segment and event type, the newest day included."""
-    return read_result(spark, f"{output_dir}/counts", _DAILY_SCHEMA)
+    return _DAILY_COUNTS.read(spark, f"{output_dir}/daily")
 
 
 def read_set_aside(spark: SparkSession, output_dir: str) -> DataFrame:
     """The events that were not on time, each once, with the ``reason``."""
     schema = f"{SCHEMAS['card_events']}, reason string"
-    return spark.read.schema(schema).parquet(f"{output_dir}/set_aside")
+    return read_appended(spark, f"{output_dir}/daily/set_aside", schema).distinct()
+
+
+def refresh_hourly_readers(
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    *,
+    lateness_hours: int = LATENESS_HOURS,
+    disorder_hours: int = 24,
+    files_per_batch: int | None = None,
+) -> None:
+    """Estimate each topic's readers per hour from the on-time events that are new in ``inbox``.
+
+    This is the cheap view for frequent runs: it keeps no ids, only a sketch for each hour that can
+    still get an on-time event. Files must come in order of ``received_at``, give or take
+    ``disorder_hours``; the watermark then frees old sketches without ever dropping an event.
+    """
+    folder, keys = f"{output_dir}/hourly", ["hour_start", "topic"]
+    estimates = (
+        stream_table(spark, inbox, "card_events", files_per_batch)
+        .where(_fault(lateness_hours).isNull())
+        .withColumns({"instant": utc_instant("ts"), "hour_start": hour_start("ts")})
+        .withWatermark("instant", f"{lateness_hours + disorder_hours} hours")
+        .groupBy(F.window("instant", "1 hour"), *keys)
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("reader_id", SKETCH_BITS)).alias("estimate"))
+    )
+
+    def store(changed: DataFrame) -> None:
+        stored = read_hourly_readers(changed.sparkSession, output_dir)
+        hours = stored.unionByName(changed, allowMissingColumns=True).groupBy(*keys)
+        newest = F.coalesce(F.max("estimate"), F.max("readers")).alias("readers")
+        save_result(hours.agg(newest), f"{folder}/readers")
+
+    for progress in drain(estimates, store, folder).recentProgress:
+        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            logger.warning("batch %d came out of order: closed hours miss events", progress.batchId)
+
+
+def read_hourly_readers(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The estimated readers of each topic in each hour, the newest hour included."""
+    schema = "hour_start timestamp_ntz, topic string, readers bigint"
+    return read_result(spark, f"{output_dir}/hourly/readers", schema)
 
 
 def merge_weekly_delivery(card_events: DataFrame, output_dir: str) -> None:

@@ -29,13 +29,14 @@ class DistinctCountTable:
     counts: Mapping[str, str]
 
     def merge(self, rows: DataFrame, output_dir: str) -> None:
-        """Add the rows' ids and recount the periods that they touch. No other is read or written."""
+        """Add the rows' ids and recount the periods they touch. No other is read or written."""
         spark = rows.sparkSession
         keys = StructType.fromDDL(self.keys).names
-        added = save_result(id_bitmaps(rows, keys, self.counts), f"{output_dir}/ids", self.period)
+        ids_path = f"{output_dir}/ids"
+        added = save_result(id_bitmaps(rows, keys, self.counts), ids_path, self.period)
         touched = partitions_in(spark, added)
         if touched:
-            ids = read_appended(spark, f"{output_dir}/ids", f"{self.keys}, {BITMAP_COLUMNS}", touched)
+            ids = read_appended(spark, ids_path, f"{self.keys}, {BITMAP_COLUMNS}", touched)
             counts = count_bitmaps(ids, keys, list(self.counts))
             save_result(counts, f"{output_dir}/counts", self.period)
 

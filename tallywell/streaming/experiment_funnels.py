@@ -31,25 +31,23 @@ def refresh_funnels(
     """
     last_steps_path = f"{output_dir}/last_steps"
     participants = clean_participants(enrolments)
-    batches = []
 
     def store_funnels(last_steps: DataFrame) -> None:
         funnels = funnel_by_arm(last_steps, participants, steps).select(*_FUNNEL_COLUMNS)
         save_result(funnels, f"{output_dir}/funnels")
 
-    def merge(events: DataFrame, batch_id: int) -> None:
+    def merge(events: DataFrame) -> None:
         stored = read_result(events.sparkSession, last_steps_path, _LAST_STEPS_SCHEMA)
         moves = stored.unionByName(events).groupBy("user_id", "event_type")
         store_funnels(publish(moves.agg(F.max("ts").alias("ts")), last_steps_path))
-        batches.append(batch_id)
 
     stream = (
         stream_table(spark, inbox, "app_log", files_per_batch)
         .where(is_step(steps))
         .select("user_id", "event_type", "ts")
     )
-    drain({"app_log": stream.writeStream.foreachBatch(merge)}, output_dir)
-    if not batches:
+    batches = drain(stream, merge, output_dir).recentProgress
+    if not any(batch.numInputRows for batch in batches):
         store_funnels(read_result(spark, last_steps_path, _LAST_STEPS_SCHEMA))
 
 

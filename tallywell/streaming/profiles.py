@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywell.operators.acquisition import FIRST_TOUCH, touch
-from tallywell.sources.results import read_newest_partitions, read_result, save_result
+from tallywell.sources.results import read_newest_partitions, read_result, save_result, versions
 from tallywell.workspace import materialize, single_row
 
 BUCKETS = 16
@@ -19,11 +19,9 @@ _STORED_SCHEMA = """
 
 def _bucket_count(spark: SparkSession, output_dir: str, for_new_table: int) -> int:
     path = f"{output_dir}/layout"
-    layout = read_result(spark, path, "buckets int").first()
-    if layout is None:
-        save_result(spark.range(1, numPartitions=1).select(F.lit(for_new_table).alias("buckets")), path)
-        return for_new_table
-    return layout["buckets"]
+    if not versions(spark, path):
+        save_result(spark.sql("SELECT :buckets AS buckets", {"buckets": for_new_table}), path)
+    return single_row(read_result(spark, path, "buckets int"))["buckets"]
 
 
 def _combined(facts: DataFrame) -> DataFrame:

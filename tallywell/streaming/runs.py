@@ -1,23 +1,26 @@
-"""Running streaming queries over the files that have arrived so far."""
+"""Running a streaming query over the files that have arrived so far."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 
-def drain(writers: Mapping[str, DataStreamWriter], output_dir: str) -> list[StreamingQuery]:
-    """Run the named queries side by side until no new file is left, and return them as ended.
+def drain(stream: DataFrame, merge: Callable[[DataFrame], None], folder: str) -> StreamingQuery:
+    """Hand each batch of new or changed rows to ``merge`` until no new file is left.
 
-    Each resumes from the progress that it saved in ``<output_dir>/progress/<name>``.
+    The run resumes from ``<folder>/progress``. A batch that was interrupted is handed over again,
+    so merging it twice must do no harm. The query is returned once it has ended.
     """
-    queries = []
+    query = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, _batch_id: merge(batch))
+        .option("checkpointLocation", f"{folder}/progress")
+        .trigger(availableNow=True)
+        .start()
+    )
     try:
-        for name, writer in writers.items():
-            resumable = writer.option("checkpointLocation", f"{output_dir}/progress/{name}")
-            queries.append(resumable.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
-    return queries
+        query.stop()
+    return query

@@ -24,6 +24,14 @@ def refresh_daily_counts(
     return dashboard.read_daily_counts(spark, output_dir)
 
 
+def refresh_hourly_readers(
+    spark: SparkSession, inbox: str, output_dir: str, *, files_per_batch: int | None = None
+) -> DataFrame:
+    """Add the card events that are new in the inbox to each topic's estimated hourly readers."""
+    dashboard.refresh_hourly_readers(spark, inbox, output_dir, files_per_batch=files_per_batch)
+    return dashboard.read_hourly_readers(spark, output_dir)
+
+
 def refresh_active_users(
     spark: SparkSession, inbox: str, output_dir: str, *, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -1,8 +1,7 @@
 """The session and the tables that tests share."""
 
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallywell.session import build_session
 from tests.support.awkward_tables import write_awkward_tables
+from tests.support.settings import settings
 
 # Makes small tables take the paths of large ones: nothing is broadcast and no shuffle is merged
 # into one task. The time zone has summer time, which must not matter.
@@ -23,19 +23,6 @@ AS_IF_LARGE = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
-    """Change the session's settings for a while."""
-    before = {key: spark.conf.get(key) for key in changed}
-    try:
-        for key, value in changed.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = build_session(

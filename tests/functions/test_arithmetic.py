@@ -84,6 +84,11 @@ def test_student_p_values_agree_where_the_method_changes(evaluate):
 
 
 def test_chi2_p_values_against_closed_forms(evaluate):
-    expected = {(0, 3): 1, (2, 2): math.exp(-1), (40, 4): 21 * math.exp(-20), (4, 1): math.erfc(2**0.5)}
+    expected = {
+        (0, 3): 1,
+        (2, 2): math.exp(-1),
+        (40, 4): 21 * math.exp(-20),
+        (4, 1): math.erfc(math.sqrt(2)),
+    }
     p_values = evaluate(*(chi2_p_value(F.lit(x), F.lit(dof)) for x, dof in expected))
     assert p_values == pytest.approx(list(expected.values()), rel=1e-10, abs=0)

@@ -22,7 +22,7 @@ SPELLINGS = {
     "  ЁЛКА--1 ": "елка 1",
     "A_b\xa0c\td": "a b c d",
     "«Кафе» 🍕": "кафе",
-    "éte": "e te",
+    "e\u0301te": "e te",
     "Ⅳ ½ 中文": "ⅳ ½ 中文",
     "?!": "",
     "": "",
@@ -39,7 +39,7 @@ def test_normalising_twice_changes_nothing(check):
 
 
 def test_has_words_foretells_whether_anything_is_left(check):
-    check(has_words, {text: None if norm is None else norm != "" for text, norm in SPELLINGS.items()})
+    check(has_words, {text: norm != "" for text, norm in SPELLINGS.items()} | {None: None})
 
 
 def test_aliases_replace_whole_words_only(check):
@@ -68,7 +68,8 @@ def test_flags(check):
 
 
 def test_scores(check):
-    check(parse_score, {"7": 7.0, "10.25": 10.25} | dict.fromkeys(["tbd", "7.", ".5", "100", "7\n"]))
+    bad = ["tbd", "7.", ".5", "100", "7\n"]
+    check(parse_score, {"7": 7.0, "10.25": 10.25} | dict.fromkeys(bad))
 
 
 def test_other_types_use_a_safe_cast(check):

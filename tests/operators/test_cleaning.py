@@ -26,7 +26,8 @@ def test_a_row_is_set_aside_for_the_first_requirement_it_misses(table):
 
 
 def test_gaps_are_filled_without_groups_too(table, any_scale):
-    df = table("id int, x double, note string", [(1, 1.0, "a"), (2, 4.0, None), (3, math.nan, None)])
+    rows = [(1, 1.0, "a"), (2, 4.0, None), (3, math.nan, None)]
+    df = table("id int, x double, note string", rows)
     filled = cleaning.fill_missing(df, medians=["x"], constants={"note": "-"})
     assert sorted(filled.collect()) == [(1, 1.0, "a", 0), (2, 4.0, "-", 1), (3, 2.5, "-", 2)]
 

@@ -68,9 +68,8 @@ def test_phik_recovers_the_correlation_of_normal_data(spark):
 
 
 def test_correlations_survive_large_offsets_ties_and_constants(table, any_scale):
-    random = np.random.default_rng(1)
-    x = random.normal(size=200)
-    frame = pd.DataFrame({"far": 1e8 + x, "tied": np.round(x + random.normal(size=200)), "flat": 0.1})
+    x, noise = np.random.default_rng(1).normal(size=(2, 200))
+    frame = pd.DataFrame({"far": 1e8 + x, "tied": np.round(x + noise), "flat": 0.1})
     rows = [*frame.itertuples(index=False), (math.nan, 1, 1), (1, None, 1)]
     result = correlation_matrix(table("far double, tied double, flat double", rows), list(frame))
     expected = [frame.corr(method).loc["far", "tied"] for method in ("pearson", "spearman")]

@@ -56,7 +56,8 @@ def users_of(funnel) -> dict:
 
 
 def test_any_order(events):
-    assert users_of(funnels.funnel(events, STEPS, ["platform"])) == expected_users(depth_in_any_order)
+    loose = users_of(funnels.funnel(events, STEPS, ["platform"]))
+    assert loose == expected_users(depth_in_any_order)
 
 
 def test_strict_order_with_ties_a_repeated_step_and_a_hot_user(events, any_scale):

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallywell.operators import horizons, joins
-from tests.support.fixtures import settings
 from tests.support.plans import largest_task_share, plan_of
+from tests.support.settings import settings
 
 
 @pytest.fixture
@@ -41,6 +41,11 @@ def test_salting_spreads_a_hot_key(facts, names, as_if_large):
     assert largest_task_share(joins.enrich(facts, names, ["key"])) < 0.3
 
 
+def test_salting_spreads_identical_rows_too(spark, names, as_if_large):
+    copies = spark.range(4000, numPartitions=40).selectExpr("id DIV 4000 AS key")
+    assert largest_task_share(joins.salted_join(copies, names, ["key"])) < 0.4
+
+
 def test_joins_that_would_repeat_the_copied_rows_are_refused(facts, names):
     with pytest.raises(ValueError, match="how"):
         joins.salted_join(facts, names, ["key"], "full")

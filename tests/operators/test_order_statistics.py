@@ -6,7 +6,6 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tallywell.operators.distinct import count_bitmaps, count_distinct_ids, id_bitmaps
 from tallywell.operators.ordering import accumulate, with_ranks
@@ -107,4 +106,4 @@ def test_bitmaps_count_any_ids_exactly(table):
 def test_bitmaps_shrink_sequential_ids_and_merge_without_doubling(spark):
     first, second = (id_bitmaps(spark.range(n, n + 6400), [], {"ids": "id"}) for n in (0, 100))
     assert first.count() == 100
-    assert count_bitmaps(first.union(second).union(first), [], ["ids"]).select(F.max("ids")).first()[0] == 6500
+    assert count_bitmaps(first.union(second).union(first), [], ["ids"]).collect() == [(6500,)]

@@ -14,7 +14,8 @@ def day(number: int) -> date:
 
 
 def test_a_series_is_filled_and_cut_to_given_bounds(table):
-    rows = [("a", day(1), 9), ("a", day(4), 2), ("a", day(9), 9), (None, day(8), 9), ("c", day(3), 1)]
+    rows = [("a", day(1), 9), ("a", day(4), 2), ("a", day(9), 9)]
+    rows += [(None, day(8), 9), ("c", day(3), 1)]
     dense = series.densify(table("key string, dt date, n int", rows), "dt", ["key"], day(3), day(5))
     totals = series.running_total(dense, {"so_far": "n"}, "dt", ["key"]).orderBy("key", "dt")
     assert [(row.key, row.dt.day, row.n, row.so_far) for row in totals.collect()] == [
@@ -38,7 +39,12 @@ def test_top_k_by_a_sum_breaks_ties_by_key(table):
 def test_extremes_mark_all_rows_that_tie_up_to_rounding(table):
     report = table("id int, mean double", [(1, 0.1 + 0.2), (2, 0.3), (3, 0.2), (4, 0.1)])
     marks = summaries.extremes(report, "mean").drop("mean")
-    assert sorted(marks.collect()) == [(1, True, False), (2, True, False), (3, False, False), (4, False, True)]
+    assert sorted(marks.collect()) == [
+        (1, True, False),
+        (2, True, False),
+        (3, False, False),
+        (4, False, True),
+    ]
 
 
 def test_price_per_area_of_the_largest_localities(table):
@@ -55,8 +61,10 @@ def test_wide_rings_compare_only_with_their_neighbour(table):
 
 
 def test_gradients_of_degenerate_groups(table):
-    rows = [("line", 1, 8), ("line", 3, 4), ("flat", 1, 5), ("flat", 2, 5), ("spot", 1, 1), ("spot", 1, 2)]
-    lines = pricing.price_gradient(table("name string, km int, price int", rows), "km", "price", ["name"])
+    groups = {"line": [(1, 8), (3, 4)], "flat": [(1, 5), (2, 5)], "spot": [(1, 1), (1, 2)]}
+    rows = [(name, *point) for name, points in groups.items() for point in points]
+    listings = table("name string, km int, price int", rows)
+    lines = pricing.price_gradient(listings, "km", "price", ["name"])
     assert {row.name: row[2:] for row in lines.collect()} == {
         "line": pytest.approx((-2, 10, 1)),
         "flat": (0, 5, 1),
@@ -80,6 +88,10 @@ def test_weekly_post_activity_has_no_growth_after_a_gap(table):
         [(post, user, datetime(2024, 3, number)) for post, user, number in rows],
     )
     report = sql_reports.post_activity(posts, "week").drop("posts_per_author")
-    assert sorted(report.collect()) == [(day(4), 1, 1, 1, None), (day(11), 2, 2, 1, 1), (day(25), 1, 1, 0, None)]
+    assert sorted(report.collect()) == [
+        (day(4), 1, 1, 1, None),
+        (day(11), 2, 2, 1, 1),
+        (day(25), 1, 1, 0, None),
+    ]
     with pytest.raises(ValueError, match="grain"):
         sql_reports.post_activity(posts, "hour")

@@ -29,13 +29,19 @@ def run(table):
             for value in [*sample, None]
         ]
         df = table("name string, arm string, x double", rows)
-        return {row.name: row for row in test(df, "x", "arm", "a", "b", ["name"], **options).collect()}
+        results = test(df, "x", "arm", "a", "b", ["name"], **options)
+        return {row.name: row for row in results.collect()}
 
     return run_test
 
 
 def test_student(run):
-    cases = {"usual": (A, B), "single": ([1], [2, 4]), "flat": ([0.1] * 9, [0.3] * 7), "empty": ([], B)}
+    cases = {
+        "usual": (A, B),
+        "single": ([1], [2, 4]),
+        "flat": ([0.1] * 9, [0.3] * 7),
+        "empty": ([], B),
+    }
     results = run(t_test, cases)
     usual = results["usual"]
     assert (usual.t, usual.dof, usual.p_value) == about(-2.309554, 9, 0.046270)
@@ -53,7 +59,13 @@ def test_welch(run):
 def test_mann_whitney(run, any_scale):
     dice = random.Random(1)
     many = [[dice.choice([0, 0, dice.randrange(60)]) for _ in range(n)] for n in (300, 200)]
-    cases = {"usual": (A, B), "swapped": (B, A), "many": many, "tied": ([1, 1], [1]), "empty": ([], B)}
+    cases = {
+        "usual": (A, B),
+        "swapped": (B, A),
+        "many": many,
+        "tied": ([1, 1], [1]),
+        "empty": ([], B),
+    }
     results = run(mann_whitney, cases)
     usual, swapped = results["usual"], results["swapped"]
     assert (usual.u, usual.z, usual.p_value) == about(4.5, 1.846849, 0.064769)
@@ -110,7 +122,8 @@ def test_the_split_is_checked_against_its_weights(table):
 
 
 @pytest.mark.parametrize(
-    ("u", "reject", "decision"), [(10, True, "b_wins"), (90, True, "a_wins"), (10, False, "inconclusive")]
+    ("u", "reject", "decision"),
+    [(10, True, "b_wins"), (90, True, "a_wins"), (10, False, "inconclusive")],
 )
 def test_only_the_primary_metric_on_clean_data_decides(table, u, reject, decision):
     tests = table(

@@ -64,4 +64,5 @@ def test_components_of_a_long_chain_and_of_a_hub(table):
     chain = random.Random(2).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1400)), (5000, 5000)]
     roots = dict(connected_components(table("a bigint, b bigint", links), "a", "b").collect())
-    assert roots == dict.fromkeys(range(1, 300), 0) | dict.fromkeys([*range(1001, 1400), 2000], 1000)
+    around_hub = [*range(1001, 1400), 2000]
+    assert roots == dict.fromkeys(range(1, 300), 0) | dict.fromkeys(around_hub, 1000)

@@ -18,7 +18,8 @@ GROUP BY dt
 """
 
 EXACT_REACH = """
-SELECT grain, date_trunc(grain, ts)::DATE, topic, count(DISTINCT event_id), count(DISTINCT reader_id)
+SELECT grain, date_trunc(grain, ts)::DATE, topic,
+       count(DISTINCT event_id), count(DISTINCT reader_id)
 FROM card_events, (VALUES ('day'), ('week'), ('month')) grains(grain)
 GROUP BY ALL
 """

@@ -126,8 +126,9 @@ def test_flat_market_study_accounts_for_every_listing(spark, awkward_dir, tmp_pa
         return read_result(spark, f"{tmp_path}/{name}").selectExpr(expression).first()[0]
 
     used = total("listings", "count(*)")
-    assert used + total("set_aside", "count(*)") == read_table(spark, awkward_dir, "listings").count()
-    assert sorted(total("set_aside", "collect_set(reason)")) == ["no_area", "no_locality", "no_price"]
+    given = read_table(spark, awkward_dir, "listings").count()
+    assert used + total("set_aside", "count(*)") == given
+    assert set(total("set_aside", "collect_set(reason)")) == {"no_area", "no_locality", "no_price"}
     assert total("time_to_sell", "sum(fast + typical + slow + unsold)") == used
     assert total("seasonality", "sum(listings)") == 3 * used
     assert total("price_factors", "max(n)") == used
@@ -153,7 +154,8 @@ def test_a_rerun_of_the_extract_replaces_export_and_table(spark, sample_dir, awk
     news.news_dashboard_extract(spark, awkward_dir, str(tmp_path))
     assert_stored(spark, tmp_path, awkward_dir, dashboard=news_sql.NEWS_DASHBOARD_EXTRACT)
     export = versions(spark, f"{tmp_path}/card_events_csv")[-1]
-    assert_matches_sql(scan_csv(spark, export, SCHEMAS["card_events"]), "FROM card_events", awkward_dir)
+    exported = scan_csv(spark, export, SCHEMAS["card_events"])
+    assert_matches_sql(exported, "FROM card_events", awkward_dir)
 
 
 def test_sql_inside_a_parameter_is_only_a_value(spark, awkward_dir):

@@ -12,21 +12,23 @@ from tallywell.sources.csv_files import export_csv, scan_csv
 from tests.support.awkward_tables import FREE_TEXTS
 from tests.support.definitions import assert_same_rows
 
-TEXTS = [*FREE_TEXTS, "\x00", "﻿mark", "a;b", " ", "x" * 2_000_000]
+TEXTS = [*FREE_TEXTS, "\x00", "\ufeffmark", "a;b", "\u2028", "x" * 2_000_000]
 
 
 @pytest.mark.parametrize("sep", [",", ";"])
 def test_any_text_survives_in_any_position(spark, table, tmp_path, sep):
     rows = [(text, number, text) for number, text in enumerate(TEXTS)]
     df = table("first string, id int, last string", rows)
-    assert_same_rows(scan_csv(spark, export_csv(df, str(tmp_path), sep), df.schema, sep).collect(), rows)
+    folder = export_csv(df, str(tmp_path), sep)
+    assert_same_rows(scan_csv(spark, folder, df.schema, sep).collect(), rows)
 
 
 def test_numbers_and_times_keep_their_precision(spark, table, tmp_path, as_if_large):
     moment, cents = datetime(2024, 3, 10, 2, 30, 0, 999_999), Decimal("-9999999999999999.99")
     doubles = [0.1 + 0.2, 5e-324, math.nan, math.inf, -math.inf, None]
     rows = [(number, x, cents, moment, date(1900, 1, 1), True) for number, x in enumerate(doubles)]
-    df = table("id int, x double, money decimal(18,2), ts timestamp_ntz, day date, flag boolean", rows)
+    schema = "id int, x double, money decimal(18,2), ts timestamp_ntz, day date, flag boolean"
+    df = table(schema, rows)
     assert_same_rows(scan_csv(spark, export_csv(df, str(tmp_path)), df.schema).collect(), rows)
 
 
@@ -40,8 +42,13 @@ def test_other_tools_can_read_the_export(table, tmp_path):
 
 @pytest.mark.parametrize(
     "content",
-    ["id,name\none,a\n", "id,name\n1\n", "id,name\n1,a,b\n", 'id,name\n1,"a"b"\n', "name,id\n1,2\n"],
-    ids=["wrong type", "too few fields", "too many fields", "stray quote", "wrong header"],
+    [
+        pytest.param("id,name\none,a\n", id="wrong type"),
+        pytest.param("id,name\n1\n", id="too few fields"),
+        pytest.param("id,name\n1,a,b\n", id="too many fields"),
+        pytest.param('id,name\n1,"a"b"\n', id="stray quote"),
+        pytest.param("name,id\n1,2\n", id="wrong header"),
+    ],
 )
 def test_a_malformed_file_fails_the_read(spark, tmp_path, content):
     (tmp_path / "extract.csv").write_text(content)

@@ -15,7 +15,8 @@ def test_a_rerun_replaces_the_result_even_if_it_reads_it(spark, table, tmp_path)
     first = results.publish(table(SCHEMA, [(1, 1), (2, 2)]), str(tmp_path))
     results.publish(first.where("day = 2"), str(tmp_path))
     assert results.read_result(spark, str(tmp_path)).collect() == [(2, 2)]
-    assert results.superseded_folders(spark, str(tmp_path)) == results.versions(spark, str(tmp_path))[:1]
+    replaced, _ = results.versions(spark, str(tmp_path))
+    assert results.superseded_folders(spark, str(tmp_path)) == [replaced]
 
 
 def test_a_failed_write_leaves_the_result_as_it_was(spark, table, tmp_path):
@@ -39,7 +40,8 @@ def test_partitions_are_replaced_or_added_to(spark, table, tmp_path):
         results.save_result(table(SCHEMA, rows), path, "day")
     newest = results.read_newest_partitions(spark, path, SCHEMA)
     assert sorted(newest.collect()) == [(1, 10), (2, 21), (3, 30)]
-    assert sorted(results.read_appended(spark, path, SCHEMA, {"day=2"}).collect()) == [(2, 20), (2, 21)]
+    second_day = results.read_appended(spark, path, SCHEMA, {"day=2"})
+    assert sorted(second_day.collect()) == [(2, 20), (2, 21)]
     (expired,) = results.superseded_folders(spark, path, by_partition=True)
     assert Path(expired).parts[-2:] == ("table_version=000000001", "day=2")
 

@@ -47,7 +47,7 @@ def test_weekly_table_corrects_only_the_weeks_of_a_delivery(spark, table, output
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 1), (2, 1, 0)])
-def test_profiles_do_not_depend_on_the_order_of_deliveries(spark, table, output_dir, stopped, order):
+def test_profiles_ignore_the_order_of_deliveries(spark, table, output_dir, stopped, order):
     deliveries = [
         ([(9, 1, at(5), "mail", "tv", "DE")], [2, 3]),
         ([(8, 1, at(2), "video", "tv", "US"), (6, 4, at(4), "mail", "tv", "DE")], []),
@@ -55,7 +55,8 @@ def test_profiles_do_not_depend_on_the_order_of_deliveries(spark, table, output_
     ]
 
     def merge(visits: list[tuple], buyers: list[int]) -> None:
-        purchases = table(SCHEMAS["purchases"], [(user, user, at(1), Decimal(0)) for user in buyers])
+        orders = [(user, user, at(1), Decimal(0)) for user in buyers]
+        purchases = table(SCHEMAS["purchases"], orders)
         profiles.merge_profile_delivery(table(SCHEMAS["visits"], visits), purchases, output_dir)
 
     with stopped("users", after_writing=False):
@@ -71,13 +72,15 @@ def test_profiles_do_not_depend_on_the_order_of_deliveries(spark, table, output_
 
 def test_a_small_delivery_rewrites_one_bucket_of_the_first_layout(spark, table, output_dir):
     def merge(users, day: int, buckets: int) -> None:
-        visits = table(SCHEMAS["visits"], [(user, user, at(day), "mail", "tv", "DE") for user in users])
-        profiles.merge_profile_delivery(visits, table(SCHEMAS["purchases"], []), output_dir, buckets=buckets)
+        rows = [(user, user, at(day), "mail", "tv", "DE") for user in users]
+        visits, purchases = table(SCHEMAS["visits"], rows), table(SCHEMAS["purchases"], [])
+        profiles.merge_profile_delivery(visits, purchases, output_dir, buckets=buckets)
 
     merge(range(100), day=2, buckets=4)
     merge([42], day=1, buckets=1000)
     assert len(last_written(spark, f"{output_dir}/users")) == 1
-    first_days = [row.first_ts.day for row in sorted(profiles.read_profiles(spark, output_dir).collect())]
+    stored = sorted(profiles.read_profiles(spark, output_dir).collect())
+    first_days = [row.first_ts.day for row in stored]
     assert first_days == [1 if user == 42 else 2 for user in range(100)]
 
 
@@ -85,7 +88,10 @@ def test_a_small_delivery_rewrites_one_bucket_of_the_first_layout(spark, table,
 def log_file(inbox):
     def write(name: str, *lines: dict | str) -> str:
         usual = {"user_id": 1, "event_type": "cart", "ts": at(1), "received_at": at(2)}
-        texts = (line if isinstance(line, str) else json.dumps(usual | line, default=str) for line in lines)
+        texts = (
+            line if isinstance(line, str) else json.dumps(usual | line, default=str)
+            for line in lines
+        )
         Path(inbox, name).write_text("\n".join(texts))
         return f"{inbox}/{name}"
 

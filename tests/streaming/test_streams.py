@@ -14,9 +14,9 @@ before_or_after = pytest.mark.parametrize("after_writing", [False, True])
 
 
 def card_event(event_id: int, happened: float, received: float) -> tuple:
-    """An event whose two times are given in hours from the start."""
+    """An event of a reader of its own, with its two times in hours from the start."""
     ts, received_at = (START + timedelta(hours=hours) for hours in (happened, received))
-    return (event_id, ts, received_at, 1, 1, "show", None, "news", "18-24")
+    return (event_id, ts, received_at, event_id, 1, "show", None, "news", "18-24")
 
 
 def daily_counts(spark, output_dir) -> dict:
@@ -44,12 +44,30 @@ def test_daily_counts(spark, inbox, output_dir, deliver, stopped, as_if_large, a
     assert sorted(set_aside.collect()) == [(2, "clock_ahead"), (5, "too_late")]
 
 
-def test_a_repeat_from_long_ago_is_dropped_and_reported(spark, inbox, output_dir, deliver, caplog):
+def test_daily_counts_take_files_from_long_ago(spark, inbox, output_dir, deliver):
     deliver("card_events", [card_event(1, 0, 0), card_event(2, 2400, 2400)])
     dashboard.refresh_daily_counts(spark, inbox, output_dir)
-    deliver("card_events", [card_event(1, 0, 0)])
+    deliver("card_events", [card_event(1, 0, 0), card_event(3, 0, 0)])
     dashboard.refresh_daily_counts(spark, inbox, output_dir)
-    assert daily_counts(spark, output_dir) == {date(2024, 3, 9): 1, date(2024, 6, 17): 1}
+    assert daily_counts(spark, output_dir) == {date(2024, 3, 9): 2, date(2024, 6, 17): 1}
+
+
+def test_hourly_readers(spark, inbox, output_dir, deliver, stopped, as_if_large, caplog):
+    def refresh() -> dict:
+        dashboard.refresh_hourly_readers(spark, inbox, output_dir, disorder_hours=0)
+        return dict(dashboard.read_hourly_readers(spark, output_dir).drop("topic").collect())
+
+    first_hour, last_hour = datetime(2024, 3, 10, 2), datetime(2024, 3, 13, 2)
+    deliver("card_events", [card_event(1, 3, 3), card_event(2, 9000, 4), card_event(3, 75, 75)])
+    assert refresh() == {first_hour: 1, last_hour: 1}
+    deliver("card_events", [card_event(1, 3, 3), card_event(4, 3, 75), card_event(5, 3, 76)])
+    with stopped("readers", after_writing=True):
+        refresh()
+    assert refresh() == {first_hour: 2, last_hour: 1}
+    assert "out of order" not in caplog.text
+
+    deliver("card_events", [card_event(6, -500, -500)])
+    assert refresh() == {first_hour: 2, last_hour: 1}
     assert "out of order" in caplog.text
 
 
@@ -84,7 +102,8 @@ def test_funnels(spark, table, inbox, output_dir, deliver, stopped, after_writin
         return (1, user_id, START + timedelta(days), START, kind, "web", None)
 
     def refresh(users: list[int]) -> list[tuple]:
-        enrolments = table(SCHEMAS["enrolments"], [(user, "t", "A", START.date()) for user in users])
+        rows = [(user, "t", "A", START.date()) for user in users]
+        enrolments = table(SCHEMAS["enrolments"], rows)
         experiment_funnels.refresh_funnels(spark, inbox, enrolments, ["view", "buy"], output_dir)
         funnels = experiment_funnels.read_funnels(spark, output_dir)
         return sorted(funnels.select("step", "participants", "users").collect())

@@ -151,8 +151,10 @@ def _enrolments(dice: _Dice, size: int) -> list[tuple]:
     users = dice.sample(range(-5, 250), min(size, 250))
     rows = []
     for user in [*users, *dice.choices(users, k=len(users) // 6)]:
-        test = "checkout" if user == HOT_USER else dice.mostly(dice.one(*list(arms)[:3]), "Fonts")
-        arm = "B" if user == HOT_USER else dice.mostly(dice.one(*arms[test].split()), "b", share=0.05)
+        test, arm = "checkout", "B"
+        if user != HOT_USER:
+            test = dice.mostly(dice.one("recommender", "checkout", "fonts"), "Fonts")
+            arm = dice.mostly(dice.one(*arms[test].split()), "b", share=0.05)
         rows.append((user, test, arm, dice.day(date(2023, 12, 17), 11)))
     return dice.with_copies(rows)
 
@@ -178,10 +180,11 @@ def _card_events(dice: _Dice, size: int) -> list[tuple]:
 
 
 def _games(dice: _Dice, size: int) -> list[tuple]:
+    odd_scores = (None, "tbd", " 7", "7.", "100", "7\n", "07")
     rows = []
     for game_id in range(size):
         platform = dice.mostly(dice.one("Box", "box", "Ящик", None), "Flat", "Even", f"P{game_id}")
-        score = dice.mostly(f"{dice.uniform(0, 10):.1f}", None, "tbd", " 7", "7.", "100", "7\n", "07")
+        score = dice.mostly(f"{dice.uniform(0, 10):.1f}", *odd_scores)
         rows.append(
             (
                 game_id,
@@ -202,6 +205,7 @@ def _games(dice: _Dice, size: int) -> list[tuple]:
 
 def _venues(dice: _Dice, size: int) -> list[tuple]:
     names = ["Ёлка", "ЕЛКА ", "«елка»", "Елки", "ёлка 2", "елка2", "A_b", "ab", "𝐀b", "🍕", "", None]
+    days = ["2020-02-29", "2023-02-29", " 31.12.1900", "31.12.1899", "2020-1-5", "2019", ""]
     streets = ["ул. Мира", "улица\xa0мира", "ул ул", "Улитки", "бул", "—", *map(str, range(14))]
     return [
         (
@@ -209,13 +213,13 @@ def _venues(dice: _Dice, size: int) -> list[tuple]:
             dice.one(dice.choice(names), "".join(dice.choices("abя", k=dice.randint(1, 7)))),
             dice.mostly(dice.one("кафе", "Кафе", "бар"), None, f"own {venue_id % 3}"),
             dice.mostly(f"Город, {dice.choice(streets)}{dice.one(', 1', '')}", None, "", "Город"),
-            dice.mostly(round(dice.uniform(55.72, 55.78), 2), 0.0, -0.005, 90.0, 91.0, *NOT_NUMBERS),
+            dice.mostly(round(dice.uniform(55.72, 55.78), 2), 0, -0.005, 90, 91, *NOT_NUMBERS),
             dice.mostly(round(dice.uniform(37.6, 37.7), 3), 0.0, 0.0, -180.0, *NOT_NUMBERS),
             dice.mostly(dice.one(3.1, 4.0, 4.3, 5.0), *NOT_NUMBERS),
             dice.money(0, -1, 350, 999.99, 1200, None),
             dice.choice(FLAGS),
             dice.one("35", " 007 ", "-4", "+4", "35.0", "\t5", "5\n", "2147483648", "٣", " ", None),
-            dice.one("2020-02-29", "2023-02-29", " 31.12.1900", "31.12.1899", "2020-1-5", "2019", ""),
+            dice.choice(days),
             dice.one("1", "ДА", "False ", "нет", "y", "  ", None),
             dice.choice(FREE_TEXTS),
         )
@@ -224,13 +228,14 @@ def _venues(dice: _Dice, size: int) -> list[tuple]:
 
 
 def _listings(dice: _Dice, size: int) -> list[tuple]:
+    odd_prices = (Decimal(0), Decimal(-1), Decimal(90), None)
     flats = []
     for _ in range(size):
         village = f"{dice.one('Село', 'сёло')} {dice.randrange(13)}"
         flats.append(
             (
                 dice.mostly(dice.one("Лумоград", village), "ЛУМОГРАД ", "", "—", None),
-                dice.mostly(dice.money(dice.randrange(30, 60) / 10), *map(dice.money, (0, -1, 90, None))),
+                dice.mostly(dice.money(dice.randrange(30, 60) / 10), *odd_prices),
                 dice.mostly(dice.one(20.0, 30.0, 39.9, 55.5), 0.0, -0.0, -7.0, *NOT_NUMBERS),
                 dice.mostly(round(dice.uniform(9, 40), 1), *NOT_NUMBERS, share=0.05),
                 dice.mostly(dice.one(6.0, 7.9, 8.0), *NOT_NUMBERS, share=0.05),

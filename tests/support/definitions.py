@@ -1,6 +1,7 @@
 """Comparing a Spark result with the DuckDB SQL that defines it."""
 
 import math
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -41,10 +42,10 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The rows are equal in any order, floats up to rounding."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     is_float = [any(isinstance(value, float) for value in column) for column in zip(*expected)]
-    ordered = (sorted(rows, key=lambda row: _sort_key(row, is_float)) for rows in (actual, expected))
+    order = partial(_sort_key, is_float=is_float)
     wrong = [
         (tuple(got), wanted)
-        for got, wanted in zip(*ordered)
+        for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order))
         if len(got) != len(wanted) or not all(map(_same, got, wanted))
     ]
     assert not wrong, f"{len(wrong)} rows differ, such as {wrong[0][0]} instead of {wrong[0][1]}"

@@ -15,7 +15,8 @@ def test_help_lists_analyses_and_recurring_jobs():
 
 
 def test_options_are_typed_after_the_function():
-    given = build_parser().parse_args(["cohort_ltv", "in", "--months", "2", "--as-of", "2024-03-01"])
+    options = ["--months", "2", "--as-of", "2024-03-01"]
+    given = build_parser().parse_args(["cohort_ltv", "in", *options])
     assert (given.data_dir, given.months, given.as_of) == ("in", 2, date(2024, 3, 1))
     with pytest.raises(SystemExit):
         build_parser().parse_args(["cohort_ltv", "in", "--as-of", "soon"])
@@ -38,6 +39,7 @@ def test_a_specification_is_given_field_by_field(spark, awkward_dir, tmp_path):
     "arguments",
     [
         ["refresh_daily_counts", "{data}/card_events.parquet"],
+        ["refresh_hourly_readers", "{data}/card_events.parquet"],
         ["refresh_active_users", "{data}/visits.parquet"],
         ["refresh_funnels", "{data}/app_log.parquet", "{data}"],
         ["merge_weekly_delivery", "{data}"],
