@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallywell.functions.columns import ColumnOrName, as_column
+from tallywell.functions.text import lower_case
 
 # The ways in which people write yes and no, in lower case.
 YES_WORDS = ("1", "true", "да")
@@ -41,7 +42,7 @@ def parse_date(text: ColumnOrName) -> Column:
 
 def parse_flag(text: ColumnOrName) -> Column:
     """A yes or no, in any case."""
-    word = F.lower(text)
+    word = lower_case(text)
     return F.when(word.isin(*YES_WORDS), True).when(word.isin(*NO_WORDS), False)
 
 

@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from tallywell.functions.columns import ColumnOrName, as_column
 
 
+def lower_case(text: ColumnOrName) -> Column:
+    """Lower case by Unicode's own rules. Spark's plain ``lower`` follows each machine's locale."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def normalized(text: ColumnOrName, aliases: Mapping[str, str] | None = None) -> Column:
     """Lower case with ё as е, and one space between runs of letters and numbers.
 
     ``aliases`` then replaces whole words, entry by entry, such as an abbreviation by its full form.
     """
-    lowered = F.replace(F.lower(text), F.lit("ё"), F.lit("е"))
+    lowered = F.replace(lower_case(text), F.lit("ё"), F.lit("е"))
     words = F.trim(F.regexp_replace(lowered, r"[^\p{L}\p{N}]+", " "))
     for word, replacement in (aliases or {}).items():
         if not (word.isalnum() and replacement.replace(" ", "").isalnum()):

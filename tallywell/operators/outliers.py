@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.numeric import as_double, finite
-from tallywell.operators.joins import enrich, filter_members, with_scalars
+from tallywell.operators.joins import enrich, filter_members
 from tallywell.operators.quantiles import order_statistics
 from tallywell.workspace import materialize
 
@@ -33,8 +33,8 @@ def flag_outliers(df: DataFrame, column: str, by: Sequence[str] = (), k: float =
     )
 
 
-def anomalous_users(orders: DataFrame, q: float = 0.99) -> DataFrame:
-    """The ``user_id`` of each buyer who has too many orders or too large a one.
+def flag_buyers(orders: DataFrame, q: float = 0.99) -> DataFrame:
+    """Each buyer's number of ``orders`` and ``is_anomalous``: too many orders, or too large a one.
 
     The limits are the ``q`` quantiles of buyers' order counts and of all orders' ``revenue``.
     """
@@ -45,18 +45,16 @@ def anomalous_users(orders: DataFrame, q: float = 0.99) -> DataFrame:
     )
     counts = buyers.select(F.lit("orders").alias("measure"), F.col("orders").alias("value"))
     values = orders.select(F.lit("revenue").alias("measure"), F.col("revenue").alias("value"))
+    quantiles = order_statistics(counts.unionByName(values), "value", ["measure"], {"limit": q})
     # An observed value is above the quantile exactly if it is above the value just below it.
-    limit = F.col("limit.lower")
-    limits = order_statistics(counts.unionByName(values), "value", ["measure"], {"limit": q}).agg(
-        F.max(F.when(F.col("measure") == "orders", limit)).alias("orders_limit"),
-        F.max(F.when(F.col("measure") == "revenue", limit)).alias("revenue_limit"),
-    )
-    too_many = F.col("orders") > F.col("orders_limit")
-    too_large = F.col("largest") > F.col("revenue_limit")
-    return with_scalars(buyers, materialize(limits)).where(too_many | too_large).select("user_id")
+    limits = dict(quantiles.select("measure", "limit.lower").collect())
+    too_many = F.col("orders") > limits.get("orders")
+    too_large = F.col("largest") > limits.get("revenue")
+    return buyers.select("user_id", "orders", (too_many | too_large).alias("is_anomalous"))
 
 
 def drop_anomalous_users(orders: DataFrame, q: float = 0.99) -> DataFrame:
-    """All orders of the buyers who are not ``anomalous_users``; one row of input per order."""
+    """All orders of the buyers whom ``flag_buyers`` finds normal; one row of input per order."""
     orders = materialize(orders)
-    return filter_members(orders, anomalous_users(orders, q), ["user_id"], keep=False)
+    anomalous = flag_buyers(orders, q).where("is_anomalous")
+    return filter_members(orders, anomalous, ["user_id"], keep=False)

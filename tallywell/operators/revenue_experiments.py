@@ -13,7 +13,7 @@ from tallywell.functions.numeric import as_double, lift, money_total, ratio, sam
 from tallywell.operators.acquisition import distinct_orders
 from tallywell.operators.horizons import within_horizon
 from tallywell.operators.joins import hot_keys, salted_join, with_scalars
-from tallywell.operators.outliers import anomalous_users
+from tallywell.operators.outliers import flag_buyers
 from tallywell.operators.reshape import ensure_groups, stack_measures
 from tallywell.operators.series import densify, running_total
 from tallywell.operators.significance import ALPHA, mann_whitney
@@ -29,15 +29,15 @@ def participant_orders(purchases: DataFrame, participants: DataFrame) -> DataFra
     return within_horizon(distinct_orders(purchases), participants, hot=hot)
 
 
-def _with_order_counts(participants: DataFrame, orders: DataFrame) -> DataFrame:
-    counts = orders.groupBy("user_id").agg(F.count("*").alias("orders"))
-    return participants.join(counts, "user_id", "left").fillna(0, ["orders"])
+def _with_order_counts(participants: DataFrame, buyers: DataFrame) -> DataFrame:
+    return participants.join(buyers, "user_id", "left").fillna(0, ["orders"])
 
 
 def orders_per_visitor(orders: DataFrame, participants: DataFrame) -> DataFrame:
     """Mean and deviation of the orders per participant in each arm, non-buyers counting as 0."""
+    buyers = orders.groupBy("user_id").agg(F.count("*").alias("orders"))
     return (
-        _with_order_counts(participants, orders)
+        _with_order_counts(participants, buyers)
         .groupBy("test_name", "arm")
         .agg(
             F.count("*").alias("visitors"),
@@ -112,10 +112,10 @@ def raw_vs_clean(
 ) -> DataFrame:
     """Mann–Whitney tests and lifts of order value and of orders per visitor.
 
-    Each ``metric`` is tested in two ``dataset``s: ``raw``, and ``clean`` without the buyers who are
-    ``anomalous_users`` at the ``q`` quantile. ``orders`` is read several times.
+    Each ``metric`` is tested in two ``dataset``s: ``raw``, and ``clean`` without the buyers whom
+    ``flag_buyers`` marks at the ``q`` quantile. ``orders`` is read several times.
     """
-    anomalous = materialize(anomalous_users(orders, q).withColumn("is_anomalous", F.lit(True)))
+    buyers = flag_buyers(orders, q)
     dataset = F.explode(
         F.when(F.col("is_anomalous"), F.lit(["raw"])).otherwise(F.lit(list(DATASETS)))
     )
@@ -124,8 +124,8 @@ def raw_vs_clean(
         named = [F.lit(metric).alias("metric"), F.col(value).alias("value")]
         return rows.select(dataset.alias("dataset"), "arm", *named)
 
-    per_order = salted_join(orders, anomalous, ["user_id"], "left")
-    per_visitor = _with_order_counts(participants, orders).join(anomalous, "user_id", "left")
+    per_order = salted_join(orders, buyers.where("is_anomalous"), ["user_id"], "left")
+    per_visitor = _with_order_counts(participants, buyers)
     samples = ensure_groups(
         observations(per_order, "order_value", "revenue").unionByName(
             observations(per_visitor, "orders_per_visitor", "orders")

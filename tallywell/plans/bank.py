@@ -116,8 +116,8 @@ def bank_churn_study(
     segmented = churn.segment_users(_clients(spark, data_dir), SEGMENT_RULES)
     reports = {
         "client_segments": segmented,
-        "portrait": churn_portrait(spark, data_dir),
-        "hypothesis_tests": churn_hypothesis_tests(spark, data_dir),
+        "portrait": lambda: churn_portrait(spark, data_dir),
+        "hypothesis_tests": lambda: churn_hypothesis_tests(spark, data_dir),
         "segments": churn.churn_rate(segmented, "churned", ["segment"]),
     }
-    return publish_all(reports, output_dir)["segments"]
+    return publish_all(spark, reports, output_dir)["segments"]

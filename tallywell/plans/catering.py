@@ -154,6 +154,6 @@ def catering_market_study(
         "top_chains": _top_chains(venues, k),
         "top_streets": _top_streets(venues, k),
         "bill_by_distance": _bill_by_distance(venues),
-        "categories": _category_report(venues),
+        "categories": lambda: _category_report(venues),
     }
-    return publish_all(reports, output_dir)["categories"]
+    return publish_all(spark, reports, output_dir)["categories"]

@@ -12,6 +12,12 @@ from tallywell.operators.enrolment import ExperimentSpec, clean_participants, du
 from tallywell.operators.horizons import within_horizon
 from tallywell.operators.joins import hot_keys
 from tallywell.operators.outliers import drop_anomalous_users
+from tallywell.operators.revenue_experiments import (
+    ab_decision,
+    cumulative_metrics,
+    raw_vs_clean,
+    relative_lift,
+)
 from tallywell.plans.product import SALES_FUNNEL
 from tallywell.sources.catalog import read_table
 from tallywell.sources.results import publish, publish_all
@@ -123,7 +129,7 @@ def cumulative_ab_metrics(
 ) -> DataFrame:
     """A revenue test day by day: cumulative visitors, buyers, orders and revenue of each arm."""
     orders, participants = _revenue_test(spark, data_dir, test_name)
-    return revenue_experiments.cumulative_metrics(orders, participants, REVENUE_ARMS)
+    return cumulative_metrics(orders, participants, REVENUE_ARMS)
 
 
 def daily_relative_lift(
@@ -131,7 +137,7 @@ def daily_relative_lift(
 ) -> DataFrame:
     """Arm B's cumulative lead over arm A day by day, which shows whether it has settled."""
     series = cumulative_ab_metrics(spark, data_dir, test_name=test_name)
-    return revenue_experiments.relative_lift(series, *REVENUE_ARMS)
+    return relative_lift(series, *REVENUE_ARMS)
 
 
 def revenue_ab_evaluation(
@@ -148,14 +154,13 @@ def revenue_ab_evaluation(
     output_dir = output_dir or new_run_folder(spark, "revenue_ab_evaluation")
     orders, participants = _revenue_test(spark, data_dir, test_name)
     orders = materialize(orders.select("order_id", "user_id", "arm", "ts", "revenue"))
-    series = revenue_experiments.cumulative_metrics(orders, participants, REVENUE_ARMS)
-    tests = revenue_experiments.raw_vs_clean(orders, participants, *REVENUE_ARMS)
-    reports = {
-        "cumulative_metrics": series,
-        "relative_lift": revenue_experiments.relative_lift(series, *REVENUE_ARMS),
-        "tests": revenue_experiments.ab_decision(tests),
+    measured = {
+        "cumulative_metrics": lambda: cumulative_metrics(orders, participants, REVENUE_ARMS),
+        "tests": lambda: ab_decision(raw_vs_clean(orders, participants, *REVENUE_ARMS)),
     }
-    return publish_all(reports, output_dir)["tests"]
+    series, tests = publish_all(spark, measured, output_dir).values()
+    publish(relative_lift(series, *REVENUE_ARMS), f"{output_dir}/relative_lift")
+    return tests
 
 
 def recommender_ab_evaluation(
@@ -165,7 +170,7 @@ def recommender_ab_evaluation(
     *,
     spec: ExperimentSpec = RECOMMENDER,
 ) -> DataFrame:
-    """Audit a funnel test, compare its arms at each step and judge the expected effect.
+    """Audit a funnel test, compare its arms at each step and check for the expected effect.
 
     Stores ``audit``, ``funnel`` and the returned ``tests``.
     """
@@ -179,7 +184,7 @@ def recommender_ab_evaluation(
             log, enrolments, spec.test_name, arms, spec.steps, spec.horizon_days
         ),
     }
-    funnel = publish_all(measured, output_dir)["funnel"]
+    funnel = publish_all(spark, measured, output_dir)["funnel"]
     tests = conversion_experiments.expected_effect(funnel, *arms, spec.min_lift, spec.alpha)
     return publish(tests, f"{output_dir}/tests")
 
@@ -212,7 +217,7 @@ def font_aab_evaluation(
         "traffic_split": enrolment.split_check(in_test, PLANNED_SPLITS),
         "funnel": _font_funnel(spark, data_dir),
     }
-    funnel = publish_all(measured, output_dir)["funnel"]
+    funnel = publish_all(spark, measured, output_dir)["funnel"]
     tests = conversion_experiments.aab_test(funnel, FONT_CONTROLS, FONT_TREATMENT)
     # Here A and B name arms, so a comparison's sides are called left and right.
     comparisons = tests.withColumnsRenamed(
@@ -228,4 +233,4 @@ def font_aab_evaluation(
         "control_check": conversion_experiments.aa_test(funnel, FONT_CONTROLS),
         "comparisons": comparisons,
     }
-    return publish_all(reports, output_dir)["comparisons"]
+    return publish_all(spark, reports, output_dir)["comparisons"]

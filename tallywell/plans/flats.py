@@ -212,16 +212,19 @@ def flat_market_study(
         "listings": usable.withColumn("locality", normalized("locality")),
         "set_aside": unusable,
     }
-    listings = publish_all(prepared, output_dir)["listings"]
+    listings = publish_all(spark, prepared, output_dir)["listings"]
     is_city = F.col("locality") == normalized(F.lit(city))
-    localities = pricing.city_and_nearest(
-        pricing.price_per_area(listings, "locality"), "locality", is_city, neighbours
-    )
+
+    def localities() -> DataFrame:
+        priced = pricing.price_per_area(listings, "locality")
+        nearest = pricing.city_and_nearest(priced, "locality", is_city, neighbours)
+        return summaries.extremes(nearest, "price_per_m2")
+
     reports = {
-        "time_to_sell": pricing.time_to_sell(listings, "days_on_market", ["locality"]),
-        "price_factors": dependence.rank_factors(listings, "price", PRICE_FEATURES),
-        "seasonality": pricing.seasonality(listings, "listed_on", "price"),
-        "price_per_km": _price_per_km(listings.where(is_city)),
-        "localities": summaries.extremes(localities, "price_per_m2"),
+        "time_to_sell": lambda: pricing.time_to_sell(listings, "days_on_market", ["locality"]),
+        "price_factors": lambda: dependence.rank_factors(listings, "price", PRICE_FEATURES),
+        "seasonality": lambda: pricing.seasonality(listings, "listed_on", "price"),
+        "price_per_km": lambda: _price_per_km(listings.where(is_city)),
+        "localities": localities,
     }
-    return publish_all(reports, output_dir)["localities"]
+    return publish_all(spark, reports, output_dir)["localities"]

@@ -82,7 +82,7 @@ def game_market_study(
     games = publish(_recent_games(spark, data_dir, years), f"{output_dir}/games")
     reports = {
         "success_factors": _success_factors(games),
-        "score_tests": _score_tests(games),
+        "score_tests": lambda: _score_tests(games),
         "regional_portraits": regional_portrait(games, TASTES, REGIONS),
     }
-    return publish_all(reports, output_dir)["regional_portraits"]
+    return publish_all(spark, reports, output_dir)["regional_portraits"]

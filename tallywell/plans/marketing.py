@@ -162,7 +162,7 @@ def ad_payback_report(
     """Find which channels pay back their advertising, and when: LTV, CAC and ROI by day of life.
 
     Stores ``profiles``, ``daily_spend``, ``spend_by_channel``, ``retention``, ``active_users``,
-    ``roi_by_country`` and the returned ``roi_by_channel``.
+    ``unit_economics``, ``roi_by_country`` and the returned ``roi_by_channel``.
     """
     output_dir = output_dir or new_run_folder(spark, "ad_payback_report")
     spec = CohortSpec(as_of, horizon)
@@ -172,15 +172,13 @@ def ad_payback_report(
         "profiles": acquisition.user_profiles(visits, purchases),
         "daily_spend": _daily_spend(spark, data_dir),
     }
-    profiles, spend = publish_all(prepared, output_dir).values()
-    economics = materialize(
-        cohorts.unit_economics(profiles, purchases, spend, spec, ["channel", "country"])
-    )
-    reports = {
+    profiles, spend = publish_all(spark, prepared, output_dir).values()
+    measured = {
         "spend_by_channel": _monthly_cac(profiles, spend),
         "retention": cohorts.retention(profiles, visits, spec, ["channel", "is_payer"]),
         "active_users": activity.active_users(visits),
-        "roi_by_country": cohorts.roi(economics, ["country"]),
-        "roi_by_channel": cohorts.roi(economics, ["channel"]),
+        "unit_economics": cohorts.unit_economics(profiles, purchases, spend, spec, FIRST_TOUCH),
     }
-    return publish_all(reports, output_dir)["roi_by_channel"]
+    economics = publish_all(spark, measured, output_dir)["unit_economics"]
+    curves = {f"roi_by_{name}": cohorts.roi(economics, [name]) for name in ("channel", "country")}
+    return publish_all(spark, curves, output_dir)["roi_by_channel"]

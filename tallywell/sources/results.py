@@ -11,7 +11,7 @@ that it is replacing, and nothing is deleted. What a new version means is the re
 A table has one writer at a time.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from posixpath import basename, dirname
 
@@ -120,13 +120,22 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(save_result(df, path))
 
 
-def publish_all(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Publish each table as ``<folder>/<name>``, side by side so that the cluster stays busy."""
+def publish_all(
+    spark: SparkSession, tables: Mapping[str, DataFrame | Callable[[], DataFrame]], folder: str
+) -> dict[str, DataFrame]:
+    """Publish each table as ``<folder>/<name>``, side by side so that the cluster stays busy.
+
+    A table that runs Spark jobs while it is being built can be given as a function that builds it.
+    """
+
+    def build_and_publish(name: str) -> DataFrame:
+        table = tables[name]
+        return publish(table() if callable(table) else table, f"{folder}/{name}")
+
     with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {
-            name: pool.submit(
-                inheritable_thread_target(df.sparkSession)(publish), df, f"{folder}/{name}"
-            )
-            for name, df in tables.items()
-        }
-        return {name: write.result() for name, write in writes.items()}
+        # Each thread gets its own copy of the caller's job group and tags.
+        writes = [
+            pool.submit(inheritable_thread_target(spark)(build_and_publish), name)
+            for name in tables
+        ]
+        return {name: write.result() for name, write in zip(tables, writes)}
