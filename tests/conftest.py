@@ -12,15 +12,7 @@ from pyspark.sql.types import StructType
 
 from tallywell.session import build_session
 from tests.support.awkward_tables import write_awkward_tables
-from tests.support.settings import settings
-
-# Makes small tables take the paths of large ones: nothing is broadcast and no shuffle is merged
-# into one task. The time zone has summer time, which must not matter.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.session.timeZone": "America/New_York",
-}
+from tests.support.settings import INTERPRETED, large_table_paths
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +24,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            **INTERPRETED,
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -39,9 +32,8 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    monkeypatch.setattr("tallywell.operators.ordering.ROWS_PER_WINDOW", 0)
-    with settings(spark, AS_IF_LARGE):
+def as_if_large(spark) -> Iterator[None]:
+    with large_table_paths(spark):
         yield
 
 

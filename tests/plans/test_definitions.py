@@ -1,6 +1,14 @@
-"""Every analysis with an exact result equals its plain SQL definition."""
+"""Every analysis with an exact result equals its plain SQL definition.
 
+On small tables Spark mostly waits for its own planning, so the selected analyses are started side
+by side, and each test collects the outcome of its own.
+"""
+
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from importlib import import_module
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -8,61 +16,66 @@ from pyspark.sql import DataFrameWriter
 from tallywell.cli import ANALYSIS_MODULES, commands_of
 from tests.support.definitions import assert_matches_sql
 from tests.support.plans import plan_of
+from tests.support.settings import COMPILED, large_table_paths, settings
 
 ANALYSES = {
     name: (analysis, getattr(import_module(f"{module.__name__}_sql"), name.upper(), None))
     for module in ANALYSIS_MODULES
     for name, analysis in commands_of(module).items()
 }
+EXACT = [name for name, (_, sql) in ANALYSES.items() if sql is not None]
 
-every_exact_analysis = pytest.mark.parametrize(
-    ("analysis", "sql"),
-    [pytest.param(*pair, id=name) for name, pair in ANALYSES.items() if pair[1] is not None],
-)
-
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", " percentile(")
+UNSCALABLE_STEPS = ("CartesianProduct", "Broadcast", "EvalPython", "partial_percentile(")
 
 
-@pytest.fixture
-def plans(spark, monkeypatch) -> list[str]:
-    """The plans of everything that an analysis checkpoints or stores on its way."""
-    seen = []
+@contextmanager
+def only_scalable_plans(spark) -> Iterator[None]:
+    """Fail whatever is checkpointed, stored or collected by a plan with an unscalable step."""
     frame = type(spark.range(0))
-    checkpoint, new_writer = frame.checkpoint, DataFrameWriter.__init__
 
-    def noting_checkpoint(df):
-        seen.append(plan_of(df))
-        return checkpoint(df)
+    def checking(method):
+        def checked(*arguments):
+            plan = plan_of(next(each for each in arguments if isinstance(each, frame)))
+            assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
+            return method(*arguments)
 
-    def noting_writer(writer, df):
-        seen.append(plan_of(df))
-        new_writer(writer, df)
+        return checked
 
-    monkeypatch.setattr(frame, "checkpoint", noting_checkpoint)
-    monkeypatch.setattr(DataFrameWriter, "__init__", noting_writer)
-    return seen
+    actions = [(frame, "checkpoint"), (frame, "collect"), (DataFrameWriter, "__init__")]
+    with ExitStack() as patches:
+        for owner, name in actions:
+            patches.enter_context(patch.object(owner, name, checking(getattr(owner, name))))
+        yield
 
 
-@every_exact_analysis
-def test_on_sample_tables(spark, sample_dir, analysis, sql):
-    assert_matches_sql(analysis(spark, sample_dir), sql, sample_dir)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    selected = [case["name"] for case in cases if case.get("comparisons") == request.param]
 
+    def compare(name: str) -> None:
+        analysis, sql = ANALYSES[name]
+        assert_matches_sql(analysis(spark, data_dir), sql, data_dir)
 
-@every_exact_analysis
-def test_on_awkward_tables_as_if_large(spark, awkward_dir, as_if_large, plans, analysis, sql):
-    result = analysis(spark, awkward_dir)
-    planned = "\n".join([*plans, plan_of(result)])
-    assert [step for step in (*UNSCALABLE_STEPS, "BroadcastExchange") if step in planned] == []
-    assert_matches_sql(result, sql, awkward_dir)
+    with ExitStack() as conditions:
+        if request.param == "sample":
+            conditions.enter_context(settings(spark, COMPILED))
+        if request.param == "awkward":
+            conditions.enter_context(large_table_paths(spark))
+            conditions.enter_context(only_scalable_plans(spark))
+        pool = ThreadPoolExecutor(6)
+        conditions.callback(pool.shutdown, cancel_futures=True)
+        yield {name: pool.submit(compare, name) for name in selected}
 
 
-@every_exact_analysis
-def test_on_empty_tables(spark, empty_dir, analysis, sql):
-    assert_matches_sql(analysis(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("name", EXACT)
+def test_result_equals_its_definition(comparisons, name):
+    comparisons[name].result()
 
 
 def test_only_estimates_and_models_lack_a_definition():
-    assert {name for name, (_, sql) in ANALYSES.items() if sql is None} == {
+    assert ANALYSES.keys() - EXACT == {
         "active_users_approx",
         "dashboard_reach_approx",
         "price_quantiles_approx",

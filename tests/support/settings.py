@@ -2,9 +2,17 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from unittest.mock import patch
 
 from pyspark.sql import SparkSession
 
+# Compiling a plan takes far longer than running it on a few rows, so most tests interpret it.
+INTERPRETED = {
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+}
+COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
+
 
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
@@ -17,3 +25,19 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def large_table_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of large ones.
+
+    Nothing is broadcast, no shuffle is merged into one task and no group is left to a plain window.
+    The time zone gets summer time too, which must not matter.
+    """
+    changed = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    with settings(spark, changed), patch("tallywell.operators.ordering.ROWS_PER_WINDOW", 0):
+        yield
