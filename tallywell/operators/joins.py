@@ -46,13 +46,18 @@ def join_groups(
     return left.join(right.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
+def _shuffle_tasks(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(fact: DataFrame, on: Sequence[str]) -> HotKeys:
     """Find the keys that alone would fill over half of a task's fair share of a shuffle.
 
     This takes one pass over the key columns with a sketch of fixed size. The counts are estimates,
     which can change how evenly a join is spread but never its result.
     """
-    tasks = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = _shuffle_tasks(fact.sparkSession)
     candidates = min(2 * tasks, MOST_HOT_KEYS)
     sketch_size = F.lit(max(10 * candidates, 500))
     frequent = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(candidates), sketch_size)

@@ -8,18 +8,26 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.numeric import as_double, finite
 from tallywell.operators.joins import enrich, filter_members
-from tallywell.operators.quantiles import order_statistics
+from tallywell.operators.quantiles import order_statistics, summarize
 from tallywell.workspace import materialize
 
+_HINGES = {"q1": 0.25, "q3": 0.75}
 
-def flag_outliers(df: DataFrame, column: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
+
+def flag_outliers(
+    df: DataFrame, column: str, by: Sequence[str] = (), k: float = 1.5, approx: bool = False
+) -> DataFrame:
     """Add the group's Tukey fences and ``is_outlier``: whether the value is strictly outside them.
 
     The fences lie ``k`` interquartile ranges beyond the quartiles. For money they are exact
-    decimals, so a price on a fence is never flagged by rounding.
+    decimals, so a price on a fence is never flagged by rounding. ``approx`` sketches the quartiles.
     """
-    quartiles = order_statistics(df, column, by, {"q1": 0.25, "q3": 0.75})
-    q1, q3 = F.col("q1.value"), F.col("q3.value")
+    if approx:
+        quartiles = summarize(df, column, by, _HINGES, approx)
+        q1, q3 = F.col("q1"), F.col("q3")
+    else:
+        quartiles = order_statistics(df, column, by, _HINGES)
+        q1, q3 = F.col("q1.value"), F.col("q3.value")
     reach = (q3 - q1) * F.lit(Decimal(str(k)))
     fences = quartiles.select(
         *by, (q1 - reach).alias("lower_fence"), (q3 + reach).alias("upper_fence")

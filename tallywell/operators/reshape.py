@@ -82,4 +82,4 @@ def column_pairs(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def ensure_groups(df: DataFrame, groups: Iterable[Mapping[str, object]]) -> DataFrame:
     """Add a row for each group, null in all other columns, so that aggregating reports it."""
     placeholders = df.sparkSession.createDataFrame(pa.Table.from_pylist(list(groups)))
-    return df.unionByName(placeholders.coalesce(1), allowMissingColumns=True)
+    return df.unionByName(placeholders, allowMissingColumns=True)

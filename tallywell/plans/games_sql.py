@@ -35,7 +35,7 @@ SELECT y.*,
 FROM years y
 LEFT JOIN years earlier
     ON earlier.platform IS NOT DISTINCT FROM y.platform
-    AND earlier.release_year = y.release_year - 1
+    AND earlier.release_year = y.release_year::BIGINT - 1
 """
 
 GAME_SUCCESS_FACTORS = f"""

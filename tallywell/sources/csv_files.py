@@ -46,5 +46,7 @@ def scan_csv(spark: SparkSession, path: str, schema: Schema, sep: str = ",") ->
         # Spark reads a bare empty field as this token and the token as null. With the default,
         # the empty text, it would turn quoted empty text into null too.
         .option("nullValue", uuid.uuid4().hex)
+        # Left unset, this stands for the NUL character, which quoted values would then lose.
+        .option("charToEscapeQuoteEscaping", '"')
         .csv(path)
     )

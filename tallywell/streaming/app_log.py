@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.dates import date_of
 from tallywell.operators.cleaning import dedup_exact
-from tallywell.operators.joins import join_groups
+from tallywell.operators.joins import enrich, join_groups
 from tallywell.sources.event_log import scan_event_log
 from tallywell.sources.results import read_appended, save_result
-from tallywell.workspace import materialize
+from tallywell.workspace import materialize, single_row
 
 # The top-level keys of ``props`` that become columns, with their types.
 SHOP_PROPERTIES = {"sku": "string", "amount": "double"}
@@ -69,6 +69,23 @@ def read_quarantine(
     return _read(spark, output_dir, "quarantine", properties)
 
 
+def _already_stored(
+    arrivals: DataFrame, output_dir: str, properties: Mapping[str, str]
+) -> DataFrame:
+    """The arrivals that are stored already: the stored ``received_at``, and if it ``stands``."""
+    spark = arrivals.sparkSession
+    stored = read_events(spark, output_dir, properties).unionByName(
+        read_quarantine(spark, output_dir, properties)
+    )
+    # Where ids grow with time, this range lets the scan skip nearly all of the table's history.
+    lowest, highest = single_row(arrivals.agg(F.min("event_id"), F.max("event_id")))
+    candidates = stored.where(F.col("event_id").between(lowest, highest) | F.isnull("event_id"))
+    again = arrivals.select(*_IDENTITY, F.col("received_at").alias("received_again"))
+    is_overtaken = F.coalesce(F.col("received_again") < F.col("received_at"), F.lit(False))
+    matches = join_groups(candidates, again, _IDENTITY, "inner")
+    return matches.select(*_IDENTITY, "received_at", (~is_overtaken).alias("stands"))
+
+
 def ingest_app_log(
     spark: SparkSession,
     files: Sequence[str],
@@ -80,22 +97,15 @@ def ingest_app_log(
     Files may be loaded in any order and any number of times.
     """
     deliveries = scan_event_log(spark, files, properties)
-    first = dedup_exact(deliveries, _IDENTITY, ["received_at"]).drop("copies")
-    stored = (
-        read_events(spark, output_dir, properties)
-        .unionByName(read_quarantine(spark, output_dir, properties))
-        .select(*_IDENTITY, F.struct("received_at").alias("stored"))
-    )
-    arrivals = materialize(
-        join_groups(first, stored, _IDENTITY)
-        .where(F.col("stored").isNull() | (F.col("received_at") < F.col("stored.received_at")))
-        .withColumns({"status": _status(), "event_date": date_of("ts")})
-    )
+    arrivals = materialize(dedup_exact(deliveries, _IDENTITY, ["received_at"]).drop("copies"))
+    known = materialize(_already_stored(arrivals, output_dir, properties))
 
     # Withdrawing comes first: a run that then stops leaves a gap for its rerun, never a double.
-    displaced = arrivals.where(F.col("stored").isNotNull()).select("event_id", "stored.received_at")
-    if not displaced.isEmpty():
-        save_result(displaced, f"{output_dir}/withdrawn")
-    rows, is_ok = arrivals.drop("stored"), F.col("status") == "ok"
-    save_result(rows.where(is_ok), f"{output_dir}/events", "event_date")
-    save_result(rows.where(~is_ok).hint("rebalance"), f"{output_dir}/quarantine")
+    overtaken = known.where("NOT stands").select("event_id", "received_at")
+    if not overtaken.isEmpty():
+        save_result(overtaken, f"{output_dir}/withdrawn")
+
+    new = enrich(arrivals, known.where("stands").select(*_IDENTITY), _IDENTITY, "left_anti")
+    rows = new.withColumns({"status": _status(), "event_date": date_of("ts")})
+    save_result(rows.where("status = 'ok'"), f"{output_dir}/events", "event_date")
+    save_result(rows.where("status <> 'ok'").hint("rebalance"), f"{output_dir}/quarantine")

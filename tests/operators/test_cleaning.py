@@ -52,6 +52,12 @@ def test_a_price_exactly_on_a_fence_is_no_outlier(table):
     assert (flags[0].lower_fence, flags[0].upper_fence) == (0.1, 1.7)
 
 
+def test_sketched_fences_find_the_same_gross_outliers(spark):
+    values = spark.range(1000).selectExpr("if(id = 7, 1e6, id) AS x")
+    flagged = flag_outliers(values, "x", approx=True).where("is_outlier")
+    assert flagged.select("x").collect() == [(1e6,)]
+
+
 def test_a_buyer_at_the_limit_stays_and_one_above_loses_all_orders(table):
     revenues = {1: [10], 2: [10, 10], 3: [10, 99], 4: [10, 10], 5: [1, 1, 1]}
     rows = [(user, revenue) for user, own in revenues.items() for revenue in own]

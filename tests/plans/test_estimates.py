@@ -4,9 +4,12 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from tallywell.operators.activity import active_users
 from tallywell.plans.flats import price_quantiles_approx
 from tallywell.plans.news import dashboard_reach_approx
 from tallywell.plans.product import active_users_approx
+from tallywell.plans.product_sql import ACTIVE_USERS
+from tallywell.sources.catalog import read_table
 from tests.support.definitions import sql_rows
 
 EXACT_ROLLING_USERS = """
@@ -45,6 +48,12 @@ def test_rolling_active_users(spark, data_dir):
     assert estimates == {dt: [close_to(count) for count in counts] for dt, *counts in exact}
 
 
+def test_sketched_calendar_active_users(spark, data_dir):
+    sketched = active_users(read_table(spark, data_dir, "visits"), approx=True)
+    exact = {row[:2]: close_to(row[2]) for row in sql_rows(ACTIVE_USERS, data_dir)}
+    assert {row[:2]: row[2] for row in sketched.collect()} == exact
+
+
 def test_reach_has_exact_interactions_and_close_readers(spark, data_dir):
     estimates = {row[:3]: row[3:] for row in dashboard_reach_approx(spark, data_dir).collect()}
     exact = sql_rows(EXACT_REACH, data_dir)
