@@ -16,7 +16,7 @@ from tallywell.functions.distributions import chi2_p_value
 from tallywell.functions.numeric import ratio, total, varies
 from tallywell.operators.distinct import count_distinct_ids
 from tallywell.operators.horizons import acted_within_horizon, in_any_horizon
-from tallywell.operators.reshape import one_row_each, record
+from tallywell.operators.reshape import one_row_each, record, side_by_side
 from tallywell.operators.significance import ALPHA, is_significant
 from tallywell.workspace import materialize
 
@@ -151,22 +151,20 @@ def audience_overlap(enrolments: DataFrame) -> DataFrame:
     memberships = materialize(
         enrolments.groupBy("user_id").agg(audiences).groupBy("audiences").count()
     )
-    members = memberships.withColumn("a", F.explode("audiences"))
-    sizes = members.groupBy("a").agg(F.sum("count").alias("size_a"))
+    members = memberships.withColumn("audience", F.explode("audiences"))
+    sizes = members.groupBy("audience").agg(F.sum("count").alias("size"))
     shared = (
-        members.withColumn("b", F.explode(F.filter("audiences", lambda b: b > F.col("a"))))
-        .groupBy("a", "b")
+        members.withColumn("audience_b", F.explode("audiences"))
+        .groupBy(F.col("audience").alias("audience_a"), "audience_b")
         .agg(F.sum("count").alias("in_both"))
     )
-    later = Window.orderBy("a").rowsBetween(1, Window.unboundedFollowing)
-    partners = F.collect_list(record(b=F.col("a"), size_b=F.col("size_a"))).over(later)
-    pairs = sizes.withColumn("partners", partners).select("a", "size_a", F.inline("partners"))
+    pairs = side_by_side(sizes, ["audience"]).join(shared, ["audience_a", "audience_b"], "left")
     in_both = F.zeroifnull("in_both")
-    return pairs.join(shared, ["a", "b"], "left").select(
-        F.col("a.test_name").alias("test_a"),
-        F.col("a.arm").alias("arm_a"),
-        F.col("b.test_name").alias("test_b"),
-        F.col("b.arm").alias("arm_b"),
+    return pairs.select(
+        F.col("audience_a.test_name").alias("test_a"),
+        F.col("audience_a.arm").alias("arm_a"),
+        F.col("audience_b.test_name").alias("test_b"),
+        F.col("audience_b.arm").alias("arm_b"),
         in_both.alias("in_both"),
         (F.col("size_a") - in_both).alias("only_a"),
         (F.col("size_b") - in_both).alias("only_b"),

@@ -24,6 +24,7 @@ MOST_HOT_KEYS = 1024
 # Pieces land on tasks at random, so they are cut smaller than a task's fair share.
 PIECES_PER_TASK = 4
 
+# What a column takes in a broadcast row before its text, with a share of the hash table.
 _SLOT_BYTES = 16
 
 _FACT_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")

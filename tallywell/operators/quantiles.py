@@ -16,6 +16,7 @@ from tallywell.functions.columns import ColumnOrName
 from tallywell.functions.numeric import as_double, finite, is_finite, sample_variance, total
 from tallywell.operators.joins import enrich
 from tallywell.operators.ordering import accumulate
+from tallywell.operators.reshape import aliased
 from tallywell.workspace import materialize, single_row
 
 MEDIAN = {"median": 0.5}
@@ -111,14 +112,16 @@ def order_statistics(
     the greatest value that does not exceed it. ``below`` and ``above`` count the values strictly on
     either side of it.
     """
-    values = df.select(*by, finite(value).alias("value")).withColumn("bucket", F.expr(_BUCKET))
-    buckets = materialize(_buckets(values, by, quantiles.values()))
+    keys = [f"_key_{name}" for name in by]
+    values = df.select(*by, finite(value)).toDF(*keys, "value")
+    values = values.withColumn("bucket", F.expr(_BUCKET))
+    buckets = materialize(_buckets(values, keys, quantiles.values()))
     # Buckets bring the moments and single-value runs, which have no ``rows``, the quantiles.
-    runs = buckets.unionByName(_single_value_runs(values, buckets, by), allowMissingColumns=True)
+    runs = buckets.unionByName(_single_value_runs(values, buckets, keys), allowMissingColumns=True)
     squares = F.expr("sum(size * (own_variance + pow(own_mean - try_divide(value_sum, n), 2)))")
     n = F.max("n")
     variance = F.when(F.min("low") < F.max("high"), squares / (n - 1)).when(n > 1, 0.0)
-    return runs.groupBy(*by).agg(
+    return runs.groupBy(*aliased(dict(zip(by, keys)))).agg(
         total("rows").alias("rows"),
         F.zeroifnull(n).alias("n"),
         F.try_divide(F.max("value_sum"), n).alias("mean"),

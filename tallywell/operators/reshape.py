@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from itertools import combinations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.columns import ColumnOrName, as_column
@@ -79,6 +79,19 @@ def column_pairs(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return paired.withColumns({"column_a": listed[F.col("a")], "column_b": listed[F.col("b")]})
 
 
+def side_by_side(summary: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The comparison table of a summary that has one row per arm or category, never per fact.
+
+    Each row meets each later one of its group; their columns get the suffixes ``_a`` and ``_b``.
+    """
+    columns = [name for name in summary.columns if name not in by]
+    later = Window.partitionBy(*by).orderBy(*order).rowsBetween(1, Window.unboundedFollowing)
+    as_b = F.struct(*(F.col(name).alias(f"{name}_b") for name in columns))
+    return summary.withColumn("_later", F.collect_list(as_b).over(later)).select(
+        *by, *(F.col(name).alias(f"{name}_a") for name in columns), F.inline("_later")
+    )
+
+
 def ensure_groups(df: DataFrame, groups: Iterable[Mapping[str, object]]) -> DataFrame:
     """Add a row for each group, null in all other columns, so that aggregating reports it."""
     placeholders = df.sparkSession.createDataFrame(pa.Table.from_pylist(list(groups)))

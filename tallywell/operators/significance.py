@@ -21,9 +21,8 @@ from tallywell.functions.numeric import (
     total,
     varies,
 )
-from tallywell.operators.joins import join_groups
 from tallywell.operators.ordering import accumulate
-from tallywell.workspace import materialize
+from tallywell.operators.reshape import side_by_side
 
 ALPHA = 0.05
 
@@ -45,12 +44,12 @@ def _sample(value: ColumnOrName, arm: str, chosen: object) -> Column:
     return F.when(F.col(arm).isin(*arms), finite(value))
 
 
-def _moments(sample: Column, side: str) -> list[Column]:
+def _moments(sample: Column, suffix: str = "") -> list[Column]:
     x = as_double(sample)
     return [
-        F.count(x).alias(f"n_{side}"),
-        F.avg(x).alias(f"mean_{side}"),
-        sample_variance(x).alias(f"variance_{side}"),
+        F.count(x).alias(f"n{suffix}"),
+        F.avg(x).alias(f"mean{suffix}"),
+        sample_variance(x).alias(f"variance{suffix}"),
     ]
 
 
@@ -86,29 +85,26 @@ def t_test(
 ) -> DataFrame:
     """Student's test of equal means for independent samples; Welch's with ``equal_var=False``."""
     moments = df.groupBy(*by).agg(
-        *_moments(_sample(value, arm, a), "a"), *_moments(_sample(value, arm, b), "b")
+        *_moments(_sample(value, arm, a), "_a"), *_moments(_sample(value, arm, b), "_b")
     )
     tests = _with_t(moments, equal_var).drop("variance_a", "variance_b")
     return tests.withColumn("reject", is_significant("p_value", alpha))
 
 
 def pairwise_t_tests(
-    df: DataFrame, value: str, group: str, by: Sequence[str], alpha: float = ALPHA
+    df: DataFrame, value: str, group: str, by: Sequence[str] = (), alpha: float = ALPHA
 ) -> DataFrame:
     """Student's and Welch's tests between all values of ``group`` that have two observations.
 
     The data is first reduced to one row per value; only those rows are paired.
     """
-    samples = materialize(
+    samples = (
         df.where(F.col(group).isNotNull())
-        .groupBy(*by, F.col(group).alias("group_a"))
-        .agg(*_moments(finite(value), "a"))
-        .where(F.col("n_a") >= 2)
+        .groupBy(*by, F.col(group).alias("group"))
+        .agg(*_moments(finite(value)))
+        .where(F.col("n") >= 2)
     )
-    others = samples.withColumnsRenamed(
-        {f"{name}_a": f"{name}_b" for name in ("group", "n", "mean", "variance")}
-    )
-    pairs = join_groups(samples, others, by, "inner").where(F.col("group_a") < F.col("group_b"))
+    pairs = side_by_side(samples, ["group"], by)
     tests = _with_t(_with_t(pairs, equal_var=True), equal_var=False, prefix="welch_")
     return tests.select(
         *by, "group_a", "group_b", "n_a", "n_b", "t", "p_value", "welch_t", "welch_p_value"
@@ -130,19 +126,19 @@ def mann_whitney(
     from the counts of each distinct value and a distributed running sum; no pair is ever formed.
     """
     counts = df.groupBy(*by, finite(value).alias("_value")).agg(
-        F.count(_sample(value, arm, a)).alias("a"), F.count(_sample(value, arm, b)).alias("b")
+        F.count(_sample(value, arm, a)).alias("_a"), F.count(_sample(value, arm, b)).alias("_b")
     )
-    in_a, in_b = as_double("a"), as_double("b")
-    ties, size = in_a + in_b, as_double("a_total") + as_double("b_total")
+    in_a, in_b = as_double("_a"), as_double("_b")
+    ties, size = in_a + in_b, as_double("_a_total") + as_double("_b_total")
     sums = (
-        accumulate(counts, by, ["_value"], sums=["a", "b"])
+        accumulate(counts, by, ["_value"], sums=["_a", "_b"])
         .groupBy(*by)
         .agg(
-            total("a").alias("n_a"),
-            total("b").alias("n_b"),
-            ratio(F.sum(in_a * F.col("_value")), F.sum("a")).alias("mean_a"),
-            ratio(F.sum(in_b * F.col("_value")), F.sum("b")).alias("mean_b"),
-            F.sum(in_a * (F.col("b_before") + in_b / 2)).alias("u"),
+            total("_a").alias("n_a"),
+            total("_b").alias("n_b"),
+            ratio(F.sum(in_a * F.col("_value")), F.sum("_a")).alias("mean_a"),
+            ratio(F.sum(in_b * F.col("_value")), F.sum("_b")).alias("mean_b"),
+            F.sum(in_a * (F.col("_b_before") + in_b / 2)).alias("u"),
             # N³ - Σt³, summed so that nothing cancels when nearly all values are tied.
             F.sum(ties * (size - ties) * (size + ties)).alias("untied"),
         )
@@ -210,8 +206,8 @@ def choose_test(
     x_a, x_b = as_double(_sample(value, arm, a)), as_double(_sample(value, arm, b))
     skews = [F.when(varies(x), F.abs(F.skewness(x))).otherwise(0.0) for x in (x_a, x_b)]
     samples = df.groupBy(*by).agg(
-        *_moments(x_a, "a"),
-        *_moments(x_b, "b"),
+        *_moments(x_a, "_a"),
+        *_moments(x_b, "_b"),
         F.greatest(*skews).alias("skew"),
         F.bool_and(F.coalesce(x_a, x_b).isin(0, 1)).alias("is_binary"),
     )

@@ -6,7 +6,7 @@ pattern are one edit from each other. Grouping by pattern therefore finds every
 group can be larger than the alphabet.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.text import has_words, normalized
@@ -14,6 +14,9 @@ from tallywell.operators.components import connected_components
 from tallywell.operators.joins import salted_join
 from tallywell.workspace import materialize
 
+# Long labels are handled in blocks of this many characters; see ``_patterns``.
+BLOCK = 256
+
 
 def _labels(df: DataFrame, column: str) -> DataFrame:
     """The distinct normalised texts with their ``uses`` and an ``id``; lower is more popular."""
@@ -26,23 +29,41 @@ def _labels(df: DataFrame, column: str) -> DataFrame:
     return materialize(by_popularity.withColumn("id", F.monotonically_increasing_id()))
 
 
+def _digest(before: Column, after: Column, *context: str) -> list[Column]:
+    """128 bits that stand for the texts on either side of a gap."""
+    return [
+        F.xxhash64(*context, before, after).alias("digest_high"),
+        F.xxhash64(F.length(before), after, before, *context).alias("digest_low"),
+    ]
+
+
+def _patterns(labels: DataFrame) -> DataFrame:
+    """A digest of each pattern of each ``id``; its gap either replaces a character or is ``added``.
+
+    The text outside the gap's block is digested once per block rather than once per pattern, which
+    keeps even a very long label cheap. An ordinary name is a single block.
+    """
+    added, start, gap = F.col("added"), F.col("start"), F.col("gap")
+    starts = F.sequence(F.lit(0), F.length("label") + added - 1, F.lit(BLOCK))
+    blocks = (
+        labels.withColumn("added", F.explode(F.lit([0, 1])))
+        .withColumn("start", F.explode(starts))
+        .select(
+            "id",
+            "added",
+            F.substr("label", start + 1, BLOCK - added).alias("block"),
+            *_digest(F.left("label", start), F.substr("label", start + 1 + BLOCK - added)),
+        )
+    )
+    gaps = blocks.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("block") + added - 1)))
+    sides = F.left("block", gap), F.substr("block", gap + 2 - added)
+    return gaps.select("id", *_digest(*sides, "digest_high", "digest_low"))
+
+
 def _links(labels: DataFrame) -> DataFrame:
     """Each ``id`` with the more popular ``best`` label of each pattern that it fits."""
-    cuts = labels.withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.length("label"))))
-    kept, skipped = F.shiftright("cut", 1), F.col("cut") % 2
-    halves = cuts.select(
-        "id",
-        F.substr("label", F.lit(1), kept).alias("prefix"),
-        F.substr("label", kept + skipped + 1).alias("suffix"),
-    )
-    # A pattern travels as a 128-bit digest, so the shuffle grows only linearly with name length.
-    patterns = halves.select(
-        "id",
-        F.xxhash64("prefix", "suffix").alias("digest_high"),
-        F.xxhash64(F.length("prefix"), "suffix", "prefix").alias("digest_low"),
-    )
     best = F.min("id").over(Window.partitionBy("digest_high", "digest_low"))
-    return patterns.select("id", best.alias("best")).where(F.col("best") < F.col("id"))
+    return _patterns(labels).select("id", best.alias("best")).where(F.col("best") < F.col("id"))
 
 
 def spelling_variants(df: DataFrame, column: str) -> DataFrame:

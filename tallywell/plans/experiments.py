@@ -12,12 +12,6 @@ from tallywell.operators.enrolment import ExperimentSpec, clean_participants, du
 from tallywell.operators.horizons import within_horizon
 from tallywell.operators.joins import hot_keys
 from tallywell.operators.outliers import drop_anomalous_users
-from tallywell.operators.revenue_experiments import (
-    ab_decision,
-    cumulative_metrics,
-    raw_vs_clean,
-    relative_lift,
-)
 from tallywell.plans.product import SALES_FUNNEL
 from tallywell.sources.catalog import read_table
 from tallywell.sources.results import publish, publish_all
@@ -129,7 +123,7 @@ def cumulative_ab_metrics(
 ) -> DataFrame:
     """A revenue test day by day: cumulative visitors, buyers, orders and revenue of each arm."""
     orders, participants = _revenue_test(spark, data_dir, test_name)
-    return cumulative_metrics(orders, participants, REVENUE_ARMS)
+    return revenue_experiments.cumulative_metrics(orders, participants, REVENUE_ARMS)
 
 
 def daily_relative_lift(
@@ -137,7 +131,7 @@ def daily_relative_lift(
 ) -> DataFrame:
     """Arm B's cumulative lead over arm A day by day, which shows whether it has settled."""
     series = cumulative_ab_metrics(spark, data_dir, test_name=test_name)
-    return relative_lift(series, *REVENUE_ARMS)
+    return revenue_experiments.relative_lift(series, *REVENUE_ARMS)
 
 
 def revenue_ab_evaluation(
@@ -154,13 +148,18 @@ def revenue_ab_evaluation(
     output_dir = output_dir or new_run_folder(spark, "revenue_ab_evaluation")
     orders, participants = _revenue_test(spark, data_dir, test_name)
     orders = materialize(orders.select("order_id", "user_id", "arm", "ts", "revenue"))
-    measured = {
-        "cumulative_metrics": lambda: cumulative_metrics(orders, participants, REVENUE_ARMS),
-        "tests": lambda: ab_decision(raw_vs_clean(orders, participants, *REVENUE_ARMS)),
-    }
-    series, tests = publish_all(spark, measured, output_dir).values()
-    publish(relative_lift(series, *REVENUE_ARMS), f"{output_dir}/relative_lift")
-    return tests
+
+    def follow() -> DataFrame:
+        return revenue_experiments.cumulative_metrics(orders, participants, REVENUE_ARMS)
+
+    def decide() -> DataFrame:
+        compared = revenue_experiments.raw_vs_clean(orders, participants, *REVENUE_ARMS)
+        return revenue_experiments.ab_decision(compared)
+
+    stored = publish_all(spark, {"cumulative_metrics": follow, "tests": decide}, output_dir)
+    lift = revenue_experiments.relative_lift(stored["cumulative_metrics"], *REVENUE_ARMS)
+    publish(lift, f"{output_dir}/relative_lift")
+    return stored["tests"]
 
 
 def recommender_ab_evaluation(

@@ -60,6 +60,12 @@ def test_quantiles_of_money_are_exact_to_the_last_digit(table, any_scale):
     assert row["median"] == (base + Decimal("0.01"), base + Decimal("0.01"), 1, 1)
 
 
+def test_groups_may_have_everyday_names(table):
+    df = table("size string, bucket int, low int", [("S", 1, 1000), ("S", 1, 1001)])
+    medians = summarize(df, "low", ["size", "bucket"]).select("size", "bucket", "median")
+    assert medians.collect() == [("S", 1, 1000.5)]
+
+
 def test_a_quantile_outside_the_unit_interval_is_refused(samples):
     with pytest.raises(ValueError, match="between 0 and 1"):
         summarize(samples, "x", quantiles={"p95": 95})

@@ -8,7 +8,14 @@ import pytest
 from tallywell.operators.backlog import prioritize
 from tallywell.operators.enrolment import split_check
 from tallywell.operators.revenue_experiments import ab_decision
-from tallywell.operators.significance import bonferroni, choose_test, mann_whitney, t_test, z_test
+from tallywell.operators.significance import (
+    bonferroni,
+    choose_test,
+    mann_whitney,
+    pairwise_t_tests,
+    t_test,
+    z_test,
+)
 
 A, B = [1, 2, 2, 3, 5], [2, 4, 5, 6, 7, 9]
 
@@ -56,6 +63,13 @@ def test_welch(run):
     assert (row.t, row.dof, row.p_value) == about(-2.413874, 8.458405, 0.040659)
 
 
+def test_all_groups_with_two_values_are_compared(table):
+    rows = [*(("b", x) for x in B), *(("a", x) for x in A), ("c", 1), (None, 1), (None, 2)]
+    (row,) = pairwise_t_tests(table("name string, x int", rows), "x", "name").collect()
+    assert (row.group_a, row.group_b) == ("a", "b")
+    assert (row.p_value, row.welch_p_value) == about(0.046270, 0.040659)
+
+
 def test_mann_whitney(run, any_scale):
     dice = random.Random(1)
     many = [[dice.choice([0, 0, dice.randrange(60)]) for _ in range(n)] for n in (300, 200)]

@@ -6,14 +6,20 @@ from collections import Counter
 import pytest
 
 from tallywell.operators.components import connected_components
-from tallywell.operators.spelling import spelling_clusters, spelling_variants
+from tallywell.operators.spelling import BLOCK, spelling_clusters, spelling_variants
 
 DICE = random.Random(1)
-LONG_NAME = "x" * 400
+LONG_NAME = "".join(DICE.choices("xyzя", k=2 * BLOCK))
+BLOCK_EDGES = (0, BLOCK - 1, BLOCK, BLOCK + 1, 2 * BLOCK - 1, 2 * BLOCK)
 NAMES = [
     *("".join(DICE.choices("abя𝐀", k=DICE.randint(3, 7))) for _ in range(260)),
     *("a", "a", "b", "ab", "ba", "a b", "кафе", "кафе", "каеф"),
-    *(LONG_NAME + ending for ending in ("", "a", "ab", "ab", "ba")),
+    *[LONG_NAME] * 9,
+    *(
+        LONG_NAME[:at] + new + LONG_NAME[at + old :]
+        for at in BLOCK_EDGES
+        for old, new in ((0, "q"), (1, "q"), (1, ""), (2, "ww"))
+    ),
 ]
 USES = Counter(NAMES)
 
@@ -60,6 +66,12 @@ def test_clusters(venues, any_scale):
     assert sorted(spelling_clusters(venues, "name").collect()) == sorted(expected)
 
 
+def test_a_typo_deep_inside_a_huge_name(table):
+    huge = LONG_NAME * 200
+    names = table("name string", [(huge,), (huge,), (huge[:70_001] + huge[70_002:],)])
+    assert [row.canonical_uses for row in spelling_variants(names, "name").collect()] == [2, 2]
+
+
 def test_components_of_a_long_chain_and_of_a_hub(table):
     chain = random.Random(2).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1400)), (5000, 5000)]
