@@ -248,3 +248,11 @@ FROM (
     )
 )
 """
+
+# The prices from which ``price_quantiles_approx`` picks.
+SORTED_PRICES = """
+SELECT rooms, list(price ORDER BY price) AS prices
+FROM listings
+WHERE price IS NOT NULL
+GROUP BY rooms
+"""

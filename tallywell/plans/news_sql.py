@@ -17,3 +17,11 @@ FROM (
     GROUP BY ALL
 )
 """
+
+# What ``dashboard_reach_approx`` estimates.
+EXACT_REACH = """
+SELECT grain, date_trunc(grain, ts)::DATE AS period_start, topic,
+       count(DISTINCT event_id) AS interactions, count(DISTINCT reader_id) AS readers
+FROM card_events, (VALUES ('day'), ('week'), ('month')) grains(grain)
+GROUP BY ALL
+"""

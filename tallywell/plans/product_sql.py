@@ -88,3 +88,12 @@ months AS (
 SELECT m.*, m.posts / m.authors AS posts_per_author, m.posts / earlier.posts - 1 AS posts_growth
 FROM months m LEFT JOIN months earlier ON earlier.month_start + INTERVAL 1 MONTH = m.month_start
 """
+
+# What ``active_users_approx`` estimates.
+EXACT_ROLLING_USERS = """
+SELECT dt, count(DISTINCT user_id) FILTER (day = dt) AS dau,
+       count(DISTINCT user_id) FILTER (day > dt - 7) AS wau, count(DISTINCT user_id) AS mau
+FROM (SELECT DISTINCT ts::DATE AS dt FROM visits)
+JOIN (SELECT DISTINCT ts::DATE AS day, user_id FROM visits) ON day BETWEEN dt - 29 AND dt
+GROUP BY dt
+"""

@@ -30,7 +30,7 @@ def scan_event_log(
     lines = (
         spark.read.format(file_format)
         .schema(f"{SCHEMAS['app_log']}, unreadable_line string")
-        .option("columnNameOfCorruptRecord", "unreadable_line")
+        .options(encoding="UTF-8", columnNameOfCorruptRecord="unreadable_line")
         .load(files if isinstance(files, str) else list(files))
     )
     fields = [name for name in lines.columns if name != "unreadable_line"]

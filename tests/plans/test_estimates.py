@@ -6,31 +6,14 @@ import pytest
 
 from tallywell.operators.activity import active_users
 from tallywell.plans.flats import price_quantiles_approx
+from tallywell.plans.flats_sql import SORTED_PRICES
 from tallywell.plans.news import dashboard_reach_approx
+from tallywell.plans.news_sql import EXACT_REACH
 from tallywell.plans.product import active_users_approx
-from tallywell.plans.product_sql import ACTIVE_USERS
+from tallywell.plans.product_sql import ACTIVE_USERS, EXACT_ROLLING_USERS
 from tallywell.sources.catalog import read_table
 from tests.support.definitions import sql_rows
 
-EXACT_ROLLING_USERS = """
-SELECT dt, count(DISTINCT user_id) FILTER (day = dt), count(DISTINCT user_id) FILTER (day > dt - 7),
-       count(DISTINCT user_id)
-FROM (SELECT DISTINCT ts::DATE AS dt FROM visits)
-JOIN (SELECT DISTINCT ts::DATE AS day, user_id FROM visits) ON day BETWEEN dt - 29 AND dt
-GROUP BY dt
-"""
-
-EXACT_REACH = """
-SELECT grain, date_trunc(grain, ts)::DATE, topic,
-       count(DISTINCT event_id), count(DISTINCT reader_id)
-FROM card_events, (VALUES ('day'), ('week'), ('month')) grains(grain)
-GROUP BY ALL
-"""
-
-SORTED_PRICES = """
-SELECT rooms, list(price ORDER BY price) FROM listings WHERE price IS NOT NULL GROUP BY rooms
-"""
-
 
 @pytest.fixture(params=["large", "awkward", "empty"])
 def data_dir(request, test_data, awkward_dir, empty_dir) -> str:
