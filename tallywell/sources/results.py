@@ -1,18 +1,13 @@
 """Stored results: plain Parquet folders that are never changed in place.
 
-Every write makes a new folder ``<path>/table_version=<n>``, which counts once Spark has put its
-``_SUCCESS`` file there. A job that stops midway therefore harms nothing, a job may read the table
-that it is replacing, and nothing is deleted. What a new version means is the reader's choice:
-
-* ``read_result``: it replaces the whole table;
-* ``read_newest_partitions``: it replaces the partitions that it holds;
-* ``read_appended``: it adds rows.
-
-A table has one writer at a time.
+Every write makes a new, numbered folder below the table's path, which counts once Spark has put
+its ``_SUCCESS`` file there. A job that stops midway therefore harms nothing, a job may read the
+table that it is replacing, and nothing is deleted. A table has one writer at a time.
 """
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from enum import StrEnum
 from posixpath import basename, dirname
 
 from pyspark import inheritable_thread_target
@@ -20,12 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-VERSION = "table_version"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 Schema = StructType | str
 
 
+class Mode(StrEnum):
+    """What a new version does to its table. The value names its folder, ``<value>=<number>``."""
+
+    REPLACE = "table_version"
+    REPLACE_PARTITIONS = "partition_version"
+    APPEND = "appended_version"
+
+
+_ANY_VERSION = "*_version=*"
+
+
 def _glob(spark: SparkSession, pattern: str) -> list[str]:
     """The matching paths in order, on whichever file system the pattern names."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
@@ -34,15 +39,23 @@ def _glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(match.getPath().toString() for match in matches)
 
 
+def _mode_and_number(version: str) -> tuple[Mode, int]:
+    mode, number = basename(version).split("=")
+    return Mode(mode), int(number)
+
+
 def versions(spark: SparkSession, path: str) -> list[str]:
     """The folders of the table's complete versions, oldest first."""
-    return [dirname(mark) for mark in _glob(spark, f"{path}/{VERSION}=*/_SUCCESS")]
+    return [dirname(mark) for mark in _glob(spark, f"{path}/{_ANY_VERSION}/_SUCCESS")]
 
 
-def next_version(spark: SparkSession, path: str) -> str:
+def next_version(spark: SparkSession, path: str, mode: Mode = Mode.REPLACE) -> str:
     """A folder for a new version, numbered after all others, complete or not."""
-    numbers = [int(folder.rpartition("=")[2]) for folder in _glob(spark, f"{path}/{VERSION}=*")]
-    return f"{path}/{VERSION}={max(numbers, default=0) + 1:09d}"
+    begun = _glob(spark, f"{path}/{_ANY_VERSION}")
+    table_mode, number = _mode_and_number(begun[-1]) if begun else (mode, 0)
+    if table_mode != mode:
+        raise ValueError(f"the table at {path} is written in mode {table_mode.name}")
+    return f"{path}/{mode}={number + 1:09d}"
 
 
 def partitions_in(spark: SparkSession, version: str) -> set[str]:
@@ -50,19 +63,42 @@ def partitions_in(spark: SparkSession, version: str) -> set[str]:
     return {basename(folder) for folder in _glob(spark, f"{version}/*=*")}
 
 
-def _partition_folders(spark: SparkSession, path: str) -> list[str]:
-    complete = set(versions(spark, path))
-    folders = _glob(spark, f"{path}/{VERSION}=*/*=*")
-    return [folder for folder in folders if dirname(folder) in complete]
+def _history(spark: SparkSession, path: str, by_partition: bool = False) -> list[list[str]]:
+    """For each piece of the table, the folders that have held it, the current one last."""
+    complete = versions(spark, path)
+    if not complete:
+        return []
+    mode, _ = _mode_and_number(complete[-1])
+    if mode == Mode.REPLACE:
+        return [complete]
+    folders = complete
+    if by_partition or mode == Mode.REPLACE_PARTITIONS:
+        counted = set(complete)
+        partitions = _glob(spark, f"{path}/{_ANY_VERSION}/*=*")
+        folders = [folder for folder in partitions if dirname(folder) in counted]
+    pieces: dict[str, list[str]] = {}
+    for folder in folders:
+        pieces.setdefault(folder if mode == Mode.APPEND else basename(folder), []).append(folder)
+    return list(pieces.values())
 
 
-def _newest(partition_folders: Sequence[str]) -> list[str]:
-    return list({basename(folder): folder for folder in partition_folders}.values())
+def current_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that make up the table now, for other tools to read."""
+    return [folders[-1] for folders in _history(spark, path)]
 
 
-def save_result(df: DataFrame, path: str, partition_by: str | None = None) -> str:
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that newer versions have replaced, for a retention policy to expire."""
+    return [folder for folders in _history(spark, path) for folder in folders[:-1]]
+
+
+def save_result(
+    df: DataFrame, path: str, partition_by: str | None = None, mode: Mode = Mode.REPLACE
+) -> str:
     """Write a new version of the table at ``path`` and return its folder."""
-    folder = next_version(df.sparkSession, path)
+    if mode == Mode.REPLACE_PARTITIONS and partition_by is None:
+        raise ValueError("replacing partitions takes a column to partition by")
+    folder = next_version(df.sparkSession, path, mode)
     if partition_by is not None:
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
         df = df.hint("rebalance", partition_by)
@@ -70,7 +106,7 @@ def save_result(df: DataFrame, path: str, partition_by: str | None = None) -> st
     return folder
 
 
-def _read(spark: SparkSession, path: str, folders: Sequence[str], schema: Schema) -> DataFrame:
+def _read(spark: SparkSession, path: str, folders: list[str], schema: Schema) -> DataFrame:
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not folders:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
@@ -80,39 +116,21 @@ def _read(spark: SparkSession, path: str, folders: Sequence[str], schema: Schema
 
 
 def read_result(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
-    """The newest version. Given a schema, a table that was never written is simply empty."""
-    newest = versions(spark, path)[-1:]
+    """The table as it is now. Given a schema, one that was never written is simply empty."""
+    folders = current_folders(spark, path)
     if schema is not None:
-        return _read(spark, path, newest, schema)
-    if not newest:
+        return _read(spark, path, folders, schema)
+    if not folders:
         raise FileNotFoundError(f"no complete result is stored at {path}")
-    return spark.read.parquet(*newest)
-
-
-def read_newest_partitions(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Each partition as written by the newest version that holds it."""
-    return _read(spark, path, _newest(_partition_folders(spark, path)), schema)
+    return spark.read.option("basePath", path).parquet(*folders).drop(*Mode)
 
 
-def read_appended(
-    spark: SparkSession, path: str, schema: Schema, partitions: Collection[str] | None = None
+def read_partitions(
+    spark: SparkSession, path: str, schema: Schema, names: Collection[str]
 ) -> DataFrame:
-    """The rows of all versions together, or only of the partitions with the given names."""
-    if partitions is None:
-        return _read(spark, path, versions(spark, path), schema)
-    folders = [each for each in _partition_folders(spark, path) if basename(each) in partitions]
-    return _read(spark, path, folders, schema)
-
-
-def superseded_folders(spark: SparkSession, path: str, by_partition: bool = False) -> list[str]:
-    """The folders that newer versions have replaced, for the storage's retention policy to expire.
-
-    ``by_partition`` is for tables read with ``read_newest_partitions``. Tables read with
-    ``read_appended`` need all their folders.
-    """
-    folders = _partition_folders(spark, path) if by_partition else versions(spark, path)
-    in_use = set(_newest(folders) if by_partition else folders[-1:])
-    return [folder for folder in folders if folder not in in_use]
+    """Some partitions of a table that spans several versions, without listing the others' files."""
+    current = [folders[-1] for folders in _history(spark, path, by_partition=True)]
+    return _read(spark, path, [folder for folder in current if basename(folder) in names], schema)
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:

@@ -15,7 +15,7 @@ from tallywell.functions.dates import date_of
 from tallywell.operators.cleaning import dedup_exact
 from tallywell.operators.joins import enrich, join_groups
 from tallywell.sources.event_log import scan_event_log
-from tallywell.sources.results import read_appended, save_result
+from tallywell.sources.results import Mode, read_result, save_result
 from tallywell.workspace import materialize, single_row
 
 # The top-level keys of ``props`` that become columns, with their types.
@@ -48,8 +48,8 @@ def _read(
         *(f"`{key}` {kind}" for key, kind in properties.items()),
         "unreadable_line string, status string, event_date date",
     ]
-    rows = read_appended(spark, f"{output_dir}/{table}", ", ".join(columns))
-    withdrawn = read_appended(
+    rows = read_result(spark, f"{output_dir}/{table}", ", ".join(columns))
+    withdrawn = read_result(
         spark, f"{output_dir}/withdrawn", "event_id bigint, received_at timestamp_ntz"
     )
     return rows.join(withdrawn, withdrawn.columns, "left_anti").select(*rows.columns)
@@ -103,9 +103,10 @@ def ingest_app_log(
     # Withdrawing comes first: a run that then stops leaves a gap for its rerun, never a double.
     overtaken = known.where("NOT stands").select("event_id", "received_at")
     if not overtaken.isEmpty():
-        save_result(overtaken, f"{output_dir}/withdrawn")
+        save_result(overtaken, f"{output_dir}/withdrawn", mode=Mode.APPEND)
 
     new = enrich(arrivals, known.where("stands").select(*_IDENTITY), _IDENTITY, "left_anti")
     rows = new.withColumns({"status": _status(), "event_date": date_of("ts")})
-    save_result(rows.where("status = 'ok'"), f"{output_dir}/events", "event_date")
-    save_result(rows.where("status <> 'ok'").hint("rebalance"), f"{output_dir}/quarantine")
+    good, bad = rows.where("status = 'ok'"), rows.where("status <> 'ok'")
+    save_result(good, f"{output_dir}/events", "event_date", Mode.APPEND)
+    save_result(bad.hint("rebalance"), f"{output_dir}/quarantine", mode=Mode.APPEND)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallywell.functions.dates import date_of, hour_start, period_start, utc_instant
 from tallywell.operators.distinct import SKETCH_BITS
 from tallywell.sources.catalog import SCHEMAS, stream_table
-from tallywell.sources.results import read_appended, read_result, save_result
+from tallywell.sources.results import Mode, read_result, save_result
 from tallywell.streaming.distinct_counts import DistinctCountTable
 from tallywell.streaming.runs import drain
 
@@ -54,10 +54,11 @@ def refresh_daily_counts(
     folder = f"{output_dir}/daily"
 
     def merge(events: DataFrame) -> None:
-        judged = events.withColumn("reason", _fault(lateness_hours))
-        on_time = judged.where(F.col("reason").isNull())
+        checked = events.withColumn("reason", _fault(lateness_hours))
+        on_time = checked.where(F.col("reason").isNull())
         _DAILY_COUNTS.merge(on_time.withColumn("event_date", date_of("ts")), folder)
-        save_result(judged.where(F.col("reason").isNotNull()).distinct(), f"{folder}/set_aside")
+        others = checked.where(F.col("reason").isNotNull()).distinct()
+        save_result(others, f"{folder}/set_aside", mode=Mode.APPEND)
 
     drain(stream_table(spark, inbox, "card_events", files_per_batch), merge, folder)
 
@@ -70,7 +71,7 @@ def read_daily_counts(spark: SparkSession, output_dir: str) -> DataFrame:
 def read_set_aside(spark: SparkSession, output_dir: str) -> DataFrame:
     """The events that were not on time, each once, with the ``reason``."""
     schema = f"{SCHEMAS['card_events']}, reason string"
-    return read_appended(spark, f"{output_dir}/daily/set_aside", schema).distinct()
+    return read_result(spark, f"{output_dir}/daily/set_aside", schema).distinct()
 
 
 def refresh_hourly_readers(

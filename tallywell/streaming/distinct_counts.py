@@ -7,12 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallywell.operators.distinct import BITMAP_COLUMNS, count_bitmaps, id_bitmaps
-from tallywell.sources.results import (
-    partitions_in,
-    read_appended,
-    read_newest_partitions,
-    save_result,
-)
+from tallywell.sources.results import Mode, partitions_in, read_partitions, read_result, save_result
 
 
 @dataclass(frozen=True)
@@ -33,14 +28,14 @@ class DistinctCountTable:
         spark = rows.sparkSession
         keys = StructType.fromDDL(self.keys).names
         ids_path = f"{output_dir}/ids"
-        added = save_result(id_bitmaps(rows, keys, self.counts), ids_path, self.period)
+        added = save_result(id_bitmaps(rows, keys, self.counts), ids_path, self.period, Mode.APPEND)
         touched = partitions_in(spark, added)
         if touched:
-            ids = read_appended(spark, ids_path, f"{self.keys}, {BITMAP_COLUMNS}", touched)
+            ids = read_partitions(spark, ids_path, f"{self.keys}, {BITMAP_COLUMNS}", touched)
             counts = count_bitmaps(ids, keys, list(self.counts))
-            save_result(counts, f"{output_dir}/counts", self.period)
+            save_result(counts, f"{output_dir}/counts", self.period, Mode.REPLACE_PARTITIONS)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:
         """The current counts."""
         schema = ", ".join([self.keys, *(f"{name} bigint" for name in self.counts)])
-        return read_newest_partitions(spark, f"{output_dir}/counts", schema)
+        return read_result(spark, f"{output_dir}/counts", schema)

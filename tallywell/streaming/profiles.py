@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywell.operators.acquisition import FIRST_TOUCH, touch
-from tallywell.sources.results import read_newest_partitions, read_result, save_result, versions
+from tallywell.sources.results import Mode, read_result, save_result, versions
 from tallywell.workspace import materialize, single_row
 
 BUCKETS = 16
@@ -46,15 +46,16 @@ def merge_profile_delivery(
     paid = purchases.select("user_id", F.lit(True).alias("is_payer"))
     bucket = F.pmod(F.xxhash64("user_id"), F.lit(_bucket_count(spark, output_dir, buckets)))
     facts = visited.unionByName(paid, allowMissingColumns=True)
-    news = materialize(_combined(facts.withColumn("bucket", bucket.cast("int"))))
+    delivered = materialize(_combined(facts.withColumn("bucket", bucket.cast("int"))))
 
-    (touched,) = single_row(news.agg(F.collect_set("bucket")))
+    (touched,) = single_row(delivered.agg(F.collect_set("bucket")))
     stored = _stored(spark, output_dir).where(F.col("bucket").isin(touched))
-    save_result(_combined(stored.unionByName(news)), f"{output_dir}/users", "bucket")
+    merged = _combined(stored.unionByName(delivered))
+    save_result(merged, f"{output_dir}/users", "bucket", Mode.REPLACE_PARTITIONS)
 
 
 def _stored(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_newest_partitions(spark, f"{output_dir}/users", _STORED_SCHEMA)
+    return read_result(spark, f"{output_dir}/users", _STORED_SCHEMA)
 
 
 def read_profiles(spark: SparkSession, output_dir: str) -> DataFrame:

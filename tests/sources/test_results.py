@@ -1,12 +1,10 @@
 """Stored results are replaced whole or not at all."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tallywell.sources import results
+from tallywell.sources.results import Mode
 
 SCHEMA = "day int, n int"
 
@@ -19,13 +17,16 @@ def test_a_rerun_replaces_the_result_even_if_it_reads_it(spark, table, tmp_path)
     assert results.superseded_folders(spark, str(tmp_path)) == [replaced]
 
 
-def test_a_failed_write_leaves_the_result_as_it_was(spark, table, tmp_path):
-    results.save_result(table(SCHEMA, [(1, 1)]), str(tmp_path))
+@pytest.mark.parametrize("mode", Mode)
+def test_a_failed_write_leaves_the_result_as_it_was(spark, table, tmp_path, mode):
+    results.save_result(table(SCHEMA, [(1, 1)]), str(tmp_path), "day", mode)
+    failing = spark.range(1).selectExpr("1 AS day", "CAST(raise_error('stop') AS INT) AS n")
     with pytest.raises(PySparkException):
-        results.save_result(spark.range(1).select(F.raise_error("stop").cast("int")), str(tmp_path))
-    assert results.read_result(spark, str(tmp_path)).collect() == [(1, 1)]
-    results.save_result(table(SCHEMA, [(2, 2)]), str(tmp_path))
-    assert sorted(results.read_appended(spark, str(tmp_path), SCHEMA).collect()) == [(1, 1), (2, 2)]
+        results.save_result(failing, str(tmp_path), "day", mode)
+    half_done = results.next_version(spark, str(tmp_path), mode)
+    table("n int", [(2,)]).write.parquet(f"{half_done}/day=1")
+    assert results.read_result(spark, str(tmp_path), SCHEMA).collect() == [(1, 1)]
+    assert results.save_result(table(SCHEMA, [(1, 3)]), str(tmp_path), "day", mode) > half_done
 
 
 def test_other_files_at_the_path_are_left_alone(table, tmp_path):
@@ -34,16 +35,34 @@ def test_other_files_at_the_path_are_left_alone(table, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_partitions_are_replaced_or_added_to(spark, table, tmp_path):
+@pytest.mark.parametrize(
+    ("mode", "current", "superseded"),
+    [
+        (Mode.REPLACE, [21, 30], ["table_version=000000001", "table_version=000000002"]),
+        (Mode.REPLACE_PARTITIONS, [10, 21, 30], ["partition_version=000000001/day=2"]),
+        (Mode.APPEND, [10, 20, 21, 30], []),
+    ],
+)
+def test_what_each_mode_keeps(spark, table, tmp_path, mode, current, superseded):
     path = str(tmp_path / "a table")
     for rows in ([(1, 10), (2, 20)], [], [(2, 21), (3, 30)]):
-        results.save_result(table(SCHEMA, rows), path, "day")
-    newest = results.read_newest_partitions(spark, path, SCHEMA)
-    assert sorted(newest.collect()) == [(1, 10), (2, 21), (3, 30)]
-    second_day = results.read_appended(spark, path, SCHEMA, {"day=2"})
+        results.save_result(table(SCHEMA, rows), path, "day", mode)
+    assert sorted(results.read_result(spark, path).collect()) == [(n, n // 10) for n in current]
+    expired = results.superseded_folders(spark, path)
+    assert [folder.partition(f"{path}/")[2] for folder in expired] == superseded
+
+
+def test_chosen_partitions_are_read_from_all_versions(spark, table, tmp_path):
+    for rows in ([(1, 10), (2, 20)], [(2, 21)]):
+        results.save_result(table(SCHEMA, rows), str(tmp_path), "day", Mode.APPEND)
+    second_day = results.read_partitions(spark, str(tmp_path), SCHEMA, {"day=2"})
     assert sorted(second_day.collect()) == [(2, 20), (2, 21)]
-    (expired,) = results.superseded_folders(spark, path, by_partition=True)
-    assert Path(expired).parts[-2:] == ("table_version=000000001", "day=2")
+
+
+def test_a_table_keeps_its_mode(table, tmp_path):
+    results.save_result(table(SCHEMA, [(1, 1)]), str(tmp_path), mode=Mode.APPEND)
+    with pytest.raises(ValueError, match="APPEND"):
+        results.save_result(table(SCHEMA, [(2, 2)]), str(tmp_path))
 
 
 def test_a_table_that_was_never_written(spark, tmp_path):
