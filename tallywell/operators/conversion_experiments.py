@@ -1,6 +1,7 @@
 """Judging experiments by the share of participants who reach a goal."""
 
 from collections.abc import Mapping, Sequence
+from statistics import NormalDist
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,36 @@ def expected_effect(
     )
 
 
+def sensitivity(
+    arm_funnel: DataFrame,
+    control: str,
+    treatment: str,
+    min_lift: float,
+    alpha: float = ALPHA,
+    power: float = 0.8,
+) -> DataFrame:
+    """Whether an ``experiment_funnel`` is large enough to show the lift that is hoped for.
+
+    Given the control's rate at each step, ``detectable_lift`` is the smallest true lift that the
+    present arms find with probability ``power``, and ``needed_per_arm`` the size of two equal arms
+    that find ``min_lift``. Without ``large_enough``, seeing no effect is a reason to test again.
+    """
+    margin = NormalDist().inv_cdf(1 - alpha / 2) + NormalDist().inv_cdf(power)
+    rate = ratio("users_a", "n_a")
+    # The squared relative error of a rate that is measured on a single participant.
+    noise = F.when(rate < 1, ratio(1 - rate, rate))
+    detectable = margin * F.sqrt(ratio(noise, "n_a") + ratio(noise, "n_b"))
+    return z_test(arm_funnel, "users", "participants", "arm", control, treatment, _STEP).select(
+        *_STEP,
+        "n_a",
+        "n_b",
+        rate.alias("control_rate"),
+        detectable.alias("detectable_lift"),
+        F.ceil(2 * noise * (margin / min_lift) ** 2).alias("needed_per_arm"),
+        F.coalesce(detectable <= min_lift, F.lit(False)).alias("large_enough"),
+    )
+
+
 def aa_test(arm_funnel: DataFrame, controls: tuple[str, str], alpha: float = ALPHA) -> DataFrame:
     """Compare two control arms at every step, as one Bonferroni family.
 

@@ -39,6 +39,11 @@ class ExperimentSpec:
     min_lift: float = 0.10
     alpha: float = ALPHA
 
+    @property
+    def arms(self) -> tuple[str, str]:
+        """The control and the treatment."""
+        return self.control, self.treatment
+
 
 def clean_participants(
     enrolments: DataFrame, test_name: str | None = None, arms: tuple[str, ...] | None = None

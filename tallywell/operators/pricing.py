@@ -20,7 +20,6 @@ from tallywell.operators.joins import enrich, join_groups
 from tallywell.operators.quantiles import MEDIAN, QUARTILES, order_statistics, summarize
 from tallywell.operators.reshape import stack
 from tallywell.operators.series import previous_step
-from tallywell.operators.summaries import pooled_mean
 from tallywell.workspace import materialize
 
 
@@ -75,8 +74,9 @@ def seasonality(
     values = {part: CALENDAR_PARTS[part](moment) for part in parts}
     season = ["calendar_part", "part_value"]
     summary = summarize(stack(listings, [price], values, *season), price, season, MEDIAN, approx)
-    index = ratio("mean", pooled_mean(["calendar_part"])).alias("price_index")
-    return summary.select(*season, *_price_summary(), index)
+    part = Window.partitionBy("calendar_part")
+    overall = ratio(F.sum(F.col("mean") * F.col("n")).over(part), F.sum("n").over(part))
+    return summary.select(*season, *_price_summary(), ratio("mean", overall).alias("price_index"))
 
 
 def price_per_area(listings: DataFrame, locality: str, k: int | None = None) -> DataFrame:

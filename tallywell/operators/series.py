@@ -89,3 +89,19 @@ def sales_trend(df: DataFrame, sales: ColumnOrName, period: str, by: Sequence[st
             "growth": lift("sales", previous_step("sales", period, by)),
         }
     )
+
+
+def life_cycles(trend: DataFrame, period: str, by: Sequence[str]) -> DataFrame:
+    """From a ``sales_trend``: when each group first, best and last sold, and how long it lived.
+
+    A group that still sells in the table's last period ``is_current``; its lifespan is not final.
+    """
+    first, last = F.min(period), F.max(period)
+    lives = trend.groupBy(*by).agg(
+        first.alias("first"),
+        F.min_by(period, F.struct(-F.col("sales"), period)).alias("peak"),
+        last.alias("last"),
+        (last.cast("bigint") - first + 1).alias("lifespan"),
+        money_total("sales").alias("sales"),
+    )
+    return lives.withColumn("is_current", F.col("last") == trend.agg(last).scalar())

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.columns import ColumnOrName
-from tallywell.functions.numeric import money, money_total, ratio
+from tallywell.functions.numeric import mean, money, money_total, ratio
 from tallywell.functions.text import has_words, normalized
 from tallywell.operators.quantiles import QUARTILES, summarize
 from tallywell.operators.reshape import NamedColumns, aliased, stack, stack_labels, stack_measures
@@ -23,12 +23,6 @@ def share_of_total(measure: ColumnOrName, by: Sequence[str] = ()) -> Column:
     return ratio(measure, F.sum(measure).over(Window.partitionBy(*by)))
 
 
-def pooled_mean(by: Sequence[str] = ()) -> Column:
-    """Window over the rows of ``summarize``: the mean of the values of all rows in the group."""
-    group = Window.partitionBy(*by)
-    return ratio(F.sum(F.col("mean") * F.col("n")).over(group), F.sum("n").over(group))
-
-
 def describe_numeric(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), approx: bool = False
 ) -> DataFrame:
@@ -43,7 +37,7 @@ def describe_numeric(
 def category_counts(df: DataFrame, category: str, count: str = "count") -> DataFrame:
     """The number of rows in each category, under the name ``count``, and its ``share`` of all."""
     counts = df.groupBy(category).agg(F.count("*").alias(count))
-    return counts.withColumn("share", share_of_total(count))
+    return counts.withColumn("share", ratio(count, df.agg(F.count("*")).scalar()))
 
 
 def flag_ratio(df: DataFrame, flag: str, by: Sequence[str] = ()) -> DataFrame:
@@ -60,7 +54,7 @@ def rating_by_category(df: DataFrame, rating: str, category: str) -> DataFrame:
     return summarize(df, rating, [category]).select(
         category,
         *(F.col(statistic).alias(f"{statistic}_rating") for statistic in ("mean", *QUARTILES)),
-        (F.col("mean") - pooled_mean()).alias("rating_gap"),
+        (F.col("mean") - df.agg(mean(rating)).scalar()).alias("rating_gap"),
     )
 
 

@@ -89,15 +89,14 @@ def segment_conversion_tests(
     spark: SparkSession, data_dir: str, *, spec: ExperimentSpec = RECOMMENDER
 ) -> DataFrame:
     """A test's purchase conversion in each channel, device and country, corrected by Bonferroni."""
-    arms = (spec.control, spec.treatment)
     enrolments = read_table(spark, data_dir, "enrolments")
-    participants = clean_participants(enrolments, spec.test_name, arms)
+    participants = clean_participants(enrolments, spec.test_name, spec.arms)
     purchases = read_table(spark, data_dir, "purchases")
     return conversion_experiments.segment_conversion_tests(
         participants.join(first_visits(read_table(spark, data_dir, "visits")), "user_id"),
         during_test(purchases, enrolments, spec.test_name, spec.horizon_days),
         FIRST_TOUCH,
-        *arms,
+        *spec.arms,
         spec.horizon_days,
     ).drop("reject")
 
@@ -162,6 +161,25 @@ def revenue_ab_evaluation(
     return stored["tests"]
 
 
+def _specified_funnel(spark: SparkSession, data_dir: str, spec: ExperimentSpec) -> DataFrame:
+    return conversion_experiments.experiment_funnel(
+        read_table(spark, data_dir, "app_log"),
+        read_table(spark, data_dir, "enrolments"),
+        spec.test_name,
+        spec.arms,
+        spec.steps,
+        spec.horizon_days,
+    )
+
+
+def experiment_sensitivity(
+    spark: SparkSession, data_dir: str, *, spec: ExperimentSpec = RECOMMENDER
+) -> DataFrame:
+    """Whether a test had enough participants to show its expected lift, or should be run again."""
+    funnel = _specified_funnel(spark, data_dir, spec)
+    return conversion_experiments.sensitivity(funnel, *spec.arms, spec.min_lift, spec.alpha)
+
+
 def recommender_ab_evaluation(
     spark: SparkSession,
     data_dir: str,
@@ -174,17 +192,12 @@ def recommender_ab_evaluation(
     Stores ``audit``, ``funnel`` and the returned ``tests``.
     """
     output_dir = output_dir or new_run_folder(spark, "recommender_ab_evaluation")
-    enrolments = read_table(spark, data_dir, "enrolments")
-    log = read_table(spark, data_dir, "app_log")
-    arms = (spec.control, spec.treatment)
     measured = {
-        "audit": enrolment.audit_experiment(enrolments, log, spec),
-        "funnel": conversion_experiments.experiment_funnel(
-            log, enrolments, spec.test_name, arms, spec.steps, spec.horizon_days
-        ),
+        "audit": experiment_audit(spark, data_dir, spec=spec),
+        "funnel": _specified_funnel(spark, data_dir, spec),
     }
     funnel = publish_all(spark, measured, output_dir)["funnel"]
-    tests = conversion_experiments.expected_effect(funnel, *arms, spec.min_lift, spec.alpha)
+    tests = conversion_experiments.expected_effect(funnel, *spec.arms, spec.min_lift, spec.alpha)
     return publish(tests, f"{output_dir}/tests")
 
 

@@ -252,6 +252,19 @@ SELECT step, event_type, n_a, n_b, users_a, users_b,
 FROM ({_step_tests("recommender", SALES_FUNNEL[1:], "('A-B', ['A'], ['B'])", days=14)})
 """
 
+# The margin is the sum of the normal quantiles at 0.975 (significance) and 0.8 (power).
+EXPERIMENT_SENSITIVITY = f"""
+SELECT step, event_type, n_a, n_b, p AS control_rate,
+       margin * sqrt(variance * {ratio("n_a + n_b", "n_a * n_b")}) / p AS detectable_lift,
+       ceil(2 * variance * (margin / (0.1 * p)) ** 2)::BIGINT AS needed_per_arm,
+       coalesce(detectable_lift <= 0.1, false) AS large_enough
+FROM (
+    SELECT *, {ratio("users_a", "n_a")} AS p, nullif(p * (1 - p), 0) AS variance,
+           1.959963984540054e0 + 0.8416212335729143e0 AS margin
+    FROM ({RECOMMENDER_AB_EVALUATION})
+)
+"""
+
 FONT_AA_CHECK = f"""
 SELECT * EXCLUDE comparison, {_BONFERRONI} AS p_adjusted,
        coalesce(p_adjusted < 0.05, false) AS controls_differ

@@ -38,6 +38,16 @@ LEFT JOIN years earlier
     AND earlier.release_year = y.release_year::BIGINT - 1
 """
 
+PLATFORM_LIFESPANS = f"""
+SELECT platform, min(release_year) AS first_year,
+       first(release_year ORDER BY trend.sales DESC, release_year) AS peak_year,
+       max(release_year) AS last_year, last_year::BIGINT - first_year + 1 AS lifespan,
+       {money("sum(sales)")} AS sales,
+       last_year = (SELECT max(release_year) FROM games) AS is_current
+FROM ({PLATFORM_SALES_TREND}) trend
+GROUP BY platform
+"""
+
 GAME_SUCCESS_FACTORS = f"""
 WITH factors AS (
     SELECT platform, feature, count(score) AS n,
