@@ -74,6 +74,13 @@ def test_result_equals_its_definition(comparisons, name):
     comparisons[name].result()
 
 
+def test_unscalable_plans_are_noticed(spark):
+    numbers = spark.range(3)
+    for unscalable in (numbers.join(numbers.toDF("other")), numbers.selectExpr("median(id)")):
+        with only_scalable_plans(spark), pytest.raises(AssertionError, match="Physical Plan"):
+            unscalable.collect()
+
+
 def test_only_estimates_and_models_lack_a_definition():
     assert ANALYSES.keys() - EXACT == {
         "active_users_approx",

@@ -1,17 +1,12 @@
 """Looking at how Spark will run a DataFrame."""
 
-import io
-from contextlib import redirect_stdout
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
 def plan_of(df: DataFrame, mode: str = "simple") -> str:
-    """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain(mode)
-    return printed.getvalue()
+    """The physical plan as text. Capturing what ``explain`` prints would not be thread-safe."""
+    return df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), mode)
 
 
 def largest_task_share(df: DataFrame) -> float:
