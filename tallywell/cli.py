@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tallywell import upkeep
+from tallywell import adhoc, upkeep
 from tallywell.plans import (
     bank,
     books,
@@ -24,6 +24,7 @@ from tallywell.plans import (
     ventures,
 )
 from tallywell.session import build_session
+from tallywell.sources.csv_files import export_csv
 from tallywell.sources.results import publish
 
 ANALYSIS_MODULES = (
@@ -79,6 +80,7 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Command) -> None:
         else:
             _add_argument(parser, parameter.name, parameter.annotation, parameter.default)
     parser.add_argument("--save", metavar="PATH", help="store the result as a table here")
+    parser.add_argument("--export", metavar="PATH", help="export the result as CSV here")
     parser.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
 
 
@@ -93,7 +95,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="tallywell", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for module in (*ANALYSIS_MODULES, upkeep):
+    for module in (*ANALYSIS_MODULES, upkeep, adhoc):
         for name, command in commands_of(module).items():
             text = inspect.getdoc(command)
             subparser = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
@@ -109,5 +111,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     result = given.command(build_session(f"tallywell {given.command.__name__}"), **arguments)
     if given.save:
         result = publish(result, given.save)
+    if given.export:
+        export_csv(result, given.export)
     if given.show:
         result.show(given.show, truncate=40)

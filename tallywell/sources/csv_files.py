@@ -14,7 +14,6 @@ DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -33,15 +32,22 @@ def export_csv(df: DataFrame, path: str, sep: str = ",") -> str:
     """Write ``df`` as the newest version of the extract at ``path`` and return its folder."""
     folder = next_version(df.sparkSession, path)
     writer = df.write.options(**DIALECT, **EXACT_TIMESTAMPS, **MARK_SUCCESS)
-    writer.options(sep=sep, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+    writer.options(sep=sep, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
     return folder
 
 
-def scan_csv(spark: SparkSession, path: str, schema: Schema, sep: str = ",") -> DataFrame:
-    """A typed table from a CSV file or folder. A malformed row or wrong header fails the read."""
+def scan_csv(
+    spark: SparkSession, path: str, schema: Schema, sep: str = ",", any_line_ends: bool = False
+) -> DataFrame:
+    """A typed table from a CSV file or folder. A malformed row or wrong header fails the read.
+
+    ``any_line_ends`` also admits files with Windows line ends. It is not the default because Spark
+    then turns such a line break inside a value into a plain line feed.
+    """
     return (
         spark.read.schema(schema)
         .options(**DIALECT, sep=sep, multiLine=True)
+        .options(**({} if any_line_ends else {"lineSep": "\n"}))
         .options(mode="FAILFAST", enforceSchema=False, unescapedQuoteHandling="RAISE_ERROR")
         # Spark reads a bare empty field as this token and the token as null. With the default,
         # the empty text, it would turn quoted empty text into null too.

@@ -28,6 +28,7 @@ def refresh_funnels(
 
     A user has done a step since enrolment exactly if their latest such event is since then. So the
     job keeps only that one time per user and step, which also stays valid if enrolments change.
+    Other event types are not kept, so a funnel of other ``steps`` needs its own ``output_dir``.
     """
     last_steps_path = f"{output_dir}/last_steps"
     participants = clean_participants(enrolments)

@@ -54,3 +54,11 @@ def test_a_malformed_file_fails_the_read(spark, tmp_path, content):
     (tmp_path / "extract.csv").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         scan_csv(spark, str(tmp_path), "id int, name string").collect()
+
+
+def test_windows_line_ends_are_read_only_on_request_as_they_get_changed(spark, tmp_path):
+    (tmp_path / "extract.csv").write_bytes(b'id,name\r\n1,a\r\n2,"b\r\nc"\r\n3,\r\n')
+    with pytest.raises(Exception, match="header does not conform"):
+        scan_csv(spark, str(tmp_path), "id int, name string").collect()
+    rows = scan_csv(spark, str(tmp_path), "id int, name string", any_line_ends=True).collect()
+    assert rows == [(1, "a"), (2, "b\nc"), (3, None)]

@@ -28,6 +28,21 @@ def test_a_result_is_printed_and_stored(spark, awkward_dir, tmp_path, capsys):
     assert read_result(spark, str(tmp_path)).count() == 2
 
 
+def test_sql_text_is_answered_and_exported(spark, awkward_dir, tmp_path):
+    text = "SELECT count(*) AS books FROM books"
+    main(["sql", awkward_dir, text, "books", "--export", str(tmp_path)])
+    assert [file.read_text() for file in tmp_path.glob("*/*.csv")] == ["books\n300\n"]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_backlog_from_a_spreadsheet_is_ranked(spark, tmp_path, line_end):
+    lines = ["hypothesis,reach,impact,confidence,effort", '"Mail, daily",9,2,2,2', "Chat,1,5,5,5"]
+    (tmp_path / "backlog.csv").write_text("\n".join(lines), newline=line_end)
+    main(["prioritize_backlog", f"{tmp_path}/backlog.csv", "--save", f"{tmp_path}/ranked"])
+    ranks = read_result(spark, f"{tmp_path}/ranked").select("hypothesis", "ice_rank", "rice_rank")
+    assert sorted(ranks.collect()) == [("Chat", 1, 2), ("Mail, daily", 2, 1)]
+
+
 def test_a_specification_is_given_field_by_field(spark, awkward_dir, tmp_path):
     spec = ["--test-name", "checkout", "--steps", "cart", "purchase"]
     main(["recommender_ab_evaluation", awkward_dir, "--output-dir", str(tmp_path), *spec])
