@@ -47,7 +47,8 @@ def join_groups(
     return left.join(right.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
-def _shuffle_tasks(spark: SparkSession) -> int:
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle of this session starts with."""
     adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -58,7 +59,7 @@ def hot_keys(fact: DataFrame, on: Sequence[str]) -> HotKeys:
     This takes one pass over the key columns with a sketch of fixed size. The counts are estimates,
     which can change how evenly a join is spread but never its result.
     """
-    tasks = _shuffle_tasks(fact.sparkSession)
+    tasks = shuffle_tasks(fact.sparkSession)
     candidates = min(2 * tasks, MOST_HOT_KEYS)
     sketch_size = F.lit(max(10 * candidates, 500))
     frequent = F.call_function("approx_top_k", F.xxhash64(*on), F.lit(candidates), sketch_size)
@@ -106,7 +107,8 @@ def salted_join(
     return fact.join(dim, keys, how).drop("_piece")
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if none."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
@@ -123,7 +125,7 @@ def _payload_bytes(field: StructField) -> Column | None:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the table's measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = _broadcast_limit(df.sparkSession)
+    limit = broadcast_limit(df.sparkSession)
     if limit < 0:
         return False
     payloads = [size for size in map(_payload_bytes, df.schema) if size is not None]
