@@ -21,7 +21,8 @@ SKETCH_BITS = 15
 BITMAP_COLUMNS = "counted string, word bigint, bits bigint"
 
 
-def _merged(bitmaps: DataFrame, by: Sequence[str]) -> DataFrame:
+def merge_bitmaps(bitmaps: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Overlapping bitmaps with one row for each word."""
     return bitmaps.groupBy(*by, "counted", "word").agg(F.bit_or("bits").alias("bits"))
 
 
@@ -31,14 +32,14 @@ def id_bitmaps(df: DataFrame, by: Sequence[str], counts: Mapping[str, str]) -> D
     words = stack(df, by, columns, "counted", "_id").withColumns(
         {"word": F.shiftright("_id", 6), "bits": F.expr("shiftleft(1L, CAST(_id & 63 AS INT))")}
     )
-    return _merged(words, by)
+    return merge_bitmaps(words, by)
 
 
 def count_bitmaps(bitmaps: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """The named counts per group, from any number of overlapping tables of ``id_bitmaps``."""
     ids = F.bit_count("bits")
     return (
-        _merged(bitmaps, by)
+        merge_bitmaps(bitmaps, by)
         .groupBy(*by)
         .agg(*(total(F.when(F.col("counted") == name, ids)).alias(name) for name in counts))
     )

@@ -1,12 +1,18 @@
 """Stored results: plain Parquet folders that are never changed in place.
 
-Every write makes a new, numbered folder below the table's path, which counts once Spark has put
-its ``_SUCCESS`` file there. A job that stops midway therefore harms nothing, a job may read the
-table that it is replacing, and nothing is deleted. A table has one writer at a time.
+Every write makes a new, numbered folder below the table's path, which counts once it is marked as
+complete. A job that stops midway therefore harms nothing, a job may read the table that it is
+replacing, and nothing is deleted. A table has one writer at a time.
+
+The mark is Spark's ``_SUCCESS`` file. Where a version replaces only part of its table, it is
+a manifest of the table's current folders, so that no reader looks into older versions.
 """
 
-from collections.abc import Callable, Collection, Mapping
+import json
+import re
+from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from enum import StrEnum
 from posixpath import basename, dirname
 
@@ -19,24 +25,41 @@ MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 Schema = StructType | str
 
+_ANY_VERSION = "*_version=*"
+_MANIFEST = "_MANIFEST"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Mode(StrEnum):
     """What a new version does to its table. The value names its folder, ``<value>=<number>``."""
 
     REPLACE = "table_version"
     REPLACE_PARTITIONS = "partition_version"
+    REPLACE_FOLDERS = "fragment_version"
     APPEND = "appended_version"
 
+    @property
+    def mark(self) -> str:
+        """The file whose presence shows that a version is complete."""
+        return "_SUCCESS" if self in (Mode.REPLACE, Mode.APPEND) else _MANIFEST
+
+
+def literal_path(path: str) -> str:
+    """The pattern that matches just this path, for Spark's readers, which expand wildcards."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
 
-_ANY_VERSION = "*_version=*"
 
+def _locate(spark: SparkSession, path: str) -> tuple:
+    """Hadoop's file system for the path, and the path in its terms."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The matching paths in order, on whichever file system the pattern names."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    matches = file_system.globStatus(hadoop_path) or []
-    return sorted(match.getPath().toString() for match in matches)
+
+def _last_first(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The matching paths in a folder from one listing, each fetched only when it is asked for."""
+    file_system, wanted = _locate(spark, f"{literal_path(folder)}/{pattern}")
+    matches = file_system.globStatus(wanted) or []
+    return (match.getPath().toString() for match in reversed(matches))
 
 
 def _mode_and_number(version: str) -> tuple[Mode, int]:
@@ -44,15 +67,27 @@ def _mode_and_number(version: str) -> tuple[Mode, int]:
     return Mode(mode), int(number)
 
 
+def _complete_versions(spark: SparkSession, path: str) -> Iterator[str]:
+    for version in _last_first(spark, path, _ANY_VERSION):
+        file_system, mark = _locate(spark, f"{version}/{_mode_and_number(version)[0].mark}")
+        if file_system.exists(mark):
+            yield version
+
+
 def versions(spark: SparkSession, path: str) -> list[str]:
     """The folders of the table's complete versions, oldest first."""
-    return [dirname(mark) for mark in _glob(spark, f"{path}/{_ANY_VERSION}/_SUCCESS")]
+    return sorted(_complete_versions(spark, path))
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the table's newest complete version, if it has one."""
+    return next(_complete_versions(spark, path), None)
 
 
 def next_version(spark: SparkSession, path: str, mode: Mode = Mode.REPLACE) -> str:
     """A folder for a new version, numbered after all others, complete or not."""
-    begun = _glob(spark, f"{path}/{_ANY_VERSION}")
-    table_mode, number = _mode_and_number(begun[-1]) if begun else (mode, 0)
+    begun = next(_last_first(spark, path, _ANY_VERSION), None)
+    table_mode, number = _mode_and_number(begun) if begun else (mode, 0)
     if table_mode != mode:
         raise ValueError(f"the table at {path} is written in mode {table_mode.name}")
     return f"{path}/{mode}={number + 1:09d}"
@@ -60,58 +95,95 @@ def next_version(spark: SparkSession, path: str, mode: Mode = Mode.REPLACE) -> s
 
 def partitions_in(spark: SparkSession, version: str) -> set[str]:
     """The names, such as ``week_start=2024-03-04``, of the partitions in one version's folder."""
-    return {basename(folder) for folder in _glob(spark, f"{version}/*=*")}
+    return {basename(folder) for folder in _last_first(spark, version, "*=*")}
 
 
-def _history(spark: SparkSession, path: str, by_partition: bool = False) -> list[list[str]]:
-    """For each piece of the table, the folders that have held it, the current one last."""
-    complete = versions(spark, path)
-    if not complete:
+def partitions_of(df: DataFrame, column: str) -> set[str]:
+    """The names of the partitions into which a date or integer column would put these rows."""
+    values = df.select(F.col(column).cast("string")).distinct().collect()
+    return {f"{column}={value or _NULL_PARTITION}" for (value,) in values}
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, top = _locate(spark, folder)
+    return file_system.getContentSummary(top).getLength()
+
+
+def _read_manifest(spark: SparkSession, version: str | None) -> list[str]:
+    if version is None:
         return []
-    mode, _ = _mode_and_number(complete[-1])
-    if mode == Mode.REPLACE:
-        return [complete]
-    folders = complete
-    if by_partition or mode == Mode.REPLACE_PARTITIONS:
-        counted = set(complete)
-        partitions = _glob(spark, f"{path}/{_ANY_VERSION}/*=*")
-        folders = [folder for folder in partitions if dirname(folder) in counted]
-    pieces: dict[str, list[str]] = {}
-    for folder in folders:
-        pieces.setdefault(folder if mode == Mode.APPEND else basename(folder), []).append(folder)
-    return list(pieces.values())
+    file_system, manifest = _locate(spark, f"{version}/{_MANIFEST}")
+    with closing(file_system.open(manifest)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def _write_manifest(spark: SparkSession, version: str, entries: list[str]) -> None:
+    file_system, manifest = _locate(spark, f"{version}/{_MANIFEST}")
+    draft = manifest.suffix(".draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(json.dumps(sorted(entries), indent=0).encode())
+    if not file_system.rename(draft, manifest):
+        raise OSError(f"could not mark {version} as complete")
 
 
 def current_folders(spark: SparkSession, path: str) -> list[str]:
-    """The folders that make up the table now, for other tools to read."""
-    return [folders[-1] for folders in _history(spark, path)]
+    """The folders that make up the table now, oldest first, for other tools to read."""
+    latest = latest_version(spark, path)
+    if latest is None:
+        return []
+    mode, _ = _mode_and_number(latest)
+    if mode.mark == _MANIFEST:
+        return [f"{dirname(latest)}/{entry}" for entry in _read_manifest(spark, latest)]
+    return versions(spark, path) if mode == Mode.APPEND else [latest]
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders that newer versions have replaced, for a retention policy to expire."""
-    return [folder for folders in _history(spark, path) for folder in folders[:-1]]
+    written = versions(spark, path)
+    if written and _mode_and_number(written[-1])[0] == Mode.REPLACE_PARTITIONS:
+        written = [f"{each}/{name}" for each in written for name in partitions_in(spark, each)]
+    return sorted(set(written) - set(current_folders(spark, path)))
 
 
 def save_result(
-    df: DataFrame, path: str, partition_by: str | None = None, mode: Mode = Mode.REPLACE
+    df: DataFrame,
+    path: str,
+    partition_by: str | None = None,
+    mode: Mode = Mode.REPLACE,
+    replaced: Collection[str] = (),
 ) -> str:
-    """Write a new version of the table at ``path`` and return its folder."""
+    """Write a new version of the table at ``path`` and return its folder.
+
+    In mode ``REPLACE_FOLDERS`` it takes the place of the current folders in ``replaced``, if any.
+    """
     if mode == Mode.REPLACE_PARTITIONS and partition_by is None:
         raise ValueError("replacing partitions takes a column to partition by")
-    folder = next_version(df.sparkSession, path, mode)
+    spark = df.sparkSession
+    folder = next_version(spark, path, mode)
     if partition_by is not None:
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
         df = df.hint("rebalance", partition_by)
     df.write.options(**MARK_SUCCESS).parquet(folder, partitionBy=partition_by)
+    if mode.mark == _MANIFEST:
+        added, gone = [basename(folder)], set(map(basename, replaced))
+        if mode == Mode.REPLACE_PARTITIONS:
+            gone = partitions_in(spark, folder)
+            added = [f"{basename(folder)}/{name}" for name in gone]
+        before = _read_manifest(spark, latest_version(spark, path))
+        _write_manifest(spark, folder, [old for old in before if basename(old) not in gone] + added)
     return folder
 
 
-def _read(spark: SparkSession, path: str, folders: list[str], schema: Schema) -> DataFrame:
+def read_folders(
+    spark: SparkSession, path: str, folders: Collection[str], schema: Schema
+) -> DataFrame:
+    """The rows in some of the folders of the table at ``path``."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not folders:
         columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
         return spark.range(0).select(*columns)
-    rows = spark.read.schema(fields).option("basePath", path).parquet(*folders)
+    rows = spark.read.schema(fields).option("basePath", path).parquet(*map(literal_path, folders))
     return rows.select(*fields.names)
 
 
@@ -119,23 +191,25 @@ def read_result(spark: SparkSession, path: str, schema: Schema | None = None) ->
     """The table as it is now. Given a schema, one that was never written is simply empty."""
     folders = current_folders(spark, path)
     if schema is not None:
-        return _read(spark, path, folders, schema)
+        return read_folders(spark, path, folders, schema)
     if not folders:
         raise FileNotFoundError(f"no complete result is stored at {path}")
-    return spark.read.option("basePath", path).parquet(*folders).drop(*Mode)
+    return spark.read.option("basePath", path).parquet(*map(literal_path, folders)).drop(*Mode)
 
 
 def read_partitions(
     spark: SparkSession, path: str, schema: Schema, names: Collection[str]
 ) -> DataFrame:
     """Some partitions of a table that spans several versions, without listing the others' files."""
-    current = [folders[-1] for folders in _history(spark, path, by_partition=True)]
-    return _read(spark, path, [folder for folder in current if basename(folder) in names], schema)
+    folders = current_folders(spark, path)
+    if folders and basename(folders[0]).startswith(tuple(Mode)):
+        folders = [f"{each}/{name}" for each in folders for name in partitions_in(spark, each)]
+    return read_folders(spark, path, [each for each in folders if basename(each) in names], schema)
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
     """Replace the stored table with ``df`` and return it as stored."""
-    return df.sparkSession.read.schema(df.schema).parquet(save_result(df, path))
+    return df.sparkSession.read.schema(df.schema).parquet(literal_path(save_result(df, path)))
 
 
 def publish_all(

@@ -3,10 +3,14 @@
 Loads only ever append. Good events go to ``events``, partitioned by date, and the rest to
 ``quarantine``. If a load brings an earlier delivery of a stored event, the stored one is listed in
 ``withdrawn``, which the readers here respect.
+
+To find repeats, a load never reads those tables' history. It reads a narrow ``index``, and of that
+only the ranges of ids that it has itself.
 """
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +19,9 @@ from tallywell.functions.dates import date_of
 from tallywell.operators.cleaning import dedup_exact
 from tallywell.operators.joins import enrich, join_groups
 from tallywell.sources.event_log import scan_event_log
-from tallywell.sources.results import Mode, read_result, save_result
-from tallywell.workspace import materialize, single_row
+from tallywell.sources.results import Mode, latest_version, read_folders, read_result, save_result
+from tallywell.streaming.state import PartitionedState
+from tallywell.workspace import materialize
 
 # The top-level keys of ``props`` that become columns, with their types.
 SHOP_PROPERTIES = {"sku": "string", "amount": "double"}
@@ -27,6 +32,19 @@ LONGEST_DELAY = timedelta(hours=720)
 # A line that could not be read has no event id and is known by its text instead.
 _IDENTITY = ["event_id", "unreadable_line"]
 
+# A partition of the index holds runs of 2**22 ids. Runs wrap around, which bounds their number.
+_RANGE_BITS = 22
+_RANGES = 1 << 14
+
+_RECEIPTS = "event_id bigint, unreadable_line string, received_at timestamp_ntz"
+_INDEX = PartitionedState(
+    schema=f"{_RECEIPTS}, id_range bigint",
+    partition_by="id_range",
+    combine=lambda receipts: receipts.groupBy(*_IDENTITY, "id_range").agg(
+        F.min("received_at").alias("received_at")
+    ),
+)
+
 
 def _status() -> Column:
     delay = F.col("received_at") - F.col("ts")
@@ -69,17 +87,26 @@ def read_quarantine(
     return _read(spark, output_dir, "quarantine", properties)
 
 
-def _already_stored(
-    arrivals: DataFrame, output_dir: str, properties: Mapping[str, str]
-) -> DataFrame:
+def _with_range(receipts: DataFrame) -> DataFrame:
+    of_id = F.pmod(F.shiftright("event_id", _RANGE_BITS), F.lit(_RANGES))
+    return receipts.withColumn("id_range", F.coalesce(of_id, F.lit(-1)))
+
+
+def _index_previous_load(spark: SparkSession, output_dir: str) -> None:
+    """Index what the last load really stored. Doing so afterwards makes any stop in it harmless."""
+    stored = [
+        read_folders(spark, path, [version], _RECEIPTS)
+        for path in (f"{output_dir}/events", f"{output_dir}/quarantine")
+        if (version := latest_version(spark, path))
+    ]
+    if stored:
+        _INDEX.merge(_with_range(reduce(DataFrame.union, stored)), f"{output_dir}/index")
+
+
+def _already_stored(arrivals: DataFrame, output_dir: str) -> DataFrame:
     """The arrivals that are stored already: the stored ``received_at``, and if it ``stands``."""
-    spark = arrivals.sparkSession
-    stored = read_events(spark, output_dir, properties).unionByName(
-        read_quarantine(spark, output_dir, properties)
-    )
-    # Where ids grow with time, this range lets the scan skip nearly all of the table's history.
-    lowest, highest = single_row(arrivals.agg(F.min("event_id"), F.max("event_id")))
-    candidates = stored.where(F.col("event_id").between(lowest, highest) | F.isnull("event_id"))
+    _index_previous_load(arrivals.sparkSession, output_dir)
+    candidates = _INDEX.touched_by(_with_range(arrivals), f"{output_dir}/index")
     again = arrivals.select(*_IDENTITY, F.col("received_at").alias("received_again"))
     is_overtaken = F.coalesce(F.col("received_again") < F.col("received_at"), F.lit(False))
     matches = join_groups(candidates, again, _IDENTITY, "inner")
@@ -98,7 +125,7 @@ def ingest_app_log(
     """
     deliveries = scan_event_log(spark, files, properties)
     arrivals = materialize(dedup_exact(deliveries, _IDENTITY, ["received_at"]).drop("copies"))
-    known = materialize(_already_stored(arrivals, output_dir, properties))
+    known = materialize(_already_stored(arrivals, output_dir))
 
     # Withdrawing comes first: a run that then stops leaves a gap for its rerun, never a double.
     overtaken = known.where("NOT stands").select("event_id", "received_at")

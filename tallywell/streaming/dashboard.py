@@ -1,25 +1,21 @@
 """The news dashboard's tables, kept current from a stream of card events or from deliveries.
 
-For the streams, an event is on time if it was received at most ``lateness_hours`` after it
+For the daily counts, an event is on time if it was received at most ``lateness_hours`` after it
 happened, and not before. The row itself decides this, so results do not depend on how the stream
 is cut into files and runs.
 """
 
-import logging
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywell.functions.dates import date_of, hour_start, period_start, utc_instant
-from tallywell.operators.distinct import SKETCH_BITS
+from tallywell.functions.dates import date_of, hour_start, period_start
 from tallywell.sources.catalog import SCHEMAS, stream_table
 from tallywell.sources.results import Mode, read_result, save_result
 from tallywell.streaming.distinct_counts import DistinctCountTable
 from tallywell.streaming.runs import drain
 
-logger = logging.getLogger(__name__)
-
 LATENESS_HOURS = 72
 
 _DAILY_COUNTS = DistinctCountTable(
@@ -28,6 +24,12 @@ _DAILY_COUNTS = DistinctCountTable(
     counts={"interactions": "event_id"},
 )
 
+_HOURLY_READERS = DistinctCountTable(
+    keys="event_date date, hour_start timestamp_ntz, topic string",
+    period="event_date",
+    counts={"readers": "reader_id"},
+)
+
 _WEEKLY_TOPICS = DistinctCountTable(
     keys="week_start date, topic string",
     period="week_start",
@@ -75,45 +77,25 @@ def read_set_aside(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def refresh_hourly_readers(
-    spark: SparkSession,
-    inbox: str,
-    output_dir: str,
-    *,
-    lateness_hours: int = LATENESS_HOURS,
-    disorder_hours: int = 24,
-    files_per_batch: int | None = None,
+    spark: SparkSession, inbox: str, output_dir: str, *, files_per_batch: int | None = None
 ) -> None:
-    """Estimate each topic's readers per hour from the on-time events that are new in ``inbox``.
+    """Add the events that are new in ``inbox`` to each topic's exact readers per hour.
 
-    This is the cheap view for frequent runs: it keeps no ids, only a sketch for each hour that can
-    still get an on-time event. Files must come in order of ``received_at``, give or take
-    ``disorder_hours``; the watermark then frees old sketches without ever dropping an event.
+    Every event counts under its own ``ts``, however late it comes and in whatever order the files
+    do. Only the days that a batch touches are rewritten.
     """
-    folder, keys = f"{output_dir}/hourly", ["hour_start", "topic"]
-    estimates = (
-        stream_table(spark, inbox, "card_events", files_per_batch)
-        .where(_fault(lateness_hours).isNull())
-        .withColumns({"instant": utc_instant("ts"), "hour_start": hour_start("ts")})
-        .withWatermark("instant", f"{lateness_hours + disorder_hours} hours")
-        .groupBy(F.window("instant", "1 hour"), *keys)
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("reader_id", SKETCH_BITS)).alias("estimate"))
-    )
-
-    def store(changed: DataFrame) -> None:
-        stored = read_hourly_readers(changed.sparkSession, output_dir)
-        hours = stored.unionByName(changed, allowMissingColumns=True).groupBy(*keys)
-        newest = F.coalesce(F.max("estimate"), F.max("readers")).alias("readers")
-        save_result(hours.agg(newest), f"{folder}/readers")
-
-    for progress in drain(estimates, store, folder).recentProgress:
-        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-            logger.warning("batch %d came out of order: closed hours miss events", progress.batchId)
+    folder = f"{output_dir}/hourly"
+
+    def merge(events: DataFrame) -> None:
+        times = {"event_date": date_of("ts"), "hour_start": hour_start("ts")}
+        _HOURLY_READERS.merge(events.withColumns(times), folder)
+
+    drain(stream_table(spark, inbox, "card_events", files_per_batch), merge, folder)
 
 
 def read_hourly_readers(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The estimated readers of each topic in each hour, the newest hour included."""
-    schema = "hour_start timestamp_ntz, topic string, readers bigint"
-    return read_result(spark, f"{output_dir}/hourly/readers", schema)
+    """The readers of each topic in each hour, the newest hour included."""
+    return _HOURLY_READERS.read(spark, f"{output_dir}/hourly").drop("event_date")
 
 
 def merge_weekly_delivery(card_events: DataFrame, output_dir: str) -> None:

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallywell.operators.distinct import BITMAP_COLUMNS, count_bitmaps, id_bitmaps
-from tallywell.sources.results import Mode, partitions_in, read_partitions, read_result, save_result
+from tallywell.operators.distinct import BITMAP_COLUMNS, count_bitmaps, id_bitmaps, merge_bitmaps
+from tallywell.sources.results import Mode, read_result, save_result
+from tallywell.streaming.state import PartitionedState
 
 
 @dataclass(frozen=True)
@@ -25,14 +27,12 @@ class DistinctCountTable:
 
     def merge(self, rows: DataFrame, output_dir: str) -> None:
         """Add the rows' ids and recount the periods they touch. No other is read or written."""
-        spark = rows.sparkSession
         keys = StructType.fromDDL(self.keys).names
-        ids_path = f"{output_dir}/ids"
-        added = save_result(id_bitmaps(rows, keys, self.counts), ids_path, self.period, Mode.APPEND)
-        touched = partitions_in(spark, added)
-        if touched:
-            ids = read_partitions(spark, ids_path, f"{self.keys}, {BITMAP_COLUMNS}", touched)
-            counts = count_bitmaps(ids, keys, list(self.counts))
+        schema = f"{self.keys}, {BITMAP_COLUMNS}"
+        ids = PartitionedState(schema, self.period, partial(merge_bitmaps, by=keys))
+        touched = ids.merge(id_bitmaps(rows, keys, self.counts), f"{output_dir}/ids", rows)
+        if touched.inputFiles():
+            counts = count_bitmaps(touched, keys, list(self.counts))
             save_result(counts, f"{output_dir}/counts", self.period, Mode.REPLACE_PARTITIONS)
 
     def read(self, spark: SparkSession, output_dir: str) -> DataFrame:

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from tallywell.operators.enrolment import clean_participants
 from tallywell.operators.funnels import funnel_by_arm, is_step
 from tallywell.sources.catalog import stream_table
-from tallywell.sources.results import publish, read_result, save_result
+from tallywell.sources.results import read_result, save_result
 from tallywell.streaming.runs import drain
+from tallywell.streaming.state import DeltaState
 
-_LAST_STEPS_SCHEMA = "user_id bigint, event_type string, ts timestamp_ntz"
+_LAST_STEPS = DeltaState(
+    schema="user_id bigint, event_type string, ts timestamp_ntz",
+    combine=lambda moves: moves.groupBy("user_id", "event_type").agg(F.max("ts").alias("ts")),
+)
 _FUNNEL_COLUMNS = ("test_name", "arm", "step", "event_type", "participants", "users")
 
 
@@ -29,27 +33,18 @@ def refresh_funnels(
     A user has done a step since enrolment exactly if their latest such event is since then. So the
     job keeps only that one time per user and step, which also stays valid if enrolments change.
     Other event types are not kept, so a funnel of other ``steps`` needs its own ``output_dir``.
+    Each batch stores only its own users; the funnels are counted once, at the end of the run.
     """
-    last_steps_path = f"{output_dir}/last_steps"
-    participants = clean_participants(enrolments)
-
-    def store_funnels(last_steps: DataFrame) -> None:
-        funnels = funnel_by_arm(last_steps, participants, steps).select(*_FUNNEL_COLUMNS)
-        save_result(funnels, f"{output_dir}/funnels")
-
-    def merge(events: DataFrame) -> None:
-        stored = read_result(events.sparkSession, last_steps_path, _LAST_STEPS_SCHEMA)
-        moves = stored.unionByName(events).groupBy("user_id", "event_type")
-        store_funnels(publish(moves.agg(F.max("ts").alias("ts")), last_steps_path))
-
+    path = f"{output_dir}/last_steps"
     stream = (
         stream_table(spark, inbox, "app_log", files_per_batch)
         .where(is_step(steps))
         .select("user_id", "event_type", "ts")
     )
-    batches = drain(stream, merge, output_dir).recentProgress
-    if not any(batch.numInputRows for batch in batches):
-        store_funnels(read_result(spark, last_steps_path, _LAST_STEPS_SCHEMA))
+    drain(stream, lambda moves: _LAST_STEPS.merge(moves, path), output_dir)
+    last_steps = _LAST_STEPS.fragments(spark, path)
+    funnels = funnel_by_arm(last_steps, clean_participants(enrolments), steps)
+    save_result(funnels.select(*_FUNNEL_COLUMNS), f"{output_dir}/funnels")
 
 
 def read_funnels(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -4,63 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywell.operators.acquisition import FIRST_TOUCH, touch
-from tallywell.sources.results import Mode, read_result, save_result, versions
-from tallywell.workspace import materialize, single_row
+from tallywell.streaming.state import DeltaState
 
-BUCKETS = 16
 
-# Buyers who have not visited yet are stored too, with a null first visit, until their visit comes.
-_STORED_SCHEMA = """
-    user_id bigint, bucket int,
-    first struct<ts: timestamp_ntz, visit_id: bigint,
-                 channel: string, device: string, country: string>,
-    last_ts timestamp_ntz, is_payer boolean"""
-
-
-def _bucket_count(spark: SparkSession, output_dir: str, for_new_table: int) -> int:
-    path = f"{output_dir}/layout"
-    if not versions(spark, path):
-        save_result(spark.sql("SELECT :buckets AS buckets", {"buckets": for_new_table}), path)
-    return single_row(read_result(spark, path, "buckets int"))["buckets"]
-
-
-def _combined(facts: DataFrame) -> DataFrame:
-    """One row per user. Minimum, maximum and OR care for neither order nor repetition."""
-    return facts.groupBy("user_id", "bucket").agg(
+def _one_row_per_user(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("user_id").agg(
         F.min("first").alias("first"),
         F.max("last_ts").alias("last_ts"),
         F.bool_or("is_payer").alias("is_payer"),
     )
 
 
-def merge_profile_delivery(
-    visits: DataFrame, purchases: DataFrame, output_dir: str, *, buckets: int = BUCKETS
-) -> None:
+# Buyers who have not visited yet are stored too, with a null first visit, until their visit comes.
+_USERS = DeltaState(
+    schema="""
+        user_id bigint,
+        first struct<ts: timestamp_ntz, visit_id: bigint,
+                     channel: string, device: string, country: string>,
+        last_ts timestamp_ntz, is_payer boolean""",
+    combine=_one_row_per_user,
+)
+
+
+def merge_profile_delivery(visits: DataFrame, purchases: DataFrame, output_dir: str) -> None:
     """Insert the delivery's new users and update its known ones; a late visit may become the first.
 
-    Users are hashed into ``buckets`` partitions, and only those with a delivered user are read and
-    rewritten. The first delivery fixes their number.
+    One row is written for each delivered user, however many are stored.
     """
-    spark = visits.sparkSession
     visited = visits.select("user_id", touch().alias("first"), F.col("ts").alias("last_ts"))
     paid = purchases.select("user_id", F.lit(True).alias("is_payer"))
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(_bucket_count(spark, output_dir, buckets)))
-    facts = visited.unionByName(paid, allowMissingColumns=True)
-    delivered = materialize(_combined(facts.withColumn("bucket", bucket.cast("int"))))
-
-    (touched,) = single_row(delivered.agg(F.collect_set("bucket")))
-    stored = _stored(spark, output_dir).where(F.col("bucket").isin(touched))
-    merged = _combined(stored.unionByName(delivered))
-    save_result(merged, f"{output_dir}/users", "bucket", Mode.REPLACE_PARTITIONS)
-
-
-def _stored(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_result(spark, f"{output_dir}/users", _STORED_SCHEMA)
+    _USERS.merge(visited.unionByName(paid, allowMissingColumns=True), f"{output_dir}/users")
 
 
 def read_profiles(spark: SparkSession, output_dir: str) -> DataFrame:
     """Each visitor's first visit, the time of their latest, and whether they pay."""
-    visitors = _stored(spark, output_dir).where(F.col("first").isNotNull())
+    visitors = _USERS.read(spark, f"{output_dir}/users").where(F.col("first").isNotNull())
     return visitors.select(
         "user_id",
         F.col("first.ts").alias("first_ts"),

@@ -3,18 +3,16 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 
-def drain(stream: DataFrame, merge: Callable[[DataFrame], None], folder: str) -> StreamingQuery:
-    """Hand each batch of new or changed rows to ``merge`` until no new file is left.
+def drain(stream: DataFrame, merge: Callable[[DataFrame], None], folder: str) -> None:
+    """Hand each batch of new rows to ``merge`` until no new file is left.
 
     The run resumes from ``<folder>/progress``. A batch that was interrupted is handed over again,
-    so merging it twice must do no harm. The query is returned once it has ended.
+    so merging it twice must do no harm.
     """
     query = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _batch_id: merge(batch))
+        stream.writeStream.foreachBatch(lambda batch, _batch_id: merge(batch))
         .option("checkpointLocation", f"{folder}/progress")
         .trigger(availableNow=True)
         .start()
@@ -23,4 +21,3 @@ def drain(stream: DataFrame, merge: Callable[[DataFrame], None], folder: str) ->
         query.awaitTermination()
     finally:
         query.stop()
-    return query

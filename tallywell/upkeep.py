@@ -62,13 +62,11 @@ def merge_weekly_delivery(spark: SparkSession, delivery_dir: str, output_dir: st
     return dashboard.read_weekly_table(spark, output_dir)
 
 
-def merge_profile_delivery(
-    spark: SparkSession, delivery_dir: str, output_dir: str, *, buckets: int = profiles.BUCKETS
-) -> DataFrame:
+def merge_profile_delivery(spark: SparkSession, delivery_dir: str, output_dir: str) -> DataFrame:
     """Merge a delivery's visits and purchases into the user profiles."""
     visits = read_table(spark, delivery_dir, "visits")
     purchases = read_table(spark, delivery_dir, "purchases")
-    profiles.merge_profile_delivery(visits, purchases, output_dir, buckets=buckets)
+    profiles.merge_profile_delivery(visits, purchases, output_dir)
     return profiles.read_profiles(spark, output_dir)
 
 
@@ -81,7 +79,10 @@ def extract_from_database(
     split_on: str | None = None,
     connections: int = 8,
 ) -> DataFrame:
-    """Store the result of a database query, read in parallel ranges of one of its columns."""
+    """Store the result of a database query, read in parallel ranges of one of its columns.
+
+    Give the user and password as the settings spark.tallywell.jdbc.user and .password.
+    """
     ranges = None
     if split_on is not None:
         ranges = jdbc.measure_ranges(spark, url, query, split_on, connections)

@@ -69,3 +69,12 @@ def test_a_table_that_was_never_written(spark, tmp_path):
     assert results.read_result(spark, f"{tmp_path}/new", SCHEMA).collect() == []
     with pytest.raises(FileNotFoundError):
         results.read_result(spark, f"{tmp_path}/new")
+
+
+@pytest.mark.parametrize("mode", Mode)
+def test_wildcards_in_a_path_stand_for_themselves(spark, table, tmp_path, mode):
+    path = f"{tmp_path}/[2024] {{a,b}} *?"
+    results.save_result(table(SCHEMA, [(9, 9)]), f"{tmp_path}/2 a other", "day", mode)
+    results.save_result(table(SCHEMA, [(1, 1)]), path, "day", mode)
+    assert results.read_result(spark, path, SCHEMA).collect() == [(1, 1)]
+    assert results.publish(table(SCHEMA, [(2, 2)]), f"{path}/copy").collect() == [(2, 2)]

@@ -3,7 +3,7 @@
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tallywell.sources.catalog import SCHEMAS
 
@@ -25,6 +25,19 @@ def deliver(table, inbox):
     return lambda name, rows: table(SCHEMAS[name], rows).coalesce(1).write.parquet(inbox, "append")
 
 
+@pytest.fixture
+def folders_read(monkeypatch) -> list[str]:
+    """Gathers every path that is opened as Parquet."""
+    read, folders = DataFrameReader.parquet, []
+
+    def note_and_read(reader, *paths):
+        folders.extend(paths)
+        return read(reader, *paths)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", note_and_read)
+    return folders
+
+
 @pytest.fixture
 def stopped(monkeypatch):
     """Expects the job inside to be stopped just before, or just after, it writes a given table."""

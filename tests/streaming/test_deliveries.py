@@ -8,8 +8,9 @@ from pathlib import Path
 import pytest
 
 from tallywell.sources.catalog import SCHEMAS
-from tallywell.sources.results import partitions_in, versions
+from tallywell.sources.results import current_folders, partitions_in, versions
 from tallywell.streaming import app_log, dashboard, profiles
+from tallywell.streaming.state import DeltaState
 from tests.support.plans import plan_of
 
 
@@ -70,18 +71,38 @@ def test_profiles_ignore_the_order_of_deliveries(spark, table, output_dir, stopp
     ]
 
 
-def test_a_small_delivery_rewrites_one_bucket_of_the_first_layout(spark, table, output_dir):
-    def merge(users, day: int, buckets: int) -> None:
-        rows = [(user, user, at(day), "mail", "tv", "DE") for user in users]
+def test_a_small_delivery_writes_only_its_own_users(spark, table, output_dir):
+    for users, day in ((30_000, 2), (100, 1)):
+        rows = [(user, user, at(day), "mail", "tv", "DE") for user in range(users)]
         visits, purchases = table(SCHEMAS["visits"], rows), table(SCHEMAS["purchases"], [])
-        profiles.merge_profile_delivery(visits, purchases, output_dir, buckets=buckets)
-
-    merge(range(100), day=2, buckets=4)
-    merge([42], day=1, buckets=1000)
-    assert len(last_written(spark, f"{output_dir}/users")) == 1
-    stored = sorted(profiles.read_profiles(spark, output_dir).collect())
-    first_days = [row.first_ts.day for row in stored]
-    assert first_days == [1 if user == 42 else 2 for user in range(100)]
+        profiles.merge_profile_delivery(visits, purchases, output_dir)
+    written = [spark.read.parquet(each).count() for each in versions(spark, f"{output_dir}/users")]
+    assert written == [30_000, 100]
+    first_visits = profiles.read_profiles(spark, output_dir).groupBy("first_ts").count()
+    assert dict(first_visits.collect()) == {at(1): 100, at(2): 29_900}
+
+
+def test_the_thirtieth_weekly_merge_reads_as_little_as_the_second(
+    spark, table, output_dir, folders_read
+):
+    counts = []
+    for number in range(30):
+        event = (number, at(4), at(4), number, 1, "show", None, None, None)
+        folders_read.clear()
+        dashboard.merge_weekly_delivery(table(SCHEMAS["card_events"], [event]), output_dir)
+        counts.append(len(folders_read))
+    assert set(counts[1:]) == {2}
+    assert dashboard.read_weekly_table(spark, output_dir).first()[2:] == (30, 30, 1)
+
+
+def test_fragments_are_compacted_without_rewriting_a_far_larger_one(spark, output_dir):
+    state = DeltaState("id bigint", lambda rows: rows.distinct())
+    state.merge(spark.range(200_000), output_dir)
+    (large,) = current_folders(spark, output_dir)
+    for number in range(30):
+        state.merge(spark.range(-number - 1, -number + 1), output_dir)
+        assert large in current_folders(spark, output_dir)[-7:]
+    assert state.read(spark, output_dir).count() == 200_030
 
 
 @pytest.fixture
@@ -140,3 +161,15 @@ def test_an_earlier_delivery_that_is_loaded_later_takes_over(spark, output_dir,
     app_log.ingest_app_log(spark, [earlier], output_dir)
     app_log.ingest_app_log(spark, [later], output_dir)
     assert statuses(spark, output_dir) == [(1, "no_user"), (2, "ok")]
+
+
+def test_one_very_old_id_does_not_scan_the_ids_between(spark, output_dir, log_file, folders_read):
+    ids = [number * 10**7 for number in range(6)]
+    for name, loaded in (("old", ids), ("recent", [ids[-1] + 1]), ("new", [ids[0], ids[-1] + 2])):
+        folders_read.clear()
+        file = log_file(f"{name}.json", *({"event_id": each} for each in loaded))
+        app_log.ingest_app_log(spark, [file], output_dir)
+    ranges = {Path(folder).name for folder in folders_read if "/index/" in folder}
+    assert {name for name in ranges if "id_range" in name} == {"id_range=0", "id_range=11"}
+    assert not [folder for folder in folders_read if "appended_version=000000001" in folder]
+    assert [row.event_id for row in statuses(spark, output_dir)] == [*ids, ids[-1] + 1, ids[-1] + 2]

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from tallywell.sources.catalog import SCHEMAS
-from tallywell.sources.results import versions
+from tallywell.sources.results import partitions_in, versions
 from tallywell.streaming import active_users, dashboard, experiment_funnels
 
 START = datetime(2024, 3, 9, 23, 30)
@@ -52,23 +52,29 @@ def test_daily_counts_take_files_from_long_ago(spark, inbox, output_dir, deliver
     assert daily_counts(spark, output_dir) == {date(2024, 3, 9): 2, date(2024, 6, 17): 1}
 
 
-def test_hourly_readers(spark, inbox, output_dir, deliver, stopped, as_if_large, caplog):
-    def refresh() -> dict:
-        dashboard.refresh_hourly_readers(spark, inbox, output_dir, disorder_hours=0)
-        return dict(dashboard.read_hourly_readers(spark, output_dir).drop("topic").collect())
-
-    first_hour, last_hour = datetime(2024, 3, 10, 2), datetime(2024, 3, 13, 2)
-    deliver("card_events", [card_event(1, 3, 3), card_event(2, 9000, 4), card_event(3, 75, 75)])
-    assert refresh() == {first_hour: 1, last_hour: 1}
-    deliver("card_events", [card_event(1, 3, 3), card_event(4, 3, 75), card_event(5, 3, 76)])
-    with stopped("readers", after_writing=True):
-        refresh()
-    assert refresh() == {first_hour: 2, last_hour: 1}
-    assert "out of order" not in caplog.text
-
-    deliver("card_events", [card_event(6, -500, -500)])
-    assert refresh() == {first_hour: 2, last_hour: 1}
-    assert "out of order" in caplog.text
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0)])
+def test_hourly_readers_count_every_event_in_any_order_of_files(
+    spark, inbox, output_dir, deliver, stopped, as_if_large, order
+):
+    files = [
+        [card_event(1, 3, 3), card_event(2, 2403, 4), card_event(3, 75, 75)],
+        [card_event(1, 3, 3), card_event(4, 3, 75), card_event(5, 3, 9000)],
+        [card_event(6, -477, -477)],
+    ]
+    for number in order:
+        deliver("card_events", files[number])
+        with stopped("counts", after_writing=True):
+            dashboard.refresh_hourly_readers(spark, inbox, output_dir)
+        dashboard.refresh_hourly_readers(spark, inbox, output_dir)
+
+    assert dict(dashboard.read_hourly_readers(spark, output_dir).drop("topic").collect()) == {
+        datetime(2024, 2, 19, 2): 1,
+        datetime(2024, 3, 10, 2): 3,
+        datetime(2024, 3, 13, 2): 1,
+        datetime(2024, 6, 18, 2): 1,
+    }
+    rewritten = partitions_in(spark, versions(spark, f"{output_dir}/hourly/counts")[-1])
+    assert rewritten == {f"event_date={event[1].date()}" for event in files[order[-1]]}
 
 
 @before_or_after
@@ -116,3 +122,13 @@ def test_funnels(spark, table, inbox, output_dir, deliver, stopped, after_writin
         refresh([1, 2])
     assert refresh([1, 2]) == [(1, 2, 1), (2, 2, 1)]
     assert refresh([1, 2, 3]) == [(1, 3, 2), (2, 3, 1)]
+
+
+def test_a_small_batch_stores_only_its_own_users(spark, table, inbox, output_dir, deliver):
+    enrolments = table(SCHEMAS["enrolments"], [(7, "t", "A", START.date())])
+    for users, kind in ((30_000, "view"), (100, "buy")):
+        deliver("app_log", [(user, user, START, START, kind, "web", None) for user in range(users)])
+        experiment_funnels.refresh_funnels(spark, inbox, enrolments, ["view", "buy"], output_dir)
+    assert spark.read.parquet(versions(spark, f"{output_dir}/last_steps")[-1]).count() == 100
+    funnels = experiment_funnels.read_funnels(spark, output_dir)
+    assert [row.users for row in funnels.collect()] == [1, 1]
