@@ -2,8 +2,9 @@
 
 The logarithm of the price per square metre is a linear function of a flat's attributes, its date
 and its locality's price level. Unlike trees, a line carries the market's trend on into the future.
-Advertisements hold prices in thousands or with a digit too many, so the fit is made twice, the
-second time without the prices that the first could not explain.
+Advertisements hold prices in thousands or with a digit too many. No listing is left out, but one
+weighs the less the further it is from the median of its own locality, and in a second fit, from
+what the first predicts.
 """
 
 import math
@@ -14,18 +15,18 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.functions.numeric import as_double, clamp, finite, lift, ratio, total
+from tallywell.functions.numeric import as_double, clamp, finite, lift, ratio
 from tallywell.functions.text import normalized
 from tallywell.operators.joins import enrich, join_groups
 from tallywell.operators.quantiles import MEDIAN, summarize
 from tallywell.operators.reshape import stack_measures
 from tallywell.workspace import materialize, single_row
 
-# No true price per square metre is this many times above or below the median, as a logarithm.
-PLAUSIBLE_SPREAD = math.log(8)
+# A price that is off by this logarithm weighs a quarter in the first fit, and far less beyond it.
+FIRST_TOLERANCE = math.log(2)
 
-# The second fit leaves out prices that the first misses by this many standard errors.
-TRIMMED_ERRORS = 3
+# In the second fit, the tolerance is this many median errors of the first.
+TOLERATED_ERRORS = 6
 
 # A locality's level is blended with the overall one as if by this many listings.
 PRIOR_LISTINGS = 2
@@ -72,6 +73,9 @@ def _examples(listings: DataFrame, places: DataFrame) -> DataFrame:
         *map(F.isnull, optional),
         F.log1p(km),
         F.col("place_level"),
+        # With its locality's mean beside it, a flat's distance is judged within the locality.
+        F.col("place_km"),
+        F.col("place_log_km"),
         F.log("total_area"),
         F.col("floor_no") == 1,
         F.col("floor_no") == F.col("floors_total"),
@@ -83,8 +87,14 @@ def _examples(listings: DataFrame, places: DataFrame) -> DataFrame:
     return enrich(listings, places, ["place"]).withColumn("features", features)
 
 
-def _blended_mean(value: Column) -> Column:
-    return total(value) / (F.count(value) + PRIOR_LISTINGS)
+def _place_medians(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    blended = F.col("median") * F.col("n") / (F.col("n") + PRIOR_LISTINGS)
+    return summarize(rows, value, ["place"], MEDIAN).select("place", blended.alias(name))
+
+
+def _weight(miss: Column, tolerance: float) -> Column:
+    """The weight of Geman and McClure, under which a wild price has next to no pull."""
+    return (1 + (miss / tolerance) ** 2) ** -2
 
 
 @dataclass(frozen=True)
@@ -103,10 +113,9 @@ class PriceModel:
             scored = self.line.transform(_examples(placed, self.places))
             level = F.col("prediction") + F.zeroifnull("place_correction")
         baseline = F.col("total_area") * self.median_unit_price
-        price = baseline * F.exp(clamp(level, -PLAUSIBLE_SPREAD, PLAUSIBLE_SPREAD))
         return scored.select(
             *listings.columns,
-            clamp(price, 0.01, 1e300).alias("predicted_price"),
+            clamp(baseline * F.exp(level), 0.01, 1e300).alias("predicted_price"),
             baseline.alias("baseline_price"),
         )
 
@@ -119,28 +128,31 @@ def fit_price_model(listings: DataFrame) -> PriceModel:
     unit_price = finite(ratio("price", "total_area"))
     median = single_row(summarize(listings, unit_price, quantiles=MEDIAN))["median"] or 1.0
     level = F.col("level")
-    plausible = listings.select(
+    priced = listings.select(
         *_ATTRIBUTES,
         normalized("locality").alias("place"),
-        F.log(unit_price / median).alias("level"),
-    ).where(F.abs(level) < PLAUSIBLE_SPREAD)
-    places = materialize(
-        plausible.groupBy("place").agg(
-            F.avg(_distance()).alias("place_km"), _blended_mean(level).alias("place_level")
-        )
+        finite(F.log(unit_price / median)).alias("level"),
+    ).where(level.isNotNull())
+    distances = priced.groupBy("place").agg(
+        F.avg(_distance()).alias("place_km"), F.avg(F.log1p(_distance())).alias("place_log_km")
     )
+    levels = _place_medians(priced, level, "place_level")
+    places = materialize(join_groups(distances, levels, ["place"]))
     if places.isEmpty():
         return PriceModel(median, places, None)
 
-    examples = materialize(_examples(plausible, places).select("place", "level", "features"))
-    regression = LinearRegression(labelCol="level", solver="normal", regParam=RIDGE_PENALTY)
+    first_weight = _weight(level - F.col("place_level"), FIRST_TOLERANCE).alias("weight")
+    examples = _examples(priced, places).select("place", "level", "features", first_weight)
+    examples = materialize(examples)
+    regression = LinearRegression(
+        labelCol="level", weightCol="weight", solver="normal", regParam=RIDGE_PENALTY
+    )
     miss = level - F.col("prediction")
-    rough = regression.fit(examples)
-    tolerance = max(TRIMMED_ERRORS * rough.summary.rootMeanSquaredError, 0.01)
-    explained = rough.transform(examples).where(F.abs(miss) <= tolerance).drop("prediction")
-    line = regression.fit(explained)
-    correction = _blended_mean(miss).alias("place_correction")
-    corrections = line.transform(explained).groupBy("place").agg(correction)
+    rough = regression.fit(examples).transform(examples)
+    typical_miss = single_row(summarize(rough, F.abs(miss), quantiles=MEDIAN))["median"]
+    second_weight = _weight(miss, max(TOLERATED_ERRORS * typical_miss, 0.01))
+    line = regression.fit(rough.withColumn("weight", second_weight).drop("prediction"))
+    corrections = _place_medians(line.transform(examples), miss, "place_correction")
     return PriceModel(median, materialize(join_groups(places, corrections, ["place"])), line)
 
 

@@ -1,4 +1,8 @@
-"""How likely each client is to do something, such as leave, by a random forest."""
+"""How likely each client is to do something, such as leave, by a random forest.
+
+A text attribute enters as the rate of the outcome among the clients with that value, so any number
+of values can be told apart.
+"""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -9,19 +13,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.numeric import as_double, finite, ratio
+from tallywell.operators.joins import enrich
 from tallywell.operators.significance import mann_whitney
-from tallywell.operators.summaries import top_k
+from tallywell.workspace import materialize, single_row
 
 FOREST = {
     "numTrees": 40,
     "maxDepth": 6,
+    "maxBins": 64,
     "minInstancesPerNode": 20,
     "featureSubsetStrategy": "0.5",
     "seed": 1,
 }
 
-# Each of a text column's most frequent values gets a flag; the rarer ones share "none of these".
-FLAGGED_VALUES = 20
+# A value's rate is blended with the overall one as if by this many clients.
+PRIOR_CLIENTS = 20
+
+# In training, a client's rates come from the other folds, or they would give away its own label.
+FOLDS = 5
 
 # Far below any real value, so that a tree can split off the clients for whom it is unknown.
 _UNKNOWN = -1e30
@@ -33,28 +42,46 @@ def hold_out(df: DataFrame, key: str, share: float) -> DataFrame:
     return df.withColumn("held_out", F.pmod(F.xxhash64(key), F.lit(lots)) < share * lots)
 
 
-def _features(numeric: Sequence[str], flagged: Mapping[str, Sequence[str]]) -> Column:
-    numbers = [F.coalesce(finite(as_double(name)), F.lit(_UNKNOWN)) for name in numeric]
-    flags = [
-        as_double(F.col(name).eqNullSafe(value))
-        for name, values in flagged.items()
-        for value in values
-    ]
-    return array_to_vector(F.array(*numbers, *flags))
+def _value_rates(training: DataFrame, name: str, label: str, base_rate: float) -> DataFrame:
+    """For each value, an array of its blended rates without each fold, and last with all."""
+
+    def rate(counted: Column) -> Column:
+        hits = F.count_if(counted & F.col(label)) + PRIOR_CLIENTS * base_rate
+        return hits / (F.count_if(counted) + PRIOR_CLIENTS)
+
+    rates = F.array(*(rate(F.col("_fold") != fold) for fold in range(FOLDS + 1)))
+    return materialize(training.groupBy(name).agg(rates.alias(f"_{name}_rates")))
+
+
+@dataclass(frozen=True)
+class _Encoding:
+    numeric: Sequence[str]
+    value_rates: Mapping[str, DataFrame]
+    base_rate: float
+
+    def with_features(self, df: DataFrame) -> DataFrame:
+        """Add ``_features`` to rows with a ``_fold``. An unseen value has the overall rate."""
+        features = [F.coalesce(finite(as_double(name)), F.lit(_UNKNOWN)) for name in self.numeric]
+        encoded = df
+        for name, rates in self.value_rates.items():
+            encoded = enrich(encoded, rates, [name], skew_like=df)
+            features.append(F.coalesce(F.get(f"_{name}_rates", "_fold"), F.lit(self.base_rate)))
+        return encoded.withColumn("_features", array_to_vector(F.array(*features)))
 
 
 @dataclass(frozen=True)
 class PropensityModel:
     """A fitted model. One that had nothing to learn from has no forest and gives even odds."""
 
-    features: Column
-    forest: RandomForestRegressionModel | None
+    encoding: _Encoding | None = None
+    forest: RandomForestRegressionModel | None = None
 
     def predict(self, df: DataFrame, probability: str) -> DataFrame:
         """Add the estimated probability under the given name."""
         if self.forest is None:
             return df.withColumn(probability, F.lit(0.5))
-        scored = self.forest.transform(df.withColumn("_features", self.features))
+        encoded = self.encoding.with_features(df.withColumn("_fold", F.lit(FOLDS)))
+        scored = self.forest.transform(encoded)
         return scored.select(*df.columns, F.col("_probability").alias(probability))
 
 
@@ -65,16 +92,16 @@ def fit_propensity_model(
 
     The trees regress it as 0 or 1, so their leaves are observed rates and need no calibration.
     """
-    flagged = {
-        name: [row[name] for row in top_k(training, [name], k=FLAGGED_VALUES).collect()]
-        for name in categorical
-    }
-    features = _features(numeric, flagged)
-    if training.isEmpty():
-        return PropensityModel(features, None)
-    examples = training.select(features.alias("_features"), as_double(label).alias("label"))
+    (base_rate,) = single_row(training.agg(F.avg(as_double(label))))
+    if base_rate is None:
+        return PropensityModel()
+    fold = F.pmod(F.xxhash64(*training.drop(label).columns), F.lit(FOLDS)).cast("int")
+    folded = training.withColumn("_fold", fold)
+    value_rates = {name: _value_rates(folded, name, label, base_rate) for name in categorical}
+    encoding = _Encoding(numeric, value_rates, base_rate)
+    examples = encoding.with_features(folded).select("_features", as_double(label).alias("label"))
     learner = RandomForestRegressor(featuresCol="_features", predictionCol="_probability", **FOREST)
-    return PropensityModel(features, learner.fit(examples))
+    return PropensityModel(encoding, learner.fit(examples))
 
 
 def ranking_quality(scores: DataFrame, probability: str, label: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tallywell.models.propensity import fit_propensity_model
 from tallywell.plans.bank import NUMBERS, churn_propensity_model, client_clusters
 from tallywell.plans.flats import flat_price_model
 from tallywell.sources.catalog import read_table
@@ -44,6 +45,20 @@ def test_flat_prices_beat_the_baseline_without_seeing_held_out_prices(spark, sam
     assert dict(again.collect()) == pytest.approx(before, rel=1e-12)
 
 
+def test_a_far_dearer_locality_is_valued_as_well_as_the_others(spark, sample_dir, tmp_path):
+    is_dear = F.col("listing_id") % 10 == 0
+    moved = {
+        "locality": F.when(is_dear, "Gold Coast").otherwise(F.col("locality")),
+        "price": (F.col("price") * F.when(is_dear, 20).otherwise(1)).cast("decimal(18,2)"),
+    }
+    listings = read_table(spark, sample_dir, "listings").withColumns(moved)
+    listings.write.parquet(f"{tmp_path}/listings.parquet")
+    unseen = flat_price_model(spark, str(tmp_path)).where("held_out")
+    error = F.median(F.abs(F.col("predicted_price") / F.col("price") - 1))
+    errors = dict(unseen.groupBy(is_dear).agg(error).collect())
+    assert errors[True] < 0.2 and errors[True] < 1.6 * errors[False]
+
+
 def test_every_usable_flat_gets_a_positive_finite_price(spark, odd_dir):
     prices = flat_price_model(spark, odd_dir).toPandas().predicted_price
     listings = pd.read_parquet(f"{odd_dir}/listings.parquet").astype({"price": float})
@@ -68,6 +83,18 @@ def test_churn_scores_rank_and_are_calibrated(spark, test_data, tmp_path, scale,
     )
 
 
+def test_high_churn_is_learnt_in_the_smallest_of_many_cities(spark):
+    clients = spark.range(12_000).selectExpr(
+        "id",
+        "id % 50 AS age",
+        "if(id < 200, 'smallest', string(id % 30)) AS city",
+        "pmod(hash(id), 10) < if(id < 200, 8, 1) AS churned",
+    )
+    scores = fit_propensity_model(clients, "churned", ["age"], ["city"]).predict(clients, "score")
+    means = dict(scores.groupBy(F.col("city") == "smallest").avg("score").collect())
+    assert means[True] > 0.55 and means[False] < 0.12
+
+
 def test_held_out_labels_change_no_churn_score(spark, sample_dir, tmp_path):
     scores = churn_propensity_model(spark, sample_dir).collect()
     is_held_out = F.col("client_id").isin([row.client_id for row in scores if row.held_out])
