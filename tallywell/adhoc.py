@@ -1,12 +1,14 @@
 """Commands for one-off questions, whose query or data the analyst brings along."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.operators.backlog import prioritize
-from tallywell.sources.catalog import read_table
+from tallywell.operators.sql_reports import venture_market
+from tallywell.sources.catalog import read_source, read_table
 from tallywell.sources.csv_files import scan_csv
+from tallywell.sources.results import publish
 from tallywell.sources.sql import run_sql
 
 BACKLOG_SCHEMA = "hypothesis string, reach double, impact double, confidence double, effort double"
@@ -17,6 +19,24 @@ def sql(spark: SparkSession, data_dir: str, text: str, tables: Sequence[str]) ->
     return run_sql(spark, text, {name: read_table(spark, data_dir, name) for name in tables})
 
 
+def venture_market_report(
+    spark: SparkSession,
+    source: str,
+    output_dir: str,
+    *,
+    database_table: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Report the venture market by sector and year, straight from an extract or a database.
+
+    The source of the investments is a Parquet path, csv: followed by a path, or a jdbc: URL, whose
+    connection properties are given apart. Stores ``venture_market``; a run that fails, as on any
+    malformed field, leaves the stored report as it was.
+    """
+    investments = read_source(spark, source, "investments", database_table, properties)
+    return publish(venture_market(investments), f"{output_dir}/venture_market")
+
+
 def prioritize_backlog(spark: SparkSession, csv_path: str) -> DataFrame:
     """Rank a CSV backlog by ICE and RICE.
 

@@ -5,8 +5,9 @@ import dataclasses
 import inspect
 import types
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -57,12 +58,20 @@ def _parameters(command: Command) -> list[inspect.Parameter]:
     return list(inspect.signature(command).parameters.values())[1:]
 
 
+def _properties_in(path: str) -> dict[str, str]:
+    """The ``key=value`` lines of a file, which keeps passwords off the command line."""
+    lines = (line.partition("=") for line in Path(path).read_text(encoding="utf-8").splitlines())
+    return {key.strip(): value.strip() for key, sign, value in lines if sign and key[:1] != "#"}
+
+
 def _add_argument(parser: argparse.ArgumentParser, name: str, kind: type, default: object) -> None:
     settings = {}
     if typing.get_origin(kind) in (tuple, Sequence):
         settings["nargs"] = "+"
     element = next(iter(typing.get_args(kind)), kind)
     settings["type"] = date.fromisoformat if element is date else element
+    if typing.get_origin(element) is Mapping:
+        settings.update(type=_properties_in, metavar="FILE")
     if default is inspect.Parameter.empty:
         parser.add_argument(name, **settings)
     else:

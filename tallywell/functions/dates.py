@@ -53,10 +53,14 @@ def iso_weekday(moment: ColumnOrName) -> Column:
     return F.weekday(date_of(moment)) + 1
 
 
-def utc_instant(timestamp: ColumnOrName) -> Column:
-    """A zoneless timestamp read as UTC, in the type that watermarks need."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.timestamp_seconds(seconds_between(epoch, timestamp))
+def epoch_seconds(timestamp: ColumnOrName) -> Column:
+    """The exact seconds since 1970 began."""
+    return seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), timestamp)
+
+
+def time_slot(timestamp: ColumnOrName, seconds: int) -> Column:
+    """The number of the slot of so many seconds that holds the timestamp."""
+    return F.floor(epoch_seconds(timestamp) / seconds).cast("bigint")
 
 
 CALENDAR_PARTS = {

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.numeric import ratio
-from tallywell.operators.joins import join_groups
+from tallywell.operators.joins import join_groups, with_scalars
 from tallywell.operators.quantiles import MEDIAN, summarize
 from tallywell.operators.reshape import (
     NamedColumns,
@@ -108,6 +108,70 @@ def churn_portrait(
     return shares.unionByName(averages, allowMissingColumns=True)
 
 
+def _in_populations(segmented: DataFrame, churned: str) -> DataFrame:
+    """Each row under its ``segment`` and under the whole table, and a leaver under its leavers."""
+    whole = F.lit(None).cast("string")
+    memberships = [
+        record(population="in_segment", of=F.col("segment")),
+        record(population="in_leavers", of=F.col("segment")),
+        record(population="in_all", of=whole),
+    ]
+    rows = segmented.select("*", one_row_each(memberships))
+    members = rows.where(F.col(churned) | (F.col("population") != "in_leavers"))
+    return members.drop("segment").withColumnRenamed("of", "segment")
+
+
+def segment_portraits(
+    df: DataFrame,
+    churned: str,
+    rules: Mapping[str, str],
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    default: str = "other",
+) -> DataFrame:
+    """The statistics of ``churn_portrait`` for each segment of ``segment_users`` that has clients.
+
+    They are given ``in_segment``, ``in_leavers`` of the segment and ``in_all`` rows. A segment is
+    ``churn_prone`` if a greater share of it has left than of the whole table.
+    """
+    segmented = segment_users(df, rules, default)
+    members, group = _in_populations(segmented, churned), ["segment", "population"]
+    values = stack_measures(members, group, numeric, "feature")
+    summary = summarize(values, "value", [*group, "feature"], MEDIAN)
+    averages = stack(summary, [*group, "feature"], ["mean", "median"], "statistic", "value")
+    tallies = (
+        stack_labels(members, group, categorical, "feature", "category")
+        .groupBy(*group, "feature", F.lit("share").alias("statistic"), "category")
+        .agg(F.count("*").alias("value"))
+    )
+    # The whole table's figures go to every segment, which so gets a row for every category.
+    concerned = F.when(F.isnull("segment"), F.lit([*rules, default])).otherwise(F.array("segment"))
+    figures = (
+        tallies.unionByName(averages, allowMissingColumns=True)
+        .withColumn("segment", F.explode(concerned))
+        .groupBy("segment", "feature", "statistic", "category")
+        .pivot("population", ["in_segment", "in_leavers", "in_all"])
+        .max("value")
+    )
+    sizes = segmented.groupBy("segment").agg(*_head_counts(churned))
+    everyone = df.agg(*_head_counts(churned)).toDF("all_clients", "all_leavers")
+
+    def figure(population: str, size: str) -> Column:
+        share = F.when(F.col("statistic") == "share", ratio(F.zeroifnull(population), size))
+        return share.otherwise(F.col(population)).alias(population)
+
+    return with_scalars(figures.join(sizes, "segment"), everyone).select(
+        "segment",
+        "feature",
+        "statistic",
+        "category",
+        figure("in_segment", "clients"),
+        figure("in_leavers", "leavers"),
+        figure("in_all", "all_clients"),
+        (ratio("leavers", "clients") > ratio("all_leavers", "all_clients")).alias("churn_prone"),
+    )
+
+
 def churn_hypotheses(df: DataFrame, churned: str, features: Sequence[str]) -> DataFrame:
     """Student's and the Mann–Whitney test of leavers against stayers, for each ``feature``."""
     samples = (_feature_values(df, churned, features), "value", churned, True, False, ["feature"])

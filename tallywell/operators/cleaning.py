@@ -14,6 +14,7 @@ from tallywell.operators.derivations import Aliases, normalize_text
 from tallywell.operators.joins import enrich
 from tallywell.operators.quantiles import MEDIAN, summarize
 from tallywell.operators.reshape import stack, stack_measures
+from tallywell.operators.spelling import spelling_clusters
 from tallywell.workspace import materialize
 
 
@@ -133,21 +134,23 @@ def dedup_implicit(
     keys: Sequence[str],
     row_id: str,
     aliases: Aliases | None = None,
-    spellings: Mapping[str, DataFrame] | None = None,
+    typos_in: str | None = None,
 ) -> DataFrame:
     """Keep the lowest ``row_id`` of the rows whose text ``keys`` differ only in spelling.
 
     Adds the ``<key>_norm`` columns and ``copies``. A row with a null or empty key says too little
-    to be a duplicate of any other. To merge typos too, ``spellings`` gives a key a table of each
-    normalised ``label`` with its ``canonical`` form, such as that of ``spelling_variants``.
+    to be a duplicate of any other. The key ``typos_in`` may differ by typos as well: among the rows
+    that agree in all other keys, values one edit apart are linked and take their commonest form.
     """
     rows = normalize_text(df, keys, aliases)
-    for key, table in (spellings or {}).items():
-        norm = f"{key}_norm"
-        typos = table.where("label <> canonical").select(F.col("label").alias(norm), "canonical")
-        looked_up = enrich(rows, materialize(typos), [norm])
-        rows = looked_up.withColumn(norm, F.coalesce("canonical", norm)).drop("canonical")
     norms = [f"{key}_norm" for key in keys]
     is_blank = reduce(or_, (F.isnull(name) | (F.col(name) == "") for name in norms))
+    if typos_in is not None:
+        norm = f"{typos_in}_norm"
+        others = [name for name in norms if name != norm]
+        clusters = spelling_clusters(rows.where(~is_blank), norm, others)
+        typos = clusters.where("label <> cluster_name").withColumnRenamed("label", norm)
+        looked_up = enrich(rows, materialize(typos.select(*norms, "cluster_name")), norms)
+        rows = looked_up.withColumn(norm, F.coalesce("cluster_name", norm)).drop("cluster_name")
     rows = rows.withColumn("_alone", F.when(is_blank, F.col(row_id)))
     return dedup_exact(rows, [*norms, "_alone"], [row_id]).drop("_alone")

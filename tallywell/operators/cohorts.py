@@ -199,10 +199,14 @@ def by_segment(economics: DataFrame, dims: Sequence[str]) -> DataFrame:
     return stack_labels(economics, kept, dims, "dimension", "segment")
 
 
-def payback(roi_curves: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each group's ROI at the horizon and the first age at which it breaks even, if ever."""
+def payback(roi_curves: DataFrame, by: Sequence[str] = (), also: Sequence[str] = ()) -> DataFrame:
+    """Each group's ROI at the horizon and the first age at which it breaks even, if ever.
+
+    ``also`` names further columns of the curves to report at the horizon.
+    """
     return roi_curves.groupBy(*by).agg(
         F.max("users").alias("users"),
+        *(F.max_by(name, "age").alias(name) for name in also),
         F.max_by("roi", "age").alias("final_roi"),
         F.min(F.when(reaches("roi", 1), F.col("age"))).alias("payback_age"),
     )

@@ -59,19 +59,27 @@ def sensitivity(
     Given the control's rate at each step, ``detectable_lift`` is the smallest true lift that the
     present arms find with probability ``power``, and ``needed_per_arm`` the size of two equal arms
     that find ``min_lift``. Without ``large_enough``, seeing no effect is a reason to test again.
+    Each arm has the variance of its own rate. Null means that the lifted rate would exceed 1, or
+    that the control's is 0 or 1.
     """
     margin = NormalDist().inv_cdf(1 - alpha / 2) + NormalDist().inv_cdf(power)
     rate = ratio("users_a", "n_a")
-    # The squared relative error of a rate that is measured on a single participant.
-    noise = F.when(rate < 1, ratio(1 - rate, rate))
-    detectable = margin * F.sqrt(ratio(noise, "n_a") + ratio(noise, "n_b"))
+    variance = F.nullif(rate * (1 - rate), F.lit(0))
+    hoped_for = rate * (1 + min_lift)
+    needed = ratio(margin**2 * (variance + hoped_for * (1 - hoped_for)), (rate * min_lift) ** 2)
+    # A gain g is detectable if g² = margin² (variance / n_a + (rate + g)(1 - rate - g) / n_b).
+    weight_a, weight_b = (ratio(F.lit(margin**2), arm) for arm in ("n_a", "n_b"))
+    skew = weight_b * (0.5 - rate)
+    spread = skew**2 + (1 + weight_b) * variance * (weight_a + weight_b)
+    gain = (skew + F.sqrt(spread)) / (1 + weight_b)
+    detectable = F.when(rate + gain <= 1, ratio(gain, rate))
     return z_test(arm_funnel, "users", "participants", "arm", control, treatment, _STEP).select(
         *_STEP,
         "n_a",
         "n_b",
         rate.alias("control_rate"),
         detectable.alias("detectable_lift"),
-        F.ceil(2 * noise * (margin / min_lift) ** 2).alias("needed_per_arm"),
+        F.when(hoped_for <= 1, F.ceil(needed)).alias("needed_per_arm"),
         F.coalesce(detectable <= min_lift, F.lit(False)).alias("large_enough"),
     )
 

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.functions.dates import date_of, period_start
+from tallywell.functions.numeric import ratio
 from tallywell.operators.distinct import SKETCH_BITS, count_bitmaps, count_distinct_ids, id_bitmaps
 from tallywell.operators.joins import join_groups
+from tallywell.operators.ordering import with_ranks
 from tallywell.operators.reshape import stack_periods
 from tallywell.operators.summaries import share_of_total
+from tallywell.workspace import materialize
 
 
 def daily_interactions(events: DataFrame, dims: Sequence[str]) -> DataFrame:
@@ -24,6 +27,21 @@ def daily_interactions(events: DataFrame, dims: Sequence[str]) -> DataFrame:
     return counts.withColumn("day_share", share_of_total("interactions", ["event_date"]))
 
 
+def card_engagement(events: DataFrame, dims: Sequence[str], grain: str = "week") -> DataFrame:
+    """Each card's shows, clicks and reads per period and ``dims``, ranked there by its readers.
+
+    A reader is engaged by a click or a read. A click needs no show, so rates may exceed 1.
+    """
+    kind, event = F.col("event_type"), F.col("event_id")
+    ids = {f"{name}s": F.when(kind == name, event) for name in ("show", "click", "read")}
+    ids["engaged_readers"] = F.when(kind.isin("click", "read"), F.col("reader_id"))
+    dated = events.withColumns({"period_start": period_start("ts", grain), **ids})
+    peers = ["period_start", *dims]
+    cards = materialize(count_distinct_ids(dated, [*peers, "card_id"], dict(zip(ids, ids))))
+    rates = {"click_rate": ratio("clicks", "shows"), "read_rate": ratio("reads", "clicks")}
+    return with_ranks(cards.withColumns(rates), ["engaged_readers"], peers, "leaderboard")
+
+
 def _in_every_subset(df: DataFrame, dims: Sequence[str]) -> DataFrame:
     subsets = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dims) - 1)))
     applied = {

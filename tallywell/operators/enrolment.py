@@ -16,7 +16,8 @@ from tallywell.functions.distributions import chi2_p_value
 from tallywell.functions.numeric import ratio, total, varies
 from tallywell.operators.distinct import count_distinct_ids
 from tallywell.operators.horizons import acted_within_horizon, in_any_horizon
-from tallywell.operators.reshape import one_row_each, record, side_by_side
+from tallywell.operators.pairs import side_by_side
+from tallywell.operators.reshape import one_row_each, record
 from tallywell.operators.significance import ALPHA, is_significant
 from tallywell.workspace import materialize
 

@@ -1,11 +1,12 @@
-"""The history of startups' funding."""
+"""The history of startups' funding, and the funds that provide it together."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.functions.numeric import MONEY_TOTAL, money
-from tallywell.operators.joins import salted_join
+from tallywell.functions.numeric import MONEY_TOTAL, money, ratio
+from tallywell.operators.joins import enrich, salted_join
 from tallywell.operators.ordering import accumulate
+from tallywell.operators.pairs import side_by_side
 from tallywell.workspace import materialize
 
 _ROUND = ["company_id", "round_id"]
@@ -55,3 +56,33 @@ def funding_history(investments: DataFrame) -> DataFrame:
         money(money("raised_before") + money("raised")).alias("raised_to_date"),
         F.datediff("funded_on", "funded_on_previous").alias("days_since_previous"),
     )
+
+
+def coinvestment(investments: DataFrame) -> DataFrame:
+    """For every two funds that share a funding: how many, of how many startups, and when.
+
+    ``overlap`` is the share of the fundings of either in which both took part. The pairs of a large
+    syndicate are made by many tasks and summed up before they are shuffled.
+    """
+    stakes = materialize(
+        investments.groupBy(*_ROUND, F.col("fund_id").alias("fund")).agg(
+            F.min("funded_on").alias("paid_on")
+        )
+    )
+    dates = stakes.groupBy(*_ROUND).agg(F.min("paid_on").alias("funded_on"))
+    dated = salted_join(stakes.drop("paid_on"), dates, _ROUND)
+    shared = materialize(
+        side_by_side(dated, ["fund"], [*_ROUND, "funded_on"])
+        .groupBy("fund_a", "fund_b")
+        .agg(
+            F.count("*").alias("shared_rounds"),
+            F.count_distinct("company_id").alias("shared_startups"),
+            F.min("funded_on").alias("first_shared"),
+            F.max("funded_on").alias("last_shared"),
+        )
+    )
+    activity, pairs = materialize(stakes.groupBy("fund").count()), shared
+    for fund in ("fund_a", "fund_b"):
+        pairs = enrich(pairs, activity.toDF(fund, f"of_{fund}"), [fund], skew_like=shared)
+    overlap = ratio("shared_rounds", F.expr("of_fund_a + of_fund_b - shared_rounds"))
+    return pairs.select(*shared.columns, overlap.alias("overlap"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallywell.functions.numeric import as_double
 from tallywell.operators.joins import enrich
 from tallywell.operators.reshape import stack_measures
-from tallywell.workspace import materialize
+from tallywell.workspace import materialize, single_row
 
 # A group that is known to have at most this many rows is left to an ordinary window.
 ROWS_PER_WINDOW = 1_000_000
@@ -73,6 +73,14 @@ def accumulate(
     return rows.join(carried, "_slice").withColumns(columns).drop("_slice", "_carry")
 
 
+def numbered(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Compute the rows now, with ``_number``, from 0, and ``_count``, the size of their group."""
+    rows = materialize(df.withColumn("_one", F.lit(1)))
+    (largest,) = single_row(rows.groupBy(*by).agg(F.count("*").alias("_rows")).agg(F.max("_rows")))
+    counted = accumulate(rows, by, order, ["_one"], largest_group=largest or 0).drop("_one")
+    return counted.withColumnsRenamed({"_one_before": "_number", "_one_total": "_count"})
+
+
 def with_ranks(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), method: str = "average"
 ) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.columns import ColumnOrName
-from tallywell.functions.numeric import lift, money_total
-from tallywell.operators.joins import with_scalars
+from tallywell.functions.numeric import as_double, lift, money_total, ratio
+from tallywell.operators.joins import join_groups, with_scalars
+from tallywell.operators.quantiles import QUARTILES, order_statistics
 
 
 def previous_step(value: str, step: str, by: Sequence[str] = ()) -> Column:
@@ -91,6 +92,26 @@ def sales_trend(df: DataFrame, sales: ColumnOrName, period: str, by: Sequence[st
     )
 
 
+def popularity_trend(df: DataFrame, sales: str, period: str, by: Sequence[str]) -> DataFrame:
+    """Each group's sales per ``period`` beside those of its typical release, ranked by both.
+
+    A group that ranks high in total but low by its median owes that to a few hits.
+    """
+    releases, cell = df.where(F.col(period).isNotNull()), [*by, period]
+    totals = releases.groupBy(*cell).agg(money_total(sales).alias("sales"))
+    rivals = Window.partitionBy(period)
+    return join_groups(totals, order_statistics(releases, sales, cell, QUARTILES), cell).select(
+        *cell,
+        F.col("rows").alias("releases"),
+        "sales",
+        ratio("sales", F.sum("sales").over(rivals)).alias("period_share"),
+        *(as_double(f"{name}.value").alias(f"{name}_sales") for name in QUARTILES),
+        ratio("maximum", "sales").alias("top_release_share"),
+        F.rank().over(rivals.orderBy(F.desc("sales"))).alias("sales_rank"),
+        F.rank().over(rivals.orderBy(F.desc("median.value"))).alias("median_rank"),
+    )
+
+
 def life_cycles(trend: DataFrame, period: str, by: Sequence[str]) -> DataFrame:
     """From a ``sales_trend``: when each group first, best and last sold, and how long it lived.
 

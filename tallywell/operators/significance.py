@@ -22,7 +22,7 @@ from tallywell.functions.numeric import (
     varies,
 )
 from tallywell.operators.ordering import accumulate
-from tallywell.operators.reshape import side_by_side
+from tallywell.operators.pairs import side_by_side
 
 ALPHA = 0.05
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallywell.functions.geo import Point, great_circle_km, grid_cell, is_located
 from tallywell.functions.numeric import as_double, comparable, finite, ratio, total
 from tallywell.operators.joins import enrich
+from tallywell.operators.ordering import numbered
 from tallywell.operators.reshape import aliased, one_row_each, record
 from tallywell.workspace import materialize
 
@@ -54,7 +55,7 @@ def _city_norms(cells: DataFrame) -> DataFrame:
 
 
 def _options(cells: DataFrame) -> DataFrame:
-    """Each occupied cell with each category of its district, and that category's tallies nearby."""
+    """Each occupied cell with each category, its citywide norms and its tallies nearby."""
     around = one_row_each(
         record(north=north, east=east) for north, east in product((-1, 0, 1), repeat=2)
     )
@@ -67,13 +68,15 @@ def _options(cells: DataFrame) -> DataFrame:
         F.sum("venues").alias("venues_nearby"),
     )
     district = {f"district_{name}": F.floor(F.col(name) / DISTRICT_CELLS) for name in _CELL}
-    proven = cells.select(*aliased(district), "category").distinct()
+    proven = cells.select(*aliased(district), "category", F.lit(True).alias("in_district"))
+    categories = materialize(numbered(_city_norms(cells), [], ["category"]))
+    numbers = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(categories.count() - 1)))
+    options = sites.where("is_occupied").withColumns(district).withColumn("_number", numbers)
     return (
-        sites.where("is_occupied")
-        .withColumns(district)
-        .join(proven, list(district))
+        enrich(options, categories, ["_number"], skew_like=categories)
+        .join(proven.distinct(), [*district, "category"], "left")
         .join(rivals, [*_CELL, "category"], "left")
-        .fillna(0, _TALLIES)
+        .fillna({**dict.fromkeys(_TALLIES, 0), "in_district": False})
     )
 
 
@@ -82,7 +85,7 @@ def _blended(value_sum: str, count: str, city_mean: str) -> Column:
 
 
 def score_sites(venues: DataFrame, centre: Point, cells_per_degree: int = 100) -> DataFrame:
-    """Score each map cell that has a venue, for each category that exists in its district.
+    """Score each map cell that has a venue, for every category in the city.
 
     A cell is judged together with its eight neighbours, where the number of venues stands for
     demand. The ``score`` is the product of three factors, each 1 for an ordinary place:
@@ -90,9 +93,11 @@ def score_sites(venues: DataFrame, centre: Point, cells_per_degree: int = 100) -
     * ``room``: the competitors that this demand supports elsewhere in the city, against those here;
     * ``quality_gap``: the category's citywide rating against that of its competitors here;
     * ``price_level``: their typical (geometric mean) bill against the category's citywide.
+
+    ``in_district`` tells whether the category exists in the cell's district yet.
     """
     cells = materialize(_cell_tallies(venues, cells_per_degree))
-    described = enrich(_options(cells), materialize(_city_norms(cells)), ["category"]).withColumns(
+    described = _options(cells).withColumns(
         {
             "lat": (F.col("cell_lat") + 0.5) / cells_per_degree,
             "lon": (F.col("cell_lon") + 0.5) / cells_per_degree,
@@ -115,6 +120,7 @@ def score_sites(venues: DataFrame, centre: Point, cells_per_degree: int = 100) -
         great_circle_km("lat", "lon", centre).alias("centre_km"),
         "venues_nearby",
         "competitors",
+        "in_district",
         "competitor_rating",
         "typical_bill",
         *aliased(factors),

@@ -6,6 +6,8 @@ pattern are one edit from each other. Grouping by pattern therefore finds every
 group can be larger than the alphabet.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,14 +20,14 @@ from tallywell.workspace import materialize
 BLOCK = 256
 
 
-def _labels(df: DataFrame, column: str) -> DataFrame:
+def _labels(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """The distinct normalised texts with their ``uses`` and an ``id``; lower is more popular."""
     counts = (
         df.where(has_words(column))
-        .groupBy(normalized(column).alias("label"))
+        .groupBy(*by, normalized(column).alias("label"))
         .agg(F.count("*").alias("uses"))
     )
-    by_popularity = counts.orderBy(F.desc("uses"), "label")
+    by_popularity = counts.orderBy(F.desc("uses"), "label", *by)
     return materialize(by_popularity.withColumn("id", F.monotonically_increasing_id()))
 
 
@@ -37,7 +39,7 @@ def _digest(before: Column, after: Column, *context: str) -> list[Column]:
     ]
 
 
-def _patterns(labels: DataFrame) -> DataFrame:
+def _patterns(labels: DataFrame, by: Sequence[str]) -> DataFrame:
     """A digest of each pattern of each ``id``; its gap either replaces a character or is ``added``.
 
     The text outside the gap's block is digested once per block rather than once per pattern, which
@@ -52,7 +54,7 @@ def _patterns(labels: DataFrame) -> DataFrame:
             "id",
             "added",
             F.substr("label", start + 1, BLOCK - added).alias("block"),
-            *_digest(F.left("label", start), F.substr("label", start + 1 + BLOCK - added)),
+            *_digest(F.left("label", start), F.substr("label", start + 1 + BLOCK - added), *by),
         )
     )
     gaps = blocks.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("block") + added - 1)))
@@ -60,10 +62,11 @@ def _patterns(labels: DataFrame) -> DataFrame:
     return gaps.select("id", *_digest(*sides, "digest_high", "digest_low"))
 
 
-def _links(labels: DataFrame) -> DataFrame:
+def _links(labels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each ``id`` with the more popular ``best`` label of each pattern that it fits."""
     best = F.min("id").over(Window.partitionBy("digest_high", "digest_low"))
-    return _patterns(labels).select("id", best.alias("best")).where(F.col("best") < F.col("id"))
+    fitted = _patterns(labels, by).select("id", best.alias("best"))
+    return fitted.where(F.col("best") < F.col("id"))
 
 
 def spelling_variants(df: DataFrame, column: str) -> DataFrame:
@@ -86,13 +89,14 @@ def spelling_variants(df: DataFrame, column: str) -> DataFrame:
     )
 
 
-def spelling_clusters(df: DataFrame, column: str) -> DataFrame:
+def spelling_clusters(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Each normalised ``label`` with its cluster: the labels tied to it by chains of single edits.
 
-    A cluster is named after its most used label; ties go to the lower label.
+    A cluster is named after its most used label; ties go to the lower label. Each group of ``by``,
+    such as an address, is clustered on its own, so no chain runs through another group's labels.
     """
-    labels = _labels(df, column)
-    roots = connected_components(_links(labels), "id", "best").withColumnRenamed("node", "id")
+    labels = _labels(df, column, by)
+    roots = connected_components(_links(labels, by), "id", "best").withColumnRenamed("node", "id")
     members = materialize(
         labels.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     )
@@ -101,4 +105,4 @@ def spelling_clusters(df: DataFrame, column: str) -> DataFrame:
         F.count("*").alias("cluster_labels"),
         F.sum("uses").alias("cluster_uses"),
     )
-    return salted_join(members.select("root", "label"), clusters, ["root"]).drop("root")
+    return salted_join(members.select("root", *by, "label"), clusters, ["root"]).drop("root")

@@ -4,7 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tallywell.operators.quantiles import MEDIAN, summarize
 from tallywell.sources.sql import run_sql
+from tallywell.workspace import materialize
 
 REPORT_GRAINS = ("week", "month", "quarter", "year")
 
@@ -41,6 +43,41 @@ FROM investments
 GROUP BY ALL
 """
 
+SECTOR_STAKES = """
+SELECT sector, year(funded_on) AS funding_year, company_id, round_id, fund_id,
+       count(*) AS deals, sum(amount) AS amount
+FROM investments
+GROUP BY ALL
+"""
+
+SECTOR_FUNDINGS = """
+SELECT sector, funding_year, company_id, round_id, sum(deals) AS deals,
+       CAST(sum(amount) AS DECIMAL(28, 2)) AS raised
+FROM sector_stakes
+GROUP BY ALL
+"""
+
+# SQL's own median would hold a sector in one task, so the medians come in as a table.
+VENTURE_MARKET = """
+WITH volume AS (
+    SELECT sector, funding_year, sum(deals) AS deals, count(DISTINCT company_id) AS startups,
+           count(*) AS rounds, CAST(sum(raised) AS DECIMAL(28, 2)) AS total_amount
+    FROM sector_fundings
+    GROUP BY ALL
+),
+backers AS (
+    SELECT sector, funding_year, count(DISTINCT fund_id) AS funds FROM sector_stakes GROUP BY ALL
+)
+SELECT v.sector, v.funding_year, deals, funds, startups, rounds, total_amount,
+       median AS median_round,
+       try_divide(
+           CAST(total_amount AS DOUBLE), sum(total_amount) OVER (PARTITION BY v.funding_year)
+       ) AS year_share
+FROM volume v
+JOIN backers b ON b.sector <=> v.sector AND b.funding_year <=> v.funding_year
+JOIN sector_medians m ON m.sector <=> v.sector AND m.funding_year <=> v.funding_year
+"""
+
 POST_ACTIVITY = """
 WITH dated AS (
     SELECT event_id, user_id, trunc(CAST(ts AS DATE), :grain) AS period_start FROM posts
@@ -99,6 +136,16 @@ def fund_activity(investments: DataFrame, grain: str) -> DataFrame:
     return run_sql(investments.sparkSession, FUND_ACTIVITY, tables, _grain_argument(grain))
 
 
+def venture_market(investments: DataFrame) -> DataFrame:
+    """Deals, funds, startups and money per sector and year. The investments are read just once."""
+    spark = investments.sparkSession
+    stakes = materialize(run_sql(spark, SECTOR_STAKES, {"investments": investments}))
+    fundings = materialize(run_sql(spark, SECTOR_FUNDINGS, {"sector_stakes": stakes}))
+    medians = summarize(fundings, "raised", ["sector", "funding_year"], MEDIAN)
+    tables = {"sector_stakes": stakes, "sector_fundings": fundings, "sector_medians": medians}
+    return run_sql(spark, VENTURE_MARKET, tables)
+
+
 def post_activity(posts: DataFrame, grain: str) -> DataFrame:
     """Posts, authors, first-time authors and growth on the period before, per period."""
     return run_sql(posts.sparkSession, POST_ACTIVITY, {"posts": posts}, _grain_argument(grain))

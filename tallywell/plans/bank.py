@@ -40,6 +40,13 @@ def churn_portrait(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_portrait(_clients(spark, data_dir), "churned", NUMBERS, CATEGORIES)
 
 
+def churn_segment_portraits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each segment and its leavers beside the whole bank, with those prone to churn marked."""
+    clients = _clients(spark, data_dir)
+    portraits = churn.segment_portraits(clients, "churned", SEGMENT_RULES, NUMBERS, CATEGORIES)
+    return portraits.withColumnRenamed("in_all", "in_bank")
+
+
 def churn_hypothesis_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether leavers differ from stayers in each feature, by Student and by Mann–Whitney."""
     return churn.churn_hypotheses(_clients(spark, data_dir), "churned", NUMBERS)

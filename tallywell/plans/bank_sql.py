@@ -154,16 +154,55 @@ tests AS (
 SELECT *, {chi2_p_value("chi2", "dof")} AS p_value FROM tests
 """
 
+_SEGMENT = """
+CASE WHEN NOT is_active AND n_products >= 3 THEN 'inactive_multi_product'
+     WHEN NOT is_active AND balance >= 500000 THEN 'inactive_wealthy'
+     WHEN gender = 'M' AND age BETWEEN 50 AND 59 THEN 'men_in_fifties'
+     WHEN NOT has_card THEN 'no_card'
+     ELSE 'other'
+END
+"""
+
+
+def _per_population(aggregate: str) -> str:
+    return f"""
+    {aggregate} FILTER (own = segment) AS in_segment,
+    {aggregate} FILTER (own = segment AND churned) AS in_leavers, {aggregate} AS in_bank,
+    avg(churned::INT) FILTER (own = segment) > avg(churned::INT) AS churn_prone
+    """
+
+
+CHURN_SEGMENT_PORTRAITS = f"""
+WITH clients AS (SELECT *, {_SEGMENT} AS own FROM bank_clients),
+segments AS (SELECT DISTINCT own AS segment FROM clients),
+numbers AS (
+    FROM (
+        SELECT own, churned, COLUMNS('age|credit_score|balance|salary|n_products')::DOUBLE
+        FROM clients
+    ) UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (own, churned))))
+),
+labels AS (
+    FROM (SELECT own, churned, COLUMNS('city|gender|has_card|is_active')::VARCHAR FROM clients)
+    UNPIVOT INCLUDE NULLS (label FOR feature IN (city, gender, has_card, is_active))
+)
+SELECT segment, feature, 'share' AS statistic, category,
+       {_per_population("avg((label IS NOT DISTINCT FROM category)::INT)")}
+FROM segments, labels JOIN (SELECT DISTINCT feature, label AS category FROM labels) USING (feature)
+GROUP BY ALL
+UNION ALL
+SELECT segment, feature, 'mean', NULL, {_per_population("favg(value)")}
+FROM segments, numbers
+GROUP BY ALL
+UNION ALL
+SELECT segment, feature, 'median', NULL, {_per_population("median(value)")}
+FROM segments, numbers
+GROUP BY ALL
+"""
+
 BANK_CHURN_STUDY = f"""
 SELECT *, {_CHURN_RATES}
 FROM (
-    SELECT CASE WHEN NOT is_active AND n_products >= 3 THEN 'inactive_multi_product'
-                WHEN NOT is_active AND balance >= 500000 THEN 'inactive_wealthy'
-                WHEN gender = 'M' AND age BETWEEN 50 AND 59 THEN 'men_in_fifties'
-                WHEN NOT has_card THEN 'no_card'
-                ELSE 'other'
-           END AS segment,
-           count(*) AS clients, count(*) FILTER (churned) AS leavers
+    SELECT {_SEGMENT} AS segment, count(*) AS clients, count(*) FILTER (churned) AS leavers
     FROM bank_clients
     GROUP BY ALL
 )

@@ -13,7 +13,7 @@ from tallywell.operators.joins import join_groups
 from tallywell.operators.pricing import price_by_distance
 from tallywell.sources.catalog import read_table
 from tallywell.sources.csv_files import export_csv, scan_csv
-from tallywell.sources.results import publish, publish_all
+from tallywell.sources.results import literal_path, publish, publish_all
 from tallywell.workspace import new_run_folder
 
 CITY_CENTRE = Point(lat=55.75, lon=37.62)
@@ -24,9 +24,9 @@ ADDRESS_ALIASES = {"ул": "улица"}
 EXPORTED_COLUMNS = ("venue_id", "name", "address", "lat", "lon", "avg_bill", "is_chain", "about")
 
 
-def _distinct_venues(venues: DataFrame, spellings: dict[str, DataFrame] | None = None) -> DataFrame:
+def _distinct_venues(venues: DataFrame, typos_in: str | None = None) -> DataFrame:
     aliases = {"address": ADDRESS_ALIASES}
-    return cleaning.dedup_implicit(venues, ["name", "address"], "venue_id", aliases, spellings)
+    return cleaning.dedup_implicit(venues, ["name", "address"], "venue_id", aliases, typos_in)
 
 
 def _top_chains(venues: DataFrame, k: int) -> DataFrame:
@@ -93,11 +93,12 @@ def venue_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def venue_dedup_typos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like ``venue_dedup_implicit``, but names at one address may also differ by typos."""
+    """Like ``venue_dedup_implicit``, but names at one address may also differ by typos.
+
+    Two names are linked if they are one edit apart and both occur at that address.
+    """
     entries = read_table(spark, data_dir, "venues").select("venue_id", "name", "address")
-    clusters = spelling.spelling_clusters(entries, "name")
-    spellings = {"name": clusters.withColumnRenamed("cluster_name", "canonical")}
-    return _distinct_venues(entries, spellings).drop("address")
+    return _distinct_venues(entries, typos_in="name").drop("address")
 
 
 def top_chains(spark: SparkSession, data_dir: str, *, k: int = 15) -> DataFrame:
@@ -136,7 +137,8 @@ def venue_csv_round_trip(
     """Export the directory with its free text as ``venues_csv`` and load the extract again."""
     output_dir = output_dir or new_run_folder(spark, "venue_csv_round_trip")
     venues = read_table(spark, data_dir, "venues").select(*EXPORTED_COLUMNS)
-    return scan_csv(spark, export_csv(venues, f"{output_dir}/venues_csv"), venues.schema)
+    export = export_csv(venues, f"{output_dir}/venues_csv")
+    return scan_csv(spark, literal_path(export), venues.schema)
 
 
 def catering_market_study(
@@ -145,10 +147,10 @@ def catering_market_study(
     """Clean the directory and describe each category of venue by size, chains and ratings.
 
     Stores the kept ``venues``, ``top_chains``, ``top_streets``, ``bill_by_distance`` and the
-    returned ``categories``.
+    returned ``categories``. The bulky free text is not read; it stays in the directory.
     """
     output_dir = output_dir or new_run_folder(spark, "catering_market_study")
-    entries = read_table(spark, data_dir, "venues")
+    entries = read_table(spark, data_dir, "venues").drop("about")
     venues = publish(_distinct_venues(entries), f"{output_dir}/venues")
     reports = {
         "top_chains": _top_chains(venues, k),

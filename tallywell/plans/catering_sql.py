@@ -107,12 +107,30 @@ GROUP BY ALL
 """
 
 VENUE_DEDUP_TYPOS = f"""
+WITH RECURSIVE {_NEIGHBOURS},
+signs AS (
+    SELECT address_norm AS place, name_norm AS label, count(*) AS n
+    FROM ({_VENUES})
+    WHERE label <> '' AND place <> ''
+    GROUP BY ALL
+),
+reachable AS (
+    SELECT place, label, label AS other FROM signs
+    UNION
+    SELECT r.place, r.label, n.other
+    FROM reachable r
+    JOIN neighbours n ON n.label = r.other
+    JOIN signs s ON s.place = r.place AND s.label = n.other
+),
+clusters AS (
+    SELECT r.place, r.label, first(other ORDER BY n DESC, other) AS cluster_name
+    FROM reachable r JOIN signs s ON s.place = r.place AND s.label = other
+    GROUP BY ALL
+)
 SELECT venue_id, name, coalesce(cluster_name, name_norm) AS name_norm, address_norm,
        count(*) OVER duplicates AS copies
-FROM ({_VENUES}) LEFT JOIN ({VENUE_NAME_CLUSTERS}) ON label = name_norm
-WINDOW duplicates AS (
-    PARTITION BY cluster_name, address_norm, if(label <> '' AND address_norm <> '', NULL, venue_id)
-)
+FROM ({_VENUES}) LEFT JOIN clusters ON label = name_norm AND place = address_norm
+WINDOW duplicates AS (PARTITION BY cluster_name, place, if(label IS NULL, venue_id, NULL))
 QUALIFY venue_id = min(venue_id) OVER duplicates
 """
 
@@ -170,17 +188,18 @@ city AS (
     GROUP BY category
 ),
 nearby AS (
-    SELECT *, category = kind AS is_rival
+    SELECT *, category = kind AS is_rival,
+           (kind, floor(cell_lat / 10), floor(cell_lon / 10))
+               IN (SELECT (category, floor(y / 10), floor(x / 10)) FROM places) AS is_proven
     FROM (SELECT DISTINCT y AS cell_lat, x AS cell_lon FROM places)
     JOIN places ON abs(y - cell_lat) <= 1 AND abs(x - cell_lon) <= 1, city
-    WHERE (kind, floor(cell_lat / 10), floor(cell_lon / 10))
-        IN (SELECT (category, floor(y / 10), floor(x / 10)) FROM places)
 ),
 sites AS (
     SELECT kind AS category, cell_lat, cell_lon,
            (cell_lat + 0.5::DOUBLE) / 100 AS lat, (cell_lon + 0.5::DOUBLE) / 100 AS lon,
            {_centre_km("lat", "lon")} AS centre_km,
            count(*) AS venues_nearby, count(*) FILTER (is_rival) AS competitors,
+           bool_or(is_proven) AS in_district,
            (coalesce(sum(rating) FILTER (is_rival), 0) + 5 * city_rating)
                / (count(rating) FILTER (is_rival) + 5) AS competitor_rating,
            exp((coalesce(sum(log_bill) FILTER (is_rival), 0) + 5 * city_log_bill)

@@ -255,12 +255,16 @@ FROM ({_step_tests("recommender", SALES_FUNNEL[1:], "('A-B', ['A'], ['B'])", day
 # The margin is the sum of the normal quantiles at 0.975 (significance) and 0.8 (power).
 EXPERIMENT_SENSITIVITY = f"""
 SELECT step, event_type, n_a, n_b, p AS control_rate,
-       margin * sqrt(variance * {ratio("n_a + n_b", "n_a * n_b")}) / p AS detectable_lift,
-       ceil(2 * variance * (margin / (0.1 * p)) ** 2)::BIGINT AS needed_per_arm,
+       if(p + gain <= 1, gain / p, NULL) AS detectable_lift,
+       if(q <= 1, ceil(margin ** 2 * (variance + q * (1 - q)) / (0.1 * p) ** 2), NULL)::BIGINT
+           AS needed_per_arm,
        coalesce(detectable_lift <= 0.1, false) AS large_enough
 FROM (
-    SELECT *, {ratio("users_a", "n_a")} AS p, nullif(p * (1 - p), 0) AS variance,
-           1.959963984540054e0 + 0.8416212335729143e0 AS margin
+    SELECT *, {ratio("users_a", "n_a")} AS p, nullif(p * (1 - p), 0) AS variance, 1.1e0 * p AS q,
+           1.959963984540054e0 + 0.8416212335729143e0 AS margin,
+           1 / margin ** 2 + {ratio("1", "n_b")} AS a, {ratio("2 * p - 1", "n_b")} AS b,
+           -variance * {ratio("n_a + n_b", "n_a * n_b")} AS c,
+           (sqrt(b * b - 4 * a * c) - b) / (2 * a) AS gain
     FROM ({RECOMMENDER_AB_EVALUATION})
 )
 """

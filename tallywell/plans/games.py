@@ -7,7 +7,7 @@ from tallywell.functions.parsing import parse_score
 from tallywell.operators.cleaning import relevant_period
 from tallywell.operators.dependence import rank_factors
 from tallywell.operators.reshape import stack
-from tallywell.operators.series import life_cycles, sales_trend
+from tallywell.operators.series import life_cycles, popularity_trend, sales_trend
 from tallywell.operators.significance import pairwise_t_tests
 from tallywell.operators.summaries import regional_portrait, sales_matrix
 from tallywell.sources.catalog import read_table
@@ -52,6 +52,13 @@ def platform_sales_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_trend(games, "total_sales", "release_year", ["platform"])
 
 
+def genre_popularity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each genre's yearly sales and its typical release's, to tell a hit from a strong genre."""
+    games = _prepared(read_table(spark, data_dir, "games"))
+    trend = popularity_trend(games, "total_sales", "release_year", ["genre"])
+    return trend.withColumnRenamed("period_share", "year_share")
+
+
 def platform_lifespans(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each platform lives and when it peaks, which shows how many years are relevant."""
     lives = life_cycles(platform_sales_trend(spark, data_dir), "release_year", ["platform"])

@@ -100,3 +100,19 @@ FROM totals
 WINDOW market AS (PARTITION BY region, dimension)
 QUALIFY place <= 5
 """
+
+GENRE_POPULARITY_TREND = f"""
+SELECT genre, release_year, releases, total AS sales,
+       {ratio("total", "sum(total) OVER (PARTITION BY release_year)")} AS year_share,
+       quartiles[1]::DOUBLE AS q1_sales, quartiles[2]::DOUBLE AS median_sales,
+       quartiles[3]::DOUBLE AS q3_sales, {ratio("best", "total")} AS top_release_share,
+       rank() OVER (PARTITION BY release_year ORDER BY total DESC)::INT AS sales_rank,
+       rank() OVER (PARTITION BY release_year ORDER BY quartiles[2] DESC)::INT AS median_rank
+FROM (
+    SELECT genre, release_year, count(*) AS releases, {money("sum(sales)")} AS total,
+           max(sales) AS best, quantile_cont(sales::DECIMAL(38, 8), [0.25, 0.5, 0.75]) AS quartiles
+    FROM ({_GAMES})
+    WHERE release_year IS NOT NULL
+    GROUP BY ALL
+)
+"""

@@ -143,6 +143,15 @@ def payback_by_channel_country(
     return cohorts.payback(cohorts.roi(cohorts.by_segment(economics, dims), _SEGMENT), _SEGMENT)
 
 
+def channel_payback_within_country(
+    spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS, as_of: date = AS_OF
+) -> DataFrame:
+    """Whether and when each channel pays back in each country, to show where budget is lost."""
+    cell = ["country", "channel"]
+    economics = _economics(spark, data_dir, CohortSpec(as_of, horizon), cell)
+    return cohorts.payback(cohorts.roi(economics, cell), cell, also=["cac", "ltv"])
+
+
 def loss_drivers(
     spark: SparkSession, data_dir: str, *, horizon: int = HORIZON_DAYS, as_of: date = AS_OF
 ) -> DataFrame:

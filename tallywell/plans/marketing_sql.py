@@ -182,3 +182,16 @@ WINDOW everyone AS (PARTITION BY dimension)
 ROI_BY_COUNTRY = _roi_curves("country")
 
 AD_PAYBACK_REPORT = _roi_curves("channel")
+
+CHANNEL_PAYBACK_WITHIN_COUNTRY = f"""
+SELECT country, channel, max(users) AS users, max(spent / users) FILTER (age = 27) AS cac,
+       max({ratio("income", "users")}) FILTER (age = 27) AS ltv,
+       max(roi) FILTER (age = 27) AS final_roi, min(age) FILTER (roi >= 1) AS payback_age
+FROM (
+    SELECT country, channel, age, count(*) AS users, sum(earned) AS income,
+           round(fsum(cost), 10) AS spent, {ratio("income", "spent")} AS roi
+    FROM ({_USER_AGES})
+    GROUP BY country, channel, age
+)
+GROUP BY ALL
+"""

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallywell.operators import dashboards
 from tallywell.sources.catalog import read_table
 from tallywell.sources.csv_files import export_csv, scan_csv
-from tallywell.sources.results import publish
+from tallywell.sources.results import literal_path, publish
 from tallywell.sources.sql import run_sql
 from tallywell.workspace import new_run_folder
 
@@ -34,6 +34,19 @@ def dashboard_reach_approx(
     return dashboards.reach_by_period(stored, ["topic"])
 
 
+def card_engagement_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Report each card's weekly shows, clicks and reads, ranked within its topic.
+
+    Stores ``card_engagement``; a rerun replaces it.
+    """
+    output_dir = output_dir or new_run_folder(spark, "card_engagement_report")
+    cards = dashboards.card_engagement(read_table(spark, data_dir, "card_events"), ["topic"])
+    names = {"period_start": "week_start", "engaged_readers_rank": "topic_rank"}
+    return publish(cards.withColumnsRenamed(names), f"{output_dir}/card_engagement")
+
+
 def news_dashboard_extract(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -44,5 +57,6 @@ def news_dashboard_extract(
     output_dir = output_dir or new_run_folder(spark, "news_dashboard_extract")
     tables = {"card_events": read_table(spark, data_dir, "card_events")}
     events = run_sql(spark, CARD_EVENTS_EXTRACT, tables)
-    exported = scan_csv(spark, export_csv(events, f"{output_dir}/card_events_csv"), events.schema)
+    export = export_csv(events, f"{output_dir}/card_events_csv")
+    exported = scan_csv(spark, literal_path(export), events.schema)
     return publish(dashboards.daily_interactions(exported, FILTERS), f"{output_dir}/dashboard")

@@ -25,3 +25,17 @@ SELECT grain, date_trunc(grain, ts)::DATE AS period_start, topic,
 FROM card_events, (VALUES ('day'), ('week'), ('month')) grains(grain)
 GROUP BY ALL
 """
+
+CARD_ENGAGEMENT_REPORT = """
+SELECT *, clicks / nullif(shows, 0) AS click_rate, reads / nullif(clicks, 0) AS read_rate,
+       rank() OVER (PARTITION BY week_start, topic ORDER BY engaged_readers DESC) AS topic_rank
+FROM (
+    SELECT date_trunc('week', ts)::DATE AS week_start, topic, card_id,
+           count(*) FILTER (event_type = 'show') AS shows,
+           count(*) FILTER (event_type = 'click') AS clicks,
+           count(*) FILTER (event_type = 'read') AS reads,
+           count(DISTINCT reader_id) FILTER (event_type IN ('click', 'read')) AS engaged_readers
+    FROM (SELECT DISTINCT * FROM card_events)
+    GROUP BY ALL
+)
+"""

@@ -97,3 +97,40 @@ FROM (SELECT DISTINCT ts::DATE AS dt FROM visits)
 JOIN (SELECT DISTINCT ts::DATE AS day, user_id FROM visits) ON day BETWEEN dt - 29 AND dt
 GROUP BY dt
 """
+
+_SIGNED_IN_EVENTS = """
+FROM (FROM app_log QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1)
+WHERE user_id IS NOT NULL
+"""
+
+_TIMELINE = "PARTITION BY user_id ORDER BY ts, event_id"
+
+EVENT_TRANSITIONS = f"""
+SELECT event_type, if(wait <= 1800, later_type, NULL) AS next_event, count(*) AS transitions,
+       count(DISTINCT user_id) AS users,
+       count(*) / sum(count(*)) OVER (PARTITION BY event_type) AS share,
+       median(wait) FILTER (wait <= 1800) AS median_seconds
+FROM (
+    SELECT *, lead(event_type) OVER ({_TIMELINE}) AS later_type,
+           (epoch_us(lead(ts) OVER ({_TIMELINE})) - epoch_us(ts)) / 1e6 AS wait
+    FROM ({_SIGNED_IN_EVENTS} AND event_type IS NOT NULL)
+)
+GROUP BY event_type, next_event
+"""
+
+APP_SESSION_STUDY = f"""
+WITH pauses AS (
+    SELECT *, coalesce(ts > lag(ts) OVER ({_TIMELINE}) + INTERVAL 30 MINUTE, true) AS opens
+    FROM ({_SIGNED_IN_EVENTS})
+),
+sessions AS (
+    SELECT user_id, session_no, min(ts) AS started_at, max(ts) AS ended_at, count(*) AS events,
+           list(event_type ORDER BY ts, event_id) AS path
+    FROM (SELECT *, (sum(opens::INT) OVER ({_TIMELINE}))::BIGINT AS session_no FROM pauses)
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (path), path[1] AS entry_event, path[-1] AS exit_event,
+       (SELECT count(*)::INT FROM ({numbered_steps(SALES_FUNNEL)})
+        WHERE list_has_all(path, required)) AS funnel_depth
+FROM sessions
+"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywell.operators import sql_reports
-from tallywell.operators.funding import funding_history
+from tallywell.operators.funding import coinvestment, funding_history
 from tallywell.sources.catalog import read_table
 from tallywell.sources.results import publish
 from tallywell.workspace import new_run_folder
@@ -15,6 +15,11 @@ def startup_funding_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return funding_history(read_table(spark, data_dir, "investments"))
 
 
+def fund_coinvestment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which funds invest together, how often, and how much of their activity they share."""
+    return coinvestment(read_table(spark, data_dir, "investments"))
+
+
 def fund_activity_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -27,3 +27,21 @@ SELECT fund_id, year(funded_on)::INT AS funding_year, count(*) AS deals,
 FROM investments
 GROUP BY ALL
 """
+
+FUND_COINVESTMENT = """
+WITH stakes AS (
+    SELECT *, count(*) OVER (PARTITION BY fund_id) AS activity
+    FROM (
+        SELECT DISTINCT company_id, round_id, fund_id,
+               min(funded_on) OVER (PARTITION BY company_id, round_id) AS dated
+        FROM investments
+    )
+)
+SELECT a.fund_id AS fund_a, b.fund_id AS fund_b, count(*) AS shared_rounds,
+       count(DISTINCT company_id) AS shared_startups,
+       min(a.dated) AS first_shared, max(a.dated) AS last_shared,
+       count(*) / (max(a.activity + b.activity) - count(*)) AS overlap
+FROM stakes a JOIN stakes b USING (company_id, round_id)
+WHERE a.fund_id < b.fund_id
+GROUP BY ALL
+"""

@@ -1,6 +1,16 @@
 """The raw tables and their declared schemas. Timestamps carry no zone and mean UTC."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tallywell.sources.csv_files import scan_csv
+from tallywell.sources.jdbc import measure_ranges, scan_jdbc
+from tallywell.workspace import materialize
+
+DATABASE_CONNECTIONS = 8
 
 SCHEMAS = {
     # One row per delivery of an app event; an event may be delivered several times.
@@ -52,9 +62,48 @@ SCHEMAS = {
 }
 
 
+def _from_database(
+    spark: SparkSession, url: str, table: str, schema: str, properties: Mapping[str, str] | None
+) -> DataFrame:
+    """A copy made once, in ranges of the first column, so that later passes spare the database."""
+    fields = StructType.fromDDL(schema)
+    properties = {"preferTimestampNTZ": "true", **(properties or {})}
+    query = f"SELECT {', '.join(fields.names)} FROM {table}"
+    ranges = measure_ranges(spark, url, query, fields.names[0], DATABASE_CONNECTIONS, properties)
+    rows = scan_jdbc(spark, url, query=query, ranges=ranges, properties=properties)
+    return materialize(rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in fields)))
+
+
+def read_source(
+    spark: SparkSession,
+    source: str,
+    name: str,
+    database_table: str | None = None,
+    properties: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """The rows of the raw table ``name`` in its declared schema, from wherever they are.
+
+    ``source`` is a Parquet path, ``csv:`` followed by the path of CSV files with a header, or a
+    ``jdbc:`` URL. A database gets the connection ``properties``, and its table is called
+    ``database_table`` if not ``name``.
+    """
+    if source.startswith("jdbc:"):
+        return _from_database(spark, source, database_table or name, SCHEMAS[name], properties)
+    if source.startswith("csv:"):
+        return scan_csv(spark, source.removeprefix("csv:"), SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(source)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of them.
+
+    With ``csv:`` before the folder it is ``<name>.csv``, and with a ``jdbc:`` URL in place of the
+    folder it is the database's table of that name.
+    """
+    if data_dir.startswith("jdbc:"):
+        return read_source(spark, data_dir, name)
+    ending = "csv" if data_dir.startswith("csv:") else "parquet"
+    return read_source(spark, f"{data_dir}/{name}.{ending}", name)
 
 
 def stream_table(

@@ -6,6 +6,7 @@ Null is written as nothing and empty text as a pair of quotes, so no text is res
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallywell.sources.results import MARK_SUCCESS, Schema, next_version
 
@@ -36,15 +37,25 @@ def export_csv(df: DataFrame, path: str, sep: str = ",") -> str:
     return folder
 
 
+def _parsed_in_full(rows: DataFrame) -> DataFrame:
+    """Spark converts only the fields that a plan uses, so this adds a filter that uses all.
+
+    It passes every row. Being nondeterministic, it also keeps later filters out of the parser.
+    """
+    nulls = (F.isnull(f"`{name.replace('`', '``')}`").cast("int") for name in rows.columns)
+    return rows.where(sum(nulls, F.spark_partition_id()) >= 0)
+
+
 def scan_csv(
     spark: SparkSession, path: str, schema: Schema, sep: str = ",", any_line_ends: bool = False
 ) -> DataFrame:
     """A typed table from a CSV file or folder. A malformed row or wrong header fails the read.
 
+    That holds for every field, also in columns and rows that a later step leaves out.
     ``any_line_ends`` also admits files with Windows line ends. It is not the default because Spark
     then turns such a line break inside a value into a plain line feed.
     """
-    return (
+    return _parsed_in_full(
         spark.read.schema(schema)
         .options(**DIALECT, sep=sep, multiLine=True)
         .options(**({} if any_line_ends else {"lineSep": "\n"}))

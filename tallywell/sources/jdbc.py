@@ -12,6 +12,9 @@ from tallywell.workspace import single_row
 # Without a fetch size some databases, PostgreSQL among them, send a whole result in one piece.
 FETCH_ROWS = 10_000
 
+# Session settings with this prefix are properties of every connection, such as ``…jdbc.password``.
+PROPERTY_PREFIX = "spark.tallywell.jdbc."
+
 
 @dataclass(frozen=True)
 class Ranges:
@@ -38,12 +41,18 @@ def scan_jdbc(
 ) -> DataFrame:
     """A table or a query's result from the database at ``url``.
 
-    ``properties`` go to the connection, for instance ``user`` and ``password``. The ranges are
-    separate transactions, so the rows must not change while they are read.
+    ``properties`` go to the connection, for instance ``user`` and ``password``, on top of those in
+    the session's settings. The ranges are separate transactions, so the rows must not change while
+    they are read.
     """
     if (table is None) == (query is None):
         raise ValueError("give either a table or a query")
-    options = {"fetchsize": FETCH_ROWS, **(properties or {})}
+    configured = {
+        key.removeprefix(PROPERTY_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(PROPERTY_PREFIX)
+    }
+    options = {"fetchsize": FETCH_ROWS, **configured, **(properties or {})}
     options.update(url=url, dbtable=table or f"({query}) extracted")
     if ranges is not None:
         options.update(

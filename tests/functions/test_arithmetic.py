@@ -48,9 +48,9 @@ def test_an_unknown_grain_is_refused(spark):
 def test_summer_time_does_not_shift_zoneless_timestamps(table, as_if_large):
     night = [(datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 10, 3, 30, 0, 1))]
     row = table("a timestamp_ntz, b timestamp_ntz", night).select(
-        dates.seconds_between("a", "b"), F.unix_micros(dates.utc_instant("b"))
+        dates.seconds_between("a", "b"), dates.epoch_seconds("b"), dates.time_slot("b", 1800)
     )
-    assert row.first() == (Decimal("3600.000001"), 1_710_041_400_000_001)
+    assert row.first() == (Decimal("3600.000001"), Decimal("1710041400.000001"), 950_023)
 
 
 def test_great_circle_distances(evaluate):

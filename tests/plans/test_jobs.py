@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallywell.plans import (
@@ -23,7 +24,7 @@ from tallywell.plans import (
     product_sql,
 )
 from tallywell.sources.catalog import SCHEMAS, read_table
-from tallywell.sources.csv_files import scan_csv
+from tallywell.sources.csv_files import export_csv, scan_csv
 from tallywell.sources.results import read_result, versions
 from tests.support.definitions import assert_matches_sql
 
@@ -158,6 +159,18 @@ def test_a_rerun_of_the_extract_replaces_export_and_table(spark, sample_dir, awk
     assert_matches_sql(exported, "FROM card_events", awkward_dir)
 
 
+@pytest.mark.parametrize("column", ["card_id", "received_at"])
+def test_a_corrupt_export_publishes_no_dashboard(spark, awkward_dir, tmp_path, monkeypatch, column):
+    def corrupting(events, path: str) -> str:
+        # The damage, to a column that the dashboard does not use, is made up for the test.
+        return export_csv(events.withColumn(column, F.lit("junk")), path)
+
+    monkeypatch.setattr(news, "export_csv", corrupting)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        news.news_dashboard_extract(spark, awkward_dir, str(tmp_path))
+    assert versions(spark, f"{tmp_path}/dashboard") == []
+
+
 def test_sql_inside_a_parameter_is_only_a_value(spark, awkward_dir):
     # An attempt at SQL injection, made up for the test.
     assert books.book_slice_sql(spark, awkward_dir, publisher="x' OR '1' = '1").isEmpty()

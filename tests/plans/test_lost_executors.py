@@ -2,7 +2,16 @@
 
 import pytest
 
-from tallywell.plans import catering, catering_sql, flats, flats_sql, product, product_sql
+from tallywell.plans import (
+    catering,
+    catering_sql,
+    flats,
+    flats_sql,
+    product,
+    product_sql,
+    ventures,
+    ventures_sql,
+)
 from tests.support.definitions import assert_matches_sql
 
 
@@ -17,7 +26,8 @@ def lose_executors(spark) -> None:
 @pytest.mark.parametrize(
     ("analysis", "sql"),
     [
-        pytest.param(product.funnel_ordered, product_sql.FUNNEL_ORDERED, id="salted joins"),
+        pytest.param(product.funnel_ordered, product_sql.FUNNEL_ORDERED, id="hot users"),
+        pytest.param(ventures.fund_coinvestment, ventures_sql.FUND_COINVESTMENT, id="salted joins"),
         pytest.param(flats.listing_correlations, flats_sql.LISTING_CORRELATIONS, id="ranges"),
         pytest.param(
             catering.venue_spelling_variants, catering_sql.VENUE_SPELLING_VARIANTS, id="row ids"

@@ -62,3 +62,12 @@ def test_windows_line_ends_are_read_only_on_request_as_they_get_changed(spark, t
         scan_csv(spark, str(tmp_path), "id int, name string").collect()
     rows = scan_csv(spark, str(tmp_path), "id int, name string", any_line_ends=True).collect()
     assert rows == [(1, "a"), (2, "b\nc"), (3, None)]
+
+
+def test_a_malformed_field_fails_even_where_it_is_not_used(spark, tmp_path):
+    # The corrupt number is made up for the test.
+    (tmp_path / "extract.csv").write_text("name,id\na,1\nb,XX\n")
+    rows = scan_csv(spark, str(tmp_path), "name string, id int")
+    for use in (rows.select("name"), rows.where("name = 'a'"), rows.groupBy().count()):
+        with pytest.raises(Exception, match="FAILED_READ_FILE"):
+            use.collect()
