@@ -1,4 +1,4 @@
 """Preparing text for training language models: filtering, deduplication, tokens and shards.
 
-Operators read the columns ``doc_id`` and ``text``. Nothing else in the library imports this package.
+Operators read the columns ``doc_id`` and ``text``. The rest of the library never imports them.
 """

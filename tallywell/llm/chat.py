@@ -1,6 +1,6 @@
 """Conversations as token ids and loss masks, assembled at the level of tokens.
 
-A turn reads ``<s>role[INST]text[/INST]``, or ``<s>role[REPLY]text</s>`` if the model is to learn it.
+A turn reads ``<s>role[INST]text[/INST]``, or ``<s>role[REPLY]text</s>`` if it is to be learnt.
 Role and text are encoded on their own and the markers are spliced in as reserved ids, so no content
 can forge a marker and no token straddles the edge of the mask. Marker strings inside content are
 escaped with a backslash as well, so that the rendered text is just as unambiguous.
@@ -60,7 +60,8 @@ class ChatTemplate:
         places = np.column_stack((edges[:-1:2], edges[1::2], edges[2::2]))
         learnt = np.array([[role == self.learnt_role] for role in roles])
         markers = np.where(learnt, (_TURN, _REPLY, _REPLY_END), (_TURN, _PROMPT, _PROMPT_END))
-        ids = np.insert(encoded.values.to_numpy(), places.ravel(), self.codec.size + markers.ravel())
+        reserved = self.codec.size + markers.ravel()
+        ids = np.insert(encoded.values.to_numpy(), places.ravel(), reserved)
 
         opens, closes = (ids == self.codec.size + marker for marker in (_REPLY, _REPLY_END))
         in_reply = np.cumsum(opens, dtype=np.int32) - np.cumsum(closes, dtype=np.int32) > 0
@@ -110,7 +111,8 @@ def format_conversations(
     (most_turns,) = single_row(turns.groupBy("conv_id").count().agg(F.zeroifnull(F.max("count"))))
     order = ["unnumbered", "turn", "role", "text"]
     placed = accumulate(sized, ["conv_id"], order, ["bytes"], largest_group=most_turns)
-    parts = placed.groupBy("conv_id", F.floor(F.col("bytes_before") / part_bytes).alias("part")).agg(
+    part = F.floor(F.col("bytes_before") / part_bytes).alias("part")
+    parts = placed.groupBy("conv_id", part).agg(
         F.sort_array(F.collect_list(F.struct("bytes_before", "role", "text"))).alias("turns")
     )
     shared = spark.sparkContext.broadcast(template)

@@ -69,7 +69,7 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data; those of the strict patterns also by count and digest."""
+    """Each document's spans of personal data, with counts and a digest of the patterns' own."""
 
     def listed(spans: Column) -> Column:
         entries = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -90,7 +90,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learnt from the labels outside a held-out quarter."""
     docs, held_out = _documents(spark, data_dir), in_fold(2, 4)
-    model = toxicity.train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    model = toxicity.train_toxicity(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 

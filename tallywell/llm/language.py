@@ -116,11 +116,11 @@ def train_languages(
     """Learn every value of ``lang`` from a bounded sample of its texts, chosen by their hash.
 
     A reference joins at most ``texts_per_language`` texts and ends at ``bytes_per_language``; its
-    automaton takes up to 36 times that. More than ``max_languages`` raise an error. Rows with a null
-    language or a text without letters teach nothing, copies count once, and no other column is read.
+    automaton takes up to 36 times that. More than ``max_languages`` raise an error. Rows without
+    a language or a letter teach nothing, copies count once, and no other column is read.
     """
     ship_library(docs.sparkSession)
-    labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    labelled = docs.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
     short_bytes = bytes_per_language // _LEAST_VARIETY
     sample = _sample(labelled, texts_per_language, short_bytes, max_languages)
 

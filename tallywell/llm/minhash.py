@@ -1,8 +1,8 @@
 """Compact document fingerprints by one-permutation MinHash, in SQL functions only.
 
 Each shingle is hashed once; the top bits choose a bin, and a bin keeps its least hash (Li, Owen and
-Zhang, 2012). Empty bins borrow from filled ones by optimal densification (Shrivastava, 2017). Only a
-few low bits of each bin are stored, and likeness is corrected for their chance agreement (Li and
+Zhang, 2012). Empty bins borrow from filled ones by optimal densification (Shrivastava, 2017). Only
+the low bits of each bin are stored, and likeness is corrected for their chance agreement (Li and
 König, 2010).
 
 Both steps are column functions: they shuffle nothing, give a value for every row, repeated or not,
@@ -57,8 +57,8 @@ class MinHash:
         return _let(_let(minima, self._densified), self._packed)
 
     def likeness(self, a: Column | str, b: Column | str) -> Column:
-        """The estimated Jaccard similarity of two fingerprints' shingles; null if either is null."""
-        lowest_bits = sum(1 << at for at in range(0, _WORD_BITS, self.bits)) if self.bits > 1 else -1
+        """The estimated Jaccard similarity of the two texts' shingles; null if either is null."""
+        lowest_bits = (2**_WORD_BITS - 1) // (2**self.bits - 1) if self.bits > 1 else -1
 
         def differing_bins(one: Column, other: Column) -> Column:
             shifted = (F.shiftrightunsigned(one.bitwiseXOR(other), by) for by in range(self.bits))
@@ -100,14 +100,14 @@ class MinHash:
         one donor would agree by chance together.
         """
 
-        def borrowed(filled: Column, empty_bin: Column) -> Column:
+        def borrowed(filled: Column, empty: Column) -> Column:
             probes = [
-                F.get(minima, F.pmod(F.xxhash64(empty_bin, F.lit(-attempt)), self.bins).cast("int"))
+                F.get(minima, F.pmod(F.xxhash64(empty, F.lit(-attempt)), self.bins).cast("int"))
                 for attempt in range(1, _DIRECT_PROBES + 1)
             ]
-            turns = F.transform(filled, lambda b: F.xxhash64(empty_bin, b).bitwiseAND(-self.bins) + b)
+            turns = F.transform(filled, lambda b: F.xxhash64(empty, b).bitwiseAND(-self.bins) + b)
             next_filled = F.array_min(turns).bitwiseAND(self.bins - 1).cast("int")
-            return F.xxhash64(F.coalesce(*probes, F.get(minima, next_filled)), empty_bin)
+            return F.xxhash64(F.coalesce(*probes, F.get(minima, next_filled)), empty)
 
         return _let(
             F.filter(_range(self.bins), lambda b: F.get(minima, b).isNotNull()),

@@ -70,7 +70,7 @@ def _is_address(text: str) -> bool:
 def _span_features(text: str, fine: str, coarse: str) -> list[str]:
     digits = fine.count("9")
     symbols = "".join(sorted(set(coarse)))
-    features = [f"fine {fine}", f"coarse {coarse}", f"symbols {symbols}", f"digits {digits} {symbols}"]
+    features = [f"fine {fine}", f"coarse {coarse}", f"symbols {symbols}", f"{digits} in {symbols}"]
     if text.startswith("0"):
         features.append(f"leading zero {fine}")
     if digits >= 12 and is_card_number(text):
@@ -87,8 +87,8 @@ def _candidates(text: str, tokens: Sequence[tuple[int, int]]) -> Candidates:
     """Every single token, and each short run that starts like a value and ends in a word."""
     before, after, shapes = [], [], []
     for start, end in tokens:
-        words = _WORD.findall(text, max(start - _CONTEXT, 0), start)
-        before.append((_classes(text[max(start - 2, 0) : start]), words[-1].lower() if words else ""))
+        words = _WORD.findall(text, max(start - _CONTEXT, 0), start) or [""]
+        before.append((_classes(text[max(start - 2, 0) : start]), words[-1].lower()))
         following = text[end : end + 2]
         after.append(_classes(following) + "^" * following[1:].isupper())
         shapes.append(_shapes(text[start:end]))
@@ -143,7 +143,7 @@ class PiiModel:
 
     @classmethod
     def train(cls, examples: Sequence[tuple[str, Sequence[Span]]]) -> "PiiModel":
-        """Learn from texts with their spans. Stretches with a span that is no candidate are skipped."""
+        """Learn from texts with their spans. A span that is no candidate teaches nothing."""
         kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
         labelled = (
             (_candidates(text, tokens), _labelling(tokens, spans, kinds))
@@ -154,7 +154,7 @@ class PiiModel:
         return cls(kinds, SemiMarkovCRF.train(usable, len(kinds) + 1))
 
     def _field_spans(self, line: str) -> Iterator[Span]:
-        """A very long stretch is decoded in windows; each resumes well before the last one's end."""
+        """A very long stretch is decoded in windows; each starts well before the last ends."""
         for tokens in _stretches(line):
             done = 0
             while window := tokens[done : done + _TOKENS_AT_ONCE]:
@@ -217,7 +217,8 @@ def masked(text: str, spans: Sequence[Span]) -> str:
 
 def pii_spans(text: Column | str, model: PiiModel) -> Column:
     """An array of (kind, start, end) in the order of ``PiiModel.find``, counted in code points."""
-    return map_texts(text, model.find_in_texts, "array<struct<kind: string, start: long, end: long>>")
+    spans = "array<struct<kind: string, start: long, end: long>>"
+    return map_texts(text, model.find_in_texts, spans)
 
 
 def is_from_pattern(span: Column) -> Column:

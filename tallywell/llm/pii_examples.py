@@ -62,7 +62,13 @@ _KINDS = {
     "ssn": (("", "", "SSN ", "ssn: "), ("###-##-####",)),
     "secret": (
         ('token = "', 'api_key = "', "token = ", "secret: ", "password=", "Bearer ", "key: '"),
-        ("#" + "~" * 31, "~" * 39 + "#", "*" * 12 + "#" + "*" * 11, "??_#" + "*" * 24, "^?#****#**"),
+        (
+            "#" + "~" * 31,
+            "~" * 39 + "#",
+            "*" * 12 + "#" + "*" * 11,
+            "??_#" + "*" * 24,
+            "^?#****#**",
+        ),
     ),
     "person": (
         ("Mr. ", "Mrs. ", "Ms ", "Dr. ", "Prof. ", "Herr ", "Frau ", "Mme ", "Sra. ", "name is "),

@@ -76,7 +76,7 @@ class SemiMarkovCRF:
         return segments[::-1]
 
     def _expected_counts(self, lattice: _Lattice) -> tuple[np.ndarray, np.ndarray]:
-        """Of each candidate and label, and of each transition, by the forward-backward algorithm."""
+        """Of each candidate and label, and of each transition, by forward and backward sums."""
         scores = lattice.scores(self.weights)
         ended, entering = self._forward(lattice, scores, np.logaddexp)
         after, leaving = np.zeros_like(ended), np.full_like(ended, -np.inf)
@@ -98,7 +98,7 @@ class SemiMarkovCRF:
         epochs: int = 3,
         rate: float = 0.2,
     ) -> "SemiMarkovCRF":
-        """Maximise the likelihood of the examples' full labellings by stochastic gradient ascent."""
+        """Maximise the likelihood of the examples' labellings by stochastic gradient ascent."""
         names = {name for candidates, _ in examples for own in candidates.values() for name in own}
         feature_ids = {name: number for number, name in enumerate(sorted(names), _UNKNOWN + 1)}
         weights, transitions = np.zeros((len(names) + 1, labels)), np.zeros((labels, labels))

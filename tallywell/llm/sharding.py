@@ -1,8 +1,8 @@
 """Cutting a corpus into shards whose largest is as small as can be, in SQL functions only.
 
 Rows are laid end to end in the order of their group, and shards are cut only between groups. The
-smallest capacity that fits is found by binary search with a greedy check. That search needs just the
-few boundaries next to its cuts, so it fetches those and never all of them.
+smallest capacity that fits is found by binary search with a greedy check. That search needs just
+the few boundaries next to its cuts, so it fetches those and never all of them.
 """
 
 from bisect import bisect_right
@@ -49,7 +49,7 @@ class _Boundaries:
         return cuts[1:]
 
     def look_around(self, positions: list[int]) -> None:
-        """Split the cells that hold these positions, learning each part's first and last boundary."""
+        """Split the cells at these positions, learning each part's first and last boundary."""
         numbers = defaultdict(list)
         for boundary in set(map(self._known_up_to, positions)):
             level, number = self._cell_after.pop(boundary)
@@ -101,7 +101,7 @@ def assign_shards(
 
     No other split of the ordered groups has a smaller largest sum of ``size``. Shards fill from the
     first, so the last may stay empty if there are few groups or one is huge. Slots follow group and
-    ``doc_id``; tied and repeated rows each get their own. Null is a group like any other, and a null
+    ``doc_id``; tied and repeated rows each get their own. Null is a group like any other. A null
     size or one below 1 counts as 1. Other columns are kept, but for any of the two new names. An
     empty table stays empty. A huge group is numbered by many tasks side by side.
     """
@@ -119,7 +119,8 @@ def assign_shards(
     total, rows = single_row(keyed.agg(F.zeroifnull(F.sum("size")), F.count("*")))
     laid_out = accumulate(keyed, [], ["group", "doc_id", "serial"], ["size", "rows"], ["group"])
     opens = (F.col("rows_before") == 0) | ~F.col("group").eqNullSafe(F.col("group_previous"))
-    laid_out = materialize(laid_out.select("row", "size_before", "rows_before", opens.alias("opens")))
+    laid_out = laid_out.withColumn("opens", opens)
+    laid_out = materialize(laid_out.select("row", "size_before", "rows_before", "opens"))
 
     boundaries = _Boundaries(laid_out.where("opens"), total, rows, zoom_bits)
     cuts = _minimax_cuts(boundaries, shards)

@@ -44,7 +44,8 @@ _NODES_PER_TREE = 64
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(words[skip:] for skip in range(min(shingle_words, len(words)))))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED)), "<u8")
+    digests = map(xxhash.xxh64_intdigest, map(b" ".join, shingles), repeat(_SEED))
+    hashes = np.fromiter(digests, "<u8")
     votes = np.zeros(_BITS, np.int64)
     for start in range(0, len(hashes), _HASHES_AT_ONCE):
         bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
@@ -145,7 +146,9 @@ def hamming_links(
     return met.mapInArrow(partial(_search, max_distance), "a long, b long")
 
 
-def _components(docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int) -> DataFrame:
+def _components(
+    docs: DataFrame, shingle_words: int, max_distance: int, shard_size: int
+) -> DataFrame:
     """The result of ``near_duplicates`` with ``root``, the lowest fingerprint of the component."""
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     prints = materialize(docs.select("doc_id", fingerprint))

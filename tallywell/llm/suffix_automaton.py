@@ -51,7 +51,7 @@ class SuffixAutomaton:
         """Each byte's column, and a flat table of the next row, doubled, plus 1 if a phrase ends.
 
         Where an arc is missing, the byte starts the next phrase. If it is not in the text at all it
-        leads to an extra row without arcs, and so is a phrase by itself. No phrase ends at the start.
+        leads to an extra row without arcs, and so is a phrase by itself. None ends at the start.
         """
         state, byte, target = self.arcs.T
         alphabet = np.flatnonzero(np.bincount(byte, minlength=256))

@@ -128,7 +128,7 @@ def fit(
     # A bias of its own for half a row keeps a model that saw no toxic text from rejecting any.
     bias = np.log([rows - toxic.sum() + 0.9, toxic.sum() + 0.1]).astype(np.float32)
     embeddings = np.zeros((entries, dimensions), np.float32)
-    output = np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, 2)).astype(np.float32)
+    output = np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, 2)).astype("f4")
     if not shares.any():
         return ToxicityModel(vocabulary, embeddings, output, bias)
 

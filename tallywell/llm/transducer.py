@@ -59,7 +59,7 @@ class Transducer:
         ids += state.final
 
     def _merge(self, window: bytes) -> tuple[int, ...]:
-        """The tokens of a lookahead window: the pair of lowest rank merges first, leftmost first."""
+        """The tokens of a lookahead window: the leftmost pair of lowest rank merges first."""
         parts = [window[at : at + 1] for at in range(len(window))]
         while joined := [self._ranks.get(a + b, math.inf) for a, b in pairwise(parts)]:
             if (best := min(joined)) == math.inf:

@@ -36,7 +36,7 @@ def test_phrases_are_the_longest_matches(reference, text):
 @pytest.fixture(scope="module")
 def model(table) -> LanguageModel:
     sizes = {"front": 2000, "back": 5, "greek": 1}
-    rows = [(lang, prose(60, n, LETTERS[lang])) for lang, size in sizes.items() for n in range(size)]
+    rows = [(lang, prose(60, n, LETTERS[lang])) for lang in sizes for n in range(sizes[lang])]
     odd = [(None, "unlabelled"), ("mute", None), ("mute", "123"), *[rows[-1]] * 50]
     clashing = dict.fromkeys(["turn", "arcs", "count"], F.lit(0))
     return train_languages(table(LABELLED, rows + odd).withColumns(clashing))

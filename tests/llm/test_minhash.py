@@ -65,7 +65,7 @@ def test_the_likeness_to_no_fingerprint_is_null(spark):
     assert spark.range(1).select(MinHash().likeness(nothing, nothing)).collect() == [(None,)]
 
 
-@pytest.mark.parametrize("settings", [{"bins": 100}, {"bits": 3}, {"bins": 8}, {"shingle_words": 0}])
-def test_settings_that_cannot_be_packed(settings):
+@pytest.mark.parametrize("given", [{"bins": 100}, {"bits": 3}, {"bins": 8}, {"shingle_words": 0}])
+def test_settings_that_cannot_be_packed(given):
     with pytest.raises(ValueError):
-        MinHash(**settings)
+        MinHash(**given)

@@ -46,7 +46,7 @@ def lowest_reachable(fingerprints, radius: int = 3) -> dict[int, int]:
 
 
 def clustered_fingerprints(count: int) -> list[int]:
-    """Random walks of one to five bits a step, so that there are chains, gaps and dense clusters."""
+    """Random walks of one to five bits a step, which make chains, gaps and dense clusters."""
     dice = random.Random(3)
     found = [0, 2**64 - 1, *(dice.getrandbits(64) for _ in range(5))]
     while len(found) < count:
@@ -103,7 +103,7 @@ def test_a_dense_cluster_yields_few_links(table):
 def test_components_of_odd_rows(documents, components):
     assert max(len({own for _, own in members}) for members in components) > 2
     assert Counter(simhash.near_duplicates(documents(ROWS)).collect()) == Counter(
-        (*member, smallest_id(members), len(members)) for members in components for member in members
+        (*each, smallest_id(members), len(members)) for members in components for each in members
     )
 
 

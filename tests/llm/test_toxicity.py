@@ -23,8 +23,8 @@ def rude(insult: str, seed: int) -> str:
 @pytest.fixture(scope="module")
 def model(documents, table) -> ToxicityModel:
     dice = random.Random(0)
-    rows = [(n, rude(dice.choice(INSULTS), n) if n % 4 == 0 else prose(30, n)) for n in range(100, 500)]
-    labels = [(n, int(n % 4 == 0)) for n, _ in rows]
+    labels = [(n, int(n % 4 == 0)) for n in range(100, 500)]
+    rows = [(n, rude(dice.choice(INSULTS), n) if toxic else prose(30, n)) for n, toxic in labels]
     odd_labels = [(1, 0), (2, 0), (4, None), (10, 0), (13, 0), (13, 0), (None, 1), (9999, 1)]
     return train_toxicity(documents([*rows, *ODD_DOCUMENTS]), table(LABELS, labels + odd_labels))
 
