@@ -14,7 +14,7 @@ from tallywell.workspace import new_run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents rejects. Each row is judged by itself."""
+    """Drop what a model of the folder's labelled documents rejects. Each row is judged alone."""
     labelled = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return toxicity.drop_toxic(docs, toxicity.train_toxicity(*labelled))
 
