@@ -22,14 +22,14 @@ from tallywell.workspace import materialize, single_row
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 20_000
-VOCABULARY_SIZE = 512
+VOCABULARY_SIZE = 2048
 DIMENSIONS = 8
 
 _SHORTEST, _LONGEST = 3, 8
 _BUCKET_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _WINDOW = 1 << 16
-_SLICE_BYTES = 1 << 20
+_BAG_FIELDS = ("entry", "share")
 
 _EPOCHS = 300
 _LEARNING_RATE = 0.05
@@ -68,6 +68,26 @@ def _subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
                 in_word &= last != ord(" ")
 
 
+@dataclass(frozen=True)
+class Bags:
+    """A sparse matrix: the ``share`` of all subwords of a ``text`` that falls on an ``entry``."""
+
+    texts: int
+    text: np.ndarray
+    entry: np.ndarray
+    share: np.ndarray
+
+    def means(self, vectors: np.ndarray) -> np.ndarray:
+        """Each text's mean of the vectors of its subwords."""
+        sums = [np.bincount(self.text, v[self.entry] * self.share, self.texts) for v in vectors.T]
+        return np.column_stack(sums)
+
+    def spread(self, vectors: np.ndarray, entries: int) -> np.ndarray:
+        """The transpose of ``means``: each entry's part of the vectors of the texts."""
+        sums = [np.bincount(self.entry, v[self.text] * self.share, entries) for v in vectors.T]
+        return np.column_stack(sums)
+
+
 @dataclass(frozen=True)
 class Vocabulary:
     """The hash buckets of the subwords that have a vector."""
@@ -81,16 +101,24 @@ class Vocabulary:
         entries[self.buckets] = np.arange(size)
         return entries
 
-    def shares(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the share of all its subwords that falls on each entry."""
-        counts = np.zeros((len(texts), len(self.buckets) + 1))
+    def bags(self, texts: pa.Array) -> Bags:
+        """The texts as bags of this vocabulary's subwords."""
+        totals, hits = np.zeros(len(texts), np.int64), []
         for owner, bucket in _subwords(texts):
-            np.add.at(counts.ravel(), owner * counts.shape[1] + self._entry_of_bucket[bucket], 1.0)
-        return counts[:, :-1] / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-
-    def packed_shares(self, texts: pa.Array) -> pa.Array:
-        """Each text's shares as the bytes of 32-bit floats."""
-        return pa.array([row.tobytes() for row in self.shares(texts).astype("<f4")], pa.binary())
+            totals += np.diff(np.searchsorted(owner, np.arange(len(texts) + 1)))
+            entry = self._entry_of_bucket[bucket]
+            known = np.flatnonzero(entry < len(self.buckets))
+            hits.append((owner[known] << 32) + entry[known])
+        pairs, counts = np.unique(np.concatenate(hits), return_counts=True)
+        text, entry = np.divmod(pairs, 1 << 32)
+        return Bags(len(texts), text, entry, counts / totals[text])
+
+    def listed_bags(self, texts: pa.Array) -> pa.Array:
+        """Each text's bag as a list of entries with their shares."""
+        bags = self.bags(texts)
+        columns = [bags.entry.astype(np.int32), bags.share.astype(np.float32)]
+        starts = np.searchsorted(bags.text, np.arange(len(texts) + 1)).astype(np.int32)
+        return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(columns, _BAG_FIELDS))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -109,7 +137,7 @@ class ToxicityModel:
 
     def score_texts(self, texts: pa.Array) -> pa.Array:
         """The probability that each text is toxic."""
-        mean_vectors = self.vocabulary.shares(texts) @ self.embeddings
+        mean_vectors = self.vocabulary.bags(texts).means(self.embeddings)
         return pa.array(_softmax(mean_vectors @ self.output + self.bias)[:, 1].round(9))
 
     def score(self, text: Column | str) -> Column:
@@ -117,31 +145,31 @@ class ToxicityModel:
 
         Null, empty and wordless texts score as a text without any known subword does.
         """
-        return map_texts(text, self.score_texts, "double", _SLICE_BYTES)
+        return map_texts(text, self.score_texts, "double")
 
 
 def fit(
-    vocabulary: Vocabulary, shares: np.ndarray, toxic: np.ndarray, dimensions: int = DIMENSIONS
+    vocabulary: Vocabulary, bags: Bags, toxic: np.ndarray, dimensions: int = DIMENSIONS
 ) -> ToxicityModel:
     """Minimise cross-entropy over embeddings and softmax at once, by Adam on all rows."""
-    rows, entries = shares.shape
-    # A bias of its own for half a row keeps a model that saw no toxic text from rejecting any.
-    bias = np.log([rows - toxic.sum() + 0.9, toxic.sum() + 0.1]).astype(np.float32)
-    embeddings = np.zeros((entries, dimensions), np.float32)
-    output = np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, 2)).astype("f4")
-    if not shares.any():
+    rows, entries = bags.texts, len(vocabulary.buckets)
+    # One imaginary row that is a tenth toxic gives even a model without labels a finite bias.
+    bias = np.log([rows - toxic.sum() + 0.9, toxic.sum() + 0.1])
+    embeddings = np.zeros((entries, dimensions))
+    output = np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, 2))
+    if not entries:
         return ToxicityModel(vocabulary, embeddings, output, bias)
 
-    scale = np.float32(np.count_nonzero(shares) / shares.sum())
-    truth = np.eye(2, dtype=np.float32)[toxic]
+    scale = 1 / bags.share.mean()
+    truth = np.eye(2)[toxic]
     weights = (embeddings, output, bias)
     moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in weights]
     for epoch in range(_EPOCHS):
-        hidden = shares @ embeddings * scale
-        error = _softmax(hidden @ output + bias) - truth
+        error = _softmax(bags.means(embeddings @ output) * scale + bias) - truth
+        blame = bags.spread(error, entries) * scale
         gradients = (
-            (error.T @ shares).T @ output.T * scale + _WEIGHT_DECAY * embeddings,
-            hidden.T @ error + _WEIGHT_DECAY * output,
+            blame @ output.T + _WEIGHT_DECAY * embeddings,
+            embeddings.T @ blame + _WEIGHT_DECAY * output,
             error.sum(axis=0),
         )
         for weight, gradient, (mean, square) in zip(weights, gradients, moments, strict=True):
@@ -189,8 +217,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_rows`` documents with a ``toxic`` label.
 
-    They are chosen by a hash of their id. Texts stay on the executors; the fit receives
-    ``vocabulary_size`` floats for each. A null id or label teaches nothing. A repeated id counts
+    They are chosen by a hash of their id. Texts stay on the executors; the fit receives at most
+    ``vocabulary_size`` shares of each. A null id or label teaches nothing. A repeated id counts
     once, with its greatest text, and as toxic if any of its labels is positive. With no labels, or
     all alike, every text gets the same score: about their share of toxic ones, or 0.1.
     """
@@ -208,11 +236,11 @@ def train_toxicity(
         .agg(F.make_valid_utf8(or_empty(F.max("text"))).alias("text"))
     )
     vocabulary = _choose_vocabulary(examples, vocabulary_size)
-    bag = map_texts("text", vocabulary.packed_shares, "binary", _SLICE_BYTES)
-    rows = sorted(examples.select("doc_id", "toxic", bag).collect())
-    shares = np.frombuffer(b"".join(row[2] for row in rows), "<f4")
-    toxic = np.array([row.toxic for row in rows], np.int64)
-    return fit(vocabulary, shares.reshape(len(rows), len(vocabulary.buckets)), toxic, dimensions)
+    bag = map_texts("text", vocabulary.listed_bags, "array<struct<entry: int, share: float>>")
+    rows = examples.select("doc_id", "toxic", bag.alias("bag")).toArrow().sort_by("doc_id")
+    entry, share = (column.to_numpy() for column in pc.list_flatten(rows["bag"]).flatten())
+    bags = Bags(len(rows), pc.list_parent_indices(rows["bag"]).to_numpy(), entry, share)
+    return fit(vocabulary, bags, rows["toxic"].to_numpy(), dimensions)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
