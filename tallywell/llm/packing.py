@@ -105,7 +105,8 @@ def cut_into_pieces(
     shorter. Each row is cut on its own, also a repeated one or one without an id.
     """
     pieces = map_texts("text", partial(_pieces, tokenizer, capacity, end_id), _PIECES, 1 << 23)
-    return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline("pieces"))
+    # For a plain ``inline`` Spark would infer a filter that tokenises every text twice more.
+    return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline_outer("pieces"))
 
 
 def _places(spark: SparkSession, layouts: list[Layout]) -> DataFrame:

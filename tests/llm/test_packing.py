@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from tallywell.llm import jobs, packing
 from tallywell.llm.packing_plan import fit_repeats, length_patterns, plan_sequences
 from tests.llm.odd_rows import ODD_DOCUMENTS
-from tests.support.plans import largest_task_share
+from tests.support.plans import largest_task_share, plan_of
 
 
 def sequence_count(rows, capacity: int) -> int:
@@ -73,6 +73,11 @@ def test_pieces_of_odd_rows_hold_the_ids_of_the_tokenizer(odd_docs, tokenizer_di
         assert row.offset in joined[row.sequence_id].offsets
 
 
+def test_each_text_is_tokenised_once(odd_docs):
+    pieces = packing.cut_into_pieces(odd_docs, jobs.packing_tokenizer(), 0)
+    assert plan_of(pieces).count("ArrowEvalPython") == 1
+
+
 def test_other_columns_are_carried_and_namesakes_replaced(odd_docs):
     rows = packing.pack(odd_docs.selectExpr("*", "3 AS length"), 10).collect()
     assert sequence_count(rows, 10) == -(-len(ODD_DOCUMENTS) // 3)
