@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tallywell.llm.transducer import Transducer
 from tallywell.llm.utf8 import Utf8Stream
-from tallywell.llm.words import encode_by_word
+from tallywell.llm.words import WordCache
 from tallywell.llm.workers import bytes_and_offsets, map_texts, ship_library
 
 # The split pattern of the rank files. No token reaches across two matches.
@@ -56,6 +56,10 @@ class BytePairCodec:
         by_rank = {rank: token for token, rank in self.ranks.items()}
         return pa.array([by_rank.get(rank) for rank in range(self.size)], pa.large_binary())
 
+    @cached_property
+    def _cache(self) -> WordCache:
+        return WordCache(self._encode_words)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         split, rank_of, transduce = SPLIT_PATTERN.findall, self.ranks.get, self._transducer.run
         ids, offsets = [], [0]
@@ -71,7 +75,7 @@ class BytePairCodec:
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        return encode_by_word(texts, self._encode_words)
+        return self._cache.encode_texts(texts)
 
     def decode_stream(self, blocks: Iterable[pa.Array | np.ndarray]) -> Iterator[str]:
         """The text that each block of ids completes, and last what is left. Unknown ids raise."""

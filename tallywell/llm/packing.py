@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from tallywell.llm.packing_plan import Layout, plan_sequences
 from tallywell.llm.rows import boxed, unboxed
-from tallywell.llm.words import encode_by_word
+from tallywell.llm.words import WordCache
 from tallywell.llm.workers import (
     bytes_and_offsets,
     cut_bytes,
@@ -37,7 +37,7 @@ _PLACE_COLUMNS = ("length", "first_rank", "places", "first_sequence", "first_off
 
 
 class ByteLevelTokenizer:
-    """A byte-level BPE file of the ``tokenizers`` library. Special tokens are read as plain text."""
+    """A byte-level BPE file of the ``tokenizers`` library. Special tokens count as plain text."""
 
     def __init__(self, path: str | Path):
         self._definition = Path(path).read_text(encoding="utf-8")
@@ -60,6 +60,10 @@ class ByteLevelTokenizer:
         vocabulary = self._tokenizer.get_vocab()
         return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
 
+    @cached_property
+    def _cache(self) -> WordCache:
+        return WordCache(self._encode_words)
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         found = []
         for some in batched(words.to_pylist(), _WORDS_PER_CALL):
@@ -73,7 +77,7 @@ class ByteLevelTokenizer:
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        return encode_by_word(texts, self._encode_words)
+        return self._cache.encode_texts(texts)
 
 
 def _pieces(tokenizer: ByteLevelTokenizer, capacity: int, end_id: int, texts: pa.Array) -> pa.Array:
@@ -104,8 +108,8 @@ def cut_into_pieces(
     Only a document longer than ``capacity`` is cut, into full pieces after a first that may be
     shorter. Each row is cut on its own, also a repeated one or one without an id.
     """
-    pieces = map_texts("text", partial(_pieces, tokenizer, capacity, end_id), _PIECES, 1 << 23)
-    # For a plain ``inline`` Spark would infer a filter that tokenises every text twice more.
+    pieces = map_texts("text", partial(_pieces, tokenizer, capacity, end_id), _PIECES)
+    # For a plain ``inline`` Spark would infer a filter that tokenises every text again.
     return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline_outer("pieces"))
 
 

@@ -1,21 +1,25 @@
-"""Tokenising each distinct word of a slice of texts only once."""
+"""Tokenising each word only once, however many texts hold it."""
 
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from tallywell.llm.workers import bytes_and_offsets, cut_bytes
 
+# About half a million words with their ids.
+REMEMBERED_BYTES = 20 << 20
+
 # The first UTF-8 bytes of all white space characters are among these.
 _MAY_START_BLANK = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
-def encode_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
-    """The ids of each text, given a byte-level tokenizer that returns the ids of each word.
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, and the first word of each text, followed by their number.
 
-    A text is cut before every space that is followed by a visible character. The tokenizer's own
-    split pattern always cuts there too, so the ids are those of the whole text.
+    A text is cut before every space that is followed by a visible character. The split pattern of
+    a byte-level tokenizer always cuts there too, so the words' ids are those of the whole text.
     """
     data, offsets = bytes_and_offsets(texts)
     is_cut = np.zeros(len(data) + 1, bool)
@@ -23,7 +27,45 @@ def encode_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray])
     is_cut[spaces[~_MAY_START_BLANK[data[spaces + 1]]]] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
+    return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
+
+
+class WordCache:
+    """Encodes texts by asking ``encode`` for the ids of just those words that are new to it.
+
+    Once it holds over ``max_bytes``, it forgets the words that it has not met for longest.
+    """
+
+    def __init__(
+        self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int = REMEMBERED_BYTES
+    ):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._words = pa.array([], pa.large_binary())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._idle_calls = np.zeros(0, np.int32)
+
+    def encode_texts(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        words, first_words = _split(texts)
+        numbered = words.dictionary_encode()
+        entries = self._look_up(numbered.dictionary)
+        ids = self._ids.take(entries).take(numbered.indices)
+        while self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._keep(np.argsort(self._idle_calls, kind="stable")[: len(self._words) * 3 // 4])
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+
+    def _look_up(self, distinct: pa.Array) -> np.ndarray:
+        """The entry of each word, with new ones added."""
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = distinct.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._encode(new.cast(pa.large_string()))])
+        self._words = pa.concat_arrays([self._words, new])
+        self._idle_calls = np.pad((self._idle_calls + 1) * (places < 0), (0, len(new)))
+        return entries
 
-    words = cut_bytes(data, cuts).dictionary_encode()
-    ids = encode(words.dictionary.cast(pa.large_string())).take(words.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, offsets)), ids.values)
+    def _keep(self, entries: np.ndarray) -> None:
+        self._words, self._ids = self._words.take(entries), self._ids.take(entries)
+        self._idle_calls = self._idle_calls[entries]

@@ -82,6 +82,8 @@ def map_texts(
 
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(shared.value, slices(texts, slice_bytes))
+            for some in slices(texts, slice_bytes):
+                yield shared.value(some)
+                pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(on_slices, result_type)(F.make_valid_utf8(or_empty(text)))

@@ -16,12 +16,14 @@ from hypothesis import strategies as st
 from tallywell.llm import bpe, jobs
 from tallywell.llm.transducer import Transducer
 from tallywell.llm.utf8 import Utf8Stream
+from tallywell.llm.words import WordCache
 from tests.llm.odd_rows import ODD_DOCUMENTS, prose
 
 BYTES = {bytes((byte,)): byte for byte in range(256)}
 BLANKS = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
 TRICKY_TEXTS = st.lists(
-    st.sampled_from([*BLANKS, *"  aet1=é.🌱", "'s", "'ll", " the", "ing"]) | st.characters(codec="utf-8")
+    st.sampled_from([*BLANKS, *"  aet1=é.🌱", "'s", "'ll", " the", "ing"])
+    | st.characters(codec="utf-8")
 ).map("".join)
 
 
@@ -64,6 +66,19 @@ def test_lookahead_and_memory_stay_bounded_in_an_endless_word(codec):
     assert max(map(len, transducer.states)) < 20
 
 
+def test_a_full_word_cache_forgets_rare_words_and_keeps_frequent_ones():
+    asked = Counter()
+
+    def spell(words: pa.Array) -> pa.Array:
+        asked.update(words.to_pylist())
+        return pa.array([list(word.encode()) for word in words.to_pylist()], pa.list_(pa.int32()))
+
+    cache = WordCache(spell, max_bytes=3000)
+    for text in [f"{prose(20, seed % 10)} the" for seed in range(20)]:
+        assert cache.encode_texts(pa.array([text])).to_pylist() == [list(text.encode())]
+    assert asked[" the"] == 1 and asked[prose(1, seed=0)] == 2
+
+
 @given(st.lists(st.binary(max_size=3) | st.sampled_from([b"\xf0\x9f", b"\x8c", b"\xed", b"\xa0"])))
 def test_any_cut_of_any_bytes_decodes_like_the_whole(pieces):
     stream = Utf8Stream()
@@ -95,6 +110,7 @@ def test_the_job_reports_digests(spark, test_data, codec):
 
     encode, expected = tiktoken_of(codec.ranks).encode_ordinary, []
     for doc in pq.read_table(test_data / "sf0.001/documents.parquet").to_pylist():
-        ids = encode(doc["text"])
-        expected.append((doc["doc_id"], len(ids), digest(" ".join(map(str, ids))), digest(doc["text"])))
-    assert sorted(jobs.token_round_trip(spark, str(test_data / "sf0.001")).collect()) == sorted(expected)
+        ids = list(map(str, encode(doc["text"])))
+        expected.append((doc["doc_id"], len(ids), digest(" ".join(ids)), digest(doc["text"])))
+    reported = jobs.token_round_trip(spark, str(test_data / "sf0.001"))
+    assert sorted(reported.collect()) == sorted(expected)
