@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallywell.llm.transducer import Transducer
 from tallywell.llm.utf8 import Utf8Stream
 from tallywell.llm.words import WordCache
-from tallywell.llm.workers import bytes_and_offsets, map_texts, ship_library
+from tallywell.llm.workers import map_texts, ship_library
 
 # The split pattern of the rank files. No token reaches across two matches.
 SPLIT_PATTERN = regex.compile(
@@ -52,9 +52,9 @@ class BytePairCodec:
         return Transducer(self.ranks)
 
     @cached_property
-    def _tokens(self) -> pa.Array:
+    def _tokens(self) -> np.ndarray:
         by_rank = {rank: token for token, rank in self.ranks.items()}
-        return pa.array([by_rank.get(rank) for rank in range(self.size)], pa.large_binary())
+        return np.array([by_rank.get(rank) for rank in range(self.size)], object)
 
     @cached_property
     def _cache(self) -> WordCache:
@@ -77,24 +77,21 @@ class BytePairCodec:
         """The ids of each text."""
         return self._cache.encode_texts(texts)
 
-    def decode_stream(self, blocks: Iterable[pa.Array | np.ndarray]) -> Iterator[str]:
+    def decode_stream(self, blocks: Iterable[np.ndarray]) -> Iterator[str]:
         """The text that each block of ids completes, and last what is left. Unknown ids raise."""
         stream = Utf8Stream()
         for ids in blocks:
-            tokens = self._tokens.take(ids)
-            if tokens.null_count:
-                raise IndexError("an id is null or not in the vocabulary")
-            yield stream.feed(bytes_and_offsets(tokens)[0].tobytes())
+            yield stream.feed(b"".join(self._tokens[ids.astype(np.uint32)].tolist()))
         yield stream.close()
 
-    def decode_ids(self, ids: pa.Array | np.ndarray) -> str:
+    def decode_ids(self, ids: np.ndarray) -> str:
         """The text of one sequence of ids."""
         starts = range(0, len(ids), _IDS_PER_BLOCK)
         return "".join(self.decode_stream(ids[at : at + _IDS_PER_BLOCK] for at in starts))
 
     def decode_lists(self, lists: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
-        texts = [self.decode_ids(ids.values) if ids.is_valid else "" for ids in lists]
+        texts = [self.decode_ids(ids.values.to_numpy()) if ids.is_valid else "" for ids in lists]
         return pa.array(texts, pa.string())
 
     def encode_and_decode(self, texts: pa.Array) -> pa.StructArray:
