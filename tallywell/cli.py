@@ -41,6 +41,8 @@ ANALYSIS_MODULES = (
     ventures,
 )
 
+COMMAND_MODULES = (*ANALYSIS_MODULES, upkeep, adhoc)
+
 Command = Callable[..., DataFrame]
 
 
@@ -100,11 +102,11 @@ def _value(parameter: inspect.Parameter, given: argparse.Namespace) -> object:
     return dataclasses.replace(parameter.default, **{name: getattr(given, name) for name in names})
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands."""
+def build_parser(modules: Sequence[types.ModuleType] = COMMAND_MODULES) -> argparse.ArgumentParser:
+    """The parser of all commands that the modules define."""
     parser = argparse.ArgumentParser(prog="tallywell", description=__doc__)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for module in (*ANALYSIS_MODULES, upkeep, adhoc):
+    for module in modules:
         for name, command in commands_of(module).items():
             text = inspect.getdoc(command)
             subparser = subparsers.add_parser(name, help=text.splitlines()[0], description=text)
@@ -113,9 +115,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = COMMAND_MODULES
+) -> None:
     """Run one command, print the start of its result and store it if asked to."""
-    given = build_parser().parse_args(argv)
+    given = build_parser(modules).parse_args(argv)
     arguments = {each.name: _value(each, given) for each in _parameters(given.command)}
     result = given.command(build_session(f"tallywell {given.command.__name__}"), **arguments)
     if given.save:
