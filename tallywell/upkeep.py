@@ -1,12 +1,12 @@
 """The recurring jobs in the form that a scheduler calls: paths in, the current table out."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallywell.plans.product import SALES_FUNNEL
 from tallywell.sources import jdbc
-from tallywell.sources.catalog import read_table
+from tallywell.sources.catalog import DATABASE_CONNECTIONS, read_table
 from tallywell.streaming import active_users, app_log, dashboard, experiment_funnels, profiles
 
 
@@ -77,13 +77,16 @@ def extract_from_database(
     output_dir: str,
     *,
     split_on: str | None = None,
-    connections: int = 8,
+    connections: int = DATABASE_CONNECTIONS,
+    properties: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Store the result of a database query, read in parallel ranges of one of its columns.
 
-    Give the user and password as the settings spark.tallywell.jdbc.user and .password.
+    The user and password belong in the connection properties, not in the URL.
     """
     ranges = None
     if split_on is not None:
-        ranges = jdbc.measure_ranges(spark, url, query, split_on, connections)
-    return jdbc.extract_from_database(spark, url, output_dir, query=query, ranges=ranges)
+        ranges = jdbc.measure_ranges(spark, url, query, split_on, connections, properties)
+    return jdbc.extract_from_database(
+        spark, url, output_dir, query=query, ranges=ranges, properties=properties
+    )

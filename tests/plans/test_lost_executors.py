@@ -13,14 +13,7 @@ from tallywell.plans import (
     ventures_sql,
 )
 from tests.support.definitions import assert_matches_sql
-
-
-def lose_executors(spark) -> None:
-    """Forget every shuffle output and cached block, as if their machines had gone."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark._jsc.getPersistentRDDs().values():
-        cached.unpersist(True)
+from tests.support.failures import lose_executors, losses_after_checkpoints
 
 
 @pytest.mark.parametrize(
@@ -34,19 +27,9 @@ def lose_executors(spark) -> None:
         ),
     ],
 )
-def test_recomputed_work_fits_what_was_kept(
-    spark, awkward_dir, as_if_large, monkeypatch, analysis, sql
-):
-    frame = type(spark.range(0))
-    checkpoint = frame.checkpoint
-
-    def checkpoint_then_lose(df):
-        kept = checkpoint(df)
-        lose_executors(spark)
-        return kept
-
-    monkeypatch.setattr(frame, "checkpoint", checkpoint_then_lose)
-    result = analysis(spark, awkward_dir)
+def test_recomputed_work_fits_what_was_kept(spark, awkward_dir, as_if_large, analysis, sql):
+    with losses_after_checkpoints(spark):
+        result = analysis(spark, awkward_dir)
     result.collect()
     lose_executors(spark)
     assert_matches_sql(result, sql, awkward_dir)
