@@ -1,34 +1,26 @@
-"""The operators applied to the whole ``documents`` table, with the settings of production.
+"""The operators applied to the whole corpus tables, with the settings of production.
 
-Bulky outputs are reported by digest, so that two runs can be compared cheaply.
+Texts and tokens are mostly reported by digest, so that two runs can be compared cheaply.
 """
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywell.llm import bpe, exact_dedup, language, packing, pii, sharding, simhash, toxicity
-from tallywell.llm.minhash import as_hex
+from tallywell.llm import (
+    bpe,
+    chat,
+    exact_dedup,
+    language,
+    packing,
+    pii,
+    sharding,
+    simhash,
+    toxicity,
+)
+from tallywell.llm.minhash import MinHash, as_hex
 from tallywell.llm.pii_patterns import PATTERN_KINDS
 from tallywell.llm.tables import in_fold, read_corpus_table
-
-END_OF_DOCUMENT = 0
-
-
-def _tokenizer_file(tokenizer_dir: str | None, name: str) -> Path:
-    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
-def byte_pair_codec(tokenizer_dir: str | None = None) -> bpe.BytePairCodec:
-    """The vocabulary as ranks, from this folder or else from the one in ``TOKENIZER_DIR``."""
-    return bpe.BytePairCodec.from_rank_file(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.tiktoken"))
-
-
-def packing_tokenizer(tokenizer_dir: str | None = None) -> packing.ByteLevelTokenizer:
-    """The same vocabulary as a file of the ``tokenizers`` library."""
-    return packing.ByteLevelTokenizer(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"))
+from tallywell.llm.vocabularies import END_OF_DOCUMENT, byte_pair_codec, packing_tokenizer
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +52,8 @@ def packed_documents(
 ) -> DataFrame:
     """The sequence and offset of every piece of every document, in sequences of 2,048 tokens."""
     tokenizer = packing_tokenizer(tokenizer_dir)
-    return packing.packing_index(_documents(spark, data_dir), tokenizer, END_OF_DOCUMENT)
+    pieces = packing.cut_into_pieces(_documents(spark, data_dir), tokenizer, END_OF_DOCUMENT)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +80,20 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_examples(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each conversation as token ids, with a loss mask over what the assistant says."""
+    template = chat.ChatTemplate(byte_pair_codec(tokenizer_dir))
+    return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"), template)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's MinHash fingerprint of 64 bytes."""
+    fingerprint = MinHash().fingerprint("text").alias("fingerprint")
+    return _documents(spark, data_dir).select("doc_id", fingerprint)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity, learnt from the labels outside a held-out quarter."""
     docs, held_out = _documents(spark, data_dir), in_fold(2, 4)

@@ -1,8 +1,8 @@
 """Language identification by cross-parsing entropy (Ziv and Merhav, 1993).
 
-A text is cut into the longest phrases that occur in a language's reference text, found with that
-text's suffix automaton. A longer reference gives longer phrases, so their number is normalised by
-the bits that it takes to name one. The language with the fewest normalised phrases wins.
+A text is cut into the longest phrases that occur in a specimen of a language, found with the
+specimen's suffix automaton. A longer specimen gives longer phrases, so their number is normalised
+by the bits that it takes to name one. The language with the fewest normalised phrases wins.
 """
 
 from dataclasses import dataclass
@@ -27,7 +27,7 @@ LANE_BYTES = 1024
 # A lead of this many bits makes one language e times as likely as another.
 _TEMPERATURE = 16.0
 
-# A reference prefers texts so short that at least this many fit into it.
+# A specimen prefers texts so short that at least this many fit into it.
 _LEAST_VARIETY = 32
 
 _FOLDED = np.array([b if b > 0x7F or chr(b).isalpha() else ord(" ") for b in range(256)], np.uint8)
@@ -55,12 +55,12 @@ def _in_lanes(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The automaton of each language's reference text."""
+    """The automaton of each language's specimen."""
 
     automata: dict[str, SuffixAutomaton]
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """Bits for each language and text: each phrase is a place in the reference or one byte."""
+        """Bits for each language and text: each phrase is a place in the specimen or one byte."""
         lanes, owner = _in_lanes(_normalised(texts))
         bits = [
             np.bincount(owner, automaton.count_phrases(lanes), len(texts))
@@ -115,7 +115,7 @@ def train_languages(
 ) -> LanguageModel:
     """Learn every value of ``lang`` from a bounded sample of its texts, chosen by their hash.
 
-    A reference joins at most ``texts_per_language`` texts and ends at ``bytes_per_language``; its
+    A specimen joins at most ``texts_per_language`` texts and ends at ``bytes_per_language``; its
     automaton takes up to 36 times that. More than ``max_languages`` raise an error. Rows without
     a language or a letter teach nothing, copies count once, and no other column is read.
     """

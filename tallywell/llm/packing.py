@@ -114,7 +114,10 @@ def cut_into_pieces(
 
 
 def _places(spark: SparkSession, layouts: list[Layout]) -> DataFrame:
-    """For each run of a layout, the ranks of the pieces of its length that go there."""
+    """For each run of a layout, the ranks of the pieces of its length that go there.
+
+    Layouts split only when a length runs out, so the capacity bounds this table at any scale.
+    """
     rows, placed, sequence = [], Counter(), 0
     for layout in layouts:
         offset = 0
@@ -164,11 +167,3 @@ def sequences(packed: DataFrame) -> DataFrame:
         F.aggregate("pieces.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
         F.col("pieces.offset").alias("offsets"),
     )
-
-
-def packing_index(
-    docs: DataFrame, tokenizer: ByteLevelTokenizer, end_id: int, capacity: int = CAPACITY
-) -> DataFrame:
-    """Where each piece of each document goes, with ``ids_crc32`` in place of its bulky ids."""
-    pieces = cut_into_pieces(docs, tokenizer, end_id, capacity)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

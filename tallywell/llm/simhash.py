@@ -126,7 +126,7 @@ def hamming_links(
 
     Each search keeps one link per fingerprint, so a dense cluster never turns into all its pairs.
     The trees are broadcast if their exact size is within the session's threshold. Beyond it each
-    goes by a shuffle to the tasks that probe it, and none passes through the driver.
+    goes by a shuffle to the tasks that probe it, and they are never gathered in one place.
     """
     spark = fingerprints.sparkSession
     ship_library(spark)

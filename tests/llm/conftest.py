@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.llm.bpe import BytePairCodec
-from tallywell.llm.jobs import byte_pair_codec
+from tallywell.llm.vocabularies import byte_pair_codec
 from tests.llm.odd_rows import CLASHING_COLUMNS, ODD_DOCUMENTS
 
 

@@ -41,9 +41,9 @@ def both(request, tokenizer_dir) -> tuple:
 @settings(deadline=None, max_examples=300, derandomize=True)
 @given(texts=st.lists(TRICKY_TEXTS, max_size=4))
 def test_ids_equal_those_of_tiktoken_and_decode_back(both, texts):
-    codec, reference = both
+    codec, library = both
     ids = codec.encode_texts(pa.array(texts, pa.string()))
-    assert ids.to_pylist() == [reference.encode_ordinary(text) for text in texts]
+    assert ids.to_pylist() == [library.encode_ordinary(text) for text in texts]
     assert codec.decode_lists(ids).to_pylist() == texts
 
 

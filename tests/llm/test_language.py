@@ -1,4 +1,4 @@
-"""Cross-parsing against searching the reference text, and languages on unseen rows."""
+"""Cross-parsing against searching the specimen, and languages on unseen rows."""
 
 import numpy as np
 import pandas as pd
@@ -17,20 +17,20 @@ LETTERS = {"front": "abcdefgh", "back": "efghijkl", "greek": "αβγδεζηθ"}
 LABELLED = "lang string, text string"
 
 
-def phrases(text: str, reference: str) -> int:
+def phrases(text: str, specimen: str) -> int:
     count = 0
     while text:
-        longest = max(size for size in range(len(text) + 1) if text[:size] in reference)
+        longest = max(size for size in range(len(text) + 1) if text[:size] in specimen)
         text, count = text[max(longest, 1) :], count + 1
     return count
 
 
 @given(st.text("abc", max_size=60), st.text("abcd", min_size=1, max_size=40))
-def test_phrases_are_the_longest_matches(reference, text):
+def test_phrases_are_the_longest_matches(specimen, text):
     lane = np.array([*text.encode(), PADDING, PADDING], np.uint8)[:, None]
-    automaton = SuffixAutomaton.of(reference.encode())
-    assert automaton.count_phrases(lane).tolist() == [phrases(text, reference)]
-    assert len(automaton.arcs) <= 3 * len(reference)
+    automaton = SuffixAutomaton.of(specimen.encode())
+    assert automaton.count_phrases(lane).tolist() == [phrases(text, specimen)]
+    assert len(automaton.arcs) <= 3 * len(specimen)
 
 
 @pytest.fixture(scope="module")

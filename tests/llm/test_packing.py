@@ -10,6 +10,7 @@ from tokenizers import Tokenizer
 
 from tallywell.llm import jobs, packing
 from tallywell.llm.packing_plan import fit_repeats, length_patterns, plan_sequences
+from tallywell.llm.vocabularies import packing_tokenizer
 from tests.llm.odd_rows import ODD_DOCUMENTS
 from tests.support.plans import largest_task_share, plan_of
 
@@ -54,16 +55,16 @@ def test_patterns_beat_longest_first_where_that_is_known_to_fail():
 
 
 def test_pieces_of_odd_rows_hold_the_ids_of_the_tokenizer(odd_docs, tokenizer_dir):
-    reference = Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
+    library = Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json"))
+    library.encode_special_tokens = True
     expected = Counter()
     for doc_id, text in ODD_DOCUMENTS:
-        ids = np.array([*reference.encode(text or "", add_special_tokens=False).ids, 7], "<u4")
+        ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 7], "<u4")
         ends = range(len(ids), 0, -100)[::-1]
         for piece, (start, end) in enumerate(zip([0, *ends], ends)):
             expected[doc_id, piece, start, end - start, ids[start:end].tobytes()] += 1
 
-    packed = packing.pack(packing.cut_into_pieces(odd_docs, jobs.packing_tokenizer(), 7, 100), 100)
+    packed = packing.pack(packing.cut_into_pieces(odd_docs, packing_tokenizer(), 7, 100), 100)
     rows = packed.collect()
     assert Counter(row[:5] for row in rows) == expected
     joined = {row.sequence_id: row for row in packing.sequences(packed).collect()}
@@ -74,7 +75,7 @@ def test_pieces_of_odd_rows_hold_the_ids_of_the_tokenizer(odd_docs, tokenizer_di
 
 
 def test_each_text_is_tokenised_once(odd_docs):
-    pieces = packing.cut_into_pieces(odd_docs, jobs.packing_tokenizer(), 0)
+    pieces = packing.cut_into_pieces(odd_docs, packing_tokenizer(), 0)
     assert plan_of(pieces).count("ArrowEvalPython") == 1
 
 
@@ -85,7 +86,8 @@ def test_other_columns_are_carried_and_namesakes_replaced(odd_docs):
 
 
 def test_an_empty_table(documents):
-    assert packing.packing_index(documents([]), jobs.packing_tokenizer(), 0).collect() == []
+    pieces = packing.cut_into_pieces(documents([]), packing_tokenizer(), 0)
+    assert packing.sequences(packing.pack(pieces)).collect() == []
 
 
 @pytest.mark.parametrize("length", [None, 0, 11])

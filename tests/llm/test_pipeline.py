@@ -1,5 +1,6 @@
 """The pipeline on a corpus with planted cases, all made up for the tests."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ def corpus_dir(table, tmp_path_factory) -> str:
     return write_corpus(table, tmp_path_factory.mktemp("corpus"), texts | PLANTED, labels)
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path):
+def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path, codec):
     packed = corpus_pipeline.run(spark, corpus_dir, str(tmp_path))
 
     def stage(name: str) -> dict:
@@ -47,7 +48,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path
     assert distinct.keys() == masked.keys() == clean - {1001, 1004}
     assert [n for n in masked if masked[n] != distinct[n]] == [1005]
     assert masked[1005].text.endswith(" [EMAIL]") and masked[1005].n_chars == len(masked[1005].text)
-    assert {row.doc_id for row in packed.collect()} == masked.keys()
+    ids = {row.doc_id: np.frombuffer(row.ids, "<u4") for row in packed.collect()}
+    assert ids.keys() == masked.keys()
+    assert codec.decode_ids(ids[1005][:-1]) == masked[1005].text
 
 
 @pytest.mark.parametrize(
