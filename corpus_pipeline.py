@@ -5,11 +5,15 @@ but the last return the columns of ``docs``, extra ones included. Every stage re
 any length, treats a null text as empty, and turns an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywell.llm import exact_dedup, jobs, packing, pii, simhash, toxicity
+from tallywell.llm import exact_dedup, packing, pii, simhash, toxicity
 from tallywell.llm.tables import read_corpus_table
+from tallywell.llm.vocabularies import END_OF_DOCUMENT, packing_tokenizer
+from tallywell.session import build_session
 from tallywell.workspace import new_run_folder
 
 
@@ -39,8 +43,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row, repeated or not, its place in a sequence of 2,048 tokens."""
-    return packing.packing_index(docs, jobs.packing_tokenizer(), jobs.END_OF_DOCUMENT)
+    """The ids of each piece of each row, repeated or not, placed in sequences of 2,048 tokens."""
+    pieces = packing.cut_into_pieces(docs, packing_tokenizer(), END_OF_DOCUMENT)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids"))).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [
@@ -64,3 +71,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sf_dir", metavar="corpus_dir", help="holds the documents and labels")
+    parser.add_argument("output_dir", help="gets a folder for each stage")
+    run(build_session("corpus pipeline"), **vars(parser.parse_args()))
