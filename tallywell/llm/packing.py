@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from tallywell.llm.packing_plan import Layout, plan_sequences
 from tallywell.llm.rows import boxed, unboxed
-from tallywell.llm.words import WordCache
+from tallywell.llm.words import WordCache, joined
 from tallywell.llm.workers import (
     bytes_and_offsets,
     cut_bytes,
@@ -31,7 +31,8 @@ from tallywell.workspace import materialize
 CAPACITY = 2048
 
 _ID_TYPE = np.dtype("<u4")
-_WORDS_PER_CALL = 256
+_WORDS_PER_RUN = 32
+_RUNS_PER_CALL = 8
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 _PLACE_COLUMNS = ("length", "first_rank", "places", "first_sequence", "first_offset", "copies")
 
@@ -66,7 +67,7 @@ class ByteLevelTokenizer:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         found = []
-        for some in batched(words.to_pylist(), _WORDS_PER_CALL):
+        for some in batched(joined(words, _WORDS_PER_RUN), _RUNS_PER_CALL):
             (encoded,) = self._tokenizer.encode_batch_fast(
                 [some], is_pretokenized=True, add_special_tokens=False
             )

@@ -30,6 +30,17 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return cut_bytes(data, cuts), np.searchsorted(cuts, offsets)
 
 
+def joined(words: pa.Array, at_most: int) -> list[str]:
+    """The words in runs of at most so many, joined only where they would be cut again."""
+    data, offsets = bytes_and_offsets(words)
+    starts, padded = offsets[:-1], np.pad(data, (0, 2))
+    joins = (padded[starts] == ord(" ")) & ~_MAY_START_BLANK[padded[starts + 1]]
+    joins &= np.diff(offsets) > 1
+    joins[::at_most] = False
+    runs = cut_bytes(data, np.append(starts[~joins], len(data)))
+    return runs.cast(pa.large_string()).to_pylist()
+
+
 class WordCache:
     """Encodes texts by asking ``encode`` for the ids of just those words that are new to it.
 

@@ -1,8 +1,11 @@
 """Deliberately awkward documents, all made up for the tests."""
 
 import random
+import sys
 from string import ascii_lowercase
 
+from hypothesis import strategies as st
+
 
 def prose(words: int, seed: int, letters: str = ascii_lowercase) -> str:
     """Random words; the same for the same seed."""
@@ -40,3 +43,9 @@ CLASHING_COLUMNS = (
     *("row", "key", "digest", "_block", "_bits", "_piece", "fingerprint", "root", "pieces"),
     *("part", "rank", "serial", "group", "rows", "score", "shard", "offset", "with.dot"),
 )
+
+BLANKS = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
+TRICKY_TEXTS = st.lists(
+    st.sampled_from([*BLANKS, *"  aet1=é.🌱", "'s", "'ll", " the", "ing"])
+    | st.characters(codec="utf-8")
+).map("".join)

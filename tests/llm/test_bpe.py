@@ -1,6 +1,5 @@
 """The transducer against tiktoken, and streaming decoding against Python's own decoder."""
 
-import sys
 from collections import Counter
 from hashlib import sha256
 from itertools import product
@@ -17,14 +16,9 @@ from tallywell.llm import bpe, jobs
 from tallywell.llm.transducer import Transducer
 from tallywell.llm.utf8 import Utf8Stream
 from tallywell.llm.words import WordCache
-from tests.llm.odd_rows import ODD_DOCUMENTS, prose
+from tests.llm.odd_rows import ODD_DOCUMENTS, TRICKY_TEXTS, prose
 
 BYTES = {bytes((byte,)): byte for byte in range(256)}
-BLANKS = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
-TRICKY_TEXTS = st.lists(
-    st.sampled_from([*BLANKS, *"  aet1=é.🌱", "'s", "'ll", " the", "ing"])
-    | st.characters(codec="utf-8")
-).map("".join)
 
 
 def tiktoken_of(ranks) -> tiktoken.Encoding:

@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 from tallywell.llm import jobs, packing
 from tallywell.llm.packing_plan import fit_repeats, length_patterns, plan_sequences
 from tallywell.llm.vocabularies import packing_tokenizer
-from tests.llm.odd_rows import ODD_DOCUMENTS
+from tests.llm.odd_rows import ODD_DOCUMENTS, TRICKY_TEXTS
 from tests.support.plans import largest_task_share, plan_of
 
 
@@ -54,9 +55,26 @@ def test_patterns_beat_longest_first_where_that_is_known_to_fail():
     assert sum(layout.count for layout in plan_sequences(histogram, 2048)) == 9000
 
 
-def test_pieces_of_odd_rows_hold_the_ids_of_the_tokenizer(odd_docs, tokenizer_dir):
-    library = Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json"))
-    library.encode_special_tokens = True
+@pytest.fixture(scope="module")
+def library(tokenizer_dir) -> Tokenizer:
+    plain = Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json"))
+    plain.encode_special_tokens = True
+    return plain
+
+
+@pytest.fixture(scope="module")
+def tokenizer() -> packing.ByteLevelTokenizer:
+    return packing_tokenizer()
+
+
+@settings(deadline=None, max_examples=300, derandomize=True)
+@given(texts=st.lists(TRICKY_TEXTS, max_size=6))
+def test_word_by_word_gives_the_ids_of_whole_texts(library, tokenizer, texts):
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert tokenizer.encode_texts(pa.array(texts, pa.string())).to_pylist() == expected
+
+
+def test_pieces_of_odd_rows_hold_the_ids_of_the_tokenizer(odd_docs, library):
     expected = Counter()
     for doc_id, text in ODD_DOCUMENTS:
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 7], "<u4")
