@@ -58,7 +58,8 @@ class BKForest:
     def within(self, probes: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The positions of all probes and nodes at most ``radius`` apart, in bounded batches."""
         children = np.argsort(self.edges)
-        edges = self.edges[children]
+        slots = len(children) * _DISTANCES + 1
+        edges_below = np.cumsum(np.bincount(self.edges - _NO_EDGE, minlength=slots), dtype=np.int32)
         frontiers = [self._entries(probes)]
         while frontiers:
             probe, node = frontiers.pop()
@@ -69,8 +70,8 @@ class BKForest:
             yield probe[distance <= radius], node[distance <= radius]
             nearest = node * _DISTANCES + np.maximum(distance - radius, 0)
             farthest = node * _DISTANCES + np.minimum(distance + radius, _DISTANCES - 1)
-            first = np.searchsorted(edges, nearest)
-            followed = np.searchsorted(edges, farthest, "right") - first
+            first = edges_below[nearest]
+            followed = edges_below[farthest + 1] - first
             if followed.any():
                 below = children[np.repeat(first, followed) + places_in_runs(followed)]
                 frontiers.append((np.repeat(probe, followed), below))
