@@ -33,6 +33,7 @@ _TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra|name is)\.? "
 _CUE = regex.compile(rf"[0-9@]|[\[(]at[\])]|{_TITLE}")
 _CUED_WORDS = (
     r"\S++(?: [\[(](?:at|dot)[\])] \S++)++"
+    r"|[A-Z]{2}[0-9]{2} [A-Z]{4}(?= [0-9])"
     r"|(?=\S*?(?:[0-9@]|[\[(]at[\])]))\S++"
     rf"|{_TITLE}\p{{Lu}}\S*+(?: \p{{Lu}}\S*+){{0,2}}"
 )
@@ -42,7 +43,7 @@ _WORD = regex.compile(r"\p{L}+")
 
 _CONTEXT = 24
 _TOKENS_AT_ONCE = 1024
-_DEFAULT_EXAMPLES = 2000
+_DEFAULT_EXAMPLES = 2500
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -51,9 +52,10 @@ def _classes(text: str) -> str:
 
 
 def _shapes(token: str) -> tuple[str, str]:
-    """A token's fine shape, which tells the length of a number, and its coarse one."""
+    """A token's fine shape, which tells a number's length and marks a year, and its coarse one."""
     if token.isdigit():
-        return "9" * min(len(token), 20), "9"
+        is_year = len(token) == 4 and "1900" <= token < "2100"
+        return "9" * min(len(token), 20) + "y" * is_year, "9"
     if token.isalpha():
         return (token if token in ("at", "dot") else "A" if token[0].isupper() else "a"), "a"
     return (f"x{min(len(token) // 8, 4)}", "a") if token.isalnum() else (token, token)
@@ -68,9 +70,13 @@ def _is_address(text: str) -> bool:
 
 
 def _span_features(text: str, fine: str, coarse: str) -> list[str]:
-    digits = fine.count("9")
+    digits, years, fine = min(fine.count("9"), 25), fine.count("y"), fine.replace("y", "")
     symbols = "".join(sorted(set(coarse)))
     features = [f"fine {fine}", f"coarse {coarse}", f"symbols {symbols}", f"{digits} in {symbols}"]
+    if years > 1:
+        features += ["years"] * years
+    if "x" in fine:
+        features.append(f"prefix {text[:4]}")
     if text.startswith("0"):
         features.append(f"leading zero {fine}")
     if digits >= 12 and is_card_number(text):
@@ -108,6 +114,7 @@ def _candidates(text: str, tokens: Sequence[tuple[int, int]]) -> Candidates:
                     f"after {after[last]}",
                     f"word {word}",
                     f"word {word} {shapes[first][0]}",
+                    f"word {word} {shapes[last][0][0]} {edge[-1:]}",
                     *_span_features(text[start:end], fine, coarse),
                 ]
     return candidates

@@ -2,7 +2,8 @@
 
 Every value is drawn at random, so no real person's data is needed or stored. In a format, ``#``
 stands for a digit, ``?`` for a small letter, ``^`` for a capital, ``~`` for a hexadecimal digit and
-``*`` for any letter or digit; ``{word}``, ``{name}`` and ``{byte}`` stand for what they say.
+``*`` for any letter or digit. ``{word}``, ``{name}``, ``{byte}`` and ``{numbers}``, a table row,
+stand for what they say.
 """
 
 import random
@@ -68,6 +69,7 @@ _KINDS = {
             "*" * 12 + "#" + "*" * 11,
             "??_#" + "*" * 24,
             "^?#****#**",
+            "?#" + "*" * 16,
         ),
     ),
     "person": (
@@ -76,6 +78,9 @@ _KINDS = {
     ),
 }
 
+# Formats of access keys whose well-known prefix gives them away without any introduction.
+_PREFIXED_KEYS = ("AKIA^#^^^^^#^^^^^^#^", "ghp_#" + "*" * 35)
+
 # Formats that resemble personal data but are none: amounts, dates, versions, references and hashes.
 _HARMLESS = (
     *("#", "##", "###", "####", "######", "########", "#.#", "#.#.", "##.##", "#.##########"),
@@ -85,6 +90,8 @@ _HARMLESS = (
     *("ISBN 978-#-###-#####-#", "p. ###", "[##]", "(20##)", "@{word}", "^^^-####", "# + ## = ##"),
     *("commit " + "~" * 40, "md5 " + "~" * 32, "{word}_##.???", "{word} = ##", "token = ##"),
     *("https://{word}.???/{word}/####", "Dr. {word}", "{word} [at] {word}", "###x###", "##th"),
+    *("{numbers}", "{numbers}", "{numbers}", "19## 20## 20## 20##", "+#", "+# ## ##", "+##.#%"),
+    *("id " + "~" * 8, "{word} " + "~" * 20, "(#)", "(###) {word}"),
 )
 
 _CHARACTERS = {
@@ -104,6 +111,9 @@ def _drawn(form: str, rng: random.Random) -> str:
             return rng.choice(_CHARACTERS[match[0]])
         if match[0] == "{byte}":
             return str(rng.randrange(256))
+        if match[0] == "{numbers}":
+            limit = 10 ** rng.choice((1, 2, 3, 5, 6))
+            return " ".join(str(rng.randrange(limit)) for _ in range(rng.randint(3, 18)))
         word = "".join(rng.choices(ascii_lowercase, k=rng.randint(2, 12)))
         return word.capitalize() if match[0] == "{name}" else word
 
@@ -113,11 +123,13 @@ def _drawn(form: str, rng: random.Random) -> str:
 def _sentence(rng: random.Random) -> tuple[str, list[Span]]:
     text, spans = _drawn(rng.choice(("", "{name} ", "{name} {word} ", "{word}, ")), rng), []
     for _ in range(rng.choice((1, 1, 2))):
-        if rng.random() < 0.4:
+        if rng.random() < 0.5:
             text += _drawn(rng.choice(_HARMLESS), rng)
         else:
             (kind,) = rng.choices(list(_KINDS), [len(forms) + 1 for _, forms in _KINDS.values()])
             lead, value = (_drawn(rng.choice(forms), rng) for forms in _KINDS[kind])
+            if kind == "secret" and rng.random() < 0.3:
+                lead, value = "", _drawn(rng.choice(_PREFIXED_KEYS), rng)
             text += lead + value
             spans.append(Span(kind, len(text) - len(value), len(text)))
         text += rng.choice(_ENDINGS) + " "

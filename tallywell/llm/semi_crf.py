@@ -41,6 +41,13 @@ class _Lattice:
         scores[self.ends - self.starts > 1, OUTSIDE] = -np.inf
         return scores
 
+    def per_feature(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The features in use, each with the summed counts of the candidates that have it."""
+        used, number = np.unique(self.features, return_inverse=True)
+        sums = np.zeros((len(used), counts.shape[1]))
+        np.add.at(sums, number, np.repeat(counts, self.feature_counts, axis=0))
+        return used, sums
+
 
 @dataclass(frozen=True)
 class SemiMarkovCRF:
@@ -96,15 +103,16 @@ class SemiMarkovCRF:
         examples: Sequence[tuple[Candidates, list[Segment]]],
         labels: int,
         epochs: int = 3,
-        rate: float = 0.2,
+        rate: float = 0.5,
     ) -> "SemiMarkovCRF":
-        """Maximise the likelihood of the examples' labellings by stochastic gradient ascent."""
+        """Maximise the likelihood of the examples' labellings by AdaGrad, one at a time."""
         names = {name for candidates, _ in examples for own in candidates.values() for name in own}
         feature_ids = {name: number for number, name in enumerate(sorted(names), _UNKNOWN + 1)}
         weights, transitions = np.zeros((len(names) + 1, labels)), np.zeros((labels, labels))
         model = cls(feature_ids, weights, transitions)
         lattices = [(_Lattice(candidates, feature_ids), truth) for candidates, truth in examples]
-        for epoch in range(1, epochs + 1):
+        weight_squares, transition_squares = (np.full_like(w, 0.01) for w in (weights, transitions))
+        for _ in range(epochs):
             for lattice, truth in lattices:
                 segments, steps = model._expected_counts(lattice)
                 previous = OUTSIDE
@@ -112,7 +120,9 @@ class SemiMarkovCRF:
                     segments[lattice.spans.index((start, end)), label] -= 1
                     steps[previous, label] -= 1
                     previous = label
-                excess = np.repeat(segments, lattice.feature_counts, axis=0)
-                np.subtract.at(weights, lattice.features, rate / epoch * excess)
-                transitions -= rate / epoch * steps
+                used, excess = lattice.per_feature(segments)
+                weight_squares[used] += excess**2
+                transition_squares += steps**2
+                weights[used] -= rate * excess / np.sqrt(weight_squares[used])
+                transitions -= rate * steps / np.sqrt(transition_squares)
         return model
