@@ -8,14 +8,14 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate, pairwise
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.functions.dates import seconds_between, time_slot
+from tallywell.functions.dates import seconds_between
 from tallywell.functions.numeric import as_double, ratio
 from tallywell.operators.distinct import count_bitmaps, id_bitmaps
 from tallywell.operators.horizons import acted_within_horizon
-from tallywell.operators.joins import hot_keys, with_scalars
+from tallywell.operators.joins import hot_keys, salt, with_scalars
 from tallywell.operators.reshape import aliased, ensure_groups
 from tallywell.workspace import materialize
 
@@ -83,54 +83,34 @@ def funnel(events: DataFrame, steps: Sequence[str], by: Sequence[str] = ()) -> D
     return _count_flags(users, steps, by).drop("participants", "entered")
 
 
-def _runs_per_stretch(moves: DataFrame, steps: Sequence[str]) -> DataFrame:
-    """For each stretch of a walker's time, the steps that it lets them take.
-
-    ``runs[k]`` lists when they reach the following steps if they enter with k steps done.
-    """
-    stretch = ["walker", "stretch"]
-    together, numbers = Window.partitionBy(stretch), range(len(steps))
-    runs = [[f"run_{done}_{step}" for step in numbers[done:]] for done in numbers]
-    for taken in numbers:
-        reached = {}
-        for run, step in zip(runs, steps[taken:]):
-            is_next = F.col("event_type") == step
-            if taken:
-                is_next &= F.col("ts") > F.col(run[taken - 1])
-            reached[run[taken]] = F.min(F.when(is_next, F.col("ts"))).over(together)
-        moves = moves.withColumns(reached)
-    listed = F.array(*(F.array_compact(F.array(*map(F.min, run))) for run in runs))
-    return moves.groupBy(stretch).agg(listed.alias("runs"))
-
-
 def ordered_funnel(events: DataFrame, steps: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """A funnel in which each step is reached by its first event strictly after the step before.
 
-    ``mean_seconds`` is the mean time that this takes. The log is read twice, however many steps
-    there are: once to find the busiest users, whose time is then cut into minutes that are worked
-    out side by side and chained. Any other user's time is a single stretch.
+    ``mean_seconds`` is the mean time that this takes. Each step is one join and one minimum, so no
+    user's events are ever gathered or sorted in one place. The log itself is read only once.
     """
     walker = F.struct("user_id", *by) if by else F.col("user_id")
     moves = events.where(is_step(steps)).select(walker.alias("walker"), "event_type", "ts")
-    is_hot = F.xxhash64("walker").isin(*hot_keys(moves, ["walker"]))
-    stretch = F.when(is_hot, time_slot("ts", 60)).otherwise(0)
-    stretches = _runs_per_stretch(moves.distinct().withColumn("stretch", stretch), steps)
-
-    def carried_on(done: Column, following: Column) -> Column:
-        return F.coalesce(F.concat(done, F.get(following["runs"], F.size(done))), done)
-
-    in_order = F.sort_array(F.collect_list(F.struct("stretch", "runs")))
-    nothing = F.array().cast(stretches.schema["runs"].dataType.elementType)
-    chained = F.aggregate(in_order, nothing, carried_on)
-    progress = stretches.groupBy("walker").agg(chained.alias("at"))
-    times = [F.get("at", index) for index in range(len(steps))]
+    moves = materialize(moves)
+    hot = hot_keys(moves, ["walker"])
+    times = [f"reached_{index}" for index in range(len(steps))]
+
+    def attempts(step: str) -> DataFrame:
+        return moves.where(F.col("event_type") == step).drop("event_type")
+
+    progress = attempts(steps[0]).groupBy("walker").agg(F.min("ts").alias(times[0]))
+    for step, (earlier, later) in zip(steps[1:], pairwise(times)):
+        candidates, walkers, keys = salt(attempts(step), progress, ["walker"], hot)
+        first_after = F.min(F.when(F.col("ts") > F.col(earlier), F.col("ts"))).alias(later)
+        joined = walkers.join(candidates, keys, "left")
+        progress = joined.groupBy(*progress.columns).agg(first_after)
+
     waits = [F.avg(as_double(seconds_between(*pair))) for pair in pairwise(times)]
-    started = progress.where(F.size("at") > 0) if by else progress
     return _count_steps(
-        started.select(*(F.col("walker")[key].alias(key) for key in by), "at"),
+        progress.select(*(F.col("walker")[key].alias(key) for key in by), *times),
         steps,
         by,
-        reached=[F.lit(True), *(time.isNotNull() for time in times)],
+        reached=[F.lit(True), *(F.col(time).isNotNull() for time in times)],
         mean_seconds=[as_double(F.lit(None)), *waits],
     ).drop("participants", "entered")
 

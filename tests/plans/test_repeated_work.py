@@ -8,10 +8,9 @@ from tests.support.plans import plan_of
 
 
 def test_the_strict_funnel_scans_once_for_all_steps_and_splits_the_hot_user(spark, sample_dir):
-    funnel = product.funnel_ordered(spark, sample_dir)
-    assert plan_of(funnel).count("FileScan") == 1
-    assert re.search(r"hashpartitioning\(walker#\w+, stretch#", plan_of(funnel))
-    assert re.search(r"CASE WHEN \(xxhash64\(walker.* AS stretch#", plan_of(funnel, "formatted"))
+    plan = plan_of(product.funnel_ordered(spark, sample_dir))
+    assert "FileScan" not in plan
+    assert re.search(r"Join \[walker#\w+, _piece#", plan)
 
 
 def test_event_frequency_takes_groups_and_total_from_one_pass(spark, sample_dir):
