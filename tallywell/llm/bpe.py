@@ -6,7 +6,7 @@ the empty text. Texts may be of any length. The names of special tokens are ordi
 """
 
 import base64
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import cached_property
 from pathlib import Path
 
@@ -15,6 +15,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.normalizers import Replace
 
 from tallywell.llm.transducer import Transducer
 from tallywell.llm.utf8 import Utf8Stream
@@ -26,9 +28,26 @@ SPLIT_PATTERN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+_LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
 _IDS_PER_BLOCK = 1 << 14
 
 
+def _splitter(texts: list[str]) -> Callable[[str], list[str]]:
+    """A function that gives the matches of ``SPLIT_PATTERN`` in any of these texts.
+
+    ``regex`` follows a later Unicode version than the tokenizer libraries do. To them its newest
+    letters and digits are unassigned, so a symbol stands in for those while matching.
+    """
+    others = Replace(Regex(_LETTER_OR_DIGIT), "").normalize_str("".join(set("".join(texts))))
+    stand_ins = str.maketrans(dict.fromkeys(regex.findall(_LETTER_OR_DIGIT, others), "?"))
+
+    def split(text: str) -> list[str]:
+        matches = SPLIT_PATTERN.finditer(text.translate(stand_ins))
+        return [text[match.start() : match.end()] for match in matches]
+
+    return split if stand_ins else SPLIT_PATTERN.findall
+
+
 class BytePairCodec:
     """A vocabulary in which the rank of a token is both its id and the priority of its merge."""
 
@@ -61,9 +80,10 @@ class BytePairCodec:
         return WordCache(self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        split, rank_of, transduce = SPLIT_PATTERN.findall, self.ranks.get, self._transducer.run
+        listed = words.to_pylist()
+        split, rank_of, transduce = _splitter(listed), self.ranks.get, self._transducer.run
         ids, offsets = [], [0]
-        for word in words.to_pylist():
+        for word in listed:
             for piece in map(str.encode, split(word)):
                 # A match that is a token is that token, even if no chain of merges leads to it.
                 if (whole := rank_of(piece)) is None:

@@ -2,7 +2,7 @@
 
 from collections import Counter
 from hashlib import sha256
-from itertools import product
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,17 @@ def test_ids_equal_those_of_tiktoken_and_decode_back(both, texts):
     assert codec.decode_lists(ids).to_pylist() == texts
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    # Each of these merges shows whether a character went with the letter, digit or symbol before.
+    pairs = [bytes((first, second)) for first in b"a1!" for second in range(256)]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    in_use = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000)]
+    texts = ["".join(f"a{c}1{c}!{c}" for c in map(chr, some)) for some in batched(in_use, 64)]
+    ids = bpe.BytePairCodec(ranks).encode_texts(pa.array(texts)).to_pylist()
+    expected = map(tiktoken_of(ranks).encode_ordinary, texts)
+    assert [text[1] for text, own, right in zip(texts, ids, expected) if own != right] == []
+
+
 @settings(deadline=None, max_examples=100, derandomize=True)
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=15))
 def test_any_ranks_even_those_that_no_training_gives(tokens):
