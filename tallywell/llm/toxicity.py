@@ -2,10 +2,14 @@
 
 A text is the mean of the vectors of all character n-grams of its words, so an unseen misspelling
 shares most of its vectors with the word that it stands for. The vectors and the softmax are trained
-together in NumPy. Only the n-grams most tied to the label get a vector; the others count as zero.
-That keeps a few hundred labels from being learnt by heart, and a training row small.
+together in NumPy.
+
+The n-grams most tied to the label have a vector each. All others that clearly mark toxic texts,
+however many, share further vectors by their hash, so a training row stays small. The rest count as
+zero, which keeps a few hundred labels from being learnt by heart.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
@@ -31,6 +35,9 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _WINDOW = 1 << 16
 _BAG_FIELDS = ("entry", "share")
 
+# A subword marks toxic texts if it is this many times as common in them as in clean ones.
+_MARKING_RATIO = 10
+
 _EPOCHS = 300
 _LEARNING_RATE = 0.05
 _WEIGHT_DECAY = 1.0
@@ -90,15 +97,20 @@ class Bags:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hash buckets of the subwords that have a vector."""
+    """The hash buckets of the subwords that have a vector, and the entry of that vector."""
 
     buckets: np.ndarray
+    entries: np.ndarray
+
+    @cached_property
+    def size(self) -> int:
+        """The number of vectors."""
+        return int(self.entries.max(initial=-1)) + 1
 
     @cached_property
     def _entry_of_bucket(self) -> np.ndarray:
-        size = len(self.buckets)
-        entries = np.full(1 << _BUCKET_BITS, size, np.min_scalar_type(size))
-        entries[self.buckets] = np.arange(size)
+        entries = np.full(1 << _BUCKET_BITS, self.size, np.min_scalar_type(self.size))
+        entries[self.buckets] = self.entries
         return entries
 
     def bags(self, texts: pa.Array) -> Bags:
@@ -107,7 +119,7 @@ class Vocabulary:
         for owner, bucket in _subwords(texts):
             totals += np.diff(np.searchsorted(owner, np.arange(len(texts) + 1)))
             entry = self._entry_of_bucket[bucket]
-            known = np.flatnonzero(entry < len(self.buckets))
+            known = np.flatnonzero(entry < self.size)
             hits.append((owner[known] << 32) + entry[known])
         pairs, counts = np.unique(np.concatenate(hits), return_counts=True)
         text, entry = np.divmod(pairs, 1 << 32)
@@ -152,7 +164,7 @@ def fit(
     vocabulary: Vocabulary, bags: Bags, toxic: np.ndarray, dimensions: int = DIMENSIONS
 ) -> ToxicityModel:
     """Minimise cross-entropy over embeddings and softmax at once, by Adam on all rows."""
-    rows, entries = bags.texts, len(vocabulary.buckets)
+    rows, entries = bags.texts, vocabulary.size
     # One imaginary row that is a tenth toxic gives even a model without labels a finite bias.
     bias = np.log([rows - toxic.sum() + 0.9, toxic.sum() + 0.1])
     embeddings = np.zeros((entries, dimensions))
@@ -193,11 +205,26 @@ def _subword_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
 
 
+def _marks_toxic_texts(rows: int, toxic_rows: int) -> Column:
+    """Whether a bucket leans to toxic texts strongly, and more than any would by chance.
+
+    By Chernoff's bound, chance gives a log-likelihood ratio of x at most once in e**x buckets.
+    """
+    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
+
+    def surprise(seen: Column, of_label: int) -> Column:
+        return F.when(seen > 0, seen * F.ln(seen * rows / (F.col("texts") * of_label))).otherwise(0)
+
+    evidence = surprise(toxic, toxic_rows) + surprise(clean, rows - toxic_rows)
+    leans = toxic * (rows - toxic_rows) >= clean * toxic_rows * _MARKING_RATIO
+    return leans & (evidence > math.log(1 << _BUCKET_BITS))
+
+
 def _choose_vocabulary(examples: DataFrame, size: int) -> Vocabulary:
-    """The subwords whose presence says most about the label, by chi-squared."""
+    """An entry each for the ``size`` best subwords by chi-squared, and as many for the sharers."""
     ship_library(examples.sparkSession)
     rows, toxic_rows = single_row(examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)))
-    counts = (
+    counts = materialize(
         examples.mapInArrow(_subword_sets, "bucket long, clean int, toxic int")
         .groupBy("bucket")
         .agg(F.sum(F.col("clean") + F.col("toxic")).alias("texts"), F.sum("toxic").alias("toxic"))
@@ -205,7 +232,12 @@ def _choose_vocabulary(examples: DataFrame, size: int) -> Vocabulary:
     excess = (F.col("toxic") * rows - F.col("texts") * toxic_rows).cast("double")
     strength = F.try_divide(excess * excess, F.col("texts") * (rows - F.col("texts")))
     best = counts.where(strength > 0).orderBy(strength.desc(), "bucket").limit(size)
-    return Vocabulary(np.array([row.bucket for row in best.collect()], np.int64))
+    marking = counts.where(_marks_toxic_texts(rows, toxic_rows))
+    own, sharing = (some.select("bucket").toArrow()[0].to_numpy() for some in (best, marking))
+    sharing = np.setdiff1d(sharing, own)
+    _, shared_entries = np.unique(sharing % size, return_inverse=True)
+    entries = np.concatenate((np.arange(len(own)), len(own) + shared_entries))
+    return Vocabulary(np.concatenate((own, sharing)), entries)
 
 
 def train_toxicity(
@@ -217,7 +249,7 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_rows`` documents with a ``toxic`` label.
 
-    They are chosen by a hash of their id. Texts stay on the executors; the fit receives at most
+    They are chosen by a hash of their id. Texts stay on the executors; the fit receives at most twice
     ``vocabulary_size`` shares of each. A null id or label teaches nothing. A repeated id counts
     once, with its greatest text, and as toxic if any of its labels is positive. With no labels, or
     all alike, every text gets the same score: about their share of toxic ones, or 0.1.

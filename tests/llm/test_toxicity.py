@@ -39,6 +39,16 @@ def test_unseen_misspellings_are_caught(documents, model):
     assert max(scores(documents, model, [prose(30, seed) for seed in range(900, 950)])) < THRESHOLD
 
 
+def test_insults_are_learnt_however_many_there_are(documents, table):
+    insults = [prose(3, seed).replace(" ", "") for seed in range(10_000, 10_040)]
+    labels = [(n, int(n % 4 == 0)) for n in range(3200)]
+    rows = [(n, rude(insults[n // 4 % 40], n) if toxic else prose(30, n)) for n, toxic in labels]
+    model = train_toxicity(documents(rows), table(LABELS, labels), vocabulary_size=64)
+    unseen = [rude(insult, seed) for seed, insult in enumerate(insults, 5000)]
+    assert min(scores(documents, model, unseen)) > THRESHOLD
+    assert max(scores(documents, model, [prose(30, n) for n in range(5000, 5100)])) < THRESHOLD
+
+
 def test_the_end_of_a_long_text_counts(documents, model):
     clean, toxic = scores(documents, model, [LONG_TEXT, LONG_TEXT + " grumbuckle" * 2000])
     assert clean < THRESHOLD < toxic
