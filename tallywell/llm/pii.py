@@ -1,9 +1,10 @@
 """Finding and masking personal data with a semi-Markov conditional random field.
 
 Candidates are the segments of up to ``MAX_TOKENS`` tokens within a stretch of words that hold a
-digit or an at sign, or that follow a title. The field scores each by features of its whole span,
-such as its shape, checksum and neighbours, and chooses boundaries and kinds together. What strict
-patterns find (``pii_patterns``) always stays; the field adds what they miss, under its own kinds.
+digit or an at sign, follow a title, or name a street beside a number. The field scores each by
+features of its whole span, such as its shape, checksum and neighbours, and chooses boundaries and
+kinds together. What strict patterns find (``pii_patterns``) always stays; the field adds what they
+miss, under its own kinds.
 
 All of this works row by row: nothing is shuffled, repeated rows are treated alike, and an empty
 table stays empty. A null or empty text has no spans. Time is linear in the length of a text.
@@ -30,10 +31,22 @@ MAX_TOKENS = 16
 
 # What introduces a name: titles in English, German, French and Spanish.
 _TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra|name is)\.? "
+# Words for a street, in each of those languages, and words that introduce a date of birth.
+_ENGLISH_STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd)"
+_GERMAN_STREET = r"\p{Lu}\p{Ll}+(?:straße|strasse|gasse|weg|platz|allee)"
+_FRENCH_STREET = "(?:rue|avenue|boulevard|impasse)"
+_SPANISH_STREET = "(?:Calle|Avenida|Paseo|Plaza)"
+_BIRTH_WORDS = {"born", "birth", "birthday", "dob", "geboren", "naissance", "nacimiento"}
+
+_STREET = regex.compile(f"{_ENGLISH_STREET}|{_GERMAN_STREET}|{_FRENCH_STREET}|{_SPANISH_STREET}")
+_STREET_NAME = r"(?: \p{Ll}{2,3}){0,2}(?: \p{Lu}\S*+){1,3}"
 _CUE = regex.compile(rf"[0-9@]|[\[(]at[\])]|{_TITLE}")
 _CUED_WORDS = (
     r"\S++(?: [\[(](?:at|dot)[\])] \S++)++"
     r"|[A-Z]{2}[0-9]{2} [A-Z]{4}(?= [0-9])"
+    rf"|[0-9]++[A-Za-z]?(?: \p{{Lu}}\p{{L}}*+){{1,3}} {_ENGLISH_STREET}\b\S*+"
+    rf"|[0-9]++,? {_FRENCH_STREET}{_STREET_NAME}"
+    rf"|(?:{_GERMAN_STREET}|{_SPANISH_STREET}{_STREET_NAME})(?= [0-9])"
     r"|(?=\S*?(?:[0-9@]|[\[(]at[\])]))\S++"
     rf"|{_TITLE}\p{{Lu}}\S*+(?: \p{{Lu}}\S*+){{0,2}}"
 )
@@ -43,7 +56,7 @@ _WORD = regex.compile(r"\p{L}+")
 
 _CONTEXT = 24
 _TOKENS_AT_ONCE = 1024
-_DEFAULT_EXAMPLES = 2500
+_DEFAULT_EXAMPLES = 3000
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -56,6 +69,8 @@ def _shapes(token: str) -> tuple[str, str]:
     if token.isdigit():
         is_year = len(token) == 4 and "1900" <= token < "2100"
         return "9" * min(len(token), 20) + "y" * is_year, "9"
+    if _STREET.fullmatch(token):
+        return "S", "S"
     if token.isalpha():
         return (token if token in ("at", "dot") else "A" if token[0].isupper() else "a"), "a"
     return (f"x{min(len(token) // 8, 4)}", "a") if token.isalnum() else (token, token)
@@ -69,16 +84,20 @@ def _is_address(text: str) -> bool:
     return True
 
 
-def _span_features(text: str, fine: str, coarse: str) -> list[str]:
+def _span_features(text: str, fine: str, coarse: str, word_before: str) -> list[str]:
     digits, years, fine = min(fine.count("9"), 25), fine.count("y"), fine.replace("y", "")
     symbols = "".join(sorted(set(coarse)))
     features = [f"fine {fine}", f"coarse {coarse}", f"symbols {symbols}", f"{digits} in {symbols}"]
     if years > 1:
         features += ["years"] * years
+    if word_before == "born":
+        features.append(f"born {coarse}")
     if "x" in fine:
         features.append(f"prefix {text[:4]}")
     if text.startswith("0"):
         features.append(f"leading zero {fine}")
+    if text.startswith(("+", "(")) and 9 <= digits <= 15:
+        features.append("dialling code")
     if digits >= 12 and is_card_number(text):
         features.append("checksum")
     if (coarse == "9.9.9.9" or coarse.count(":") > 2) and _is_address(text):
@@ -89,12 +108,17 @@ def _span_features(text: str, fine: str, coarse: str) -> list[str]:
     return features
 
 
+def _word_before(text: str, start: int) -> str:
+    """The nearest word in lower case, or "born" if either of the last two speaks of a birth."""
+    words = [word.lower() for word in _WORD.findall(text, max(start - _CONTEXT, 0), start)] or [""]
+    return words[-1] if _BIRTH_WORDS.isdisjoint(words[-2:]) else "born"
+
+
 def _candidates(text: str, tokens: Sequence[tuple[int, int]]) -> Candidates:
     """Every single token, and each short run that starts like a value and ends in a word."""
     before, after, shapes = [], [], []
     for start, end in tokens:
-        words = _WORD.findall(text, max(start - _CONTEXT, 0), start) or [""]
-        before.append((_classes(text[max(start - 2, 0) : start]), words[-1].lower()))
+        before.append((_classes(text[max(start - 2, 0) : start]), _word_before(text, start)))
         following = text[end : end + 2]
         after.append(_classes(following) + "^" * following[1:].isupper())
         shapes.append(_shapes(text[start:end]))
@@ -115,7 +139,7 @@ def _candidates(text: str, tokens: Sequence[tuple[int, int]]) -> Candidates:
                     f"word {word}",
                     f"word {word} {shapes[first][0]}",
                     f"word {word} {shapes[last][0][0]} {edge[-1:]}",
-                    *_span_features(text[start:end], fine, coarse),
+                    *_span_features(text[start:end], fine, coarse, word),
                 ]
     return candidates
 
@@ -205,7 +229,7 @@ class PiiModel:
 
 @cache
 def default_model() -> PiiModel:
-    """A model of accounts, hosts, mailboxes, persons, secrets, SSNs and telephones.
+    """A model of names, birth dates, addresses, contacts, hosts, accounts, SSNs and secrets.
 
     It is trained on generated sentences when first asked for, which takes a few seconds.
     """

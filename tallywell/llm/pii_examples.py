@@ -48,7 +48,7 @@ _KINDS = {
         ),
     ),
     "telephone": (
-        ("", "", "", "tel. ", "phone: ", "call "),
+        ("", "", "", "tel. ", "phone: ", "call ", "on ", "at "),
         (
             "+# (###) ###-####",
             "+## ## #### ####",
@@ -76,6 +76,24 @@ _KINDS = {
         ("Mr. ", "Mrs. ", "Ms ", "Dr. ", "Prof. ", "Herr ", "Frau ", "Mme ", "Sra. ", "name is "),
         ("{name}", "{name} {name}", "{name} {name}-{name}", "{name} {name} {name}"),
     ),
+    "address": (
+        ("", "", "", "at ", "address: "),
+        (
+            "{byte} {name} Street",
+            "{byte} {name} {name} Road",
+            "#### {name} Avenue",
+            "{byte}^ {name} Lane",
+            "{name}straße {byte}",
+            "{byte} rue ?? {name}",
+            "{byte}, avenue {name} {name}",
+            "Calle {name} {byte}",
+            "Avenida ?? ?? {name}, {byte}",
+        ),
+    ),
+    "birthdate": (
+        ("born ", "born on ", "DOB: ", "date of birth: ", "geboren am "),
+        ("19##-0#-##", "20##-0#-##", "0#/##/19##", "##/##/20##", "##.##.19##"),
+    ),
 }
 
 # Formats of access keys whose well-known prefix gives them away without any introduction.
@@ -92,6 +110,7 @@ _HARMLESS = (
     *("https://{word}.???/{word}/####", "Dr. {word}", "{word} [at] {word}", "###x###", "##th"),
     *("{numbers}", "{numbers}", "{numbers}", "19## 20## 20## 20##", "+#", "+# ## ##", "+##.#%"),
     *("id " + "~" * 8, "{word} " + "~" * 20, "(#)", "(###) {word}"),
+    *("born in 19##", "born ## {word}", "19##-0#-##", "0#/##/19##", "on 20##-0#-##"),
 )
 
 _CHARACTERS = {
@@ -122,7 +141,7 @@ def _drawn(form: str, rng: random.Random) -> str:
 
 def _sentence(rng: random.Random) -> tuple[str, list[Span]]:
     text, spans = _drawn(rng.choice(("", "{name} ", "{name} {word} ", "{word}, ")), rng), []
-    for _ in range(rng.choice((1, 1, 2))):
+    for _ in range(rng.choice((1, 1, 2, 3))):
         if rng.random() < 0.5:
             text += _drawn(rng.choice(_HARMLESS), rng)
         else:
