@@ -6,7 +6,7 @@ the empty text. Texts may be of any length. The names of special tokens are ordi
 """
 
 import base64
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 from pathlib import Path
 
@@ -20,7 +20,7 @@ from tokenizers.normalizers import Replace
 
 from tallywell.llm.transducer import Transducer
 from tallywell.llm.utf8 import Utf8Stream
-from tallywell.llm.words import WordCache
+from tallywell.llm.words import WordCache, ids_by_word, joined
 from tallywell.llm.workers import map_texts, ship_library
 
 # The split pattern of the rank files. No token reaches across two matches.
@@ -29,6 +29,7 @@ SPLIT_PATTERN = regex.compile(
 )
 
 _LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+_WORDS_PER_RUN = 256
 _IDS_PER_BLOCK = 1 << 14
 
 
@@ -49,16 +50,19 @@ def _splitter(texts: list[str]) -> Callable[[str], list[str]]:
 
 
 class BytePairCodec:
-    """A vocabulary in which the rank of a token is both its id and the priority of its merge."""
+    """A vocabulary in which the rank of a token is both its id and the priority of its merge.
 
-    def __init__(self, ranks: Mapping[bytes, int]):
+    The ids from ``size`` on decode to the ``reserved`` strings. No text is ever encoded to them.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int], reserved: Sequence[str] = ()):
         if any(bytes((byte,)) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.ranks = dict(ranks)
+        self.ranks, self.reserved = dict(ranks), tuple(reserved)
         self.size = max(ranks.values()) + 1
 
     def __reduce__(self):
-        return type(self), (self.ranks,)
+        return type(self), (self.ranks, self.reserved)
 
     @classmethod
     def from_rank_file(cls, path: str | Path) -> "BytePairCodec":
@@ -73,25 +77,28 @@ class BytePairCodec:
     @cached_property
     def _tokens(self) -> np.ndarray:
         by_rank = {rank: token for token, rank in self.ranks.items()}
-        return np.array([by_rank.get(rank) for rank in range(self.size)], object)
+        tokens = [*map(by_rank.get, range(self.size)), *map(str.encode, self.reserved)]
+        return np.array(tokens, object)
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        return np.bincount(list(self.ranks.values()), list(map(len, self.ranks))).astype(np.int32)
 
     @cached_property
     def _cache(self) -> WordCache:
         return WordCache(self._encode_words)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        listed = words.to_pylist()
-        split, rank_of, transduce = _splitter(listed), self.ranks.get, self._transducer.run
-        ids, offsets = [], [0]
-        for word in listed:
-            for piece in map(str.encode, split(word)):
+        runs, ids = joined(words, _WORDS_PER_RUN), []
+        split, rank_of, transduce = _splitter(runs), self.ranks.get, self._transducer.run
+        for run in runs:
+            for piece in map(str.encode, split(run)):
                 # A match that is a token is that token, even if no chain of merges leads to it.
                 if (whole := rank_of(piece)) is None:
                     transduce(piece, ids)
                 else:
                     ids.append(whole)
-            offsets.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+        return ids_by_word(ids, self._token_bytes, words)
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""

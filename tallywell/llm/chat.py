@@ -8,6 +8,7 @@ escaped with a backslash as well, so that the rendered text is just as unambiguo
 
 import re
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -26,7 +27,10 @@ MARKERS = ("<s>", "[INST]", "[/INST]", "[REPLY]", "</s>")
 PART_BYTES = 1 << 20
 
 _TURN, _PROMPT, _PROMPT_END, _REPLY, _REPLY_END = range(len(MARKERS))
-_BEFORE_BACKSLASH = re.compile(r"\\|(?=" + "|".join(map(re.escape, MARKERS)) + ").")
+_MARKER = re.compile("|".join(map(re.escape, MARKERS)))
+_BEFORE_BACKSLASH = re.compile(
+    "|".join(f"{re.escape(text[0])}(?={re.escape(text[1:])})" for text in ("\\", *MARKERS))
+)
 _ESCAPED = re.compile(r"\\(.)")
 _SLICE_BYTES = 1 << 22
 
@@ -41,6 +45,12 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"\1", text)
 
 
+def read_turns(rendered: str) -> list[tuple[str, str]]:
+    """The role and text of each turn of a rendered conversation."""
+    contents = _MARKER.split(rendered)[1:]
+    return [(unescape(role), unescape(text)) for role, text, _ in batched(contents, 3)]
+
+
 @dataclass(frozen=True)
 class ChatTemplate:
     """How turns become ids. With ``learn_end`` the mask also covers the ``</s>`` of a reply."""
@@ -72,19 +82,13 @@ class ChatTemplate:
         columns = [pa.ListArray.from_arrays(starts, values) for values in (ids, loss_mask)]
         return pa.StructArray.from_arrays(columns, ["ids", "loss_mask"])
 
-    def _segments(self, ids: np.ndarray) -> list[tuple[str, str]]:
-        """Each marker with the escaped text that follows it."""
-        runs = np.split(ids, np.flatnonzero(ids >= self.codec.size))[1:]
-        return [(MARKERS[run[0] - self.codec.size], self.codec.decode_ids(run[1:])) for run in runs]
+    @cached_property
+    def _codec_with_markers(self) -> BytePairCodec:
+        return BytePairCodec(self.codec.ranks, MARKERS)
 
     def render(self, ids: np.ndarray) -> str:
         """Assembled ids as text, with their markers spelt out."""
-        return "".join(marker + text for marker, text in self._segments(ids))
-
-    def read_turns(self, ids: np.ndarray) -> list[tuple[str, str]]:
-        """The role and text of each turn of assembled ids."""
-        contents = (unescape(text) for _, text in self._segments(ids))
-        return [(role, text) for role, text, _ in batched(contents, 3)]
+        return self._codec_with_markers.decode_ids(ids)
 
     def read_learnt(self, ids: np.ndarray, loss_mask: np.ndarray) -> str:
         """All text under the loss mask, unescaped."""

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallywell.llm.chat import ChatTemplate
+from tallywell.llm.chat import ChatTemplate, read_turns
 from tallywell.llm.workers import ship_library
 
 _DIGESTS = pa.schema(
@@ -29,10 +29,11 @@ def _digest(template: ChatTemplate, conv_id: int | None, parts: Iterable[pa.Stru
     counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_tokens"), 0)
     for part in parts:
         ids, mask = (part[name].values.to_numpy(False) for name in ("ids", "loss_mask"))
-        turns, learnt = template.read_turns(ids), template.read_learnt(ids, mask)
+        rendered, learnt = template.render(ids), template.read_learnt(ids, mask)
+        turns = read_turns(rendered)
         of_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
         of_loss.update(learnt.encode())
-        for name, counted in zip(counts, (turns, learnt, template.render(ids), ids), strict=True):
+        for name, counted in zip(counts, (turns, learnt, rendered, ids), strict=True):
             counts[name] += len(counted)
     digests = {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
     return {"conv_id": conv_id, **counts, **digests}

@@ -18,14 +18,8 @@ from tokenizers import Tokenizer
 
 from tallywell.llm.packing_plan import Layout, plan_sequences
 from tallywell.llm.rows import boxed, unboxed
-from tallywell.llm.words import WordCache, joined
-from tallywell.llm.workers import (
-    bytes_and_offsets,
-    cut_bytes,
-    map_texts,
-    offsets_of,
-    places_in_runs,
-)
+from tallywell.llm.words import WordCache, ids_by_word, joined
+from tallywell.llm.workers import cut_bytes, map_texts, offsets_of, places_in_runs
 from tallywell.workspace import materialize
 
 CAPACITY = 2048
@@ -72,9 +66,7 @@ class ByteLevelTokenizer:
                 [some], is_pretokenized=True, add_special_tokens=False
             )
             found += encoded.ids
-        ids = np.array(found, np.int32)
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), bytes_and_offsets(words)[1])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        return ids_by_word(found, self._token_bytes, words)
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""

@@ -7,7 +7,6 @@ and is named by the bytes not yet emitted. A token is emitted as soon as all gue
 which takes a lookahead bounded by the vocabulary (Berglund and van der Merwe, 2023).
 """
 
-import math
 from collections.abc import Callable, Mapping
 from functools import lru_cache
 from itertools import pairwise
@@ -16,6 +15,7 @@ from itertools import pairwise
 MAX_ARCS = 500_000
 
 _REMEMBERED_WINDOWS = 1 << 16
+_SINGLE_BYTES = [bytes((byte,)) for byte in range(256)]
 
 type _Arc = tuple[_State, tuple[int, ...]]
 
@@ -31,7 +31,7 @@ class _State(dict[int, _Arc]):
         self.pending, self.final, self.determinise = pending, final, determinise
 
     def __missing__(self, byte: int) -> _Arc:
-        arc = self[byte] = self.determinise(self.pending + bytes((byte,)))
+        arc = self[byte] = self.determinise(self.pending + _SINGLE_BYTES[byte])
         return arc
 
 
@@ -43,6 +43,7 @@ class Transducer:
 
     def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = MAX_ARCS):
         self._ranks, self._max_arcs = ranks, max_arcs
+        self._never = max(ranks.values()) + 1
         self._lengths = {rank: len(token) for token, rank in ranks.items()}
         self._prefixes = {token[:size] for token in ranks for size in range(len(token))}
         self._tokens_of = lru_cache(_REMEMBERED_WINDOWS)(self._merge)
@@ -60,13 +61,18 @@ class Transducer:
 
     def _merge(self, window: bytes) -> tuple[int, ...]:
         """The tokens of a lookahead window: the leftmost pair of lowest rank merges first."""
-        parts = [window[at : at + 1] for at in range(len(window))]
-        while joined := [self._ranks.get(a + b, math.inf) for a, b in pairwise(parts)]:
-            if (best := min(joined)) == math.inf:
-                break
+        rank_of, never = self._ranks.get, self._never
+        parts = [_SINGLE_BYTES[byte] for byte in window]
+        joined = [rank_of(a + b, never) for a, b in pairwise(parts)]
+        while joined and (best := min(joined)) < never:
             at = joined.index(best)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return tuple(self._ranks[part] for part in parts)
+            parts[at] += parts.pop(at + 1)
+            del joined[at]
+            if at > 0:
+                joined[at - 1] = rank_of(parts[at - 1] + parts[at], never)
+            if at < len(joined):
+                joined[at] = rank_of(parts[at] + parts[at + 1], never)
+        return tuple(map(rank_of, parts))
 
     def _determinise(self, window: bytes) -> _Arc:
         if self.arcs >= self._max_arcs:
@@ -74,11 +80,13 @@ class Transducer:
         self.arcs += 1
         tokens = agreed = self._tokens_of(window)
         for start in range(len(window)):
-            if agreed and window[start:] in self._prefixes:
+            if window[start:] in self._prefixes:
                 guess = self._tokens_of(window[:start])
                 while guess[: len(agreed)] != agreed:
                     agreed = agreed[:-1]
-        pending = window[sum(self._lengths[token] for token in agreed) :]
+                if not agreed:
+                    break
+        pending = window[sum(map(self._lengths.get, agreed)) :]
         if pending not in self.states:
             self.states[pending] = _State(pending, tokens[len(agreed) :], self._determinise)
         return self.states[pending], agreed

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tallywell.llm.workers import bytes_and_offsets, cut_bytes
+from tallywell.llm.workers import bytes_and_offsets, cut_bytes, offsets_of
 
 # About half a million words with their ids.
 REMEMBERED_BYTES = 20 << 20
@@ -41,6 +41,13 @@ def joined(words: pa.Array, at_most: int) -> list[str]:
     return runs.cast(pa.large_string()).to_pylist()
 
 
+def ids_by_word(ids: list[int], token_bytes: np.ndarray, words: pa.Array) -> pa.ListArray:
+    """The ids of all the words, cut where each word ends, given the length of every token."""
+    values = np.array(ids, np.int32)
+    offsets = np.searchsorted(offsets_of(token_bytes[values]), bytes_and_offsets(words)[1])
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
 class WordCache:
     """Encodes texts by asking ``encode`` for the ids of just those words that are new to it.
 

@@ -8,7 +8,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tallywell.llm.chat import MARKERS, ChatTemplate, escape, format_conversations, unescape
+from tallywell.llm.chat import (
+    MARKERS,
+    ChatTemplate,
+    escape,
+    format_conversations,
+    read_turns,
+    unescape,
+)
 from tallywell.llm.chat_audit import read_back
 from tallywell.llm.tables import SCHEMAS
 from tests.llm.odd_rows import LONG_TEXT
@@ -32,8 +39,9 @@ def test_escaping_is_reversible_and_leaves_no_marker(text):
 def test_no_content_forges_a_turn_or_moves_the_mask(codec, turns):
     template = ChatTemplate(codec)
     ids, mask = assembled(template, turns)
-    assert template.read_turns(ids) == turns
+    assert read_turns(template.render(ids)) == turns
     assert sum(map(template.render(ids).count, MARKERS)) == 3 * len(turns)
+    assert (ids >= codec.size).sum() == 3 * len(turns)
     assert (ids[mask] < codec.size).all()
     replies = "".join(text for role, text in turns if role == "assistant")
     assert template.read_learnt(ids, mask) == replies
