@@ -232,9 +232,9 @@ def _choose_vocabulary(examples: DataFrame, size: int) -> Vocabulary:
     excess = (F.col("toxic") * rows - F.col("texts") * toxic_rows).cast("double")
     strength = F.try_divide(excess * excess, F.col("texts") * (rows - F.col("texts")))
     best = counts.where(strength > 0).orderBy(strength.desc(), "bucket").limit(size)
-    marking = counts.where(_marks_toxic_texts(rows, toxic_rows))
-    own, sharing = (some.select("bucket").toArrow()[0].to_numpy() for some in (best, marking))
-    sharing = np.setdiff1d(sharing, own)
+    own = np.array([row.bucket for row in best.collect()], np.int64)
+    marking = counts.where(_marks_toxic_texts(rows, toxic_rows)).select("bucket").toArrow()
+    sharing = np.setdiff1d(marking["bucket"].to_numpy(), own)
     _, shared_entries = np.unique(sharing % size, return_inverse=True)
     entries = np.concatenate((np.arange(len(own)), len(own) + shared_entries))
     return Vocabulary(np.concatenate((own, sharing)), entries)
