@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.llm.rows import or_empty
-from tallywell.llm.workers import map_texts, offsets_of, ship_library, slices
+from tallywell.llm.workers import limit_batches, map_texts, offsets_of, ship_library, slices
 from tallywell.workspace import materialize, single_row
 
 THRESHOLD = 0.3
@@ -33,7 +33,9 @@ _SHORTEST, _LONGEST = 3, 8
 _BUCKET_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _WINDOW = 1 << 16
+_SLICE_BYTES = 1 << 19
 _BAG_FIELDS = ("entry", "share")
+_BAG = "array<struct<entry: int, share: float>>"
 
 # A subword marks toxic texts if it is this many times as common in them as in clean ones.
 _MARKING_RATIO = 10
@@ -157,7 +159,7 @@ class ToxicityModel:
 
         Null, empty and wordless texts score as a text without any known subword does.
         """
-        return map_texts(text, self.score_texts, "double")
+        return map_texts(text, self.score_texts, "double", _SLICE_BYTES)
 
 
 def fit(
@@ -223,6 +225,7 @@ def _marks_toxic_texts(rows: int, toxic_rows: int) -> Column:
 def _choose_vocabulary(examples: DataFrame, size: int) -> Vocabulary:
     """An entry each for the ``size`` best subwords by chi-squared, and as many for the sharers."""
     ship_library(examples.sparkSession)
+    limit_batches(examples.sparkSession)
     rows, toxic_rows = single_row(examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)))
     counts = materialize(
         examples.mapInArrow(_subword_sets, "bucket long, clean int, toxic int")
@@ -268,7 +271,7 @@ def train_toxicity(
         .agg(F.make_valid_utf8(or_empty(F.max("text"))).alias("text"))
     )
     vocabulary = _choose_vocabulary(examples, vocabulary_size)
-    bag = map_texts("text", vocabulary.listed_bags, "array<struct<entry: int, share: float>>")
+    bag = map_texts("text", vocabulary.listed_bags, _BAG, _SLICE_BYTES)
     rows = examples.select("doc_id", "toxic", bag.alias("bag")).toArrow().sort_by("doc_id")
     entry, share = (column.to_numpy() for column in pc.list_flatten(rows["bag"]).flatten())
     bags = Bags(len(rows), pc.list_parent_indices(rows["bag"]).to_numpy(), entry, share)

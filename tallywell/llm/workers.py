@@ -15,6 +15,8 @@ from tallywell.llm.rows import or_empty
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE_PREFIX = f"{_PACKAGE.name}-code-"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -29,6 +31,15 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(str(archive))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in batches of 8 MB, unless the session sets a size of its own.
+
+    A batch is held several times over, off the heap, and neither side gives that memory back.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all the texts, end to end, and where each starts, followed by the total."""
     wide = texts.cast(pa.large_binary())
@@ -78,6 +89,7 @@ def map_texts(
     """
     spark = SparkSession.active()
     ship_library(spark)
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(compute)
 
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
