@@ -252,10 +252,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_rows`` documents with a ``toxic`` label.
 
-    They are chosen by a hash of their id. Texts stay on the executors; the fit receives at most twice
-    ``vocabulary_size`` shares of each. A null id or label teaches nothing. A repeated id counts
-    once, with its greatest text, and as toxic if any of its labels is positive. With no labels, or
-    all alike, every text gets the same score: about their share of toxic ones, or 0.1.
+    They are chosen by a hash of their id. Texts stay on the executors; the fit receives at most
+    twice ``vocabulary_size`` shares of each. A null id or label teaches nothing. A repeated id
+    counts once, with its greatest text, and as toxic if any of its labels is positive. With no
+    labels, or all alike, every text gets the same score: about their share of toxic ones, or 0.1.
     """
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
