@@ -1,4 +1,5 @@
 """Preparing text for training language models: filtering, deduplication, tokens and shards.
 
-Operators read the columns ``doc_id`` and ``text``. The rest of the library never imports them.
+Operators read the columns ``doc_id`` and ``text``, or ``vec_id`` and ``embedding``. The rest of the
+library never imports them.
 """

@@ -3,14 +3,19 @@
 Texts and tokens are mostly reported by digest, so that two runs can be compared cheaply.
 """
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywell.llm import (
     bpe,
     chat,
+    clustering,
     exact_dedup,
     language,
+    negatives,
+    online_packing,
     packing,
     pii,
     sharding,
@@ -18,12 +23,16 @@ from tallywell.llm import (
     toxicity,
 )
 from tallywell.llm.minhash import MinHash, as_hex
+from tallywell.llm.negatives import MiningSpec
+from tallywell.llm.online_packing import WindowSpec
 from tallywell.llm.pii_patterns import PATTERN_KINDS
 from tallywell.llm.tables import in_fold, read_corpus_table
 from tallywell.llm.vocabularies import END_OF_DOCUMENT, byte_pair_codec, packing_tokenizer
+from tallywell.llm.workers import limit_batches
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    limit_batches(spark)
     return read_corpus_table(spark, data_dir, "documents")
 
 
@@ -126,3 +135,47 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), answer.alias("answer")).select(
         "doc_id", "held_out", F.col("answer.lang").alias("lang_pred"), "answer.score"
     )
+
+
+def embedding_clusters(
+    spark: SparkSession, data_dir: str, k: int = 16, dimensions: int = 64, rounds: int = 3
+) -> DataFrame:
+    """Each vector's cluster and squared distance, with inertias and a digest of its centroid."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    found = clustering.cluster_vectors(embeddings, k, dimensions, rounds, scale=64)
+    inertias = clustering.inertias(found)
+    digests = [sha256(",".join(map(str, own)).encode()).hexdigest() for own in found.centroids]
+    return found.members.withColumns(
+        {
+            "cluster_inertia": F.lit(inertias).cast("array<long>")[F.col("cluster")],
+            "inertia": F.lit(sum(inertias)).cast("long"),
+            "centroid_sha256": F.lit(digests).cast("array<string>")[F.col("cluster")],
+        }
+    )
+
+
+def hard_negatives(
+    spark: SparkSession, data_dir: str, anchor_every: int = 100, spec: MiningSpec = MiningSpec()
+) -> DataFrame:
+    """Training triples for the vectors whose id is divisible by ``anchor_every``, from all rows."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return negatives.mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0, spec)
+
+
+def streamed_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    spec: WindowSpec = WindowSpec(),
+) -> DataFrame:
+    """The place of every piece of every document in sequences of 1,024 tokens, after one pass."""
+    docs, tokenizer = _documents(spark, data_dir), packing_tokenizer(tokenizer_dir)
+    return online_packing.pack_online(docs, tokenizer, END_OF_DOCUMENT, spec).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )

@@ -9,6 +9,8 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     # One row per turn of a conversation.
     "conversations": "conv_id bigint, turn bigint, role string, text string",
+    # One row per vector, with the class that it belongs to.
+    "embeddings": "vec_id bigint, embedding array<double>, label bigint",
 }
 
 

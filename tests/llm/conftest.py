@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallywell.llm.bpe import BytePairCodec
+from tallywell.llm.tables import SCHEMAS
 from tallywell.llm.vocabularies import byte_pair_codec
 from tests.llm.odd_rows import CLASHING_COLUMNS, ODD_DOCUMENTS
 
@@ -23,6 +25,17 @@ def documents(table):
     return build
 
 
+@pytest.fixture(scope="session")
+def embeddings(table):
+    """Builds a table from triples of id, embedding and label, with columns of clashing names."""
+
+    def build(rows) -> DataFrame:
+        extras = [F.lit("extra").alias(name) for name in CLASHING_COLUMNS]
+        return table(SCHEMAS["embeddings"], rows).select("*", *extras)
+
+    return build
+
+
 @pytest.fixture(scope="session")
 def odd_docs(documents) -> DataFrame:
     return documents(ODD_DOCUMENTS)
@@ -36,3 +49,10 @@ def tokenizer_dir() -> Path:
 @pytest.fixture(scope="session")
 def codec() -> BytePairCodec:
     return byte_pair_codec()
+
+
+@pytest.fixture(scope="session")
+def library(tokenizer_dir) -> Tokenizer:
+    plain = Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json"))
+    plain.encode_special_tokens = True
+    return plain

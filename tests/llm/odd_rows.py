@@ -1,5 +1,6 @@
 """Deliberately awkward documents, all made up for the tests."""
 
+import math
 import random
 import sys
 from string import ascii_lowercase
@@ -38,10 +39,20 @@ ODD_DOCUMENTS = [
     (2**63 - 1, prose(50, seed=6)),
 ]
 
+# Embeddings of four components that no operator can use.
+UNSOUND_EMBEDDINGS = [
+    None,
+    [1.0, None, 0.0, 0.0],
+    [1.0, math.nan, 0.0, 0.0],
+    [1.0, math.inf, 0.0, 0.0],
+    [1.0, -math.inf, None, 0.0],
+]
+
 # Names that the operators use for their own working columns and results.
 CLASHING_COLUMNS = (
     *("row", "key", "digest", "_block", "_bits", "_piece", "fingerprint", "root", "pieces"),
     *("part", "rank", "serial", "group", "rows", "score", "shard", "offset", "with.dot"),
+    *("vector", "products", "cluster", "anchor", "bands", "code", "is_open", "range", "is_guest"),
 )
 
 BLANKS = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]

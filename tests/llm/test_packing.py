@@ -7,7 +7,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from tallywell.llm import jobs, packing
 from tallywell.llm.packing_plan import fit_repeats, length_patterns, plan_sequences
@@ -55,13 +54,6 @@ def test_patterns_beat_longest_first_where_that_is_known_to_fail():
     assert sum(layout.count for layout in plan_sequences(histogram, 2048)) == 9000
 
 
-@pytest.fixture(scope="module")
-def library(tokenizer_dir) -> Tokenizer:
-    plain = Tokenizer.from_file(str(tokenizer_dir / "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
-    return plain
-
-
 @pytest.fixture(scope="module")
 def tokenizer() -> packing.ByteLevelTokenizer:
     return packing_tokenizer()
