@@ -53,6 +53,14 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def dealt_out(df: DataFrame, key: str) -> DataFrame:
+    """The rows spread over all tasks by a unique key, ahead of a step that multiplies them.
+
+    Spark would skip a shuffle by the plain key after another, and then merge the small partitions.
+    """
+    return df.repartition(shuffle_tasks(df.sparkSession), F.xxhash64(key))
+
+
 def hot_keys(fact: DataFrame, on: Sequence[str]) -> HotKeys:
     """Find the keys that alone would fill over half of a task's fair share of a shuffle.
 

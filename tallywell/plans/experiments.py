@@ -5,13 +5,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywell.operators import conversion_experiments, enrolment, funnels, revenue_experiments
+from tallywell.operators import (
+    bootstrap,
+    conversion_experiments,
+    enrolment,
+    funnels,
+    revenue_experiments,
+    sequential,
+)
 from tallywell.operators.acquisition import FIRST_TOUCH, distinct_orders, first_visits
 from tallywell.operators.cleaning import dedup_exact
 from tallywell.operators.enrolment import ExperimentSpec, clean_participants, during_test
 from tallywell.operators.horizons import within_horizon
 from tallywell.operators.joins import hot_keys
 from tallywell.operators.outliers import drop_anomalous_users
+from tallywell.operators.sequential import StoppingRule
+from tallywell.plans.marketing import AS_OF
 from tallywell.plans.product import SALES_FUNNEL
 from tallywell.sources.catalog import read_table
 from tallywell.sources.results import publish, publish_all
@@ -34,6 +43,15 @@ FONT_TREATMENT = "B"
 # The relative sizes of the arms of each test that is not split evenly into A and B.
 PLANNED_SPLITS = {FONT_TEST: {"A1": 1, "A2": 1, "B": 1}}
 
+# Where all tests are judged alike, this arm is set against the others together.
+TREATMENT = "B"
+
+LIFT_METRICS = {
+    "orders_per_visitor": ("orders", None),
+    "revenue_per_visitor": ("revenue", None),
+    "avg_order": ("revenue", "orders"),
+}
+
 
 def _revenue_test(
     spark: SparkSession, data_dir: str, test_name: str
@@ -133,6 +151,69 @@ def daily_relative_lift(
     return revenue_experiments.relative_lift(series, *REVENUE_ARMS)
 
 
+def _sides(spark: SparkSession, data_dir: str) -> DataFrame:
+    participants = clean_participants(read_table(spark, data_dir, "enrolments"))
+    return participants.withColumn("in_b", F.col("arm") == TREATMENT)
+
+
+def lift_confidence_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    replicates: int = bootstrap.REPLICATES,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """Every experiment's lift in orders, revenue and average order, with a bootstrap interval."""
+    participants = materialize(_sides(spark, data_dir))
+    purchases = read_table(spark, data_dir, "purchases")
+    buyers = revenue_experiments.participant_orders(purchases, participants).groupBy("user_id").agg(
+        F.count("*").alias("orders"), F.sum("revenue").alias("revenue")
+    )
+    users = participants.join(buyers, "user_id", "left")
+    return bootstrap.lift_intervals(
+        users, "user_id", LIFT_METRICS, ["test_name"], replicates, confidence
+    )
+
+
+def _complete_outcomes(spark: SparkSession, data_dir: str, days: int, as_of: date) -> DataFrame:
+    purchases = read_table(spark, data_dir, "purchases")
+    outcomes = sequential.order_outcomes(purchases, _sides(spark, data_dir), days)
+    return outcomes.where(F.col("dt") < as_of)
+
+
+def experiment_stopping_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: int = 14,
+    as_of: date = AS_OF,
+    rule: StoppingRule = StoppingRule(),
+) -> DataFrame:
+    """Whether each experiment may be stopped, day by day, by p-values that bear daily watching.
+
+    A participant counts, with the orders of their first ``days``, once those days are over.
+    """
+    outcomes = _complete_outcomes(spark, data_dir, days, as_of)
+    return sequential.sequential_test(outcomes, ["test_name"], rule).drop("fixed_p_value")
+
+
+def experiment_false_stops(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    splits: int = 200,
+    days: int = 14,
+    as_of: date = AS_OF,
+    rule: StoppingRule = StoppingRule(),
+) -> DataFrame:
+    """How often the stopping rule finds a winner between random halves of each control group.
+
+    It shows whether the rule can be trusted with these users' orders, however uneven they are.
+    """
+    controls = _complete_outcomes(spark, data_dir, days, as_of).where("NOT in_b")
+    return sequential.false_stop_rates(controls, ["test_name"], splits, rule)
+
+
 def revenue_ab_evaluation(
     spark: SparkSession,
     data_dir: str,

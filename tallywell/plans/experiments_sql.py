@@ -286,3 +286,32 @@ SELECT comparison, step, event_type, n_a AS n_left, n_b AS n_right, users_a AS u
        coalesce(p_adjusted < 0.05, false) AS significant
 FROM ({_step_tests("fonts", SALES_FUNNEL, _FONT_POOLS)})
 """
+
+EXPERIMENT_STOPPING_MONITOR = f"""
+WITH outcomes AS (
+    SELECT p.user_id, test_name, arm = 'B' AS in_b, enrolled_on + 13 AS completed,
+           count(order_id) AS orders
+    FROM ({PARTICIPANTS}) p
+    LEFT JOIN ({ORDERS}) o
+        ON o.user_id = p.user_id AND ts::DATE BETWEEN enrolled_on AND enrolled_on + 13
+    GROUP BY ALL
+), looks AS (
+    SELECT test_name, dt, count(*) FILTER (NOT in_b) AS n_a, count(*) FILTER (in_b) AS n_b,
+           avg(orders) FILTER (NOT in_b) AS mean_a, avg(orders) FILTER (in_b) AS mean_b,
+           var_samp(orders) FILTER (NOT in_b) / n_a + var_samp(orders) FILTER (in_b) / n_b AS v,
+           mean_b - mean_a AS d
+    FROM (SELECT DISTINCT test_name, completed AS dt FROM outcomes) JOIN outcomes USING (test_name)
+    WHERE completed <= dt AND dt < DATE '2024-04-01'
+    GROUP BY test_name, dt
+), tested AS (
+    SELECT *, least(1, min(if(v = 0 OR least(n_a, n_b) < 30, 1,
+                              sqrt((v + 0.01) / v) * exp(-0.01 * d * d / (2 * v * (v + 0.01)))))
+                       OVER (PARTITION BY test_name ORDER BY dt)) AS p
+    FROM looks
+)
+SELECT test_name, dt, n_a, n_b, mean_a, mean_b, if(p < 1e-12, 0, p) AS p_value,
+       CASE WHEN p >= 0.05 THEN 'continue'
+            WHEN arg_min(d, dt) FILTER (p < 0.05) OVER (PARTITION BY test_name) > 0 THEN 'b_wins'
+            ELSE 'a_wins' END AS decision
+FROM tested
+"""
