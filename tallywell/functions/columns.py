@@ -1,4 +1,6 @@
-"""Accepting a column by name or as an expression."""
+"""Accepting a column by name or as an expression, and making one of many constants."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +11,9 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """The expression itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def constant_array(numbers: Iterable[float], element_type: str = "double") -> Column:
+    """The numbers as one constant. ``lit`` would make a call to the JVM for each of them."""
+    listed = ",".join(map(str, numbers))
+    return (F.split(F.lit(listed), ",") if listed else F.array()).cast(f"array<{element_type}>")

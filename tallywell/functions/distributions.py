@@ -55,3 +55,18 @@ def chi2_p_value(chi2: ColumnOrName, dof: ColumnOrName) -> Column:
     """The upper tail of the chi-squared distribution."""
     chi2, dof = as_double(chi2), as_double(dof)
     return _reported(_special("Gamma.regularizedGammaQ", dof / 2, chi2 / 2), chi2, dof)
+
+
+def chi2_quantile(probability: float, dof: int) -> float:
+    """The value that a chi-squared variable stays below with this probability, by bisection."""
+
+    def upper_tail(value: float) -> float:
+        half = value / 2
+        powers = (n / 2 for n in range(dof % 2, dof, 2))
+        terms = (math.exp(p * math.log(half) - half - math.lgamma(p + 1)) for p in powers)
+        return sum(terms, dof % 2 * math.erfc(math.sqrt(half)))
+
+    low, high = 0.0, 100.0 + 10 * dof
+    while low < (middle := (low + high) / 2) < high:
+        low, high = (middle, high) if upper_tail(middle) > 1 - probability else (low, middle)
+    return middle

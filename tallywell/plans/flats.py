@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.text import has_words, normalized
 from tallywell.models.flat_prices import fit_price_model, valuation_errors
-from tallywell.operators import charts, cleaning, dependence, pricing, summaries
+from tallywell.models.robust_covariance import CoreSpec, flag_joint_outliers
+from tallywell.operators import charts, cleaning, dependence, pricing, summaries, survival
 from tallywell.operators.derivations import date_parts
+from tallywell.operators.joins import enrich
 from tallywell.operators.outliers import flag_outliers
 from tallywell.operators.pricing import is_positive
 from tallywell.operators.quantiles import estimate_percentiles
 from tallywell.sources.catalog import read_table
 from tallywell.sources.results import publish, publish_all
-from tallywell.workspace import new_run_folder
+from tallywell.workspace import materialize, new_run_folder
 
 CITY = "Лумоград"
 
+# The last day that the listings cover.
+LAST_DAY = date(2024, 3, 31)
+
 # Advertisements that agree in all of these describe the same flat.
 SAME_FLAT = ("locality", "price", "total_area", "rooms", "floor_no", "floors_total", "centre_km")
 
@@ -72,6 +77,17 @@ def listing_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_outliers(listings, "price", ["rooms"])
 
 
+def listing_joint_outliers(
+    spark: SparkSession, data_dir: str, *, spec: CoreSpec = CoreSpec()
+) -> DataFrame:
+    """Whether each flat's price and areas are odd together, even where each alone looks usual.
+
+    They are compared as logarithms, so a value that is not a positive number is left out.
+    """
+    logs = {name: F.ln(name) for name in ("price", "total_area", "living_area", "kitchen_area")}
+    return flag_joint_outliers(_listings(spark, data_dir), "listing_id", logs, spec)
+
+
 def listing_calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar attributes of each listing's date."""
     parts = {
@@ -154,6 +170,23 @@ def time_to_sell(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.time_to_sell(_listings(spark, data_dir), "days_on_market", ["locality"])
 
 
+def flat_sale_survival(
+    spark: SparkSession, data_dir: str, *, last_day: date = LAST_DAY
+) -> DataFrame:
+    """The share of each locality's flats still unsold by days on the market, and its median.
+
+    A flat unsold on ``last_day`` counts for as long as it was seen; leaving such flats out would
+    make sales look faster than they are. A log-rank test sets each locality against the rest.
+    """
+    days = F.coalesce("days_on_market", F.datediff(F.lit(last_day), "listed_on"))
+    is_sold, by = F.isnotnull("days_on_market"), ["locality"]
+    curves = materialize(survival.kaplan_meier(_listings(spark, data_dir), days, is_sold, by))
+    localities = materialize(survival.compare_survival(curves, by).drop("observed", "expected"))
+    return enrich(curves, localities, by).withColumnsRenamed(
+        {"duration": "days", "events": "sold", "censored": "unsold", "median": "median_days"}
+    )
+
+
 def listing_market_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flat's value by the flats of its locality, rooms and year, against its asking price."""
     listings = _listings(spark, data_dir).select(

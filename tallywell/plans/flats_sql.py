@@ -1,6 +1,6 @@
 """The exact results of ``flats`` with its default arguments, stated in DuckDB SQL."""
 
-from tallywell.plans.shared_sql import correlation, finite, normalized, ratio
+from tallywell.plans.shared_sql import chi2_p_value, correlation, finite, normalized, ratio
 
 _MEASUREMENTS = ("total_area", "living_area", "kitchen_area", "ceiling_m", "centre_km")
 
@@ -256,3 +256,40 @@ FROM listings
 WHERE price IS NOT NULL
 GROUP BY rooms
 """
+
+FLAT_SALE_SURVIVAL = f"""
+WITH counts AS (
+    SELECT locality, coalesce(days_on_market, DATE '2024-03-31' - listed_on)::INT AS days,
+           count(days_on_market) AS sold, count(*) - count(days_on_market) AS unsold
+    FROM listings
+    WHERE days >= 0
+    GROUP BY ALL
+), grid AS (
+    SELECT l.locality, t.days, sold, unsold,
+           coalesce(sum(sold + unsold) OVER (PARTITION BY l.locality ORDER BY t.days DESC), 0)
+               AS at_risk,
+           sum(sold + unsold) OVER (ORDER BY t.days DESC) AS n,
+           sum(sold) OVER (PARTITION BY t.days) AS d
+    FROM (SELECT DISTINCT locality FROM counts) l
+    CROSS JOIN (SELECT DISTINCT days FROM counts) t
+    LEFT JOIN counts c ON c.locality IS NOT DISTINCT FROM l.locality AND c.days = t.days
+), curves AS (
+    SELECT *, product(1 - sold / at_risk) OVER (own ORDER BY days) AS survival,
+           sum(coalesce(sold, 0) - d * at_risk / n) OVER own AS excess,
+           sum(if(n > 1, d * at_risk * (n - at_risk) * (n - d) / n / n / (n - 1), 0)) OVER own AS v,
+           {ratio("excess * excess", "v")} AS statistic
+    FROM grid
+    WINDOW own AS (PARTITION BY locality)
+    QUALIFY sold IS NOT NULL
+), localities AS (
+    SELECT locality, min(days) FILTER (round(survival, 9) <= 0.5) AS median_days,
+           min(if(statistic < 1e-12, 0, statistic)) AS chi2
+    FROM curves
+    GROUP BY ALL
+)
+SELECT c.locality, days, at_risk::BIGINT AS at_risk, sold, unsold, survival, median_days, chi2,
+       p_value
+FROM curves c
+JOIN (SELECT *, {chi2_p_value("chi2", "1")} AS p_value FROM localities) l
+    ON l.locality IS NOT DISTINCT FROM c.locality
+"""
