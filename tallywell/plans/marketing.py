@@ -1,16 +1,19 @@
 """Advertising and its payback: profiles, spend and cohort economics of the shopping app."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallywell.operators import acquisition, activity, cohorts
+from tallywell.functions.dates import period_start
+from tallywell.models import lifetime_value
+from tallywell.operators import acquisition, activity, attribution, cohorts
 from tallywell.operators.acquisition import FIRST_TOUCH
 from tallywell.operators.cohorts import CohortSpec
 from tallywell.operators.series import densify, running_total
 from tallywell.sources.catalog import read_table
-from tallywell.sources.results import publish_all
+from tallywell.sources.results import publish, publish_all, read_result
 from tallywell.workspace import materialize, new_run_folder
 
 # The first day that the tables do not cover.
@@ -19,6 +22,16 @@ HORIZON_DAYS = 28
 
 _SEGMENT = ["dimension", "segment"]
 
+_FORECAST = (
+    "as_of",
+    "user_id",
+    "cohort_month",
+    "past_revenue",
+    "predicted_orders",
+    "predicted_revenue",
+    "forecast_ltv",
+)
+
 
 def _profiles(
     spark: SparkSession, data_dir: str, attributes: Sequence[str], spec: CohortSpec | None = None
@@ -67,6 +80,14 @@ def purchases_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return acquisition.attribute_orders(read_table(spark, data_dir, "purchases"), profiles)
 
 
+def channel_path_attribution(
+    spark: SparkSession, data_dir: str, *, max_channels: int = attribution.MAX_CHANNELS
+) -> DataFrame:
+    """Conversions and revenue shared among all channels on the way, beside first and last touch."""
+    visits, purchases = (read_table(spark, data_dir, name) for name in ("visits", "purchases"))
+    return attribution.attribute_paths(attribution.path_steps(visits, purchases), max_channels)
+
+
 def ad_spend_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How advertising spend is spread over channels, by week and by month."""
     return acquisition.ad_spend(_daily_spend(spark, data_dir), ["week", "month"])
@@ -191,3 +212,56 @@ def ad_payback_report(
     economics = publish_all(spark, measured, output_dir)["unit_economics"]
     curves = {f"roi_by_{name}": cohorts.roi(economics, [name]) for name in ("channel", "country")}
     return publish_all(spark, curves, output_dir)["roi_by_channel"]
+
+
+def _profiles_and_purchase_days(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    arrivals = acquisition.first_visits(read_table(spark, data_dir, "visits"), ["channel"])
+    profiles = materialize(arrivals.withColumn("cohort_month", period_start("first_ts", "month")))
+    purchases = read_table(spark, data_dir, "purchases")
+    return profiles, materialize(lifetime_value.purchase_days(purchases, profiles))
+
+
+def user_ltv_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    horizon: int = HORIZON_DAYS,
+    as_of: date = AS_OF,
+    models_dir: str | None = None,
+) -> DataFrame:
+    """Forecast every user's orders and value, and from them the payback of even the newest cohort.
+
+    The same is done as of one horizon earlier, to test the method against what then happened.
+    Each forecast knows only the days before its own. With ``models_dir``, the output of an earlier
+    run, nothing is trained: its models are used.
+
+    Stores ``model`` and ``forecasts``, ``backtest_model`` and ``backtest_forecasts``, the errors
+    of the ``backtest``, and the ``payback`` per channel and cohort. Returns both forecasts.
+    """
+    output_dir = output_dir or new_run_folder(spark, "user_ltv_forecast")
+    profiles, days = _profiles_and_purchase_days(spark, data_dir)
+
+    def forecast(day: date, model_name: str) -> DataFrame:
+        histories = materialize(lifetime_value.user_histories(profiles, days, day))
+        if models_dir is None:
+            model = lifetime_value.fit_value_model(histories, day)
+            model = model.calibrated(profiles, days, horizon)
+        else:
+            stored = read_result(spark, f"{models_dir}/{model_name}")
+            model = lifetime_value.ValueModel.from_table(stored, day)
+        publish(model.as_table(spark), f"{output_dir}/{model_name}")
+        return model.forecast(histories, horizon).select(*_FORECAST, "first_ts", "channel")
+
+    forecasts = {
+        "backtest_forecasts": partial(forecast, as_of - timedelta(horizon), "backtest_model"),
+        "forecasts": partial(forecast, as_of, "model"),
+    }
+    earlier, latest = publish_all(spark, forecasts, output_dir).values()
+    spend = _daily_spend(spark, data_dir)
+    reports = {
+        "backtest": lifetime_value.backtest(earlier, days, horizon, "cohort_month"),
+        "payback": lifetime_value.forecast_payback(latest, spend, ["cohort_month"]),
+    }
+    publish_all(spark, reports, output_dir)
+    return earlier.unionByName(latest).select(*_FORECAST)
