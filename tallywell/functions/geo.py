@@ -1,6 +1,5 @@
 """Positions on the globe, given in degrees."""
 
-import math
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -25,15 +24,36 @@ def is_located(lat: ColumnOrName, lon: ColumnOrName) -> Column:
     return lat.between(-90, 90) & lon.between(-180, 180) & ((lat != 0) | (lon != 0))
 
 
-def great_circle_km(lat: ColumnOrName, lon: ColumnOrName, to: Point) -> Column:
-    """The distance to a fixed point by the haversine formula."""
-    lat, lon = as_column(lat), as_column(lon)
-    north = F.sin(F.radians(lat - to.lat) / 2)
-    east = F.sin(F.radians(lon - to.lon) / 2)
-    haversine = north * north + F.cos(F.radians(lat)) * math.cos(math.radians(to.lat)) * east * east
+def km_between(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> Column:
+    """The distance between two positions by the haversine formula."""
+    north = F.sin(F.radians(lat - other_lat) / 2)
+    east = F.sin(F.radians(lon - other_lon) / 2)
+    haversine = north * north + F.cos(F.radians(lat)) * F.cos(F.radians(other_lat)) * east * east
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(clamp(haversine, 0.0, 1.0)))
 
 
+def great_circle_km(lat: ColumnOrName, lon: ColumnOrName, to: Point) -> Column:
+    """The distance to a fixed point."""
+    return km_between(as_column(lat), as_column(lon), F.lit(to.lat), F.lit(to.lon))
+
+
+def space_position(lat: ColumnOrName, lon: ColumnOrName) -> dict[str, Column]:
+    """The coordinates x, y and z, in kilometres from the centre of the Earth."""
+    north, east = F.radians(lat), F.radians(lon)
+    unit = F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)
+    return {axis: EARTH_RADIUS_KM * along for axis, along in zip("xyz", unit)}
+
+
+def z_order(lat: ColumnOrName, lon: ColumnOrName) -> Column:
+    """The place on a curve through all the globe, along which near positions are mostly near."""
+
+    def spread(degrees: ColumnOrName) -> Column:
+        # Reading binary digits in base 4 leaves every other bit free.
+        return F.conv(F.bin(F.floor((as_column(degrees) + 180) * 2**21)), 4, 10).cast("bigint")
+
+    return 2 * spread(lat) + spread(lon)
+
+
 def grid_cell(degrees: ColumnOrName, cells_per_degree: int) -> Column:
     """The number of the map cell that holds a latitude or longitude."""
     return F.floor(as_column(degrees) * cells_per_degree).cast("int")

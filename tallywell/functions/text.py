@@ -30,3 +30,14 @@ def normalized(text: ColumnOrName, aliases: Mapping[str, str] | None = None) ->
 def has_words(text: ColumnOrName) -> Column:
     """Whether anything would be left after normalising; far cheaper than normalising."""
     return as_column(text).rlike(r"[\p{L}\p{N}]")
+
+
+def word_set(words: ColumnOrName) -> Column:
+    """The distinct words of a normalised text."""
+    return F.array_except(F.split(words, " "), F.array(F.lit("")))
+
+
+def trigram_set(words: ColumnOrName) -> Column:
+    """The distinct runs of three characters in a normalised text's words, each between spaces."""
+    padded = F.concat(F.lit(" "), words, F.lit(" "))
+    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(.[^ ].))."), 1))

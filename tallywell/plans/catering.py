@@ -1,16 +1,20 @@
 """A city's catering market, from a hand-kept directory of venues."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallywell.functions.geo import Point
-from tallywell.functions.numeric import mean
-from tallywell.functions.text import has_words, normalized
+from tallywell.functions.geo import Point, is_located
+from tallywell.functions.numeric import finite, mean
+from tallywell.functions.text import has_words, normalized, trigram_set, word_set
 from tallywell.operators import cleaning, sites, spelling, summaries
 from tallywell.operators.charts import geo_grid
 from tallywell.operators.derivations import distance_to_centre, normalize_text
-from tallywell.operators.joins import join_groups
+from tallywell.operators.joins import join_groups, salted_join
+from tallywell.operators.nearest import nearest_rivals
 from tallywell.operators.pricing import price_by_distance
+from tallywell.operators.similarity import similar_groups
 from tallywell.sources.catalog import read_table
 from tallywell.sources.csv_files import export_csv, scan_csv
 from tallywell.sources.results import literal_path, publish, publish_all
@@ -101,6 +105,27 @@ def venue_dedup_typos(spark: SparkSession, data_dir: str) -> DataFrame:
     return _distinct_venues(entries, typos_in="name").drop("address")
 
 
+def venue_similarity_dedup(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    name_similarity: Fraction = Fraction(1, 2),
+    address_similarity: Fraction = Fraction(3, 4),
+) -> DataFrame:
+    """Each venue's set of duplicates, in whose names and addresses words may move or be missing.
+
+    Two venues are linked if they share enough of the words in their addresses and enough of the
+    three-letter runs in their names. Every link is found, and chains of links are followed.
+    """
+    sets = read_table(spark, data_dir, "venues").select(
+        "venue_id",
+        word_set(normalized("address", ADDRESS_ALIASES)).alias("address"),
+        trigram_set(normalized("name")).alias("name"),
+    )
+    thresholds = {"address": address_similarity, "name": name_similarity}
+    return similar_groups(sets, "venue_id", thresholds)
+
+
 def top_chains(spark: SparkSession, data_dir: str, *, k: int = 15) -> DataFrame:
     """The chains with the most venues, and their mean ratings."""
     return _top_chains(read_table(spark, data_dir, "venues"), k)
@@ -123,6 +148,27 @@ def venue_map_grid(spark: SparkSession, data_dir: str, *, cells_per_degree: int
     return cells.withColumnRenamed("count", "venues")
 
 
+def venue_nearest_competitors(spark: SparkSession, data_dir: str, *, k: int = 5) -> DataFrame:
+    """Each venue's nearest competitors in its category, with their distance, rating and bill.
+
+    Venues of one name, such as a chain's, do not compete. Those without a position are left out.
+    """
+    venues = read_table(spark, data_dir, "venues").where(is_located("lat", "lon"))
+    # A normalised name has no "#", so each nameless venue is a brand of its own.
+    brand = F.coalesce(F.nullif(normalized("name"), F.lit("")), F.concat(F.lit("#"), "id"))
+    places = venues.withColumnsRenamed({"venue_id": "id", "category": "kind"})
+    nearest = nearest_rivals(places.withColumn("group", brand), k)
+    details = venues.select(F.col("venue_id").alias("rival"), "rating", "avg_bill")
+    return salted_join(nearest, details, ["rival"]).select(
+        F.col("id").alias("venue_id"),
+        "place",
+        F.col("rival").alias("competitor_id"),
+        "distance_km",
+        finite("rating").alias("competitor_rating"),
+        F.col("avg_bill").alias("competitor_bill"),
+    )
+
+
 def new_venue_site_ranking(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The best sites for a new venue of each category: busy, underserved and well paying."""
     entries = read_table(spark, data_dir, "venues").select(

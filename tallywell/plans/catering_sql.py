@@ -238,3 +238,48 @@ SELECT category, count(*) AS venues, count(*) / (SELECT count(*) FROM kept) AS s
 FROM kept
 GROUP BY category
 """
+
+VENUE_SIMILARITY_DEDUP = f"""
+WITH RECURSIVE sets AS (
+    SELECT venue_id, list_distinct(string_split(address_norm, ' ')) AS words,
+           list_distinct(flatten(list_transform(string_split(name_norm, ' '), lambda w:
+               list_transform(range(length(w)), lambda i: substr(' ' || w || ' ', i + 1, 3))
+           ))) AS runs
+    FROM ({_VENUES})
+    WHERE name_norm <> '' AND address_norm <> ''
+), links AS MATERIALIZED (
+    SELECT a.venue_id AS one, b.venue_id AS other
+    FROM sets a, sets b
+    WHERE CASE WHEN list_has_any(a.runs, b.runs) THEN
+              7 * len(list_intersect(a.words, b.words)) >= 3 * (len(a.words) + len(b.words))
+          AND 3 * len(list_intersect(a.runs, b.runs)) >= len(a.runs) + len(b.runs) END
+), reached(venue_id, other) AS (
+    SELECT venue_id, venue_id FROM venues
+    UNION
+    SELECT venue_id, links.other FROM reached JOIN links ON links.one = reached.other
+)
+SELECT venue_id, min(other) AS kept_id, count(*) OVER (PARTITION BY kept_id) AS copies
+FROM reached
+GROUP BY venue_id
+"""
+
+VENUE_NEAREST_COMPETITORS = f"""
+WITH located AS MATERIALIZED (
+    FROM ({_VENUES}) WHERE abs(lat) <= 90 AND abs(lon) <= 180 AND (lat <> 0 OR lon <> 0)
+), pairs AS (
+    SELECT v.venue_id, c.venue_id AS competitor_id,
+           2 * 6371.0088 * asin(sqrt(least(1, sin(radians(v.lat - c.lat) / 2) ** 2
+               + cos(radians(v.lat)) * cos(radians(c.lat)) * sin(radians(v.lon - c.lon) / 2) ** 2
+           ))) AS distance_km,
+           c.rating AS competitor_rating, c.avg_bill AS competitor_bill
+    FROM located v
+    JOIN located c ON c.category IS NOT DISTINCT FROM v.category AND c.venue_id <> v.venue_id
+    WHERE (nullif(c.name_norm, '') = v.name_norm) IS NOT TRUE
+)
+SELECT venue_id,
+       row_number() OVER (PARTITION BY venue_id ORDER BY round(distance_km, 6), competitor_id)::INT
+           AS place,
+       * EXCLUDE (venue_id)
+FROM pairs
+QUALIFY place <= 5
+"""
