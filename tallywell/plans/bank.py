@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallywell.functions.numeric import floor_to, ratio
 from tallywell.models.clusters import assign_clusters
 from tallywell.models.propensity import fit_propensity_model, hold_out, ranking_quality
-from tallywell.operators import churn, dependence
+from tallywell.operators import churn, dependence, rules
 from tallywell.operators.joins import enrich
 from tallywell.operators.reshape import stack_measures
 from tallywell.operators.significance import choose_test
@@ -28,6 +28,9 @@ SEGMENT_RULES = {
     "no_card": "NOT has_card",
 }
 
+# The attributes that rules know by their quartile, and what that band is called.
+QUARTILE_BANDS = {"credit_score": "score_band", "balance": "balance_band", "salary": "salary_band"}
+
 _UNBINNED = (*CATEGORIES, "n_products", "churned")
 
 
@@ -61,6 +64,28 @@ def churn_risk_segments(spark: SparkSession, data_dir: str, *, min_size: int = 3
     return churn.risk_segments(_clients(spark, data_dir), "churned", attributes, min_size)
 
 
+def churn_rule_search(
+    spark: SparkSession, data_dir: str, *, min_size: int = 30, min_share: float = 0.005
+) -> DataFrame:
+    """Portraits of clients prone to leave: rules of any length in which every condition counts.
+
+    They are searched among four fifths of the clients and checked on the rest, those whose id is
+    divisible by 5. Ages are taken by decade, and scores and money by quartile.
+    """
+    clients, held_out = _clients(spark, data_dir), F.col("client_id") % 5 == 0
+    quartiles = rules.quartile_bands(clients.where(~held_out), list(QUARTILE_BANDS))
+    bands = {
+        "age_band": floor_to("age", 10).try_cast("int"),
+        **{QUARTILE_BANDS[name]: band for name, band in quartiles.items()},
+    }
+    attributes = [*LABELS, "n_products", *FLAGS, *bands]
+    found = rules.search_rules(
+        clients.withColumns(bands), "churned", attributes, held_out, min_size, min_share
+    )
+    counts = ("clients", "leavers", "churn_rate", "held_clients", "held_leavers")
+    return found.toDF(*attributes, *counts, "confirmed")
+
+
 def hypothesis_test_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test that suits a comparison of leavers with stayers, for each feature in each city."""
     clients = _clients(spark, data_dir)

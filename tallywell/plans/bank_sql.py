@@ -207,3 +207,46 @@ FROM (
     GROUP BY ALL
 )
 """
+
+
+def _quartile_band(column: str) -> str:
+    quartiles = f"""
+    SELECT coalesce(quantile_cont({column}::DECIMAL(28, 4), [0.25, 0.5, 0.75]), [])
+    FROM bank_clients WHERE client_id % 5 <> 0
+    """
+    below = f"SELECT count(*) FROM unnest(({quartiles})) cuts(cut) WHERE cut < c.{column}"
+    return f"if({column} IS NULL, NULL, 1 + ({below}))::INT"
+
+
+_RULE = (
+    *("city", "gender", "n_products", "has_card", "is_active"),
+    *("age_band", "score_band", "balance_band", "salary_band"),
+)
+
+CHURN_RULE_SEARCH = f"""
+WITH banded AS (
+    SELECT *, client_id % 5 = 0 AS held, (floor(age / 10) * 10)::INT AS age_band,
+           {_quartile_band("credit_score")} AS score_band,
+           {_quartile_band("balance")} AS balance_band, {_quartile_band("salary")} AS salary_band
+    FROM bank_clients c
+), rules AS MATERIALIZED (
+    SELECT {", ".join(_RULE)},
+           count(*) FILTER (NOT held) AS clients, count(*) FILTER (NOT held AND churned) AS leavers,
+           leavers / clients AS churn_rate,
+           count(*) FILTER (held) AS held_clients,
+           count(*) FILTER (held AND churned) AS held_leavers
+    FROM banded
+    GROUP BY CUBE ({", ".join(_RULE)})
+    HAVING {" AND ".join(f"(grouping({name}) = 1 OR {name} IS NOT NULL)" for name in _RULE)}
+       AND clients >= 30 AND 200 * clients >= (SELECT count(*) FROM banded WHERE NOT held)
+)
+SELECT r.*, held_leavers * all_clients > all_leavers * held_clients AS confirmed
+FROM rules r, (
+    SELECT count(*) AS all_clients, count(*) FILTER (churned) AS all_leavers FROM banded WHERE held
+)
+WHERE ({" OR ".join(f"r.{name} IS NOT NULL" for name in _RULE)}) AND 1 = (
+    SELECT count(*) FROM rules s
+    WHERE s.churn_rate >= r.churn_rate
+      AND {" AND ".join(f"(s.{name} IS NULL OR s.{name} = r.{name})" for name in _RULE)}
+)
+"""
