@@ -134,3 +134,21 @@ SELECT * EXCLUDE (path), path[1] AS entry_event, path[-1] AS exit_event,
         WHERE list_has_all(path, required)) AS funnel_depth
 FROM sessions
 """
+
+ORDER_LOG_RECONCILIATION = f"""
+WITH paid AS ({ORDERS}), logged AS (
+    FROM (FROM app_log QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1)
+    WHERE event_type = 'purchase'
+), matches AS (
+    SELECT order_id, event_id, abs(epoch_us(o.ts) - epoch_us(e.ts)) AS gap
+    FROM paid o JOIN logged e USING (user_id)
+    WHERE gap <= 1800000000
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY gap, event_id) = 1
+        AND row_number() OVER (PARTITION BY event_id ORDER BY gap, order_id) = 1
+)
+SELECT o.order_id, e.event_id, coalesce(o.user_id, e.user_id) AS user_id, o.ts AS order_ts,
+       e.ts AS event_ts, revenue,
+       CASE WHEN gap IS NOT NULL THEN 'matched' WHEN e.ts IS NULL THEN 'not_logged'
+            ELSE 'no_order' END AS status
+FROM paid o LEFT JOIN matches m USING (order_id) FULL JOIN logged e ON e.event_id = m.event_id
+"""
