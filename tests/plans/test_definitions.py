@@ -90,4 +90,9 @@ def test_only_estimates_and_models_lack_a_definition():
         "flat_price_model",
         "churn_propensity_model",
         "client_clusters",
+        "user_ltv_forecast",
+        "lift_confidence_intervals",
+        "experiment_false_stops",
+        "channel_path_attribution",
+        "listing_joint_outliers",
     }
