@@ -1,168 +1,97 @@
 """Finding and masking personal data with a semi-Markov conditional random field.
 
-Candidates are the segments of up to ``MAX_TOKENS`` tokens within a stretch of words that hold a
-digit or an at sign, follow a title, or name a street beside a number. The field scores each by
-features of its whole span, such as its shape, checksum and neighbours, and chooses boundaries and
-kinds together. What strict patterns find (``pii_patterns``) always stays; the field adds what they
-miss, under its own kinds.
+Every token of a text may start a segment of up to ``MAX_TOKENS`` tokens. The field scores segments
+by features of their whole span, such as shape, checksum and the words before, and chooses
+boundaries and kinds together, once for the whole text. What strict patterns find (``pii_patterns``)
+always stays; the field adds what they miss, under its own kinds.
 
 All of this works row by row: nothing is shuffled, repeated rows are treated alike, and an empty
 table stays empty. A null or empty text has no spans. Time is linear in the length of a text.
 """
 
-import ipaddress
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import groupby
+from itertools import batched
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallywell.llm import semi_crf
 from tallywell.llm.pii_examples import generated_examples
-from tallywell.llm.pii_patterns import PATTERN_KINDS, Span, is_card_number, pattern_spans
-from tallywell.llm.semi_crf import OUTSIDE, Candidates, Segment, SemiMarkovCRF
-from tallywell.llm.workers import map_texts
-
-MAX_TOKENS = 16
-
-# What introduces a name: titles in English, German, French and Spanish.
-_TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra|name is)\.? "
-# Words for a street, in each of those languages, and words that introduce a date of birth.
-_ENGLISH_STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd)"
-_GERMAN_STREET = r"\p{Lu}\p{Ll}+(?:straße|strasse|gasse|weg|platz|allee)"
-_FRENCH_STREET = "(?:rue|avenue|boulevard|impasse)"
-_SPANISH_STREET = "(?:Calle|Avenida|Paseo|Plaza)"
-_BIRTH_WORDS = {"born", "birth", "birthday", "dob", "geboren", "naissance", "nacimiento"}
-
-_STREET = regex.compile(f"{_ENGLISH_STREET}|{_GERMAN_STREET}|{_FRENCH_STREET}|{_SPANISH_STREET}")
-_STREET_NAME = r"(?: \p{Ll}{2,3}){0,2}(?: \p{Lu}\S*+){1,3}"
-_CUE = regex.compile(rf"[0-9@]|[\[(]at[\])]|{_TITLE}")
-_CUED_WORDS = (
-    r"\S++(?: [\[(](?:at|dot)[\])] \S++)++"
-    r"|[A-Z]{2}[0-9]{2} [A-Z]{4}(?= [0-9])"
-    rf"|[0-9]++[A-Za-z]?(?: \p{{Lu}}\p{{L}}*+){{1,3}} {_ENGLISH_STREET}\b\S*+"
-    rf"|[0-9]++,? {_FRENCH_STREET}{_STREET_NAME}"
-    rf"|(?:{_GERMAN_STREET}|{_SPANISH_STREET}{_STREET_NAME})(?= [0-9])"
-    r"|(?=\S*?(?:[0-9@]|[\[(]at[\])]))\S++"
-    rf"|{_TITLE}\p{{Lu}}\S*+(?: \p{{Lu}}\S*+){{0,2}}"
-)
-_STRETCH = regex.compile(rf"(?<!\S)(?:{_CUED_WORDS})(?: (?:{_CUED_WORDS}))*+")
-_TOKEN = regex.compile(r"[\p{L}\p{N}]+|\S")
-_WORD = regex.compile(r"\p{L}+")
-
-_CONTEXT = 24
-_TOKENS_AT_ONCE = 1024
-_DEFAULT_EXAMPLES = 3000
+from tallywell.llm.pii_features import CONTEXT, MAX_TOKENS, SEPARATOR, Tokens
+from tallywell.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
+from tallywell.llm.semi_crf import Segment, SemiMarkovCRF
+from tallywell.llm.workers import map_texts, offsets_of
+
+# Features are worked out for so many characters at a time. No result depends on it.
+WINDOW_CHARACTERS = 1 << 16
+
+_DEFAULT_EXAMPLES = 6000
+_EXAMPLES_PER_STEP = 50
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
+type Example = tuple[str, Sequence[Span]]
+
+
+@dataclass(frozen=True, slots=True)
+class _PlacedSegment(Segment):
+    """A segment with where it starts and ends in its text."""
+
+    characters: tuple[int, int]
 
-def _classes(text: str) -> str:
-    return "".join("9" if c.isdigit() else "a" if c.isalpha() else c for c in text)
-
-
-def _shapes(token: str) -> tuple[str, str]:
-    """A token's fine shape, which tells a number's length and marks a year, and its coarse one."""
-    if token.isdigit():
-        is_year = len(token) == 4 and "1900" <= token < "2100"
-        return "9" * min(len(token), 20) + "y" * is_year, "9"
-    if _STREET.fullmatch(token):
-        return "S", "S"
-    if token.isalpha():
-        return (token if token in ("at", "dot") else "A" if token[0].isupper() else "a"), "a"
-    return (f"x{min(len(token) // 8, 4)}", "a") if token.isalnum() else (token, token)
-
-
-def _is_address(text: str) -> bool:
-    try:
-        ipaddress.ip_address(text)
-    except ValueError:
-        return False
-    return True
-
-
-def _span_features(text: str, fine: str, coarse: str, word_before: str) -> list[str]:
-    digits, years, fine = min(fine.count("9"), 25), fine.count("y"), fine.replace("y", "")
-    symbols = "".join(sorted(set(coarse)))
-    features = [f"fine {fine}", f"coarse {coarse}", f"symbols {symbols}", f"{digits} in {symbols}"]
-    if years > 1:
-        features += ["years"] * years
-    if word_before == "born":
-        features.append(f"born {coarse}")
-    if "x" in fine:
-        features.append(f"prefix {text[:4]}")
-    if text.startswith("0"):
-        features.append(f"leading zero {fine}")
-    if text.startswith(("+", "(")) and 9 <= digits <= 15:
-        features.append("dialling code")
-    if digits >= 12 and is_card_number(text):
-        features.append("checksum")
-    if (coarse == "9.9.9.9" or coarse.count(":") > 2) and _is_address(text):
-        features += ["address", f"address {symbols}"]
-    if "@" in coarse:
-        name, _, domain = coarse.partition("@")
-        features.append(f"mail {bool(name)} {'.' in domain} {' ' in coarse or '@' in domain}")
-    return features
-
-
-def _word_before(text: str, start: int) -> str:
-    """The nearest word in lower case, or "born" if either of the last two speaks of a birth."""
-    words = [word.lower() for word in _WORD.findall(text, max(start - _CONTEXT, 0), start)] or [""]
-    return words[-1] if _BIRTH_WORDS.isdisjoint(words[-2:]) else "born"
-
-
-def _candidates(text: str, tokens: Sequence[tuple[int, int]]) -> Candidates:
-    """Every single token, and each short run that starts like a value and ends in a word."""
-    before, after, shapes = [], [], []
-    for start, end in tokens:
-        before.append((_classes(text[max(start - 2, 0) : start]), _word_before(text, start)))
-        following = text[end : end + 2]
-        after.append(_classes(following) + "^" * following[1:].isupper())
-        shapes.append(_shapes(text[start:end]))
-
-    candidates = {}
-    for first, (start, _) in enumerate(tokens):
-        fine = coarse = ""
-        reach = MAX_TOKENS if text[start].isalnum() or text[start] in "+(" else 1
-        for last, (token_start, end) in enumerate(tokens[first : first + reach], first):
-            gap = " " if last > first and text[token_start - 1] == " " else ""
-            fine, coarse = fine + gap + shapes[last][0], coarse + gap + shapes[last][1]
-            if last == first or text[end - 1].isalnum():
-                edge, word = before[first]
-                candidates[first, last + 1] = [
-                    "bias",
-                    f"before {edge}",
-                    f"after {after[last]}",
-                    f"word {word}",
-                    f"word {word} {shapes[first][0]}",
-                    f"word {word} {shapes[last][0][0]} {edge[-1:]}",
-                    *_span_features(text[start:end], fine, coarse, word),
-                ]
-    return candidates
-
-
-def _stretches(text: str) -> Iterator[list[tuple[int, int]]]:
-    for stretch in _STRETCH.finditer(text):
-        yield [token.span() for token in _TOKEN.finditer(text, *stretch.span())]
-
-
-def _labelling(
-    tokens: Sequence[tuple[int, int]], spans: Sequence[Span], kinds: Sequence[str]
-) -> list[Segment]:
-    def covering(position: int) -> Span | None:
-        return next((span for span in spans if span.start <= tokens[position][0] < span.end), None)
-
-    segments = []
-    for span, run in groupby(range(len(tokens)), covering):
-        positions = list(run)
-        if span:
-            segments.append((positions[0], positions[-1] + 1, kinds.index(span.kind) + 1))
-        else:
-            segments += [(position, position + 1, OUTSIDE) for position in positions]
-    return segments
+
+def _joined(texts: Sequence[str]) -> tuple[str, np.ndarray]:
+    """The texts between separators, and where each of them starts."""
+    starts = offsets_of([len(SEPARATOR) + len(text) for text in texts])[:-1] + len(SEPARATOR)
+    return SEPARATOR.join(["", *texts, ""]), starts
+
+
+def _windows(text: str) -> Iterator[tuple[int, int, Tokens, range]]:
+    """Overlapping windows, each after the number of characters and of tokens that precede it.
+
+    Each has a range of its own tokens, all of whose segments lie in it with all their context.
+    """
+    characters, tokens, size = 0, 0, WINDOW_CHARACTERS
+    while True:
+        window = Tokens(text[characters : characters + size])
+        is_last = characters + size >= len(text)
+        # The last token may be cut short.
+        shared = len(window.starts) - 1 - MAX_TOKENS - 2 * CONTEXT
+        if shared <= 0 and not is_last:
+            size *= 2
+            continue
+        last_own = len(window.starts) if is_last else shared + CONTEXT
+        yield characters, tokens, window, range(CONTEXT, last_own)
+        if is_last:
+            return
+        characters, tokens = characters + int(window.ends[shared - 1]), tokens + shared
+        size = WINDOW_CHARACTERS
+
+
+def _lesson(examples: Sequence[Example], kinds: Sequence[str]) -> tuple[Tokens, list[Segment]]:
+    text, offsets = _joined([text for text, _ in examples])
+    tokens, truth = Tokens(text), []
+    for offset, (_, spans) in zip(offsets, examples):
+        for kind, start, end in sorted(spans, key=lambda span: span.start):
+            first = np.searchsorted(tokens.ends, offset + start, "right")
+            after = np.searchsorted(tokens.starts, offset + end)
+            if 0 < after - first <= tokens.reach[first] and not (truth and first < truth[-1].end):
+                truth.append(Segment(first, after, kinds.index(kind)))
+    return tokens, truth
+
+
+def _with_patterns(text: str, found: Sequence[Span]) -> list[Span]:
+    """The patterns' spans and those of the field that say more, by their start."""
+    certain = pattern_spans(text)
+    if certain and found:
+        covered = bytearray(len(text))
+        for _, start, end in certain:
+            covered[start:end] = b"\1" * (end - start)
+        found = [span for span in found if 0 in covered[span.start : span.end]]
+    return sorted([*certain, *found], key=lambda span: span.start)
 
 
 @dataclass(frozen=True)
@@ -173,57 +102,49 @@ class PiiModel:
     field: SemiMarkovCRF
 
     @classmethod
-    def train(cls, examples: Sequence[tuple[str, Sequence[Span]]]) -> "PiiModel":
-        """Learn from texts with their spans. A span that is no candidate teaches nothing."""
-        kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
-        labelled = (
-            (_candidates(text, tokens), _labelling(tokens, spans, kinds))
-            for text, spans in examples
-            for tokens in _stretches(text)
-        )
-        usable = [(own, truth) for own, truth in labelled if all(s[:2] in own for s in truth)]
-        return cls(kinds, SemiMarkovCRF.train(usable, len(kinds) + 1))
-
-    def _field_spans(self, line: str) -> Iterator[Span]:
-        """A very long stretch is decoded in windows; each starts well before the last ends."""
-        for tokens in _stretches(line):
-            done = 0
-            while window := tokens[done : done + _TOKENS_AT_ONCE]:
-                segments = self.field.best_segments(_candidates(line, window))
-                settled = [s for s in segments if s[0] < _TOKENS_AT_ONCE - 4 * MAX_TOKENS]
-                for first, end, label in settled:
-                    if label != OUTSIDE:
-                        yield Span(self.kinds[label - 1], window[first][0], window[end - 1][1])
-                done += settled[-1][1]
-
-    def _line_spans(self, line: str) -> list[Span]:
-        certain, covered = pattern_spans(line), bytearray(len(line))
-        for _, start, end in certain:
-            covered[start:end] = b"\1" * (end - start)
-        added = [span for span in self._field_spans(line) if 0 in covered[span.start : span.end]]
-        return sorted(certain + added, key=lambda span: span.start)
+    def train(cls, examples: Sequence[Example], epochs: int = 3) -> "PiiModel":
+        """Learn from texts with their spans, of which there must be some.
 
-    def find(self, text: str) -> list[Span]:
-        """All spans by start. At one start the patterns' come first, in their own order."""
-        spans, offset = [], 0
-        for line in text.split("\n"):
-            if _CUE.search(line):
-                found = self._line_spans(line)
-                spans += [Span(kind, offset + start, offset + end) for kind, start, end in found]
-            offset += len(line) + 1
+        A span that is too long, crosses a line or overlaps the one before teaches nothing.
+        """
+        kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
+        lessons = [_lesson(some, kinds) for some in batched(examples, _EXAMPLES_PER_STEP)]
+        return cls(kinds, semi_crf.train(lessons, len(kinds), epochs))
+
+    def _scored_segments(self, text: str) -> Iterator[tuple[_PlacedSegment, int]]:
+        for characters, tokens, window, own in _windows(text):
+            starts, ends = characters + window.starts, characters + window.ends
+            for found, score in self.field.scored_segments(window):
+                if found.first in own:
+                    place = tokens + found.first, tokens + found.end, found.label
+                    bounds = starts[found.first], ends[found.end - 1]
+                    yield _PlacedSegment(*place, bounds, opens_line=found.opens_line), score
+
+    def _field_spans(self, texts: Sequence[str]) -> list[list[Span]]:
+        joined, offsets = _joined(texts)
+        spans = [[] for _ in texts]
+        for segment in self.field.best_labelling(self._scored_segments(joined)):
+            owner = np.searchsorted(offsets, segment.characters[0], "right") - 1
+            start, end = (int(bound - offsets[owner]) for bound in segment.characters)
+            spans[owner].append(Span(self.kinds[segment.label], start, end))
         return spans
 
-    def _cued(self, texts: pa.Array) -> list[str]:
-        """The texts, with those emptied that hold no cue and so can have no span."""
-        return pc.if_else(pc.match_substring_regex(texts, _CUE.pattern), texts, "").to_pylist()
+    def find_all(self, texts: Sequence[str]) -> list[list[Span]]:
+        """Each text's spans by start. At one start the patterns' come first, in their own order."""
+        return list(map(_with_patterns, texts, self._field_spans(texts)))
+
+    def find(self, text: str) -> list[Span]:
+        """The spans of one text."""
+        return self.find_all([text])[0]
 
     def find_in_texts(self, texts: pa.Array) -> pa.Array:
         """The spans of each text."""
-        return pa.array([self.find(text) for text in self._cued(texts)], _SPANS)
+        return pa.array(self.find_all(texts.to_pylist()), _SPANS)
 
     def mask_texts(self, texts: pa.Array) -> pa.Array:
         """Each text with its spans masked; null if it has none."""
-        found = ((text, self.find(text)) for text in self._cued(texts))
+        listed = texts.to_pylist()
+        found = zip(listed, self.find_all(listed))
         return pa.array([masked(text, spans) if spans else None for text, spans in found], "string")
 
 

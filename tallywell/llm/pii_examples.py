@@ -2,15 +2,35 @@
 
 Every value is drawn at random, so no real person's data is needed or stored. In a format, ``#``
 stands for a digit, ``?`` for a small letter, ``^`` for a capital, ``~`` for a hexadecimal digit and
-``*`` for any letter or digit. ``{word}``, ``{name}``, ``{byte}`` and ``{numbers}``, a table row,
-stand for what they say.
+``*`` for any letter or digit. A ``√`` is the digit that makes those before it pass the Luhn check,
+and a ``×`` one that makes them fail. Words in braces stand for what they say.
 """
 
 import random
 import re
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
-from tallywell.llm.pii_patterns import Span
+from tallywell.llm.pii_patterns import Span, is_card_number
+
+# The words that a format may ask for by name.
+_WORDS = {
+    "given": """
+        Adam Ahmed Alex Ali Alice Amanda Ana Andrea Andrew Anna Anne Antonio Barbara Brian Carlos
+        Carmen Charles Chen Chris Claire Daniel David Diego Elena Elizabeth Emily Emma Eric Fatima
+        Francisco George Hans Helen Isabel Ivan James Jane Javier Jean Jennifer Jessica John José
+        Joseph Juan Julia Karen Kevin Klaus Laura Linda Lisa Lucas Luis Manuel Maria Marie María
+        Martin Mary Matthew Michael Michelle Miguel Mohammed Nancy Nicolas Olga Olivia Omar Pablo
+        Patricia Paul Pedro Peter Pierre Priya Rachel Raj Richard Robert Sara Sarah Sofia Sophie
+        Stefan Steven Susan Thomas Ursula Wei William Wolfgang Yuki
+        """.split(),
+    "month": """
+        January February March April May June July August September October November December
+        """.split(),
+    "common": """
+        a an and are as at be by call card contact dear for from has in is it key my name no not of
+        on or password phone secret that the this to token was with de der die el en et la le und
+        """.split(),
+}
 
 # For each kind, the formats of what may introduce a value, and the formats of the value.
 _KINDS = {
@@ -38,10 +58,11 @@ _KINDS = {
     "account": (
         ("", "", "", "card ", "no. "),
         (
-            "################",
-            "#### #### #### ####",
-            "####-####-####-####",
-            "#### ###### #####",
+            "###############√",
+            "###############√",
+            "#### #### #### ###√",
+            "####-####-####-###√",
+            "#### ###### ####√",
             "^^####################",
             "^^## #### #### #### #### ##",
             "^^## ^^^^ #### #### #### ##",
@@ -92,12 +113,30 @@ _KINDS = {
     ),
     "birthdate": (
         ("born ", "born on ", "DOB: ", "date of birth: ", "geboren am "),
-        ("19##-0#-##", "20##-0#-##", "0#/##/19##", "##/##/20##", "##.##.19##"),
+        (
+            *("19##-0#-##", "20##-0#-##", "0#/##/19##", "##/##/20##", "##.##.19##"),
+            *("{month} {day}, 19##", "{day} {month} 19##"),
+        ),
     ),
 }
 
-# Formats of access keys whose well-known prefix gives them away without any introduction.
-_PREFIXED_KEYS = ("AKIA^#^^^^^#^^^^^^#^", "ghp_#" + "*" * 35)
+# Further pairs of such formats: values that need a stronger introduction, or none at all.
+_SPECIAL_CASES = (
+    ("secret", ("",), ("AKIA^#^^^^^#^^^^^^#^", "ghp_#" + "*" * 35)),
+    (
+        "secret",
+        ("password: ", "Password: ", "my password is ", "password = ", "passphrase: ", "pwd="),
+        ("{word}", "{word}{word}{word}", "{name}{name}", "{name}##", "{word}#{word}"),
+    ),
+    (
+        "person",
+        ("", "", "", "", "by ", "or ", "and ", "Contact "),
+        (*["{given} {name}"] * 12, "{given} ^. {name}", "{given} {name}-{name}"),
+    ),
+    ("person", ("Dear ", "Name: ", "signed by ", "Regards, "), ("{name} {name}",)),
+    ("account", ("account no. ", "account number ", "card number: "), ("#" * 10, "#" * 16)),
+)
+_CASES = (*((kind, *formats) for kind, formats in _KINDS.items()), *_SPECIAL_CASES)
 
 # Formats that resemble personal data but are none: amounts, dates, versions, references and hashes.
 _HARMLESS = (
@@ -111,6 +150,11 @@ _HARMLESS = (
     *("{numbers}", "{numbers}", "{numbers}", "19## 20## 20## 20##", "+#", "+# ## ##", "+##.#%"),
     *("id " + "~" * 8, "{word} " + "~" * 20, "(#)", "(###) {word}"),
     *("born in 19##", "born ## {word}", "19##-0#-##", "0#/##/19##", "on 20##-0#-##"),
+    *("###############×", "order ###############×", "#### #### #### ###×", "ref ###########×"),
+    *("### ### ####", "{month} {day}, 20##", "on {month} {day}, 19##", "{day} {month} 20##"),
+    *("{name} {name}", "the {name} {name}", "{name} {name} {name}", "on {name} Street"),
+    *("the password {word}", "{word} is {name}", "{word}: {word}", "{name}{name}"),
+    *("is {word}{word}", "{word}{word}{word}", "{word}" * 9),
 )
 
 _CHARACTERS = {
@@ -121,38 +165,59 @@ _CHARACTERS = {
     "*": digits + ascii_letters,
 }
 _PLACEHOLDER = re.compile(r"\{\w+\}|[#?^~*]")
-_ENDINGS = ("", "", "", "", "", ".", ",", ";", ")", '"', "!!", "...", "***")
+_ENDINGS = ("", "", "", "", "", "", ".", ",", ";", ")", '"', "!", "!!", "...", "***", "$$$", " |")
 
 
 def _drawn(form: str, rng: random.Random) -> str:
     def value(match: re.Match) -> str:
-        if match[0] in _CHARACTERS:
-            return rng.choice(_CHARACTERS[match[0]])
-        if match[0] == "{byte}":
-            return str(rng.randrange(256))
-        if match[0] == "{numbers}":
+        name = match[0].strip("{}")
+        if choices := _CHARACTERS.get(name) or _WORDS.get(name):
+            return rng.choice(choices)
+        if name in ("byte", "day"):
+            return str(rng.randrange(256) if name == "byte" else rng.randint(1, 31))
+        if name == "numbers":
             limit = 10 ** rng.choice((1, 2, 3, 5, 6))
-            return " ".join(str(rng.randrange(limit)) for _ in range(rng.randint(3, 18)))
-        word = "".join(rng.choices(ascii_lowercase, k=rng.randint(2, 12)))
-        return word.capitalize() if match[0] == "{name}" else word
+            return " ".join(str(rng.randrange(limit)) for _ in range(rng.randint(3, 12)))
+        word = "".join(rng.choices(ascii_lowercase, k=rng.randint(3, 12)))
+        return word.capitalize() if name == "name" else word
+
+    text = _PLACEHOLDER.sub(value, form)
+    if text.endswith(("√", "×")):
+        numbers = [text[:-1] + digit for digit in digits]
+        return rng.choice([each for each in numbers if is_card_number(each) == (text[-1] == "√")])
+    return text
+
+
+def _prose(rng: random.Random, most_words: int) -> str:
+    """Some words and a space, now and then all in capitals or each with an initial one."""
+    forms = ("{word} ", "{word} ", "{common} ", "{common} ", "{word}, ", "{word}. {name} ")
+    text = _drawn("".join(rng.choices(forms, k=rng.randint(0, most_words))), rng)
+    return rng.choice([str, str, str, str.capitalize, str.capitalize, str.title, str.upper])(text)
+
 
-    return _PLACEHOLDER.sub(value, form)
+def _private_key(rng: random.Random) -> tuple[str, list[Span]]:
+    text, spans = "-----BEGIN PRIVATE KEY-----\n", []
+    for alphabet in rng.sample([ascii_letters, *[ascii_letters + digits + "+/"] * 3], 3):
+        spans.append(Span("secret", len(text), len(text) + 64))
+        text += "".join(rng.choices(alphabet, k=64)) + "\n"
+    return text + "-----END PRIVATE KEY-----", spans
 
 
 def _sentence(rng: random.Random) -> tuple[str, list[Span]]:
-    text, spans = _drawn(rng.choice(("", "{name} ", "{name} {word} ", "{word}, ")), rng), []
-    for _ in range(rng.choice((1, 1, 2, 3))):
-        if rng.random() < 0.5:
+    if rng.random() < 0.01:
+        return _private_key(rng)
+    text, spans = _prose(rng, 4), []
+    for _ in range(rng.choice((0, 1, 1, 1, 2, 2, 3))):
+        if rng.random() < 0.4:
             text += _drawn(rng.choice(_HARMLESS), rng)
         else:
-            (kind,) = rng.choices(list(_KINDS), [len(forms) + 1 for _, forms in _KINDS.values()])
-            lead, value = (_drawn(rng.choice(forms), rng) for forms in _KINDS[kind])
-            if kind == "secret" and rng.random() < 0.3:
-                lead, value = "", _drawn(rng.choice(_PREFIXED_KEYS), rng)
+            ((kind, *formats),) = rng.choices(_CASES, [len(forms) + 1 for _, _, forms in _CASES])
+            lead, value = (_drawn(rng.choice(forms), rng) for forms in formats)
             text += lead + value
             spans.append(Span(kind, len(text) - len(value), len(text)))
         text += rng.choice(_ENDINGS) + " "
-    return (text + _drawn(rng.choice(("", "{word}", "{word} {word}.")), rng)).rstrip(), spans
+    ending = rng.choice(("", "{word}", "{common} {word}.", "{word} {name}"))
+    return (text + _drawn(ending, rng)).rstrip(), spans
 
 
 def generated_examples(count: int, seed: int = 0) -> list[tuple[str, list[Span]]]:

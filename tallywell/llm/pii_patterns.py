@@ -51,12 +51,18 @@ _RULES: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
 
 PATTERN_KINDS = tuple(_RULES)
 
+# Every match holds one of these characters and stays within its line.
+_REST_OF_LINE = regex.compile(r"[0-9@].*+")
+
 
 def pattern_spans(text: str) -> list[Span]:
     """Each kind's leftmost non-overlapping matches. One that fails its check is not tried again."""
+    rests = (rest.span() for rest in _REST_OF_LINE.finditer(text))
+    lines = [(text.rfind("\n", 0, start) + 1, end) for start, end in rests]
     return [
         Span(kind, *match.span())
         for kind, (pattern, passes) in _RULES.items()
-        for match in pattern.finditer(text)
+        for line in lines
+        for match in pattern.finditer(text, *line)
         if passes(match.group())
     ]

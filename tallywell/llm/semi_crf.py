@@ -1,128 +1,295 @@
-"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004).
+"""A semi-Markov conditional random field (Sarawagi and Cohen, 2004) over whole runs of tokens.
 
-A labelling cuts a run of tokens into segments. Each segment is scored by features of its whole
-span and by the label before it, so boundaries and labels are chosen together. Label 0 means
-"outside" and applies only to single tokens.
+A labelling is a set of segments of bounded length that do not overlap; all other tokens are outside
+and score 0. A segment is scored by the features of its whole span, of its first, last and further
+tokens, and by the label of a segment that ends right before it on the same line.
+
+Every token may start a segment. One is set aside only where that provably changes nothing: if it
+would score at most 0 even with the best span features known for its outline, then leaving its
+tokens outside is at least as good. Scores are integers, so that proof holds exactly.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from copy import deepcopy
+from dataclasses import dataclass, field
+from operator import itemgetter
+from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+# A token feature gets a weight if the examples show it this often.
+_LEAST_OCCURRENCES = 5
+
+# In training, a segment gains this much for each token that it wrongly takes in, and has to lose
+# all the same (Gimpel and Smith, 2010). Plain text thus ends up far from any label.
+_MARGIN = 1.0
+
+# What every segment, and each further token of it, scores before training. Thanks to that, what is
+# unlike all examples stays outside.
+_SEGMENT_PRIOR, _TOKEN_PRIOR = -8.0, -3.0
+
+_UNITS_PER_NAT = 256
+_IMPOSSIBLE = -1e4
+
+# An array for each template of first tokens, of further tokens, of last tokens and of spans.
+type Tables = list[list[np.ndarray]]
+
+
+@dataclass(frozen=True, order=True, slots=True)
+class Segment:
+    """The tokens from ``first`` to before ``end``, with a label."""
+
+    first: int
+    end: int
+    label: int
+    opens_line: bool = field(default=False, compare=False, kw_only=True)
+
+
+class Run(Protocol):
+    """Tokens that describe themselves by features, which are 64-bit keys, one for each template.
+
+    ``reach`` is, for each token, the most tokens that a segment starting there may have.
+    """
+
+    reach: np.ndarray
 
-OUTSIDE = 0
+    def token_features(self) -> tuple[list[np.ndarray], list[np.ndarray], list[np.ndarray]]:
+        """Of each token as the first of a segment, as any but the first, and as the last."""
 
-# A first token, the token after the last, and a label.
-type Segment = tuple[int, int, int]
+    def span_features(self, first: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
+        """Of each of these spans, beginning with its outline."""
 
-# The features of each candidate (first token, token after the last). Every single token is one.
-type Candidates = dict[tuple[int, int], list[str]]
+    def outlines(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A feature that is quick to work out. Spans that differ in it differ in all others too."""
 
-_UNKNOWN = 0
 
+def _opens_line(run: Run) -> np.ndarray:
+    return np.append(True, run.reach[:-1] <= 1) & (run.reach > 0)
 
-class _Lattice:
-    """The candidates of one run of tokens, ordered by their end, with features as numbers."""
 
-    def __init__(self, candidates: Candidates, feature_ids: dict[str, int]):
-        self.spans = sorted(candidates, key=lambda span: span[::-1])
-        self.starts, self.ends = np.array(self.spans).T
-        self.length = int(self.ends[-1])
-        bounds = np.searchsorted(self.ends, np.arange(self.length + 1), "right").tolist()
-        self.ending_at = {end: slice(bounds[end - 1], bounds[end]) for end in range(1, len(bounds))}
-        listed = [candidates[span] for span in self.spans]
-        self.features = np.array([feature_ids.get(f, _UNKNOWN) for own in listed for f in own])
-        self.feature_counts = np.array([len(own) for own in listed])
+def _rows_of(features: Sequence[np.ndarray], known: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Each feature's row among its template's weights. Unknown ones get the last, never trained."""
+    return [
+        pc.index_in(keys, pa.array(own)).fill_null(len(own)).to_numpy()
+        for keys, own in zip(features, known, strict=True)
+    ]
 
-    def scores(self, weights: np.ndarray) -> np.ndarray:
-        """The score of each candidate under each label."""
-        firsts = np.cumsum(self.feature_counts) - self.feature_counts
-        scores = np.add.reduceat(weights[self.features], firsts)
-        scores[self.ends - self.starts > 1, OUTSIDE] = -np.inf
-        return scores
 
-    def per_feature(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The features in use, each with the summed counts of the candidates that have it."""
-        used, number = np.unique(self.features, return_inverse=True)
-        sums = np.zeros((len(used), counts.shape[1]))
-        np.add.at(sums, number, np.repeat(counts, self.feature_counts, axis=0))
-        return used, sums
+def _summed(rows: Sequence[np.ndarray], weights: Sequence[np.ndarray]) -> np.ndarray:
+    return sum(table.take(own, axis=0) for own, table in zip(rows, weights, strict=True))
+
+
+def _by_boundary(opening: np.ndarray, further: np.ndarray, closing: np.ndarray) -> tuple:
+    """Two scores for each token, such that a segment's tokens score its first's plus its last's."""
+    through = further.cumsum(axis=0, dtype=further.dtype)
+    return opening - through, closing + through
 
 
 @dataclass(frozen=True)
 class SemiMarkovCRF:
-    """A weight for each feature and label, and one for each label after each other."""
+    """The ``keys`` of the known features, and their ``weights`` under each label.
+
+    ``transitions`` holds the score of each label right after each other, which is at most 0.
+    ``ceilings`` holds, for each outline, the most that span features can add to a score.
+    """
 
-    feature_ids: dict[str, int]
-    weights: np.ndarray
+    keys: Tables
+    weights: Tables
     transitions: np.ndarray
+    ceilings: np.ndarray
+
+    def _scores(self, kind: int, features: Sequence[np.ndarray]) -> np.ndarray:
+        return _summed(_rows_of(features, self.keys[kind]), self.weights[kind])
+
+    def scored_segments(self, run: Run, prune: bool = True) -> Iterator[tuple[Segment, int]]:
+        """In order, the segments that can be in a best labelling, or else all, with scores."""
+        by_token = (self._scores(kind, own) for kind, own in enumerate(run.token_features()))
+        as_first, as_last = _by_boundary(*by_token)
+        needed = 0 if prune else int(_IMPOSSIBLE) * _UNITS_PER_NAT
+        # With a label in each row, the tokens of all segments of one length take a few passes.
+        by_label, by_label_last = as_first.T.copy(), as_last.T.copy()
+        lacking = np.full((run.reach.max(initial=0), len(run.reach)), 2**31 - 1, np.int32)
+        for more, of_length in enumerate(lacking):
+            starts = len(run.reach) - more
+            best = (by_label[:, :starts] + by_label_last[:, more:]).max(axis=0)
+            np.copyto(of_length[:starts], needed - best, where=run.reach[:starts] > more)
+        first, more = np.nonzero((lacking < self.ceilings.max()).T)
+        (outline,) = _rows_of([run.outlines(first, first + more + 1)], self.keys[-1][:1])
+        may_win = lacking[more, first] < self.ceilings.take(outline)
+        first, end = first[may_win], (first + more + 1)[may_win]
+        scores = as_first.take(first, axis=0) + as_last.take(end - 1, axis=0)
+        scores += self._scores(-1, run.span_features(first, end))
+        opens_line = _opens_line(run).take(first)
+        for at, label in zip(*np.nonzero(scores > needed)):
+            segment = Segment(int(first[at]), int(end[at]), int(label), opens_line=opens_line[at])
+            yield segment, int(scores[at, label])
+
+    def best_labelling[S: Segment](self, scored: Iterable[tuple[S, int]]) -> list[S]:
+        """The Viterbi labelling over scored segments that come in order of their first token."""
+        # A path is its score, its last segment and the path before that. ``closed`` is the best of
+        # those that have ended by now; the others wait under their end and last label.
+        closed, waiting, transitions = (0, None, None), defaultdict(dict), self.transitions.tolist()
+
+        def close(ends: Iterable[int]) -> tuple:
+            ended = (path for end in sorted(ends) for path in waiting.pop(end).values())
+            return max((closed, *ended), key=itemgetter(0))
+
+        for segment, score in scored:
+            closed = close(end for end in waiting if end < segment.first + segment.opens_line)
+            adjoining = waiting.get(segment.first, {}).items()
+            ways = ((path[0] + transitions[last][segment.label], path) for last, path in adjoining)
+            total, before = max(((closed[0], closed), *ways), key=itemgetter(0))
+            rival = waiting[segment.end].get(segment.label)
+            if rival is None or total + score > rival[0]:
+                waiting[segment.end][segment.label] = total + score, segment, before
+        labelling, (_, segment, before) = [], close(waiting)
+        while segment:
+            labelling.append(segment)
+            _, segment, before = before
+        return labelling[::-1]
+
+
+def _exp(logs: np.ndarray) -> np.ndarray:
+    """The exponential, kept clear of the subnormal numbers on which it is many times slower."""
+    return np.exp(np.maximum(logs, -60))
+
+
+def _log_sum(scores: np.ndarray) -> np.ndarray:
+    most = scores.max(axis=0)
+    return most + np.log(_exp(scores - most).sum(axis=0))
+
+
+def expected_counts(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The probability of each segment, and the expected count of each transition.
+
+    ``scores`` is indexed by first token, length minus 1, line and label. All lines are summed side
+    by side, forwards and then backwards.
+    """
+    tokens, longest, lines, labels = scores.shape
+    # State 0 is outside, and state n + 1 the end, or on the way back the start, of a label n.
+    links, lengths = np.pad(transitions, (1, 0)), np.arange(longest)
+    sums = np.full((4, tokens + longest, lines, labels + 1), _IMPOSSIBLE, scores.dtype)
+    ended, entering, after, leaving = sums
+    ended[0, :, 0] = after[tokens:] = 0
+    for at in range(tokens):
+        entering[at] = _log_sum(ended[at].T[:, :, None] + links[:, None])
+        back = lengths[: at + 1]
+        ended[at + 1, :, 0] = entering[at, :, 0]
+        ended[at + 1, :, 1:] = _log_sum(entering[at - back, :, 1:] + scores[at - back, back])
+    total, chances = _log_sum(ended[tokens].T)[:, None], np.empty_like(scores)
+    steps = np.zeros_like(links)
+    for at in reversed(range(tokens)):
+        onwards = scores[at] + after[at + 1 : at + 1 + longest, :, 1:]
+        chances[at] = _exp(onwards + (entering[at, :, 1:] - total))
+        leaving[at, :, 0], leaving[at, :, 1:] = after[at + 1, :, 0], _log_sum(onwards)
+        linked = leaving[at].T[:, :, None] + links.T[:, None]
+        after[at] = _log_sum(linked)
+        steps += _exp(linked + (ended[at] - total)).sum(axis=1).T
+    return chances, steps[1:, 1:]
+
+
+def _as_arrays(segments: Sequence[Segment]) -> np.ndarray:
+    return np.array([(each.first, each.end, each.label) for each in segments], int).reshape(-1, 3).T
+
+
+class Lesson:
+    """A run with its true segments, and the rows of the features of all its tokens and spans."""
+
+    def __init__(self, run: Run, truth: Sequence[Segment], keys: Tables):
+        self.first, more = np.nonzero(np.arange(run.reach.max()) < run.reach[:, None])
+        self.last = self.first + more
+        features = (*run.token_features(), run.span_features(self.first, self.last + 1))
+        self.rows = [_rows_of(own, known) for own, known in zip(features, keys, strict=True)]
+
+        opens_line = _opens_line(run)
+        line = opens_line.cumsum()[self.first] - 1
+        self.cells = self.first - np.flatnonzero(opens_line)[line], more, line
+        first, end, self.labels = _as_arrays(truth)
+        self.true_spans = np.searchsorted(self.first, first) + end - first - 1
+        adjoins = (end[:-1] == first[1:]) & ~opens_line[first[1:]]
+        self.true_steps = self.labels[:-1][adjoins], self.labels[1:][adjoins]
+        is_outside = np.ones(len(run.reach), int)
+        for segment in truth:
+            is_outside[segment.first : segment.end] = 0
+        outside = np.append(0, is_outside.cumsum())
+        self.margins = _MARGIN * (outside[self.last + 1] - outside[self.first])[:, None]
+
+    def excesses(self, weights: Tables, transitions: np.ndarray) -> tuple[tuple, np.ndarray]:
+        """Expected minus true counts, for each kind of feature and for the transitions."""
+        *by_token, of_spans = map(_summed, self.rows, weights)
+        as_first, as_last = _by_boundary(*by_token)
+        shape = *(np.max(self.cells, axis=1) + 1), len(transitions)
+        lattice = np.full(shape, _IMPOSSIBLE, of_spans.dtype)
+        lattice[self.cells] = as_first[self.first] + as_last[self.last] + of_spans + self.margins
+        chances, steps = expected_counts(lattice, transitions)
+
+        spans = chances[self.cells]
+        spans[self.true_spans, self.labels] -= 1
+        np.subtract.at(steps, self.true_steps, 1)
+        opening, closing = (_totals(at, spans, len(as_first)) for at in (self.first, self.last))
+        further = (opening - closing).cumsum(axis=0) - opening + closing
+        return (opening, further, closing, spans), steps
+
+
+def _totals(rows: np.ndarray, amounts: np.ndarray, size: int) -> np.ndarray:
+    return np.column_stack([np.bincount(rows, own, size) for own in amounts.T])
+
+
+def feature_keys(examples: Sequence[tuple[Run, Sequence[Segment]]]) -> Tables:
+    """The token features that are not rare, and the span features of true segments."""
+    found = []
+    for run, truth in examples:
+        first, end, _ = _as_arrays(truth)
+        found.append([*run.token_features(), run.span_features(first, end)])
+
+    def at_least(times: int, keys: Sequence[np.ndarray]) -> np.ndarray:
+        distinct, counts = np.unique(np.concatenate(keys), return_counts=True)
+        return distinct[counts >= times]
+
+    least = (*[_LEAST_OCCURRENCES] * 3, 1)
+    return [[at_least(n, own) for own in zip(*kind)] for n, kind in zip(least, zip(*found))]
+
+
+def _ceilings(lessons: Sequence[Lesson], span_weights: Sequence[np.ndarray]) -> np.ndarray:
+    """For each outline, the best weights of its features summed over the templates."""
+    rows = np.hstack([np.array(lesson.rows[-1])[:, lesson.true_spans] for lesson in lessons])
+    best = np.zeros((len(span_weights), *span_weights[0].shape), np.int32)
+    for of_outlines, own_rows, table in zip(best, rows, span_weights, strict=True):
+        np.maximum.at(of_outlines, rows[0], table[own_rows])
+    return best.sum(axis=0).max(axis=1)
+
+
+def train(
+    examples: Sequence[tuple[Run, Sequence[Segment]]], labels: int, epochs: int, rate: float = 1.0
+) -> SemiMarkovCRF:
+    """Maximise the likelihood of the ordered true segments by AdaGrad, one step for each run."""
+    keys = feature_keys(examples)
+    weights = [[np.zeros((len(own) + 1, labels), np.float32) for own in kind] for kind in keys]
+    squares = deepcopy(weights)
+    weights[0][0] += _SEGMENT_PRIOR
+    weights[1][0] += _TOKEN_PRIOR
+    transitions, transition_squares = np.zeros((2, labels, labels), np.float32)
+
+    def descend(table: np.ndarray, seen: np.ndarray, gradient: np.ndarray) -> None:
+        seen += gradient**2
+        table -= rate * gradient / np.sqrt(seen + 0.1)
+
+    lessons = [Lesson(run, truth, keys) for run, truth in examples]
+    for lesson in lessons * epochs:
+        excesses, steps = lesson.excesses(weights, transitions)
+        descend(transitions, transition_squares, steps)
+        transitions.clip(max=0, out=transitions)
+        for excess, *of_kind in zip(excesses, lesson.rows, weights, squares, strict=True):
+            matters = np.flatnonzero(np.abs(excess) @ np.ones(labels) > 1e-6)
+            for rows, table, seen in zip(*of_kind, strict=True):
+                gradient = _totals(rows[matters], excess[matters], len(table))
+                descend(table[:-1], seen[:-1], gradient[:-1])
+
+    def in_units(table: np.ndarray) -> np.ndarray:
+        return np.rint(table * _UNITS_PER_NAT).astype(np.int32)
 
-    def _forward(
-        self, lattice: _Lattice, scores: np.ndarray, combine: np.ufunc
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """At each position, the score of all that precedes by its last label, and by the next."""
-        ended, entering = np.full((2, lattice.length + 1, len(self.transitions)), -np.inf)
-        ended[0, OUTSIDE], entering[0] = 0.0, self.transitions[OUTSIDE]
-        for end, here in lattice.ending_at.items():
-            ended[end] = combine.reduce(entering[lattice.starts[here]] + scores[here])
-            entering[end] = combine.reduce(ended[end, :, None] + self.transitions)
-        return ended, entering
-
-    def best_segments(self, candidates: Candidates) -> list[Segment]:
-        """The segments of the best labelling, by the Viterbi algorithm."""
-        lattice = _Lattice(candidates, self.feature_ids)
-        scores = lattice.scores(self.weights)
-        ended, entering = self._forward(lattice, scores, np.maximum)
-        segments, end, label = [], lattice.length, int(ended[-1].argmax())
-        while end:
-            here = lattice.ending_at[end]
-            starts = lattice.starts[here]
-            start = int(starts[(entering[starts, label] + scores[here, label]).argmax()])
-            segments.append((start, end, label))
-            end, label = start, int((ended[start] + self.transitions[:, label]).argmax())
-        return segments[::-1]
-
-    def _expected_counts(self, lattice: _Lattice) -> tuple[np.ndarray, np.ndarray]:
-        """Of each candidate and label, and of each transition, by forward and backward sums."""
-        scores = lattice.scores(self.weights)
-        ended, entering = self._forward(lattice, scores, np.logaddexp)
-        after, leaving = np.zeros_like(ended), np.full_like(ended, -np.inf)
-        for end, here in reversed(lattice.ending_at.items()):
-            if end < lattice.length:
-                after[end] = np.logaddexp.reduce(self.transitions + leaving[end], axis=1)
-            starts = lattice.starts[here]
-            leaving[starts] = np.logaddexp(leaving[starts], scores[here] + after[end])
-        total = np.logaddexp.reduce(ended[-1])
-        segments = np.exp(entering[lattice.starts] + scores + after[lattice.ends] - total)
-        steps = np.exp(ended[:, :, None] + self.transitions + leaving[:, None, :] - total)
-        return segments, steps.sum(axis=0)
-
-    @classmethod
-    def train(
-        cls,
-        examples: Sequence[tuple[Candidates, list[Segment]]],
-        labels: int,
-        epochs: int = 3,
-        rate: float = 0.5,
-    ) -> "SemiMarkovCRF":
-        """Maximise the likelihood of the examples' labellings by AdaGrad, one at a time."""
-        names = {name for candidates, _ in examples for own in candidates.values() for name in own}
-        feature_ids = {name: number for number, name in enumerate(sorted(names), _UNKNOWN + 1)}
-        weights, transitions = np.zeros((len(names) + 1, labels)), np.zeros((labels, labels))
-        model = cls(feature_ids, weights, transitions)
-        lattices = [(_Lattice(candidates, feature_ids), truth) for candidates, truth in examples]
-        weight_squares, transition_squares = (np.full_like(w, 0.01) for w in (weights, transitions))
-        for _ in range(epochs):
-            for lattice, truth in lattices:
-                segments, steps = model._expected_counts(lattice)
-                previous = OUTSIDE
-                for start, end, label in truth:
-                    segments[lattice.spans.index((start, end)), label] -= 1
-                    steps[previous, label] -= 1
-                    previous = label
-                used, excess = lattice.per_feature(segments)
-                weight_squares[used] += excess**2
-                transition_squares += steps**2
-                weights[used] -= rate * excess / np.sqrt(weight_squares[used])
-                transitions -= rate * steps / np.sqrt(transition_squares)
-        return model
+    rounded = [list(map(in_units, kind)) for kind in weights]
+    return SemiMarkovCRF(keys, rounded, in_units(transitions), _ceilings(lessons, rounded[-1]))
