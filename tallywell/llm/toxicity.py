@@ -1,138 +1,48 @@
 """Toxicity by a bag of subword embeddings under a linear softmax (Joulin et al., 2017).
 
 A text is the mean of the vectors of all character n-grams of its words, so an unseen misspelling
-shares most of its vectors with the word that it stands for. The vectors and the softmax are trained
-together in NumPy.
+shares most of its vectors with the word that it stands for. Every n-gram is hashed to a vector, and
+the vectors and the softmax are trained together in NumPy.
 
-The n-grams most tied to the label have a vector each. All others that clearly mark toxic texts,
-however many, share further vectors by their hash, so a training row stays small. The rest count as
-zero, which keeps a few hundred labels from being learnt by heart.
+A few thousand labels cannot fix two million vectors, and plain descent would learn them by heart.
+So the vectors descend through the mirror of the hyperbolic entropy (Ghai, Hazan and Singer, 2020):
+one that many texts push the same way grows exponentially, and the rest stay small.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallywell.llm.rows import or_empty
-from tallywell.llm.workers import limit_batches, map_texts, offsets_of, ship_library, slices
+from tallywell.llm.subwords import BUCKET_BITS, SubwordBags
+from tallywell.llm.workers import map_texts
 from tallywell.workspace import materialize, single_row
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 20_000
-VOCABULARY_SIZE = 2048
-DIMENSIONS = 8
-
-_SHORTEST, _LONGEST = 3, 8
-_BUCKET_BITS = 22
-_MULTIPLIER = np.uint32(0x9E3779B1)
-_WINDOW = 1 << 16
-_SLICE_BYTES = 1 << 19
-_BAG_FIELDS = ("entry", "share")
-_BAG = "array<struct<entry: int, share: float>>"
-
-# A subword marks toxic texts if it is this many times as common in them as in clean ones.
-_MARKING_RATIO = 10
-
-_EPOCHS = 300
-_LEARNING_RATE = 0.05
-_WEIGHT_DECAY = 1.0
-
-
-@cache
-def _folded_characters() -> np.ndarray:
-    """Each code point itself if it is a letter or digit, else a space."""
-    codes = np.arange(0x110000, dtype=np.uint32)
-    return np.where(np.strings.isalnum(codes.view("U1")), codes, np.uint32(ord(" ")))
-
-
-def _spelled_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The code points of the texts, each text between spaces, and where each text starts."""
-    lowered = pc.utf8_lower(texts).to_pylist()
-    joined = " ".join(["", *lowered, " " * _LONGEST]).encode("utf-32-le")
-    starts = offsets_of([len(text) + 1 for text in lowered])
-    return _folded_characters()[np.frombuffer(joined, "<u4")], starts
-
-
-def _subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The text and hash bucket of every n-gram, in batches. Spaces mark the ends of a word."""
-    codes, starts = _spelled_out(texts)
-    for begin in range(0, starts[-1], _WINDOW):
-        end = min(begin + _WINDOW, starts[-1])
-        owner = np.repeat(np.arange(len(texts)), np.diff(starts.clip(begin, end)))
-        hashes, in_word = np.zeros(end - begin, np.uint32), np.ones(end - begin, bool)
-        for step in range(_LONGEST):
-            last = codes[begin + step : end + step]
-            hashes = (hashes ^ last) * _MULTIPLIER
-            if step + 1 >= _SHORTEST:
-                found = np.flatnonzero(in_word)
-                yield owner[found], hashes[found] >> (32 - _BUCKET_BITS)
-            if step:
-                in_word &= last != ord(" ")
+DIMENSIONS = 4
 
+_SLICE_BYTES = 1 << 18
 
-@dataclass(frozen=True)
-class Bags:
-    """A sparse matrix: the ``share`` of all subwords of a ``text`` that falls on an ``entry``."""
-
-    texts: int
-    text: np.ndarray
-    entry: np.ndarray
-    share: np.ndarray
+# Training shows the model about so many texts, within these numbers of epochs.
+_TEXTS_SHOWN = 20_000
+_FEWEST_EPOCHS, _MOST_EPOCHS = 3, 20
+_BATCHES_PER_EPOCH, _SMALLEST_BATCH = 50, 32
 
-    def means(self, vectors: np.ndarray) -> np.ndarray:
-        """Each text's mean of the vectors of its subwords."""
-        sums = [np.bincount(self.text, v[self.entry] * self.share, self.texts) for v in vectors.T]
-        return np.column_stack(sums)
+_EMBEDDING_RATE, _OUTPUT_RATE, _BIAS_RATE = 2.0, 0.02, 0.15
 
-    def spread(self, vectors: np.ndarray, entries: int) -> np.ndarray:
-        """The transpose of ``means``: each entry's part of the vectors of the texts."""
-        sums = [np.bincount(self.entry, v[self.text] * self.share, entries) for v in vectors.T]
-        return np.column_stack(sums)
+# A vector's length is this times the hyperbolic sine of how far it has been pushed, up to a limit.
+_UNIT_LENGTH, _FARTHEST_PUSH = 0.3, 12.0
 
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The hash buckets of the subwords that have a vector, and the entry of that vector."""
-
-    buckets: np.ndarray
-    entries: np.ndarray
-
-    @cached_property
-    def size(self) -> int:
-        """The number of vectors."""
-        return int(self.entries.max(initial=-1)) + 1
-
-    @cached_property
-    def _entry_of_bucket(self) -> np.ndarray:
-        entries = np.full(1 << _BUCKET_BITS, self.size, np.min_scalar_type(self.size))
-        entries[self.buckets] = self.entries
-        return entries
-
-    def bags(self, texts: pa.Array) -> Bags:
-        """The texts as bags of this vocabulary's subwords."""
-        totals, hits = np.zeros(len(texts), np.int64), []
-        for owner, bucket in _subwords(texts):
-            totals += np.diff(np.searchsorted(owner, np.arange(len(texts) + 1)))
-            entry = self._entry_of_bucket[bucket]
-            known = np.flatnonzero(entry < self.size)
-            hits.append((owner[known] << 32) + entry[known])
-        pairs, counts = np.unique(np.concatenate(hits), return_counts=True)
-        text, entry = np.divmod(pairs, 1 << 32)
-        return Bags(len(texts), text, entry, counts / totals[text])
-
-    def listed_bags(self, texts: pa.Array) -> pa.Array:
-        """Each text's bag as a list of entries with their shares."""
-        bags = self.bags(texts)
-        columns = [bags.entry.astype(np.int32), bags.share.astype(np.float32)]
-        starts = np.searchsorted(bags.text, np.arange(len(texts) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(starts, pa.StructArray.from_arrays(columns, _BAG_FIELDS))
+# Gradients below this, as from one n-gram of a long text, make less than a full step.
+_SMALL_GRADIENT = 2e-3
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -140,128 +50,102 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=1, keepdims=True)
 
 
+def _scores(leanings: np.ndarray, bias: np.ndarray, texts: pa.Array) -> pa.Array:
+    logits = SubwordBags(texts).means(leanings) * [0, 1] + bias
+    return pa.array(_softmax(logits)[:, 1].round(9))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A vector for each entry of the vocabulary, and the softmax over clean and toxic."""
+    """A vector for each bucket of n-grams, and the softmax over clean and toxic."""
 
-    vocabulary: Vocabulary
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
-    def score_texts(self, texts: pa.Array) -> pa.Array:
-        """The probability that each text is toxic."""
-        mean_vectors = self.vocabulary.bags(texts).means(self.embeddings)
-        return pa.array(_softmax(mean_vectors @ self.output + self.bias)[:, 1].round(9))
+    @property
+    def towards_toxic(self) -> np.ndarray:
+        """The direction in which a vector makes texts more toxic; no other affects the softmax."""
+        return (self.output[:, 1] - self.output[:, 0]).astype(self.embeddings.dtype)
 
     def score(self, text: Column | str) -> Column:
-        """From 0 to 1, over the whole text of any length. Equal texts score alike.
+        """The probability of being toxic, over the whole text of any length.
 
-        Null, empty and wordless texts score as a text without any known subword does.
+        Equal texts score alike. Null, empty and wordless texts have no n-gram and score by the
+        bias alone. Of each vector, only its product with the softmax is sent to the executors.
         """
-        return map_texts(text, self.score_texts, "double", _SLICE_BYTES)
+        scores = partial(_scores, self.embeddings @ self.towards_toxic[:, None], self.bias)
+        return map_texts(text, scores, "double", _SLICE_BYTES)
 
+    def gradients(self, bags: SubwordBags, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The buckets in use, and the gradient of the loss for them, the output and the bias."""
+        hidden = bags.means(self.embeddings)
+        errors = _softmax(hidden @ self.output + self.bias) - np.eye(2)[toxic]
+        blame = np.zeros(len(self.embeddings), self.embeddings.dtype)
+        bags.spread(errors[:, 1], blame)
+        used = np.flatnonzero(blame != 0)
+        of_vectors = np.outer(blame[used], self.towards_toxic)
+        return used, of_vectors, hidden.T @ errors, errors.sum(axis=0)
 
-def fit(
-    vocabulary: Vocabulary, bags: Bags, toxic: np.ndarray, dimensions: int = DIMENSIONS
-) -> ToxicityModel:
-    """Minimise cross-entropy over embeddings and softmax at once, by Adam on all rows."""
-    rows, entries = bags.texts, vocabulary.size
-    # One imaginary row that is a tenth toxic gives even a model without labels a finite bias.
-    bias = np.log([rows - toxic.sum() + 0.9, toxic.sum() + 0.1])
-    embeddings = np.zeros((entries, dimensions))
-    output = np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, 2))
-    if not entries:
-        return ToxicityModel(vocabulary, embeddings, output, bias)
-
-    scale = 1 / bags.share.mean()
-    truth = np.eye(2)[toxic]
-    weights = (embeddings, output, bias)
-    moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in weights]
-    for epoch in range(_EPOCHS):
-        error = _softmax(bags.means(embeddings @ output) * scale + bias) - truth
-        blame = bags.spread(error, entries) * scale
-        gradients = (
-            blame @ output.T + _WEIGHT_DECAY * embeddings,
-            embeddings.T @ blame + _WEIGHT_DECAY * output,
-            error.sum(axis=0),
-        )
-        for weight, gradient, (mean, square) in zip(weights, gradients, moments, strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            weight -= _LEARNING_RATE * (1 - epoch / _EPOCHS) * mean / (np.sqrt(square) + 1e-8)
-    return ToxicityModel(vocabulary, embeddings * scale, output, bias)
-
-
-def _subword_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's texts each bucket occurs, and in how many toxic ones."""
-    counts = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
-    for batch in batches:
-        for label, of_label in enumerate(counts):
-            for texts in slices(batch["text"].filter(pc.equal(batch["toxic"], label)), _WINDOW):
-                pairs = np.concatenate([(text << 32) + bucket for text, bucket in _subwords(texts)])
-                pairs.sort()
-                distinct = pairs[np.diff(pairs, prepend=-1) > 0]
-                np.add.at(of_label, distinct & 0xFFFFFFFF, np.int32(1))
-    seen = np.flatnonzero(counts[0] | counts[1])
-    yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
-
-
-def _marks_toxic_texts(rows: int, toxic_rows: int) -> Column:
-    """Whether a bucket leans to toxic texts strongly, and more than any would by chance.
-
-    By Chernoff's bound, chance gives a log-likelihood ratio of x at most once in e**x buckets.
-    """
-    toxic, clean = F.col("toxic"), F.col("texts") - F.col("toxic")
 
-    def surprise(seen: Column, of_label: int) -> Column:
-        return F.when(seen > 0, seen * F.ln(seen * rows / (F.col("texts") * of_label))).otherwise(0)
+def _squares(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
 
-    evidence = surprise(toxic, toxic_rows) + surprise(clean, rows - toxic_rows)
-    leans = toxic * (rows - toxic_rows) >= clean * toxic_rows * _MARKING_RATIO
-    return leans & (evidence > math.log(1 << _BUCKET_BITS))
 
-
-def _choose_vocabulary(examples: DataFrame, size: int) -> Vocabulary:
-    """An entry each for the ``size`` best subwords by chi-squared, and as many for the sharers."""
-    ship_library(examples.sparkSession)
-    limit_batches(examples.sparkSession)
-    rows, toxic_rows = single_row(examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)))
-    counts = materialize(
-        examples.mapInArrow(_subword_sets, "bucket long, clean int, toxic int")
-        .groupBy("bucket")
-        .agg(F.sum(F.col("clean") + F.col("toxic")).alias("texts"), F.sum("toxic").alias("toxic"))
-    )
-    excess = (F.col("toxic") * rows - F.col("texts") * toxic_rows).cast("double")
-    strength = F.try_divide(excess * excess, F.col("texts") * (rows - F.col("texts")))
-    best = counts.where(strength > 0).orderBy(strength.desc(), "bucket").limit(size)
-    own = np.array([row.bucket for row in best.collect()], np.int64)
-    marking = counts.where(_marks_toxic_texts(rows, toxic_rows)).select("bucket").toArrow()
-    sharing = np.setdiff1d(marking["bucket"].to_numpy(), own)
-    _, shared_entries = np.unique(sharing % size, return_inverse=True)
-    entries = np.concatenate((np.arange(len(own)), len(own) + shared_entries))
-    return Vocabulary(np.concatenate((own, sharing)), entries)
+def fit(
+    batches: Iterable[tuple[pa.Array, np.ndarray]], toxic_share: float, dimensions: int = DIMENSIONS
+) -> ToxicityModel:
+    """Train all weights by AdaGrad on batches of texts and labels, holding one batch at a time."""
+    embeddings, pushes = (np.zeros((1 << BUCKET_BITS, dimensions), np.float32) for _ in range(2))
+    output = np.random.default_rng(0).normal(size=(dimensions, 2))
+    output /= np.linalg.norm(np.diff(output))
+    model = ToxicityModel(embeddings, output, np.log([1 - toxic_share, toxic_share]))
+    seen = np.full(len(embeddings), _SMALL_GRADIENT**2, np.float32)
+    output_seen, bias_seen = np.ones_like(model.output), np.ones_like(model.bias)
+
+    for texts, toxic in batches:
+        used, of_vectors, of_output, of_bias = model.gradients(SubwordBags(texts), toxic)
+        seen[used] = so_far = seen.take(used) + _squares(of_vectors)
+        steps = of_vectors * (_EMBEDDING_RATE / np.sqrt(so_far))[:, None]
+        pushes[used] = pushed = pushes.take(used, axis=0) - steps
+        far = np.sqrt(_squares(pushed)).clip(1e-9)
+        lengths = _UNIT_LENGTH * np.sinh(far.clip(max=_FARTHEST_PUSH))
+        embeddings[used] = pushed * (lengths / far)[:, None]
+        output_seen += of_output**2
+        bias_seen += of_bias**2
+        model.output[:] -= _OUTPUT_RATE * of_output / np.sqrt(output_seen)
+        model.bias[:] -= _BIAS_RATE * of_bias / np.sqrt(bias_seen)
+    return model
+
+
+def _batches(examples: DataFrame, rows: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The examples over and over, fetched from the executors a partition at a time."""
+    epochs = np.clip(math.ceil(_TEXTS_SHOWN / max(rows, 1)), _FEWEST_EPOCHS, _MOST_EPOCHS)
+    size = max(math.ceil(rows / _BATCHES_PER_EPOCH), _SMALLEST_BATCH)
+    for _ in range(epochs):
+        for batch in batched(examples.toLocalIterator(prefetchPartitions=True), size):
+            texts, toxic = zip(*batch)
+            yield pa.array(texts, pa.large_string()), np.array(toxic)
 
 
 def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = MAX_TRAINING_ROWS,
-    vocabulary_size: int = VOCABULARY_SIZE,
     dimensions: int = DIMENSIONS,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most ``max_rows`` documents with a ``toxic`` label.
 
-    They are chosen by a hash of their id. Texts stay on the executors; the fit receives at most
-    twice ``vocabulary_size`` shares of each. A null id or label teaches nothing. A repeated id
-    counts once, with its greatest text, and as toxic if any of its labels is positive. With no
-    labels, or all alike, every text gets the same score: about their share of toxic ones, or 0.1.
+    They are chosen by a hash of their id. A null id or label teaches nothing. A repeated id counts
+    once, with its greatest text, and as toxic if any of its labels is positive. Without labels
+    every text scores 0.1, and with only clean ones less.
     """
+    draw = [F.xxhash64("doc_id"), "doc_id"]
     chosen = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg((F.max("toxic").cast("int") > 0).cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
+        .orderBy(draw)
         .limit(max_rows)
     )
     examples = materialize(
@@ -269,15 +153,17 @@ def train_toxicity(
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "toxic")
         .agg(F.make_valid_utf8(or_empty(F.max("text"))).alias("text"))
+        .orderBy(draw)
+        .select("text", "toxic")
     )
-    vocabulary = _choose_vocabulary(examples, vocabulary_size)
-    bag = map_texts("text", vocabulary.listed_bags, _BAG, _SLICE_BYTES)
-    rows = examples.select("doc_id", "toxic", bag.alias("bag")).toArrow().sort_by("doc_id")
-    entry, share = (column.to_numpy() for column in pc.list_flatten(rows["bag"]).flatten())
-    bags = Bags(len(rows), pc.list_parent_indices(rows["bag"]).to_numpy(), entry, share)
-    return fit(vocabulary, bags, rows["toxic"].to_numpy(), dimensions)
+    rows, toxic_rows = single_row(examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)))
+    # One imaginary row that is a tenth toxic gives even a model without labels a finite bias.
+    return fit(_batches(examples, rows), (toxic_rows + 0.1) / (rows + 1), dimensions)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows that score below the threshold, unchanged, with all their columns and repeats."""
+    """The rows that score below the threshold, unchanged, with all their columns and repeats.
+
+    A null text is judged as an empty one, and an empty table stays empty.
+    """
     return docs.where(model.score("text") < threshold)

@@ -1,13 +1,18 @@
 """The toxicity model on unseen rows. The insults are made up for the tests."""
 
 import random
+import re
 from collections import Counter
+from unittest.mock import patch
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallywell.llm import jobs
+from tallywell.llm import jobs, subwords
+from tallywell.llm.subwords import BUCKET_BITS, MULTIPLIER, SubwordBags
 from tallywell.llm.tables import in_fold, read_corpus_table
 from tallywell.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, train_toxicity
 from tests.llm.odd_rows import LONG_TEXT, ODD_DOCUMENTS, prose
@@ -33,6 +38,54 @@ def scores(documents, model: ToxicityModel, texts: list) -> list[float]:
     return [score for (score,) in documents(enumerate(texts)).select(model.score("text")).collect()]
 
 
+def buckets(text: str) -> list[int]:
+    found = []
+    for word in (f" {each} " for each in re.findall(r"[^\W_]+", text.lower())):
+        for gram in (word[at : at + n] for n in range(3, 9) for at in range(len(word) - n + 1)):
+            hashed = 0
+            for character in gram:
+                hashed = (hashed ^ ord(character)) * MULTIPLIER % 2**32
+            found.append(hashed >> 32 - BUCKET_BITS)
+    return found
+
+
+def plain_score(model: ToxicityModel, text: str) -> float:
+    vectors = model.embeddings[buckets(text)].astype(float)
+    weights = np.exp(vectors.sum(axis=0) / max(len(vectors), 1) @ model.output + model.bias)
+    return weights[1] / weights.sum()
+
+
+def test_scores_are_the_softmax_of_the_mean_of_every_n_gram(documents, model):
+    texts = ["", "a", "Ünï-ÇØDE 漢字 🌱_x", rude("grumbuckle", 7), "b" * 40_000, prose(9000, 8)]
+    expected = [plain_score(model, text) for text in texts]
+    assert scores(documents, model, texts) == pytest.approx(expected, abs=1e-6)
+
+
+def test_every_n_gram_of_a_training_text_has_a_trained_vector(model):
+    assert model.embeddings[buckets(prose(30, 101))].all()
+
+
+@pytest.mark.parametrize("kept_characters", [0, 1000])
+def test_gradients_equal_finite_differences(kept_characters):
+    dice, texts, toxic = np.random.default_rng(0), ["an oaf an", "", "a loaf"], np.array([1, 0, 0])
+    weights = [dice.normal(size=shape) for shape in ((1 << BUCKET_BITS, 2), (2, 2), 2)]
+    with patch.object(subwords, "_KEPT_CHARACTERS", kept_characters):
+        used, *gradients = ToxicityModel(*weights).gradients(SubwordBags(pa.array(texts)), toxic)
+    assert set(used) == set(buckets(" ".join(texts)))
+
+    def loss(weight: np.ndarray, at: tuple, change: float) -> float:
+        weight[at] += change
+        chances = np.array([plain_score(ToxicityModel(*weights), text) for text in texts])
+        weight[at] -= change
+        return -np.log(np.where(toxic, chances, 1 - chances)).sum()
+
+    for weight, gradient, rows in zip(weights, gradients, (used, range(2), range(2))):
+        for (row, *column), slope in np.ndenumerate(gradient):
+            at = (rows[row], *column)
+            rise = loss(weight, at, 1e-5) - loss(weight, at, -1e-5)
+            assert slope == pytest.approx(rise / 2e-5, abs=1e-7)
+
+
 def test_unseen_misspellings_are_caught(documents, model):
     misspelt = ["SNARGLEBLATT", "grumbuckel", "flarnwigle!!"]
     assert min(scores(documents, model, [rude(f"{w} {w}", 900) for w in misspelt])) > 0.5
@@ -43,7 +96,7 @@ def test_insults_are_learnt_however_many_there_are(documents, table):
     insults = [prose(3, seed).replace(" ", "") for seed in range(10_000, 10_040)]
     labels = [(n, int(n % 4 == 0)) for n in range(3200)]
     rows = [(n, rude(insults[n // 4 % 40], n) if toxic else prose(30, n)) for n, toxic in labels]
-    model = train_toxicity(documents(rows), table(LABELS, labels), vocabulary_size=64)
+    model = train_toxicity(documents(rows), table(LABELS, labels))
     unseen = [rude(insult, seed) for seed, insult in enumerate(insults, 5000)]
     assert min(scores(documents, model, unseen)) > THRESHOLD
     assert max(scores(documents, model, [prose(30, n) for n in range(5000, 5100)])) < THRESHOLD
