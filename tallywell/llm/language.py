@@ -5,6 +5,8 @@ specimen's suffix automaton. A longer specimen gives longer phrases, so their nu
 by the bits that it takes to name one. The language with the fewest normalised phrases wins.
 """
 
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +23,7 @@ TEXTS_PER_LANGUAGE = 256
 BYTES_PER_LANGUAGE = 1 << 16
 MAX_LANGUAGES = 200
 
-# A text is parsed in lanes of this many bytes, side by side. A phrase ends where its lane does.
+# A text is parsed in lanes of this many bytes, side by side. No result depends on it.
 LANE_BYTES = 1024
 
 # A lead of this many bits makes one language e times as likely as another.
@@ -62,8 +64,9 @@ class LanguageModel:
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """Bits for each language and text: each phrase is a place in the specimen or one byte."""
         lanes, owner = _in_lanes(_normalised(texts))
+        continues = np.diff(owner, prepend=-1) == 0
         bits = [
-            np.bincount(owner, automaton.count_phrases(lanes), len(texts))
+            np.bincount(owner, automaton.count_phrases(lanes, continues), len(texts))
             * np.log2(automaton.text_bytes + 256)
             for automaton in self.automata.values()
         ]
@@ -107,6 +110,25 @@ def _sample(labelled: DataFrame, texts: int, short_bytes: int, max_languages: in
     return thinned.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= texts)
 
 
+def _fitting(texts: Iterable[bytes], room: int) -> Iterator[bytes]:
+    for text in texts:
+        if len(text) <= room:
+            room -= len(text) + 1
+            yield text
+
+
+def specimen(texts: pa.Array, most_bytes: int) -> bytes:
+    """Each of the texts, in turn, that still fits whole. None is ever cut.
+
+    If every one is too long, their distinct words stand in for them, the commonest first.
+    """
+    whole = [text.tobytes() for text in _normalised(texts)]
+    if min(map(len, whole)) > most_bytes:
+        words = Counter(word for text in whole for word in text.split())
+        whole = [word for word, _ in words.most_common()]
+    return b" ".join(_fitting(whole, most_bytes))
+
+
 def train_languages(
     docs: DataFrame,
     texts_per_language: int = TEXTS_PER_LANGUAGE,
@@ -115,7 +137,7 @@ def train_languages(
 ) -> LanguageModel:
     """Learn every value of ``lang`` from a bounded sample of its texts, chosen by their hash.
 
-    A specimen joins at most ``texts_per_language`` texts and ends at ``bytes_per_language``; its
+    A specimen has at most ``texts_per_language`` whole texts, of ``bytes_per_language`` in all; its
     automaton takes up to 36 times that. More than ``max_languages`` raise an error. Rows without
     a language or a letter teach nothing, copies count once, and no other column is read.
     """
@@ -125,8 +147,8 @@ def train_languages(
     sample = _sample(labelled, texts_per_language, short_bytes, max_languages)
 
     def learn(rows: pa.Table) -> pa.Table:
-        texts = _normalised(rows.sort_by("turn")["text"].combine_chunks())
-        learnt = SuffixAutomaton.of(b" ".join(texts)[:bytes_per_language])
+        texts = rows.sort_by("turn")["text"].combine_chunks()
+        learnt = SuffixAutomaton.of(specimen(texts, bytes_per_language))
         columns = [rows["lang"][:1], [learnt.text_bytes], [learnt.arcs.tobytes()]]
         return pa.table(columns, ["lang", "text_bytes", "arcs"])
 

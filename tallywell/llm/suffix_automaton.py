@@ -4,9 +4,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# Fills the end of a lane. It never occurs in UTF-8.
+# Fills the last lane of a text. It never occurs in UTF-8.
 PADDING = 0xFF
 
+# Two parses of a text that begin at different places nearly always agree after so many bytes.
+_RUN_UP = 128
+
 
 @dataclass(frozen=True)
 class SuffixAutomaton:
@@ -67,12 +70,32 @@ class SuffixAutomaton:
         table[:, column_of[PADDING]] = 0
         return column_of, table.ravel()
 
-    def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """Into how many longest matches each column of bytes falls, all parsed side by side."""
+    def count_phrases(self, lanes: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """How many longest matches start in each column of bytes.
+
+        A lane that ``continues`` the one before goes on in the state in which that ends. So that
+        all can be parsed side by side, the state is first guessed from a short run-up. A lane for
+        which the guess proves wrong is parsed again, which makes the counts exact.
+        """
         column_of, table = self._parser()
-        rows, phrases = np.zeros(lanes.shape[1], np.int32), np.ones(lanes.shape[1], np.int32)
-        for next_bytes in lanes:
-            moves = table.take(rows + column_of.take(next_bytes))
-            phrases += moves & 1
-            rows = moves >> 1
-        return phrases
+
+        def parse(stretch: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            phrases = np.zeros_like(rows)
+            for next_bytes in stretch:
+                moves = table.take(rows + column_of.take(next_bytes))
+                phrases += moves & 1
+                rows = moves >> 1
+            return rows, phrases
+
+        guessed_ends, _ = parse(lanes[-_RUN_UP:], np.zeros(len(continues), np.int32))
+        starts = np.roll(guessed_ends, 1) * continues
+        ends, phrases = parse(lanes, starts)
+        moves = memoryview(table)
+        for lane in np.flatnonzero(continues):
+            if (row := int(ends[lane - 1])) != starts[lane]:
+                count = 0
+                for column in column_of[lanes[:, lane]].tolist():
+                    move = moves[row + column]
+                    row, count = move >> 1, count + (move & 1)
+                ends[lane], phrases[lane] = row, count
+        return phrases + ~continues

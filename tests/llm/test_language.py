@@ -2,13 +2,14 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallywell.llm import jobs
-from tallywell.llm.language import LanguageModel, train_languages
+from tallywell.llm.language import LANE_BYTES, LanguageModel, specimen, train_languages
 from tallywell.llm.suffix_automaton import PADDING, SuffixAutomaton
 from tests.llm.odd_rows import ODD_DOCUMENTS, prose
 
@@ -17,20 +18,36 @@ LETTERS = {"front": "abcdefgh", "back": "efghijkl", "greek": "αβγδεζηθ"}
 LABELLED = "lang string, text string"
 
 
-def phrases(text: str, specimen: str) -> int:
+def phrases(text: str, known: str) -> int:
     count = 0
     while text:
-        longest = max(size for size in range(len(text) + 1) if text[:size] in specimen)
+        longest = next((n for n in range(len(text)) if text[: n + 1] not in known), len(text))
         text, count = text[max(longest, 1) :], count + 1
     return count
 
 
 @given(st.text("abc", max_size=60), st.text("abcd", min_size=1, max_size=40))
-def test_phrases_are_the_longest_matches(specimen, text):
+def test_phrases_are_the_longest_matches(known, text):
     lane = np.array([*text.encode(), PADDING, PADDING], np.uint8)[:, None]
-    automaton = SuffixAutomaton.of(specimen.encode())
-    assert automaton.count_phrases(lane).tolist() == [phrases(text, specimen)]
-    assert len(automaton.arcs) <= 3 * len(specimen)
+    automaton = SuffixAutomaton.of(known.encode())
+    assert automaton.count_phrases(lane, np.array([False])).tolist() == [phrases(text, known)]
+    assert len(automaton.arcs) <= 3 * len(known)
+
+
+def test_counts_and_answers_are_exact_over_many_lanes():
+    # Parses of the repetitive texts that begin at different places never come to agree.
+    known = {"a": "a" * 7 + "ab" * 150, "b": prose(300, 1, "abcd"), "c": prose(900, 2, "abcd")}
+    texts = [prose(900, 3, "abcd"), "a" * 5 * LANE_BYTES, "ab" * 2000, known["c"], "z" * 1025, "b"]
+    model = LanguageModel({name: SuffixAutomaton.of(own.encode()) for name, own in known.items()})
+    bits = [[phrases(t, own) * np.log2(len(own) + 256) for t in texts] for own in known.values()]
+    assert model.code_lengths(pa.array(texts)).tolist() == bits
+    found = model.identify_texts(pa.array(texts)).field("lang").to_pylist()
+    assert found == ["abc"[best] for best in np.argmin(bits, axis=0)]
+
+
+def test_a_specimen_holds_only_whole_texts():
+    assert specimen(pa.array(["One", "far too long", "two", "three"]), 8) == b"one two"
+    assert specimen(pa.array(["rare word at the end the end the"]), 8) == b"the end"
 
 
 @pytest.fixture(scope="module")
