@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from tallywell.llm.bpe import BytePairCodec
 from tallywell.llm.rows import or_empty
 from tallywell.llm.workers import offsets_of, ship_library, slices
+from tallywell.operators.joins import enrich, shuffle_tasks
 from tallywell.operators.ordering import accumulate
-from tallywell.workspace import single_row
+from tallywell.workspace import materialize
 
 # The markers, whose ids follow the vocabulary in this order.
 MARKERS = ("<s>", "[INST]", "[/INST]", "[REPLY]", "</s>")
@@ -33,6 +34,7 @@ _BEFORE_BACKSLASH = re.compile(
 )
 _ESCAPED = re.compile(r"\\(.)")
 _SLICE_BYTES = 1 << 22
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
 
 
 def escape(text: str) -> str:
@@ -95,13 +97,28 @@ class ChatTemplate:
         return unescape(self.codec.decode_ids(ids[loss_mask & (ids < self.codec.size)]))
 
 
+def _in_parts(sized: DataFrame, part_bytes: int) -> DataFrame:
+    """Add each turn's ``part``. Only long conversations are ordered for it, and those in ranges."""
+    totals = sized.groupBy("conv_id").agg(F.sum("bytes").alias("bytes"))
+    long_ones = materialize(totals.where(F.col("bytes") > part_bytes).select("conv_id"))
+    if long_ones.isEmpty():
+        return sized.withColumn("part", F.lit(0).cast("long"))
+    short, long = (enrich(sized, long_ones, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    # Equal turns may come in any order, so their partition spreads them over ranges.
+    apart = long.withColumn("source", F.spark_partition_id())
+    placed = accumulate(apart, ["conv_id"], [*_TURN_ORDER, "source"], ["bytes"])
+    part = F.floor(F.col("bytes_before") / part_bytes).alias("part")
+    return short.withColumn("part", F.lit(0)).unionByName(placed.select(*sized.columns, part))
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """From rows of conv_id, turn, role and text to rows of conv_id, part, ids and loss_mask.
 
     A conversation is one row unless it has over ``part_bytes``. A longer one is cut between turns
-    into rows that join up in the order of ``part``, so none is ever gathered whole in one task.
+    into rows that join up in the order of ``part``, which all tasks share. A turn is never cut: one
+    that is longer than a part ends its part, and takes memory in proportion to its own length.
 
     A null role or text counts as empty, and rows with a null ``conv_id`` form one conversation.
     Null turns come last, tied ones go by role and text, and a repeated row is a repeated turn.
@@ -112,12 +129,10 @@ def format_conversations(
     content = [F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text")]
     sized = turns.select("conv_id", F.isnull("turn").alias("unnumbered"), "turn", *content)
     sized = sized.withColumn("bytes", F.octet_length("role") + F.octet_length("text") + 1)
-    (most_turns,) = single_row(turns.groupBy("conv_id").count().agg(F.zeroifnull(F.max("count"))))
-    order = ["unnumbered", "turn", "role", "text"]
-    placed = accumulate(sized, ["conv_id"], order, ["bytes"], largest_group=most_turns)
-    part = F.floor(F.col("bytes_before") / part_bytes).alias("part")
-    parts = placed.groupBy("conv_id", part).agg(
-        F.sort_array(F.collect_list(F.struct("bytes_before", "role", "text"))).alias("turns")
+    # Encoding costs far more than its bytes suggest, so Spark must not merge these partitions.
+    dealt = _in_parts(sized, part_bytes).repartition(shuffle_tasks(spark), "conv_id", "part")
+    parts = dealt.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
     )
     shared = spark.sparkContext.broadcast(template)
 

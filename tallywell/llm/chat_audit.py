@@ -43,6 +43,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
     """For each conversation, counts and digests of its turns and of the text under its mask.
 
     SHA-256 is sequential, so the parts of a conversation stream through one task, one at a time.
+    Rows with a null ``conv_id`` are one conversation, other columns are ignored, and an empty table
+    gives an empty result.
     """
     ship_library(formatted.sparkSession)
     shared = formatted.sparkSession.sparkContext.broadcast(template)
@@ -53,5 +55,6 @@ def read_back(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
         for rows in batched((_digest(shared.value, *each) for each in conversations), 1024):
             yield pa.RecordBatch.from_pylist(list(rows), _DIGESTS)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    needed = formatted.select("conv_id", "part", "ids", "loss_mask")
+    in_order = needed.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return in_order.mapInArrow(digests, from_arrow_schema(_DIGESTS))

@@ -19,6 +19,7 @@ from tallywell.llm.chat import (
 from tallywell.llm.chat_audit import read_back
 from tallywell.llm.tables import SCHEMAS
 from tests.llm.odd_rows import LONG_TEXT
+from tests.support.plans import largest_task_share
 
 HOSTILE = st.lists(st.sampled_from([*MARKERS, *"\\\\<[/]>s \né🌱", "INST"])).map("".join)
 
@@ -77,6 +78,23 @@ def test_odd_turns_read_back_in_order(table, codec, any_scale, part_bytes, rows)
     assert digests == {conv: expected(turns) for conv, turns in conversations.items()}
 
 
+def test_one_long_conversation_is_encoded_by_many_tasks(spark, codec):
+    text = F.repeat(F.concat(F.lit(" word"), F.col("id") % 999), 110)
+    turns = spark.range(30_000).withColumns(
+        {"conv_id": F.lit(1), "turn": F.col("id"), "role": F.lit("user"), "text": text}
+    )
+    formatted = format_conversations(turns, ChatTemplate(codec))
+    assert formatted.count() > 20 and largest_task_share(formatted.where("size(ids) > 0")) < 0.3
+
+
+def test_a_turn_longer_than_a_part_stays_whole(table, codec):
+    rows = [(1, n, "assistant", text) for n, text in enumerate(["a", LONG_TEXT * 20, "b"])]
+    formatted = format_conversations(table(SCHEMAS["conversations"], rows), ChatTemplate(codec))
+    (digests,) = read_back(formatted, ChatTemplate(codec)).collect()
+    assert formatted.count() == 2
+    assert digests.loss_sha256 == sha256(f"a{LONG_TEXT * 20}b".encode()).hexdigest()
+
+
 def test_an_empty_table(table, codec):
     formatted = format_conversations(table(SCHEMAS["conversations"], []), ChatTemplate(codec))
     assert read_back(formatted, ChatTemplate(codec)).collect() == []
