@@ -2,7 +2,7 @@
 
 This is bounded-space best fit that closes the fullest bin (Csirik and Johnson, 2001). Each task
 packs its own documents as it tokenises them, so tokens are not shuffled and memory does not grow
-with the input. Only the windows still open at the end move: those of some dozen tasks meet and are
+with the input. Only the windows still open at the end move: those of a few tasks meet and are
 merged, which leaves one unfilled sequence for all of them.
 """
 
@@ -26,7 +26,7 @@ from tallywell.llm.workers import ship_library, slices
 from tallywell.workspace import materialize
 
 # The leftovers of so many tasks are merged together.
-TASKS_PER_MERGE = 64
+TASKS_PER_MERGE = 8
 
 _ID_BYTES = 4
 _SLICE_BYTES = 1 << 22
