@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallywell.llm.minhash import MinHash, as_hex
@@ -69,3 +70,35 @@ def test_the_likeness_to_no_fingerprint_is_null(spark):
 def test_settings_that_cannot_be_packed(given):
     with pytest.raises(ValueError):
         MinHash(**given)
+
+
+def chained_hash(*parts: bytes) -> int:
+    """XXH64 as Spark applies it to several values: each is the seed of the next. Signed."""
+    seed = 42
+    for part in parts:
+        seed = xxhash.xxh64_intdigest(part, seed)
+    return seed - (seed >> 63 << 64)
+
+
+def plain_fingerprint(text: str) -> str:
+    def packed(number: int, size: int = 4) -> bytes:
+        return number.to_bytes(size, "little", signed=True)
+
+    words, bins = text.lower().encode().split(), {}
+    shingles = (words[at : at + 5] for at in range(max(len(words) - 4, 1)))
+    for hashed in sorted(chained_hash(*shingle) for shingle in shingles):
+        bins.setdefault((hashed >> 57) + 64, hashed)
+
+    def borrowed(empty: int) -> int:
+        probes = [chained_hash(packed(empty), packed(-attempt)) % 128 for attempt in range(1, 7)]
+        probes += sorted(bins, key=lambda b: (chained_hash(packed(empty), packed(b)) >> 7, b))
+        donor = next(probe for probe in probes if probe in bins)
+        return chained_hash(packed(bins[donor], 8), packed(empty))
+
+    return "".join(f"{(bins[n] if n in bins else borrowed(n)) & 15:x}" for n in range(128))
+
+
+def test_bins_densification_and_packing_bit_for_bit(table):
+    texts = ["", "Two  WORDS\n", *(prose(words, seed=words) for words in (6, 20, 150, 3000))]
+    found = table("text string", zip(texts)).select(as_hex(MinHash().fingerprint("text")))
+    assert [digits for (digits,) in found.collect()] == list(map(plain_fingerprint, texts))
