@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from tallywell.llm import exact_dedup, packing, pii, simhash, toxicity
 from tallywell.llm.tables import read_corpus_table
 from tallywell.llm.vocabularies import END_OF_DOCUMENT, packing_tokenizer
+from tallywell.llm.workers import limit_batches
 from tallywell.session import build_session
 from tallywell.workspace import new_run_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labelled documents rejects. Each row is judged alone."""
+    limit_batches(spark)
     labelled = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
     return toxicity.drop_toxic(docs, toxicity.train_toxicity(*labelled))
 
@@ -30,20 +32,25 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts whose SimHashes link within three bits, keep one row, that with the smallest id."""
+    limit_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep every row, with placeholders for personal data and ``n_chars`` counted anew.
 
-    A null text stays null and keeps its ``n_chars``.
+    A null text stays null and keeps its ``n_chars``. Without that column, none is added.
     """
+    limit_batches(spark)
     masked = pii.mask_pii(docs, pii.default_model())
+    if "n_chars" not in docs.columns:
+        return masked
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ids of each piece of each row, repeated or not, placed in sequences of 2,048 tokens."""
+    limit_batches(spark)
     pieces = packing.cut_into_pieces(docs, packing_tokenizer(), END_OF_DOCUMENT)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids"))).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"

@@ -86,6 +86,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(count(kind).alias(f"n_{kind}") for kind in PATTERN_KINDS),
         F.sha2(listed(F.filter("found", pii.is_from_pattern)), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
+        F.size("found").cast("long").alias("n_spans"),
     )
 
 
@@ -93,6 +94,7 @@ def chat_examples(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each conversation as token ids, with a loss mask over what the assistant says."""
+    limit_batches(spark)
     template = chat.ChatTemplate(byte_pair_codec(tokenizer_dir))
     return chat.format_conversations(read_corpus_table(spark, data_dir, "conversations"), template)
 
@@ -128,11 +130,17 @@ def document_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     )
 
 
-def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's language, learnt from the documents outside a held-out fifth."""
+def document_languages(
+    spark: SparkSession, data_dir: str, max_languages: int = language.MAX_LANGUAGES
+) -> DataFrame:
+    """Every document's language, learnt from the documents outside a held-out fifth.
+
+    Each language adds up to 2.4 MB to the model, so more than ``max_languages`` are an error.
+    """
     docs, held_out = _documents(spark, data_dir), in_fold(0, 5)
-    answer = language.train_languages(docs.where(~held_out)).identify("text")
-    return docs.select("doc_id", held_out.alias("held_out"), answer.alias("answer")).select(
+    model = language.train_languages(docs.where(~held_out), max_languages=max_languages)
+    answer = model.identify("text").alias("answer")
+    return docs.select("doc_id", held_out.alias("held_out"), answer).select(
         "doc_id", "held_out", F.col("answer.lang").alias("lang_pred"), "answer.score"
     )
 

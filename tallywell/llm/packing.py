@@ -99,7 +99,8 @@ def cut_into_pieces(
 
     A document is its ids followed by ``end_id``, so a null or empty text is one piece of length 1.
     Only a document longer than ``capacity`` is cut, into full pieces after a first that may be
-    shorter. Each row is cut on its own, also a repeated one or one without an id.
+    shorter. Each row is cut on its own, also a repeated one or one without an id. No other column
+    is read, and an empty table has no pieces.
     """
     pieces = map_texts("text", partial(_pieces, tokenizer, capacity, end_id), _PIECES)
     # For a plain ``inline`` Spark would infer a filter that tokenises every text again.

@@ -135,7 +135,7 @@ def shard_manifest(docs: DataFrame, shards: int) -> DataFrame:
     """One row per input row: doc_id, size, text_crc32, shard and slot. No text is shuffled.
 
     A document's size is its UTF-8 bytes plus one for a separator, and equal texts share a shard.
-    Null counts as empty. Other columns are ignored.
+    Null counts as empty. Other columns are ignored, and an empty table gives an empty result.
     """
     text = or_empty("text")
     described = docs.select(

@@ -35,6 +35,7 @@ def limit_batches(spark: SparkSession) -> None:
     """Send texts to Python in batches of 8 MB, unless the session sets a size of its own.
 
     A batch is held several times over, off the heap, and neither side gives that memory back.
+    Jobs call this as they start; operators leave the session as it is.
     """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
@@ -89,7 +90,6 @@ def map_texts(
     """
     spark = SparkSession.active()
     ship_library(spark)
-    limit_batches(spark)
     shared = spark.sparkContext.broadcast(compute)
 
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -3,6 +3,9 @@
 import pytest
 
 from tallywell.llm import jobs
+from tallywell.llm.chat import ChatTemplate, format_conversations
+from tallywell.llm.tables import read_corpus_table
+from tallywell.llm.vocabularies import byte_pair_codec
 from tests.support.failures import lose_executors, losses_after_checkpoints
 
 
@@ -13,6 +16,7 @@ from tests.support.failures import lose_executors, losses_after_checkpoints
         jobs.document_shards,
         jobs.exact_duplicate_groups,
         jobs.near_duplicate_components,
+        jobs.streamed_sequences,
     ],
 )
 def test_recomputed_work_fits_what_was_kept(spark, test_data, as_if_large, job):
@@ -22,3 +26,15 @@ def test_recomputed_work_fits_what_was_kept(spark, test_data, as_if_large, job):
     lose_executors(spark)
     assert sorted(result.collect()) == before
     assert len({row.doc_id for row in before}) == 200
+
+
+def short_chat_parts(spark, data_dir: str):
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return format_conversations(turns, ChatTemplate(byte_pair_codec()), part_bytes=999)
+
+
+@pytest.mark.parametrize("job", [jobs.embedding_clusters, jobs.hard_negatives, short_chat_parts])
+def test_a_run_with_losses_equals_one_without(spark, test_data, job):
+    with losses_after_checkpoints(spark):
+        result = job(spark, str(test_data / "sf0.001"))
+    assert sorted(result.collect()) == sorted(job(spark, str(test_data / "sf0.001")).collect())

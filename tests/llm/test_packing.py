@@ -38,6 +38,22 @@ def test_a_plan_has_one_place_for_each_piece(data, capacity):
     assert placed == histogram
 
 
+def fewest_sequences(lengths: list[int], rooms: tuple[int, ...], capacity: int) -> int:
+    if not lengths:
+        return len(rooms)
+    first, *rest = lengths
+    used = [(*rooms[:at], room - first, *rooms[at + 1 :]) for at, room in enumerate(rooms)]
+    ways = {tuple(sorted(way)) for way in (*used, (*rooms, capacity - first)) if min(way) >= 0}
+    return min(fewest_sequences(rest, way, capacity) for way in ways)
+
+
+def test_plans_against_trying_every_packing():
+    cases = np.random.default_rng(0).integers(4, 20, (60, 8)).tolist()
+    planned = [sum(layout.count for layout in plan_sequences(Counter(own), 30)) for own in cases]
+    excess = Counter(count - fewest_sequences(own, (), 30) for own, count in zip(cases, planned))
+    assert excess.keys() <= {0, 1} and excess[0] >= 54
+
+
 def test_the_fit_meets_the_conditions_of_a_least_squares_optimum():
     patterns = np.array(list(length_patterns(24, 3, 24)))
     demand = np.random.default_rng(0).integers(0, 1000, 25).astype(float)

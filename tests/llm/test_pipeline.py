@@ -2,11 +2,11 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallywell.llm.tables import SCHEMAS
-from tests.llm.odd_rows import prose
+from tests.llm.odd_rows import LONG_TEXT, prose
+from tests.support.failures import losses_after_checkpoints
 
 ORIGINAL = prose(4000, seed=30)
 PLANTED = {
@@ -58,9 +58,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path
     [("toxicity", 20), ("exact_dedup", 15), ("simhash_near_dedup", 13), ("pii", 20)],
 )
 def test_a_stage_keeps_the_columns_of_odd_rows(spark, corpus_dir, odd_docs, name, rows):
-    docs = odd_docs.withColumn("n_chars", F.lit(None).cast("long"))
-    result = dict(corpus_pipeline.STAGES)[name](spark, docs, corpus_dir)
-    assert result.dtypes == docs.dtypes
+    result = dict(corpus_pipeline.STAGES)[name](spark, odd_docs, corpus_dir)
+    assert result.dtypes == odd_docs.dtypes
     assert len(result.collect()) == rows
 
 
@@ -69,5 +68,23 @@ def test_every_odd_row_is_packed(spark, corpus_dir, odd_docs):
     assert packed.where("piece = 0").count() == odd_docs.count()
 
 
+def test_a_null_text_keeps_its_length(spark, corpus_dir, table):
+    docs = table("doc_id bigint, text string, n_chars bigint", [(1, None, 5), (2, "ab", None)])
+    masked = corpus_pipeline.mask_personal_data(spark, docs, corpus_dir)
+    assert masked.collect() == [(1, None, 5), (2, "ab", 2)]
+
+
+def test_a_text_of_20_megabytes_passes_whole_although_executors_are_lost(
+    spark, table, tmp_path, codec
+):
+    body = f"{LONG_TEXT} " * 84
+    corpus = write_corpus(table, tmp_path, {1: f"{body}call (202) 555-0144", 2: "", 3: ""}, [])
+    with losses_after_checkpoints(spark):
+        pieces = corpus_pipeline.run(spark, corpus).orderBy("doc_id", "piece").collect()
+    assert [row.doc_id for row in pieces[-2:]] == [1, 3]
+    ids = np.frombuffer(b"".join(row.ids for row in pieces[:-1]), "<u4")
+    assert codec.decode_ids(ids[:-1]).removeprefix(body) == "call [TELEPHONE]"
+
+
 def test_an_empty_corpus(spark, table, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(table, tmp_path, {}, [])).collect() == []

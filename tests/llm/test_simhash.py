@@ -9,7 +9,7 @@ import pytest
 import regex
 import xxhash
 
-from tallywell.llm import simhash
+from tallywell.llm import jobs, simhash
 from tallywell.llm.bk_tree import BKForest
 from tallywell.operators.components import connected_components
 from tests.llm.odd_rows import ODD_DOCUMENTS, prose
@@ -117,3 +117,10 @@ def test_one_whole_row_of_each_component_stays(documents, components):
 def test_an_empty_table(documents):
     assert simhash.near_duplicates(documents([])).collect() == []
     assert simhash.drop_near_duplicates(documents([])).collect() == []
+
+
+def test_the_job_gives_fingerprints_as_unsigned_hexadecimal(spark, documents, tmp_path):
+    documents(ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.near_duplicate_components(spark, str(tmp_path)).select("doc_id", "fingerprint")
+    expected = Counter((doc_id, f"{fingerprint(text) % 2**64:016x}") for doc_id, text in ROWS)
+    assert Counter(map(tuple, found.collect())) == expected

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallywell.llm.simhash import simhash
 from tallywell.llm.workers import limit_batches
 
 SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -30,3 +31,8 @@ def test_a_batch_size_set_by_the_user_stays(session):
     session.conf.set(SETTING, "100m")
     limit_batches(session)
     assert session.conf.get(SETTING) == "100m"
+
+
+def test_building_a_column_leaves_the_session_alone(session):
+    simhash("text")
+    assert session.conf.get(SETTING, None) is None
