@@ -4,7 +4,7 @@ Every write makes a new, numbered folder below the table's path, which counts on
 complete. A job that stops midway therefore harms nothing, a job may read the table that it is
 replacing, and nothing is deleted. A table has one writer at a time.
 
-The mark is Spark's ``_SUCCESS`` file. Where a version replaces only part of its table, it is
+The mark is Spark's ``_SUCCESS`` file. Where a version is only a part of its table, it is
 a manifest of the table's current folders, so that no reader looks into older versions.
 """
 
@@ -41,7 +41,7 @@ class Mode(StrEnum):
     @property
     def mark(self) -> str:
         """The file whose presence shows that a version is complete."""
-        return "_SUCCESS" if self in (Mode.REPLACE, Mode.APPEND) else _MANIFEST
+        return "_SUCCESS" if self is Mode.REPLACE else _MANIFEST
 
 
 def literal_path(path: str) -> str:
@@ -67,10 +67,21 @@ def _mode_and_number(version: str) -> tuple[Mode, int]:
     return Mode(mode), int(number)
 
 
+def has_mark(spark: SparkSession, version: str, mark: str) -> bool:
+    """Whether the version's folder holds a file of this name."""
+    file_system, file = _locate(spark, f"{version}/{mark}")
+    return file_system.exists(file)
+
+
+def set_mark(spark: SparkSession, version: str, mark: str) -> None:
+    """Note something about a version by an empty file. Readers skip names that start with ``_``."""
+    file_system, file = _locate(spark, f"{version}/{mark}")
+    file_system.createNewFile(file)
+
+
 def _complete_versions(spark: SparkSession, path: str) -> Iterator[str]:
     for version in _last_first(spark, path, _ANY_VERSION):
-        file_system, mark = _locate(spark, f"{version}/{_mode_and_number(version)[0].mark}")
-        if file_system.exists(mark):
+        if has_mark(spark, version, _mode_and_number(version)[0].mark):
             yield version
 
 
@@ -135,7 +146,7 @@ def current_folders(spark: SparkSession, path: str) -> list[str]:
     mode, _ = _mode_and_number(latest)
     if mode.mark == _MANIFEST:
         return [f"{dirname(latest)}/{entry}" for entry in _read_manifest(spark, latest)]
-    return versions(spark, path) if mode == Mode.APPEND else [latest]
+    return [latest]
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:

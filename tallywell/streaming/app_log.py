@@ -5,7 +5,7 @@ Loads only ever append. Good events go to ``events``, partitioned by date, and t
 ``withdrawn``, which the readers here respect.
 
 To find repeats, a load never reads those tables' history. It reads a narrow ``index``, and of that
-only the ranges of ids that it has itself.
+only the ranges of ids that it has itself. It adds to the index just the events that it stores.
 """
 
 from collections.abc import Mapping, Sequence
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from tallywell.functions.dates import date_of
 from tallywell.operators.cleaning import dedup_exact
 from tallywell.operators.joins import enrich, join_groups
+from tallywell.sources import results
 from tallywell.sources.event_log import scan_event_log
-from tallywell.sources.results import Mode, latest_version, read_folders, read_result, save_result
-from tallywell.streaming.state import PartitionedState
+from tallywell.sources.results import Mode, read_folders, read_result, save_result
+from tallywell.streaming.state import DeltaState
 from tallywell.workspace import materialize
 
 # The top-level keys of ``props`` that become columns, with their types.
@@ -37,7 +38,8 @@ _RANGE_BITS = 22
 _RANGES = 1 << 14
 
 _RECEIPTS = "event_id bigint, unreadable_line string, received_at timestamp_ntz"
-_INDEX = PartitionedState(
+_INDEXED = "_INDEXED"
+_INDEX = DeltaState(
     schema=f"{_RECEIPTS}, id_range bigint",
     partition_by="id_range",
     combine=lambda receipts: receipts.groupBy(*_IDENTITY, "id_range").agg(
@@ -92,24 +94,33 @@ def _with_range(receipts: DataFrame) -> DataFrame:
     return receipts.withColumn("id_range", F.coalesce(of_id, F.lit(-1)))
 
 
-def _index_previous_load(spark: SparkSession, output_dir: str) -> None:
-    """Index what the last load really stored. Doing so afterwards makes any stop in it harmless."""
-    stored = [
-        read_folders(spark, path, [version], _RECEIPTS)
+def _update_index(spark: SparkSession, output_dir: str) -> None:
+    """Index what the last load really stored, unless that is marked as done.
+
+    A load does this as it starts as well as when it ends, which makes any stop in it harmless.
+    """
+    pending = {
+        version: read_folders(spark, path, [version], _RECEIPTS)
         for path in (f"{output_dir}/events", f"{output_dir}/quarantine")
-        if (version := latest_version(spark, path))
-    ]
-    if stored:
-        _INDEX.merge(_with_range(reduce(DataFrame.union, stored)), f"{output_dir}/index")
+        if (version := results.latest_version(spark, path))
+        and not results.has_mark(spark, version, _INDEXED)
+    }
+    if pending:
+        _INDEX.merge(_with_range(reduce(DataFrame.union, pending.values())), f"{output_dir}/index")
+    for version in pending:
+        results.set_mark(spark, version, _INDEXED)
 
 
 def _already_stored(arrivals: DataFrame, output_dir: str) -> DataFrame:
     """The arrivals that are stored already: the stored ``received_at``, and if it ``stands``."""
-    _index_previous_load(arrivals.sparkSession, output_dir)
     candidates = _INDEX.touched_by(_with_range(arrivals), f"{output_dir}/index")
     again = arrivals.select(*_IDENTITY, F.col("received_at").alias("received_again"))
     is_overtaken = F.coalesce(F.col("received_again") < F.col("received_at"), F.lit(False))
-    matches = join_groups(candidates, again, _IDENTITY, "inner")
+    matches = (
+        join_groups(candidates, again, _IDENTITY, "inner")
+        .groupBy(*again.columns)
+        .agg(F.min("received_at").alias("received_at"))
+    )
     return matches.select(*_IDENTITY, "received_at", (~is_overtaken).alias("stands"))
 
 
@@ -123,6 +134,7 @@ def ingest_app_log(
 
     Files may be loaded in any order and any number of times.
     """
+    _update_index(spark, output_dir)
     deliveries = scan_event_log(spark, files, properties)
     arrivals = materialize(dedup_exact(deliveries, _IDENTITY, ["received_at"]).drop("copies"))
     known = materialize(_already_stored(arrivals, output_dir))
@@ -137,3 +149,4 @@ def ingest_app_log(
     good, bad = rows.where("status = 'ok'"), rows.where("status <> 'ok'")
     save_result(good, f"{output_dir}/events", "event_date", Mode.APPEND)
     save_result(bad.hint("rebalance"), f"{output_dir}/quarantine", mode=Mode.APPEND)
+    _update_index(spark, output_dir)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tallywell.operators.distinct import BITMAP_COLUMNS, count_bitmaps, id_bitmaps, merge_bitmaps
 from tallywell.sources.results import Mode, read_result, save_result
 from tallywell.streaming.state import PartitionedState
+from tallywell.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -30,7 +31,7 @@ class DistinctCountTable:
         keys = StructType.fromDDL(self.keys).names
         schema = f"{self.keys}, {BITMAP_COLUMNS}"
         ids = PartitionedState(schema, self.period, partial(merge_bitmaps, by=keys))
-        touched = ids.merge(id_bitmaps(rows, keys, self.counts), f"{output_dir}/ids", rows)
+        touched = ids.merge(materialize(id_bitmaps(rows, keys, self.counts)), f"{output_dir}/ids")
         if touched.inputFiles():
             counts = count_bitmaps(touched, keys, list(self.counts))
             save_result(counts, f"{output_dir}/counts", self.period, Mode.REPLACE_PARTITIONS)

@@ -16,6 +16,11 @@ from tallywell.sources.results import Mode
 FRAGMENTS_PER_COMPACTION = 4
 
 
+def _touched_by(rows: DataFrame, partition_by: str, path: str, schema: str) -> DataFrame:
+    names = results.partitions_of(rows, partition_by)
+    return results.read_partitions(rows.sparkSession, path, schema, names)
+
+
 @dataclass(frozen=True)
 class PartitionedState:
     """For deliveries that touch few partitions, such as days: just those are read and rewritten."""
@@ -24,19 +29,9 @@ class PartitionedState:
     partition_by: str
     combine: Callable[[DataFrame], DataFrame]
 
-    def touched_by(self, rows: DataFrame, path: str) -> DataFrame:
-        """The stored partitions into which any of the rows fall."""
-        names = results.partitions_of(rows, self.partition_by)
-        return results.read_partitions(rows.sparkSession, path, self.schema, names)
-
-    def merge(
-        self, rows: DataFrame, path: str, partitions_like: DataFrame | None = None
-    ) -> DataFrame:
-        """Take in the rows and return the partitions that they touched, as now stored.
-
-        Pass ``partitions_like`` where ``rows`` are costly and their source has the same partitions.
-        """
-        stored = self.touched_by(rows if partitions_like is None else partitions_like, path)
+    def merge(self, rows: DataFrame, path: str) -> DataFrame:
+        """Take in the rows, which are read twice, and return the partitions that they touched."""
+        stored = _touched_by(rows, self.partition_by, path, self.schema)
         merged = self.combine(stored.unionByName(rows))
         written = results.save_result(merged, path, self.partition_by, Mode.REPLACE_PARTITIONS)
         return results.read_folders(rows.sparkSession, path, [written], self.schema)
@@ -48,27 +43,33 @@ class DeltaState:
 
     Fragments are combined on reading. The newest are compacted once together they outweigh the one
     before them, so a row is rewritten, and fragments accrue, only logarithmically often.
+    With ``partition_by``, each fragment is partitioned, so that a lookup reads only a part of it.
     """
 
     schema: str
     combine: Callable[[DataFrame], DataFrame]
+    partition_by: str | None = None
 
     def merge(self, rows: DataFrame, path: str) -> None:
         """Store one row for each key of the delivery, and compact if that is due."""
         spark = rows.sparkSession
-        results.save_result(self.combine(rows), path, mode=Mode.REPLACE_FOLDERS)
+        results.save_result(self.combine(rows), path, self.partition_by, Mode.REPLACE_FOLDERS)
         fragments = results.current_folders(spark, path)
         sizes = [results.folder_bytes(spark, fragment) for fragment in fragments]
         outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
         due = fragments[next(outweighed, len(fragments)) :]
         if len(due) >= FRAGMENTS_PER_COMPACTION:
             compacted = self.combine(results.read_folders(spark, path, due, self.schema))
-            results.save_result(compacted, path, mode=Mode.REPLACE_FOLDERS, replaced=due)
+            results.save_result(compacted, path, self.partition_by, Mode.REPLACE_FOLDERS, due)
 
     def fragments(self, spark: SparkSession, path: str) -> DataFrame:
         """The stored rows, in which a key may still occur once for each fragment."""
         return results.read_result(spark, path, self.schema)
 
+    def touched_by(self, rows: DataFrame, path: str) -> DataFrame:
+        """Of all ``fragments``, the partitions into which any of the rows fall."""
+        return _touched_by(rows, self.partition_by, path, self.schema)
+
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """One row per key, over all deliveries."""
         return self.combine(self.fragments(spark, path))

@@ -1,5 +1,7 @@
 """Stored results are replaced whole or not at all."""
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.errors import PySparkException
 
@@ -78,3 +80,11 @@ def test_wildcards_in_a_path_stand_for_themselves(spark, table, tmp_path, mode):
     results.save_result(table(SCHEMA, [(1, 1)]), path, "day", mode)
     assert results.read_result(spark, path, SCHEMA).collect() == [(1, 1)]
     assert results.publish(table(SCHEMA, [(2, 2)]), f"{path}/copy").collect() == [(2, 2)]
+
+
+def test_a_reader_of_an_appended_table_checks_only_the_newest_version(spark, table, tmp_path):
+    for day in range(3):
+        results.save_result(table(SCHEMA, [(day, day)]), str(tmp_path), mode=Mode.APPEND)
+    with patch.object(results, "has_mark", wraps=results.has_mark) as checks:
+        assert results.read_result(spark, str(tmp_path)).count() == 3
+    assert checks.call_count == 1

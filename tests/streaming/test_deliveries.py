@@ -173,3 +173,28 @@ def test_one_very_old_id_does_not_scan_the_ids_between(spark, output_dir, log_fi
     assert {name for name in ranges if "id_range" in name} == {"id_range=0", "id_range=11"}
     assert not [folder for folder in folders_read if "appended_version=000000001" in folder]
     assert [row.event_id for row in statuses(spark, output_dir)] == [*ids, ids[-1] + 1, ids[-1] + 2]
+
+
+def test_a_load_indexes_just_the_events_that_it_brings(spark, output_dir, log_file):
+    for name, ids in (("large", range(5000)), ("one", [7, 5000])):
+        file = log_file(f"{name}.json", *({"event_id": each} for each in ids))
+        app_log.ingest_app_log(spark, [file], output_dir)
+    written = [spark.read.parquet(each).count() for each in versions(spark, f"{output_dir}/index")]
+    assert written == [5000, 1]
+
+
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_a_stop_while_indexing_doubles_nothing(spark, output_dir, log_file, stopped, after_writing):
+    file = log_file("a.json", {"event_id": 1}, {"event_id": 2, "user_id": None})
+    with stopped("index", after_writing):
+        app_log.ingest_app_log(spark, [file], output_dir)
+    app_log.ingest_app_log(spark, [file], output_dir)
+    assert statuses(spark, output_dir) == [(1, "ok"), (2, "no_user")]
+
+
+def test_a_compacted_index_keeps_the_earliest_receipt(spark, output_dir, log_file):
+    for day in (9, 8, 7, 5, 6):
+        file = log_file(f"{day}.json", {"event_id": 1, "received_at": at(day)})
+        app_log.ingest_app_log(spark, [file], output_dir)
+    assert len(current_folders(spark, f"{output_dir}/index")) < 4
+    assert [row.received_at for row in app_log.read_events(spark, output_dir).collect()] == [at(5)]
