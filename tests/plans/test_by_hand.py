@@ -1,5 +1,6 @@
 """Analyses on a few rows whose answers are worked out by hand, not by their SQL."""
 
+from datetime import date, datetime
 from decimal import Decimal
 from math import nan, sqrt
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from tallywell.operators.conversion_experiments import sensitivity
-from tallywell.plans import catering, games
+from tallywell.plans import bank, catering, games, marketing, news, ventures
 from tallywell.sources.catalog import SCHEMAS
 
 
@@ -76,3 +77,57 @@ def test_sensitivity_uses_the_variance_of_each_arm(table):
     assert (rare.needed_per_arm, rare.large_enough) == (3839, False)
     lifted = 0.1 * (1 + rare.detectable_lift)
     assert (lifted - 0.1) / sqrt((0.09 + lifted * (1 - lifted)) / 1000) == pytest.approx(2.801585)
+
+
+def test_funds_share_a_round_only_at_the_same_startup(spark, folder_with):
+    day = date(2020, 1, 5)
+    payments = [(1, 7, 1, None), (1, 7, 1, None), (2, 7, 1, day), (1, 8, 1, None), (3, 9, 1, day)]
+    columns = ["fund_id", "company_id", "round_id", "funded_on"]
+    folder = folder_with("investments", columns, payments)
+    assert ventures.fund_coinvestment(spark, folder).collect() == [(1, 2, 1, 1, day, day, 0.5)]
+
+
+def test_cards_are_ranked_by_readers_not_by_clicks(spark, folder_with):
+    done = [(1, "show", 5), (1, "click", 5), (1, "click", 5), (1, "read", None)]
+    done += [(2, "read", 5), (2, "read", 6)]
+    events = [(datetime(2024, 3, 10, 23), *event) for event in done]
+    folder = folder_with("card_events", ["ts", "card_id", "event_type", "reader_id"], events)
+    assert sorted(news.card_engagement_report(spark, folder).collect()) == [
+        (date(2024, 3, 4), None, 1, 1, 2, 1, 1, 2.0, 0.5, 2),
+        (date(2024, 3, 4), None, 2, 0, 0, 2, 2, None, None, 1),
+    ]
+
+
+def test_one_hit_leads_in_sales_but_not_in_the_median(spark, folder_with):
+    sales = {"hit": (0, 0, 60), "steady": (10, 10, 20)}
+    releases = [(genre, 2020, Decimal(sold)) for genre in sales for sold in sales[genre]]
+    folder = folder_with("games", ["genre", "release_year", "eu_sales"], releases)
+    assert sorted(games.genre_popularity_trend(spark, folder).collect()) == [
+        ("hit", 2020, 3, 60, 0.6, 0, 0, 30, 1.0, 1, 2),
+        ("steady", 2020, 3, 40, 0.4, 10, 10, 15, 0.5, 2, 1),
+    ]
+
+
+def test_a_day_of_spend_is_shared_by_the_users_of_all_countries(spark, folder_with):
+    arrivals = [(0, datetime(2024, 1, 1), "mail", "DE"), (1, datetime(2024, 1, 1), "mail", "US")]
+    paid = [(0, 4, 20), (1, 28, 5), (1, 29, 99)]
+    orders = [(user, datetime(2024, 1, day), revenue) for user, day, revenue in paid]
+    folder_with("visits", ["user_id", "ts", "channel", "country"], arrivals)
+    folder_with("purchases", ["user_id", "ts", "revenue"], orders)
+    folder = folder_with("ad_costs", ["dt", "channel", "cost"], [(date(2024, 1, 1), "mail", 20)])
+    assert sorted(marketing.channel_payback_within_country(spark, folder).collect()) == [
+        ("DE", "mail", 1, 10, 20, 2.0, 3),
+        ("US", "mail", 1, 10, 5, 0.5, None),
+    ]
+
+
+def test_a_segment_beside_its_leavers_and_the_bank(spark, folder_with):
+    clients = [(20, False, True), (30, False, False), (70, True, False)]
+    folder = folder_with("bank_clients", ["age", "has_card", "churned"], clients)
+    ages = bank.churn_segment_portraits(spark, folder).where("feature = 'age'")
+    assert sorted(ages.drop("feature", "category").collect()) == [
+        ("no_card", "mean", 25, 20, 40, True),
+        ("no_card", "median", 25, 20, 30, True),
+        ("other", "mean", 70, None, 40, False),
+        ("other", "median", 70, None, 30, False),
+    ]

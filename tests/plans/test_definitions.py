@@ -6,16 +6,14 @@ by side, and each test collects the outcome of its own.
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack
 from importlib import import_module
-from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from tallywell.cli import ANALYSIS_MODULES, commands_of
 from tests.support.definitions import assert_matches_sql
-from tests.support.plans import plan_of
+from tests.support.plans import watching_plans
 from tests.support.settings import COMPILED, large_table_paths, settings
 
 ANALYSES = {
@@ -28,24 +26,13 @@ EXACT = [name for name, (_, sql) in ANALYSES.items() if sql is not None]
 UNSCALABLE_STEPS = ("CartesianProduct", "Broadcast", "EvalPython", "partial_percentile(")
 
 
-@contextmanager
-def only_scalable_plans(spark) -> Iterator[None]:
+def only_scalable_plans(spark) -> AbstractContextManager[None]:
     """Fail whatever is checkpointed, stored or collected by a plan with an unscalable step."""
-    frame = type(spark.range(0))
 
-    def checking(method):
-        def checked(*arguments):
-            plan = plan_of(next(each for each in arguments if isinstance(each, frame)))
-            assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
-            return method(*arguments)
+    def check(plan: str) -> None:
+        assert not [step for step in UNSCALABLE_STEPS if step in plan], plan
 
-        return checked
-
-    actions = [(frame, "checkpoint"), (frame, "collect"), (DataFrameWriter, "__init__")]
-    with ExitStack() as patches:
-        for owner, name in actions:
-            patches.enter_context(patch.object(owner, name, checking(getattr(owner, name))))
-        yield
+    return watching_plans(spark, check)
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])

@@ -2,21 +2,35 @@
 
 import re
 
-from tallywell.plans import catering, product
-from tallywell.sources.results import read_result
-from tests.support.plans import plan_of
-
+import pytest
 
-def test_the_strict_funnel_scans_once_for_all_steps_and_splits_the_hot_user(spark, sample_dir):
+from tallywell.plans import catering, experiments, flats, marketing, product
+from tallywell.sources.results import read_result
+from tests.support.plans import plan_of, watching_plans
+
+
+@pytest.mark.parametrize(
+    ("analysis", "tables_read"),
+    [
+        (product.funnel_ordered, 1),
+        (product.event_frequency, 1),
+        (flats.flat_sale_survival, 1),
+        (marketing.channel_path_attribution, 2),
+        (experiments.experiment_stopping_monitor, 2),
+    ],
+)
+def test_each_table_is_in_the_plan_of_just_one_action(spark, sample_dir, analysis, tables_read):
+    plans = []
+    with watching_plans(spark, plans.append):
+        analysis(spark, sample_dir).collect()
+    assert sum(plan.count("FileScan") for plan in plans) == tables_read
+
+
+def test_the_strict_funnel_splits_the_hot_user(spark, sample_dir):
     plan = plan_of(product.funnel_ordered(spark, sample_dir))
-    assert "FileScan" not in plan
     assert re.search(r"Join \[walker#\w+, _piece#", plan)
 
 
-def test_event_frequency_takes_groups_and_total_from_one_pass(spark, sample_dir):
-    assert "FileScan" not in plan_of(product.event_frequency(spark, sample_dir))
-
-
 def test_the_catering_study_leaves_the_free_text_behind(spark, awkward_dir, tmp_path):
     catering.catering_market_study(spark, awkward_dir, str(tmp_path))
     assert "about" not in read_result(spark, f"{tmp_path}/venues").columns

@@ -1,6 +1,10 @@
 """Looking at how Spark will run a DataFrame."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from unittest.mock import patch
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -13,3 +17,22 @@ def largest_task_share(df: DataFrame) -> float:
     """The share of the result's rows that the busiest task produces."""
     sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
+
+
+@contextmanager
+def watching_plans(spark: SparkSession, look: Callable[[str], None]) -> Iterator[None]:
+    """Show ``look`` the plan of whatever is about to be checkpointed, stored or collected."""
+    frame = type(spark.range(0))
+
+    def watching(method):
+        def watched(*arguments):
+            look(plan_of(next(each for each in arguments if isinstance(each, frame))))
+            return method(*arguments)
+
+        return watched
+
+    actions = [(frame, "checkpoint"), (frame, "collect"), (DataFrameWriter, "__init__")]
+    with ExitStack() as patches:
+        for owner, name in actions:
+            patches.enter_context(patch.object(owner, name, watching(getattr(owner, name))))
+        yield
