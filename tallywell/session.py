@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job compiles some hundred classes, and a recurring one the same ones in every batch.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Python workers hold a batch of texts several times over, off the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
