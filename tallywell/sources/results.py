@@ -4,8 +4,9 @@ Every write makes a new, numbered folder below the table's path, which counts on
 complete. A job that stops midway therefore harms nothing, a job may read the table that it is
 replacing, and nothing is deleted. A table has one writer at a time.
 
-The mark is Spark's ``_SUCCESS`` file. Where a version is only a part of its table, it is
-a manifest of the table's current folders, so that no reader looks into older versions.
+The mark is Spark's ``_SUCCESS`` file. Where a version replaces only part of its table, it is
+a manifest of the table's current folders, so that no reader looks into older versions. An appended
+version has a manifest too, as a shortcut: without one, readers check every version.
 """
 
 import json
@@ -41,7 +42,7 @@ class Mode(StrEnum):
     @property
     def mark(self) -> str:
         """The file whose presence shows that a version is complete."""
-        return "_SUCCESS" if self is Mode.REPLACE else _MANIFEST
+        return "_SUCCESS" if self in (Mode.REPLACE, Mode.APPEND) else _MANIFEST
 
 
 def literal_path(path: str) -> str:
@@ -144,9 +145,11 @@ def current_folders(spark: SparkSession, path: str) -> list[str]:
     if latest is None:
         return []
     mode, _ = _mode_and_number(latest)
-    if mode.mark == _MANIFEST:
-        return [f"{dirname(latest)}/{entry}" for entry in _read_manifest(spark, latest)]
-    return [latest]
+    if mode == Mode.REPLACE:
+        return [latest]
+    if mode == Mode.APPEND and not has_mark(spark, latest, _MANIFEST):
+        return versions(spark, path)
+    return [f"{dirname(latest)}/{entry}" for entry in _read_manifest(spark, latest)]
 
 
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
@@ -172,11 +175,14 @@ def save_result(
         raise ValueError("replacing partitions takes a column to partition by")
     spark = df.sparkSession
     folder = next_version(spark, path, mode)
+    appended_to = current_folders(spark, path) if mode == Mode.APPEND else []
     if partition_by is not None:
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
         df = df.hint("rebalance", partition_by)
     df.write.options(**MARK_SUCCESS).parquet(folder, partitionBy=partition_by)
-    if mode.mark == _MANIFEST:
+    if mode == Mode.APPEND:
+        _write_manifest(spark, folder, [basename(each) for each in (*appended_to, folder)])
+    elif mode.mark == _MANIFEST:
         added, gone = [basename(folder)], set(map(basename, replaced))
         if mode == Mode.REPLACE_PARTITIONS:
             gone = partitions_in(spark, folder)

@@ -87,4 +87,12 @@ def test_a_reader_of_an_appended_table_checks_only_the_newest_version(spark, tab
         results.save_result(table(SCHEMA, [(day, day)]), str(tmp_path), mode=Mode.APPEND)
     with patch.object(results, "has_mark", wraps=results.has_mark) as checks:
         assert results.read_result(spark, str(tmp_path)).count() == 3
-    assert checks.call_count == 1
+    assert {call.args[1][-3:] for call in checks.call_args_list} == {"003"}
+
+
+def test_an_appended_version_without_a_manifest_still_counts(spark, table, tmp_path):
+    path = str(tmp_path)
+    table(SCHEMA, [(1, 1)]).write.parquet(results.next_version(spark, path, Mode.APPEND))
+    assert results.read_result(spark, path).count() == 1
+    results.save_result(table(SCHEMA, [(2, 2)]), path, mode=Mode.APPEND)
+    assert results.read_result(spark, path).count() == 2
