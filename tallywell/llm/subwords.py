@@ -28,14 +28,17 @@ def _folded_characters() -> np.ndarray:
 
 
 class SubwordBags:
-    """The n-grams of each of some texts, in lower case. A word has a space at either end."""
+    """The n-grams of each of some texts, in lower case. A word has a space at either end.
+
+    ``sizes`` holds how many each text has, but at least 1.
+    """
 
     def __init__(self, texts: pa.Array):
         lowered = pc.utf8_lower(texts).to_pylist()
         self._joined = " ".join(["", *lowered, " " * LONGEST])
         self._starts = offsets_of([len(text) + 1 for text in lowered])
         self._kept = list(self._hashed()) if len(self._joined) <= _KEPT_CHARACTERS else None
-        self._sizes = np.maximum(sum(counts for counts, _ in self._runs()), 1)
+        self.sizes = np.maximum(sum(counts for counts, _ in self._runs()), 1)
 
     def _hashed(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each window and length: how many n-grams each text has there, and their buckets."""
@@ -59,15 +62,15 @@ class SubwordBags:
 
     def means(self, vectors: np.ndarray) -> np.ndarray:
         """Each text's mean of its n-grams' vectors, given a row for each bucket; 0 without any."""
-        sums = np.zeros((len(self._sizes), vectors.shape[1]))
+        sums = np.zeros((len(self.sizes), vectors.shape[1]))
         for counts, buckets in self._runs():
             here = np.flatnonzero(counts)
             gathered = vectors.take(buckets, axis=0)
             sums[here] += np.add.reduceat(gathered, offsets_of(counts)[here], dtype=float)
-        return sums / self._sizes[:, None]
+        return sums / self.sizes[:, None]
 
     def spread(self, amounts: np.ndarray, totals: np.ndarray) -> None:
         """The transpose of ``means``: share each text's amount out to its n-grams' totals."""
-        shares = (amounts / self._sizes).astype(totals.dtype)
+        shares = (amounts / self.sizes).astype(totals.dtype)
         for counts, buckets in self._runs():
             np.add.at(totals, buckets, np.repeat(shares, counts))

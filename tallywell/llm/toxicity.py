@@ -44,6 +44,11 @@ _UNIT_LENGTH, _FARTHEST_PUSH = 0.3, 12.0
 # Gradients below this, as from one n-gram of a long text, make less than a full step.
 _SMALL_GRADIENT = 2e-3
 
+# In the loss, the wrong label gets a head start of this margin. A text weighs by its n-grams, up to
+# a limit, because a short one is explained too easily by whatever it happens to hold.
+MARGIN = 2.0
+WEIGHT_PER_SUBWORD, _GREATEST_WEIGHT = 1e-3, 3.0
+
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
     weights = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -79,8 +84,9 @@ class ToxicityModel:
 
     def gradients(self, bags: SubwordBags, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
         """The buckets in use, and the gradient of the loss for them, the output and the bias."""
-        hidden = bags.means(self.embeddings)
-        errors = _softmax(hidden @ self.output + self.bias) - np.eye(2)[toxic]
+        hidden, truth = bags.means(self.embeddings), np.eye(2)[toxic]
+        errors = _softmax(hidden @ self.output + self.bias - MARGIN * truth) - truth
+        errors *= np.minimum(WEIGHT_PER_SUBWORD * bags.sizes, _GREATEST_WEIGHT)[:, None]
         blame = np.zeros(len(self.embeddings), self.embeddings.dtype)
         bags.spread(errors[:, 1], blame)
         used = np.flatnonzero(blame != 0)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallywell.llm import jobs, subwords
+from tallywell.llm import jobs, subwords, toxicity
 from tallywell.llm.subwords import BUCKET_BITS, MULTIPLIER, SubwordBags
 from tallywell.llm.tables import in_fold, read_corpus_table
 from tallywell.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, train_toxicity
@@ -77,13 +77,15 @@ def test_gradients_equal_finite_differences(kept_characters):
         weight[at] += change
         chances = np.array([plain_score(ToxicityModel(*weights), text) for text in texts])
         weight[at] -= change
-        return -np.log(np.where(toxic, chances, 1 - chances)).sum()
+        odds_of_error = (1 / np.where(toxic, chances, 1 - chances) - 1) * np.exp(toxicity.MARGIN)
+        sizes = [len(buckets(text)) or 1 for text in texts]
+        return np.log1p(odds_of_error) @ sizes * toxicity.WEIGHT_PER_SUBWORD
 
     for weight, gradient, rows in zip(weights, gradients, (used, range(2), range(2))):
         for (row, *column), slope in np.ndenumerate(gradient):
             at = (rows[row], *column)
             rise = loss(weight, at, 1e-5) - loss(weight, at, -1e-5)
-            assert slope == pytest.approx(rise / 2e-5, abs=1e-7)
+            assert slope == pytest.approx(rise / 2e-5, abs=1e-9)
 
 
 def test_unseen_misspellings_are_caught(documents, model):
