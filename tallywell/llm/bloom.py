@@ -2,6 +2,9 @@
 
 A key is a 64-bit hash. It picks one 64-bit block and one bit in each of the block's four lanes, so
 a lookup is a single join. Blocks without any bit set are not stored.
+
+A filter grows with the keys that it holds, so it misjudges under 3% of the others at any scale.
+One too large to broadcast is cut into slices of the hash range, which are probed in turn.
 """
 
 from dataclasses import dataclass
@@ -10,11 +13,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallywell.workspace import materialize
+from tallywell.sources.results import literal_path
+from tallywell.workspace import materialize, new_run_folder, single_row
 
-# The most blocks that are broadcast: 32 MB of bits, which misjudge 2% of keys at 30 million held.
+# The most blocks that are broadcast at once: 32 MB of bits, for up to 16 million keys.
 MAX_BLOCKS = 1 << 22
 
+_MOST_KEYS_PER_BLOCK = 4
 _LANES = 4
 _LANE_WIDTH = 16
 _BITS_PER_CHOICE = 4
@@ -32,51 +37,102 @@ def _bits(key: Column) -> Column:
     return reduce(lambda bits, bit: bits.bitwiseOR(bit), map(in_lane, range(_LANES)))
 
 
+def _probed(df: DataFrame, key: Column, table: DataFrame, blocks: int) -> DataFrame:
+    """The rows with ``_present``: whether the table, which is broadcast, has their key's bits."""
+    joined = df.join(F.broadcast(table), _block(key, blocks) == F.col("_block"), "left")
+    present = F.bit_count(F.col("_bits").bitwiseAND(_bits(key))).eqNullSafe(_LANES)
+    return joined.select(*df.columns, present.alias("_present"))
+
+
+def _filed(df: DataFrame, slice_number: Column, folder: str) -> DataFrame:
+    """The rows, written without a shuffle into a folder for each ``_slice``."""
+    numbered = df.withColumn("_slice", slice_number)
+    numbered.write.parquet(folder, partitionBy="_slice")
+    return df.sparkSession.read.schema(numbered.schema).parquet(literal_path(folder))
+
+
 @dataclass(frozen=True)
 class BloomFilter:
-    """A set of keys that errs only towards "present". ``table`` has at most ``blocks`` rows."""
+    """A set of keys that errs only towards "present".
+
+    ``table`` has at most ``blocks`` rows, of which each of the ``slices`` has at most its share.
+    """
 
     table: DataFrame
     blocks: int
+    slices: int = 1
+
+    def _probed_in_turn(self, df: DataFrame, key: Column) -> DataFrame:
+        """Each slice's rows are probed by a job of their own, so that none needs all the filter."""
+        spark = df.sparkSession
+        folder = new_run_folder(spark, "bloom")
+        rows = _filed(df, _block(key, self.slices), f"{folder}/rows")
+        table = _filed(self.table, F.col("_block") % self.slices, f"{folder}/blocks")
+        for number in range(self.slices):
+            is_own = F.col("_slice") == number
+            own_rows, own_blocks = (side.where(is_own).drop("_slice") for side in (rows, table))
+            probed = _probed(own_rows, key, own_blocks, self.blocks)
+            probed.write.parquet(f"{folder}/probed/_slice={number}", partitionBy="_present")
+        return spark.read.schema(probed.schema).parquet(literal_path(f"{folder}/probed"))
 
     def split(self, df: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key is certainly absent, and the others. Neither are shuffled."""
-        same_block = _block(key, self.blocks) == F.col("_block")
-        probed = df.join(F.broadcast(self.table), same_block, "left")
-        present = F.bit_count(F.col("_bits").bitwiseAND(_bits(key))).eqNullSafe(_LANES)
+        """The rows whose key is certainly absent, and the others. Neither are shuffled.
+
+        With more than one slice, the rows pass through the shared folder twice, as Parquet.
+        """
+        if self.slices == 1:
+            probed = _probed(df, key, self.table, self.blocks)
+        else:
+            probed = self._probed_in_turn(df, key)
+        present = F.col("_present")
         return probed.where(~present).select(df.columns), probed.where(present).select(df.columns)
 
 
-def _merged(df: DataFrame, block: Column, bits: Column, blocks: int) -> BloomFilter:
-    table = df.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits"))
-    return BloomFilter(materialize(table), blocks)
+def _check(max_blocks: int) -> None:
+    if max_blocks < 1 or max_blocks.bit_count() != 1:
+        raise ValueError(f"max_blocks must be a power of two, not {max_blocks}")
+
+
+def _blocks_for(keys: int, max_blocks: int) -> int:
+    """The least power of two that leaves so many keys uncrowded, and at least one full slice."""
+    return max(1 << (max(keys - 1, 0) // _MOST_KEYS_PER_BLOCK).bit_length(), max_blocks)
+
+
+def _merged(df: DataFrame, block: Column, bits: Column) -> DataFrame:
+    return materialize(df.groupBy(block.alias("_block")).agg(F.bit_or(bits).alias("_bits")))
 
 
 def filter_of_keys(df: DataFrame, key: Column, max_blocks: int = MAX_BLOCKS) -> BloomFilter:
-    """A filter that holds the key of every row."""
-    return _merged(df, _block(key, max_blocks), _bits(key), max_blocks)
+    """A filter that holds the key of every row, in slices of ``max_blocks``, a power of two."""
+    _check(max_blocks)
+    blocks = _blocks_for(df.count(), max_blocks)
+    return BloomFilter(_merged(df, _block(key, blocks), _bits(key)), blocks, blocks // max_blocks)
 
 
 def filter_of_repeats(df: DataFrame, key: Column, max_blocks: int = MAX_BLOCKS) -> BloomFilter:
-    """A filter that holds every key that occurs more than once.
+    """A filter that holds every key that occurs more than once. ``df`` is read twice.
 
     All keys go into a distributed filter with a block per row, which each task fills on its own
     before the parts are merged. A key that comes again sets no new bit, so only a block with fewer
-    bits than insertions in every lane can hold one. Those blocks alone are kept, and folded onto
-    ``max_blocks``, a power of two. A crowded filter lets more rows through but never misses one.
+    bits than insertions in every lane can hold one. Those blocks alone are kept. If there are more
+    than ``max_blocks``, a power of two, they are folded onto as many slices as their keys need.
     """
-    if max_blocks.bit_count() != 1:
-        raise ValueError(f"max_blocks must be a power of two, not {max_blocks}")
+    _check(max_blocks)
     blocks = 1 << df.count().bit_length()
     seen = (
         df.select(key.alias("key"))
-        .groupBy(_block(F.col("key"), blocks).alias("block"))
-        .agg(F.bit_or(_bits(F.col("key"))).alias("bits"), F.count("*").alias("insertions"))
+        .groupBy(_block(F.col("key"), blocks).alias("_block"))
+        .agg(F.bit_or(_bits(F.col("key"))).alias("_bits"), F.count("*").alias("insertions"))
     )
     lanes = [
-        F.shiftright("bits", lane * _LANE_WIDTH).bitwiseAND((1 << _LANE_WIDTH) - 1)
+        F.shiftright("_bits", lane * _LANE_WIDTH).bitwiseAND((1 << _LANE_WIDTH) - 1)
         for lane in range(_LANES)
     ]
-    seen_again = seen.where(F.greatest(*map(F.bit_count, lanes)) < F.col("insertions"))
-    folded = min(blocks, max_blocks)
-    return _merged(seen_again, F.col("block") % folded, F.col("bits"), folded)
+    distinct_keys = F.greatest(*map(F.bit_count, lanes))
+    seen_again = materialize(seen.where(distinct_keys < F.col("insertions")).drop("insertions"))
+    kept_blocks, keys = single_row(seen_again.agg(F.count("*"), F.sum(distinct_keys)))
+    if kept_blocks <= max_blocks:
+        return BloomFilter(seen_again, blocks)
+    folded = _blocks_for(keys, max_blocks)
+    table = _merged(seen_again, F.col("_block") % folded, F.col("_bits"))
+    return BloomFilter(table, folded, folded // max_blocks)

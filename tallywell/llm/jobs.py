@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywell.llm import (
+    bloom,
     bpe,
     chat,
     clustering,
@@ -65,9 +66,14 @@ def packed_documents(
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
-def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, how many have its text, whatever the case of A-Z, and which one stays."""
-    return exact_dedup.exact_duplicates(_documents(spark, data_dir))
+def exact_duplicate_groups(
+    spark: SparkSession, data_dir: str, max_blocks: int = bloom.MAX_BLOCKS
+) -> DataFrame:
+    """For each document, how many have its text, whatever the case of A-Z, and which one stays.
+
+    At most ``max_blocks`` blocks of the Bloom filter, a power of two, are broadcast at once.
+    """
+    return exact_dedup.exact_duplicates(_documents(spark, data_dir), max_blocks)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

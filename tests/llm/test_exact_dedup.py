@@ -10,6 +10,7 @@ from tallywell.llm import bloom, jobs, jobs_sql
 from tallywell.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.llm.odd_rows import ODD_DOCUMENTS
 from tests.support.definitions import assert_matches_sql
+from tests.support.failures import losses_after_checkpoints
 from tests.support.plans import largest_task_share, plan_of
 
 
@@ -67,6 +68,39 @@ def test_all_repeats_are_suspected_and_nearly_all_others_pass_unshuffled(spark):
     assert "Exchange hashpartitioning" not in plan_of(unique)
 
 
+def test_a_filter_too_large_to_broadcast_grows_by_slices_instead_of_filling_up(spark):
+    # There are 70 repeated keys for each block that may be broadcast.
+    rows = spark.range(100_000, numPartitions=3).withColumn("value", F.col("id") % 97_750)
+    key = F.xxhash64("value")
+    repeats = bloom.filter_of_repeats(rows, key, max_blocks=32)
+    slice_sizes = repeats.table.groupBy(F.col("_block") % repeats.slices).count().collect()
+    assert len(slice_sizes) > 1 and max(size for _, size in slice_sizes) <= 32
+    unique, suspects = repeats.split(rows, key)
+    assert suspects.where("value < 2250").count() == 4500
+    assert suspects.count() == 100_000 - unique.count() < 4500 + 0.03 * 95_500
+    assert "Exchange" not in plan_of(unique)
+
+
+def test_a_sliced_filter_holds_all_its_keys(spark):
+    key = F.xxhash64("id")
+    held = bloom.filter_of_keys(spark.range(200), key, max_blocks=8)
+    _, present = held.split(spark.range(5000), key)
+    assert held.slices == 8
+    assert present.where("id < 200").count() == 200 and present.count() < 200 + 0.03 * 4800
+    assert [side.collect() for side in held.split(spark.range(0), key)] == [[], []]
+
+
+def test_odd_rows_pass_through_slices_whole_although_executors_are_lost(spark, documents):
+    rows = [*ODD_DOCUMENTS, *((100 + n, f"copy {n % 20}") for n in range(40))]
+    docs = documents(rows)
+    with losses_after_checkpoints(spark):
+        kept = drop_exact_duplicates(docs, max_blocks=2)
+    assert "_present" in plan_of(kept) and kept.dtypes == docs.dtypes
+    assert Counter(kept.collect()) == Counter(drop_exact_duplicates(docs).collect())
+    expected = Counter((largest(ids), key) for key, ids in groups_of(rows).items())
+    assert Counter((row.doc_id, digest(row.text)) for row in kept.collect()) == expected
+
+
 def test_a_huge_group_of_copies_is_spread_over_tasks(spark, as_if_large):
     docs = spark.range(9000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'x', string(id)) AS text")
     report = exact_duplicates(docs)
