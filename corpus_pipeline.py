@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All
 but the last return the columns of ``docs``, extra ones included. Every stage reads whole texts of
 any length, treats a null text as empty, and turns an empty table into an empty one.
+
+The stages that use a model also take a ``models_dir``. The first run stores its models there, and
+later runs load them instead of training, so they judge alike and their corpora need no labels.
 """
 
 import argparse
@@ -11,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywell.llm import exact_dedup, packing, pii, simhash, toxicity
+from tallywell.llm.model_store import stored_or_trained
 from tallywell.llm.tables import read_corpus_table
 from tallywell.llm.vocabularies import END_OF_DOCUMENT, packing_tokenizer
 from tallywell.llm.workers import limit_batches
@@ -18,11 +22,18 @@ from tallywell.session import build_session
 from tallywell.workspace import new_run_folder
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_toxic(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, models_dir: str | None = None
+) -> DataFrame:
     """Drop what a model of the folder's labelled documents rejects. Each row is judged alone."""
+
+    def train() -> toxicity.ToxicityModel:
+        labelled = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
+        return toxicity.train_toxicity(*labelled)
+
     limit_batches(spark)
-    labelled = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "labels"))
-    return toxicity.drop_toxic(docs, toxicity.train_toxicity(*labelled))
+    model = stored_or_trained(spark, models_dir, toxicity.ToxicityModel, train)
+    return toxicity.drop_toxic(docs, model)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,13 +47,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
-def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mask_personal_data(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, models_dir: str | None = None
+) -> DataFrame:
     """Keep every row, with placeholders for personal data and ``n_chars`` counted anew.
 
     A null text stays null and keeps its ``n_chars``. Without that column, none is added.
     """
     limit_batches(spark)
-    masked = pii.mask_pii(docs, pii.default_model())
+    model = stored_or_trained(spark, models_dir, pii.PiiModel, pii.default_model)
+    masked = pii.mask_pii(docs, model)
     if "n_chars" not in docs.columns:
         return masked
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
@@ -65,8 +79,12 @@ STAGES = [
     ("best_fit_packing", pack_sequences),
 ]
 
+_STAGES_WITH_A_MODEL = (drop_toxic, mask_personal_data)
+
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Run the stages on ``documents``, each on what the one before it wrote as Parquet.
 
     The stages' folders go below ``output_dir``, by default a new folder under
@@ -75,7 +93,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_dir or new_run_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        options = {"models_dir": models_dir} if stage in _STAGES_WITH_A_MODEL else {}
+        stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
@@ -84,4 +103,5 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("sf_dir", metavar="corpus_dir", help="holds the documents and labels")
     parser.add_argument("output_dir", help="gets a folder for each stage")
+    parser.add_argument("--models-dir", help="keeps the trained models for later runs")
     run(build_session("corpus pipeline"), **vars(parser.parse_args()))

@@ -53,6 +53,15 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path
     assert codec.decode_ids(ids[1005][:-1]) == masked[1005].text
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_toxic, corpus_pipeline.mask_personal_data])
+def test_a_stored_model_serves_a_corpus_without_labels(spark, corpus_dir, tmp_path, stage):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    first = stage(spark, docs, corpus_dir, models_dir=str(tmp_path)).collect()
+    later = stage(spark, docs, f"{tmp_path}/no_tables", models_dir=str(tmp_path)).collect()
+    assert later == first != docs.collect()
+    assert len(list(tmp_path.glob("*/table_version=*"))) == 1
+
+
 @pytest.mark.parametrize(
     ("name", "rows"),
     [("toxicity", 20), ("exact_dedup", 15), ("simhash_near_dedup", 13), ("pii", 20)],
