@@ -1,34 +1,39 @@
 """Packing documents into training sequences with next to no padding and no needless cuts.
 
-Only the histogram of piece lengths is collected, at most one row per possible length. The plan made
-from it goes back to the executors, where the n-th piece of a length takes the n-th place for it.
+No piece is shuffled. Each of a bounded number of tasks reports its histogram of piece lengths. The
+plan made from their sum goes back to them, and the n-th piece of a length takes the n-th place
+for it, counting on from where the task before stopped.
 """
 
 import json
-from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallywell.llm.packing_plan import Layout, plan_sequences
 from tallywell.llm.rows import boxed, unboxed
 from tallywell.llm.words import WordCache, ids_by_word, joined
-from tallywell.llm.workers import cut_bytes, map_texts, offsets_of, places_in_runs
+from tallywell.llm.workers import cut_bytes, map_texts, offsets_of, places_in_runs, ship_library
 from tallywell.workspace import materialize
 
 CAPACITY = 2048
 
+# Each task adds 8 bytes per possible length to the broadcast plan: at most 134 MB at these values.
+MAX_TASKS = 8192
+
 _ID_TYPE = np.dtype("<u4")
 _WORDS_PER_RUN = 32
 _RUNS_PER_CALL = 8
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
-_PLACE_COLUMNS = ("length", "first_rank", "places", "first_sequence", "first_offset", "copies")
+_POSITION = ("sequence_id", "offset")
 
 
 class ByteLevelTokenizer:
@@ -107,50 +112,95 @@ def cut_into_pieces(
     return docs.select("doc_id", pieces.alias("pieces")).select("doc_id", F.inline_outer("pieces"))
 
 
-def _places(spark: SparkSession, layouts: list[Layout]) -> DataFrame:
-    """For each run of a layout, the ranks of the pieces of its length that go there.
+@dataclass(frozen=True)
+class _Places:
+    """The places of a plan, numbered from 0 in order of length, as one entry per run of a layout.
 
-    Layouts split only when a length runs out, so the capacity bounds this table at any scale.
+    Layouts split only when a length runs out, so the capacity bounds these arrays at any scale.
     """
-    rows, placed, sequence = [], Counter(), 0
-    for layout in layouts:
-        offset = 0
-        for length, copies in layout.runs:
-            rows.append((length, placed[length], layout.count * copies, sequence, offset, copies))
-            placed[length] += layout.count * copies
-            offset += length * copies
-        sequence += layout.count
-    columns = np.array(rows, np.int64).reshape(-1, len(_PLACE_COLUMNS)).T
-    return spark.createDataFrame(pa.table(list(columns), _PLACE_COLUMNS))
-
-
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+
+    first_number: np.ndarray
+    length: np.ndarray
+    first_sequence: np.ndarray
+    first_offset: np.ndarray
+    copies: np.ndarray
+
+    @classmethod
+    def of(cls, layouts: list[Layout]) -> "_Places":
+        runs, sequence = [], 0
+        for layout in layouts:
+            offset = 0
+            for length, copies in layout.runs:
+                runs.append((length, sequence, offset, copies, layout.count * copies))
+                offset += length * copies
+            sequence += layout.count
+        *columns, places = np.array(sorted(runs), np.int64).reshape(-1, 5).T
+        return cls(offsets_of(places)[:-1], *columns)
+
+    def positions(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sequence and the offset of each of these places."""
+        run = np.searchsorted(self.first_number, numbers, "right") - 1
+        sequence, copy = np.divmod(numbers - self.first_number[run], self.copies[run])
+        return self.first_sequence[run] + sequence, self.first_offset[run] + copy * self.length[run]
+
+
+def _histograms(rows: DataFrame, capacity: int) -> np.ndarray:
+    """The number of pieces by task and length. Lengths that fit no sequence count as 0."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(capacity + 1, np.int64)
+        for batch in batches:
+            counts += np.bincount(batch["length"].to_numpy(), minlength=len(counts))
+            part = batch["part"][:1]
+        if counts.any():
+            yield pa.record_batch({"part": part, "counts": [counts.tobytes()]})
+
+    length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
+    lengths = rows.select("part", length.alias("length"))
+    tallies = dict(lengths.mapInArrow(tally, "part int, counts binary").collect())
+    histograms = np.zeros((max(tallies, default=0) + 1, capacity + 1), np.int64)
+    for part, counts in tallies.items():
+        histograms[part] = np.frombuffer(counts, np.int64)
+    return histograms
+
+
+def _placed(
+    batches: Iterator[pa.RecordBatch], places: _Places, first_numbers: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """One task's rows with their positions. Its places of a length start at ``first_numbers``."""
+    taken = np.zeros(len(first_numbers), np.int64)
+    for batch in batches:
+        lengths, parts = batch["length"].to_numpy(), batch["part"].to_numpy()
+        counts = np.bincount(lengths, minlength=len(taken))
+        numbers = first_numbers[lengths, parts] + taken[lengths]
+        numbers[np.argsort(lengths, kind="stable")] += places_in_runs(counts)
+        taken += counts
+        yield pa.record_batch([batch["row"], *places.positions(numbers)], ["row", *_POSITION])
+
+
+def pack(pieces: DataFrame, capacity: int = CAPACITY, max_tasks: int = MAX_TASKS) -> DataFrame:
     """Add ``sequence_id`` and ``offset``, both gapless from 0, to rows that have a ``length``.
 
     Lengths must be from 1 to ``capacity``. Every row gets a place of its own, however many are
     alike, and keeps its other columns, but for any of those two names. An empty table stays empty.
-    Pieces are ranked within their input partition, so the commonest length is spread like any.
+
+    Rows stream through their input partition, unsorted, so the commonest length is spread like any.
+    Partitions are merged down to ``max_tasks`` without a shuffle. They are stored first, so that
+    a repeated task sees the same rows in the same order.
     """
-    rows = materialize(boxed(pieces, length=F.col("length"), part=F.spark_partition_id()))
-    counts = rows.groupBy("length", "part").count()
-    histogram = dict(rows.groupBy("length").count().collect())
-    places = _places(pieces.sparkSession, plan_sequences(histogram, capacity))
-
-    up_to_here = F.sum("count").over(Window.partitionBy("length").orderBy("part"))
-    earlier = counts.select("length", "part", (up_to_here - F.col("count")).alias("earlier"))
-    in_part = Window.partitionBy("length", "part").orderBy("serial")
-    ranked = (
-        rows.withColumn("serial", F.monotonically_increasing_id())
-        .join(earlier, ["length", "part"])
-        .withColumn("rank", F.col("earlier") + F.row_number().over(in_part) - 1)
-    )
-    turn = F.col("rank") - F.col("first_rank")
-    placed = ranked.join(F.broadcast(places), "length").where(turn.between(0, F.col("places") - 1))
-    position = {
-        "sequence_id": F.col("first_sequence") + F.call_function("div", turn, F.col("copies")),
-        "offset": F.col("first_offset") + turn % F.col("copies") * F.col("length"),
-    }
-    return unboxed(placed.withColumns(position), *position)
+    spark = pieces.sparkSession
+    ship_library(spark)
+    working = {"length": F.col("length").cast("long"), "part": F.spark_partition_id()}
+    rows = materialize(boxed(pieces.coalesce(max_tasks), **working))
+    histograms = _histograms(rows, capacity)
+    demand = {length: n for length, n in enumerate(histograms.sum(axis=0).tolist()) if n}
+    places = _Places.of(plan_sequences(demand, capacity))
+    first_numbers = offsets_of(histograms.T.ravel())[:-1].reshape(capacity + 1, -1)
+    plan = spark.sparkContext.broadcast((places, first_numbers))
+
+    schema = rows.select("row", *(F.lit(None).cast("long").alias(n) for n in _POSITION)).schema
+    placed = rows.mapInArrow(lambda batches: _placed(batches, *plan.value), schema)
+    return unboxed(placed, *_POSITION)
 
 
 def sequences(packed: DataFrame) -> DataFrame:

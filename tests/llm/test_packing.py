@@ -12,7 +12,8 @@ from tallywell.llm import jobs, packing
 from tallywell.llm.packing_plan import fit_repeats, length_patterns, plan_sequences
 from tallywell.llm.vocabularies import packing_tokenizer
 from tests.llm.odd_rows import ODD_DOCUMENTS, TRICKY_TEXTS
-from tests.support.plans import largest_task_share, plan_of
+from tests.support.plans import largest_task_share, plan_of, watching_plans
+from tests.support.settings import settings as session_settings
 
 
 def sequence_count(rows, capacity: int) -> int:
@@ -132,6 +133,28 @@ def test_one_common_length_is_spread_over_tasks(spark, as_if_large):
     assert largest_task_share(packing.pack(pieces)) < 0.3
 
 
+@pytest.mark.parametrize("max_tasks", [3, packing.MAX_TASKS])
+def test_pieces_are_placed_over_many_batches_and_tasks_without_a_shuffle(spark, max_tasks):
+    # The filter leaves the first, the last and some middle partitions empty.
+    ids = spark.range(5000, numPartitions=20).where("id % 2500 BETWEEN 300 AND 2100")
+    pieces, plans = ids.selectExpr("id", "1 + pmod(xxhash64(id), 50) AS length"), []
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
+        with watching_plans(spark, plans.append):
+            packed = packing.pack(pieces, 50, max_tasks)
+            rows = packed.collect()
+    assert not any("Exchange" in plan or "Sort" in plan for plan in plans)
+    assert [row[:2] for row in rows] == pieces.collect()
+    planned = plan_sequences(Counter(row.length for row in rows), 50)
+    assert sequence_count(rows, 50) == sum(layout.count for layout in planned)
+    assert packed.where("id % 7 = 0").coalesce(1).collect() == [r for r in rows if r.id % 7 == 0]
+
+
+@pytest.mark.parametrize("length", [None, -1, 11])
+def test_a_row_that_cannot_be_placed_is_an_error(table, length):
+    with pytest.raises(ValueError, match="from 1 to 10"):
+        packing.pack(table("length int", [(3,), (length,)]), 10)
+
+
 def test_the_corpus_needs_hardly_more_sequences_than_its_tokens_fill(spark, sample_dir):
     rows = jobs.packed_documents(spark, sample_dir).collect()
     assert sequence_count(rows, 2048) <= 1.002 * sum(row.length for row in rows) / 2048 + 1
