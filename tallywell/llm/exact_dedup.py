@@ -52,7 +52,8 @@ def drop_exact_duplicates(docs: DataFrame, max_blocks: int = MAX_BLOCKS) -> Data
     a small one. Of rows that tie on ``doc_id`` any one stays. An empty table stays empty.
     """
     rows = boxed(docs, key=F.xxhash64(_normalised("text")))
-    unique, suspects = filter_of_repeats(rows, F.col("key"), max_blocks).split(rows, F.col("key"))
+    repeats = filter_of_repeats(materialize(rows.select("key")), F.col("key"), max_blocks)
+    unique, suspects = repeats.split(rows, F.col("key"))
     survivors = suspects.groupBy(F.sha2(_normalised("row.text"), 256)).agg(
         F.max_by("row", F.struct("row.doc_id")).alias("row")
     )
