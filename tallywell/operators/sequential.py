@@ -9,10 +9,11 @@ alpha, however often it is looked at.
 is complete. They are summed per day before any window, which thus sees one row per calendar day.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallywell.functions.dates import date_of
@@ -80,6 +81,11 @@ def _so_far(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     return moments.drop(*sides).withColumn("difference", F.col("mean_b") - F.col("mean_a"))
 
 
+def _trusted_variance(rule: StoppingRule) -> Column:
+    is_trusted = (F.least("n_a", "n_b") >= rule.min_size) & (F.col("variance") > 0)
+    return F.when(is_trusted, F.col("variance"))
+
+
 def sequential_test(
     outcomes: DataFrame, by: Sequence[str], rule: StoppingRule = StoppingRule()
 ) -> DataFrame:
@@ -90,8 +96,7 @@ def sequential_test(
     the day, which is valid only if the test was always going to end then.
     """
     difference, prior = F.col("difference"), rule.prior_variance
-    is_trusted = (F.least("n_a", "n_b") >= rule.min_size) & (F.col("variance") > 0)
-    variance = F.when(is_trusted, F.col("variance"))
+    variance = _trusted_variance(rule)
     shrinkage = variance / (variance + prior)
     log_ratio = (F.ln(shrinkage) + prior / (variance + prior) * difference**2 / variance) / 2
 
@@ -109,6 +114,31 @@ def sequential_test(
     return tested.withColumn("decision", decision).drop("variance", "difference")
 
 
+def effect_bounds(
+    outcomes: DataFrame, by: Sequence[str], margin: float, rule: StoppingRule = StoppingRule()
+) -> DataFrame:
+    """Per group and ``dt``: the ``difference`` so far, from ``ci_low`` to ``ci_high``.
+
+    The interval holds every difference that the day's likelihood ratio does not reject, so the true
+    one lies in those of all days at once, but for a chance of alpha. It is null while the variance
+    is not trusted. The ``decision`` is that of ``sequential_test``, unless an interval first lies
+    within ``margin`` of zero. Then it is ``no_difference``, which ends a test that would run on.
+    """
+    variance, difference, prior = _trusted_variance(rule), F.col("difference"), rule.prior_variance
+    evidence = F.log1p(prior / variance) - 2 * math.log(rule.alpha)
+    reach = F.sqrt(variance * (variance + prior) / prior * evidence)
+    low, high = difference - reach, difference + reach
+    finding = (
+        F.when(low > 0, "b_wins")
+        .when(high < 0, "a_wins")
+        .when((low > -margin) & (high < margin), "no_difference")
+    )
+    first = F.first(finding, ignorenulls=True).over(Window.partitionBy(*by).orderBy("dt"))
+    bounds = {"ci_low": low, "ci_high": high, "decision": F.coalesce(first, F.lit("continue"))}
+    bounded = _so_far(outcomes, by).withColumns(bounds)
+    return bounded.select(*by, "dt", "n_a", "n_b", "difference", *bounds)
+
+
 def false_stop_rates(
     outcomes: DataFrame, by: Sequence[str], splits: int, rule: StoppingRule = StoppingRule()
 ) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallywell.operators import (
+    adjustment,
     bootstrap,
     conversion_experiments,
     enrolment,
@@ -14,7 +15,7 @@ from tallywell.operators import (
     sequential,
 )
 from tallywell.operators.acquisition import FIRST_TOUCH, distinct_orders, first_visits
-from tallywell.operators.cleaning import dedup_exact
+from tallywell.operators.cleaning import dedup_exact, drop_copies
 from tallywell.operators.enrolment import ExperimentSpec, clean_participants, during_test
 from tallywell.operators.horizons import within_horizon
 from tallywell.operators.joins import hot_keys
@@ -197,6 +198,49 @@ def experiment_stopping_monitor(
     return sequential.sequential_test(outcomes, ["test_name"], rule).drop("fixed_p_value")
 
 
+def experiment_effect_bounds(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    margin: float = 0.05,
+    days: int = 14,
+    as_of: date = AS_OF,
+    rule: StoppingRule = StoppingRule(),
+) -> DataFrame:
+    """How large each experiment's effect can still be, day by day, and whether to give it up.
+
+    A test ends without a winner once the effect is surely under ``margin`` orders a participant.
+    """
+    outcomes = _complete_outcomes(spark, data_dir, days, as_of)
+    return sequential.effect_bounds(outcomes, ["test_name"], margin, rule)
+
+
+def experiment_adjusted_effects(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    days: int = 14,
+    days_before: int = 28,
+    as_of: date = AS_OF,
+    confidence: float = 0.95,
+) -> DataFrame:
+    """Each experiment's effect on orders, revenue and visits, less what earlier habits explain.
+
+    A participant counts once their first ``days`` are over. Their habits are the same three
+    measures in the ``days_before`` their enrolment.
+    """
+    periods = {"before": range(-days_before, 0), "after": range(days)}
+    orders = distinct_orders(read_table(spark, data_dir, "purchases"))
+    visits = drop_copies(read_table(spark, data_dir, "visits"), "visit_id", ["user_id", "ts"])
+    bought, came = {"orders": F.count("*"), "revenue": F.sum("revenue")}, {"visits": F.count("*")}
+    users = _sides(spark, data_dir).where(F.date_add("enrolled_on", days) <= as_of)
+    users = adjustment.activity_around(users, orders, bought, periods)
+    users = adjustment.activity_around(users, visits, came, periods)
+    outcomes = {name: f"{name}_after" for name in bought | came}
+    habits = [f"{name}_before" for name in outcomes]
+    return adjustment.adjusted_differences(users, outcomes, habits, ["test_name"], confidence)
+
+
 def experiment_false_stops(
     spark: SparkSession,
     data_dir: str,

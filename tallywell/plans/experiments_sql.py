@@ -287,8 +287,8 @@ SELECT comparison, step, event_type, n_a AS n_left, n_b AS n_right, users_a AS u
 FROM ({_step_tests("fonts", SALES_FUNNEL, _FONT_POOLS)})
 """
 
-EXPERIMENT_STOPPING_MONITOR = f"""
-WITH outcomes AS (
+_DAILY_LOOKS = f"""
+outcomes AS (
     SELECT p.user_id, test_name, arm = 'B' AS in_b, enrolled_on + 13 AS completed,
            count(order_id) AS orders
     FROM ({PARTICIPANTS}) p
@@ -303,7 +303,11 @@ WITH outcomes AS (
     FROM (SELECT DISTINCT test_name, completed AS dt FROM outcomes) JOIN outcomes USING (test_name)
     WHERE completed <= dt AND dt < DATE '2024-04-01'
     GROUP BY test_name, dt
-), tested AS (
+)
+"""
+
+EXPERIMENT_STOPPING_MONITOR = f"""
+WITH {_DAILY_LOOKS}, tested AS (
     SELECT *, least(1, min(if(v = 0 OR least(n_a, n_b) < 30, 1,
                               sqrt((v + 0.01) / v) * exp(-0.01 * d * d / (2 * v * (v + 0.01)))))
                        OVER (PARTITION BY test_name ORDER BY dt)) AS p
@@ -315,3 +319,78 @@ SELECT test_name, dt, n_a, n_b, mean_a, mean_b, if(p < 1e-12, 0, p) AS p_value,
             ELSE 'a_wins' END AS decision
 FROM tested
 """
+
+EXPERIMENT_EFFECT_BOUNDS = f"""
+WITH {_DAILY_LOOKS}, bounded AS (
+    SELECT *, if(v > 0 AND least(n_a, n_b) >= 30, v, NULL) AS trusted,
+           sqrt(2 * trusted * (v + 0.01) / 0.01 * ln(20 * sqrt((v + 0.01) / trusted))) AS reach,
+           CASE WHEN d > reach THEN 'b_wins' WHEN d < -reach THEN 'a_wins'
+                WHEN abs(d) + reach < 0.05 THEN 'no_difference' END AS finding
+    FROM looks
+)
+SELECT test_name, dt, n_a, n_b, d AS difference, d - reach AS ci_low, d + reach AS ci_high,
+       coalesce(first_value(finding IGNORE NULLS) OVER (PARTITION BY test_name ORDER BY dt),
+                'continue') AS decision
+FROM bounded
+"""
+
+
+def _less_fit(table: str, covariate: str, others: tuple[str, ...]) -> str:
+    """Each participant's other values, less their regression on the covariate within sides."""
+    spread = "sum(gap * gap) OVER test"
+    is_new = f"{spread} > 1e-9 * sum({covariate}_spread) OVER test"
+    residuals = ", ".join(
+        f"{name} - {covariate} * if({is_new}, sum(gap * {name}) OVER test / {spread}, 0) AS {name}"
+        for name in others
+    )
+    return f"""
+    SELECT * EXCLUDE (gap) REPLACE ({residuals})
+    FROM (
+        SELECT *, {covariate} - avg({covariate}) OVER (PARTITION BY test_name, metric, in_b) AS gap
+        FROM {table}
+    )
+    WINDOW test AS (PARTITION BY test_name, metric)
+    """
+
+
+EXPERIMENT_ADJUSTED_EFFECTS = f"""
+WITH acts AS (
+    SELECT user_id, ts, 'orders' AS kind, 1::DECIMAL(18, 2) AS amount FROM ({ORDERS})
+    UNION ALL SELECT user_id, ts, 'revenue', revenue FROM ({ORDERS})
+    UNION ALL SELECT user_id, ts, 'visits', 1 FROM (SELECT DISTINCT * FROM visits)
+), users AS (
+    SELECT p.user_id, test_name, metric, arm = 'B' AS in_b,
+           sum(if(kind = 'orders' AND ts < enrolled_on, amount, 0))::DOUBLE AS bought,
+           sum(if(kind = 'revenue' AND ts < enrolled_on, amount, 0))::DOUBLE AS paid,
+           sum(if(kind = 'visits' AND ts < enrolled_on, amount, 0))::DOUBLE AS came,
+           sum(if(kind = metric AND ts >= enrolled_on, amount, 0))::DOUBLE AS raw
+    FROM (SELECT *, unnest(['orders', 'revenue', 'visits']) AS metric FROM ({PARTICIPANTS})) p
+    LEFT JOIN acts a
+        ON a.user_id = p.user_id AND ts::DATE BETWEEN enrolled_on - 28 AND enrolled_on + 13
+    WHERE enrolled_on + 13 < DATE '2024-04-01'
+    GROUP BY ALL
+), whole AS (
+    SELECT *, raw AS outcome, nullif(var_pop(bought) OVER side, 0) AS bought_spread,
+           nullif(var_pop(paid) OVER side, 0) AS paid_spread,
+           nullif(var_pop(came) OVER side, 0) AS came_spread
+    FROM users
+    WINDOW side AS (PARTITION BY test_name, metric, in_b)
+), less_orders AS ({_less_fit("whole", "bought", ("paid", "came", "outcome"))}),
+less_revenue AS ({_less_fit("less_orders", "paid", ("came", "outcome"))}),
+less_visits AS ({_less_fit("less_revenue", "came", ("outcome",))}),
+compared AS (
+    SELECT test_name, metric, count(*) FILTER (NOT in_b) AS n_a, count(*) FILTER (in_b) AS n_b,
+           avg(raw) FILTER (in_b) - avg(raw) FILTER (NOT in_b) AS raw_difference,
+           avg(outcome) FILTER (in_b) - avg(outcome) FILTER (NOT in_b) AS difference,
+           var_samp(raw) FILTER (NOT in_b) / n_a + var_samp(raw) FILTER (in_b) / n_b AS raw_v,
+           var_samp(outcome) FILTER (NOT in_b) / n_a + var_samp(outcome) FILTER (in_b) / n_b AS v,
+           sqrt(if(v <= 1e-9 * raw_v, 0, v)) AS se, {ratio("difference", "se")} AS z
+    FROM less_visits
+    GROUP BY test_name, metric
+)
+SELECT test_name, metric, n_a, n_b, raw_difference, difference,
+       difference - 1.959963984540054 * se AS ci_low,
+       difference + 1.959963984540054 * se AS ci_high,
+       {normal_p_value("z")} AS p_value, 1 - {ratio("se * se", "raw_v")} AS variance_reduction
+FROM compared
+"""

@@ -5,8 +5,14 @@ from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallywell.operators.sequential import StoppingRule, order_outcomes, sequential_test
+from tallywell.operators.sequential import (
+    StoppingRule,
+    effect_bounds,
+    order_outcomes,
+    sequential_test,
+)
 from tallywell.plans import experiments
 from tallywell.sources.catalog import SCHEMAS
 from tests.support.settings import COMPILED, settings
@@ -14,15 +20,19 @@ from tests.support.settings import COMPILED, settings
 OUTCOMES = "test string, in_b boolean, outcome double, dt date"
 
 
-def watched(table, days: list[tuple[list, list]], rule: StoppingRule) -> list:
-    """The test's rows, given the outcomes of sides a and b that complete on each day."""
+def completed(table, days: list[tuple[list, list]]):
+    """A test's table, given the outcomes of sides a and b that complete on each day."""
     rows = [
         ("t", in_b, outcome, date(2024, 1, 1) + timedelta(number))
         for number, sides in enumerate(days)
         for in_b, outcomes in zip((False, True), sides)
         for outcome in outcomes
     ]
-    return sequential_test(table(OUTCOMES, rows), ["test"], rule).orderBy("dt").collect()
+    return table(OUTCOMES, rows)
+
+
+def watched(table, days: list[tuple[list, list]], rule: StoppingRule) -> list:
+    return sequential_test(completed(table, days), ["test"], rule).orderBy("dt").collect()
 
 
 def test_one_look_by_hand(table):
@@ -69,3 +79,34 @@ def test_false_stops_stay_below_alpha_where_daily_z_tests_do_not(spark, test_dat
     assert len(rates) == 4 and min(row.looks for row in rates) > 30
     assert max(row.false_stop_rate for row in rates) <= 0.05
     assert min(row.peeking_rate for row in rates) > 2 * 0.05
+
+
+def test_an_interval_ends_where_the_test_would_just_reject(table):
+    rule = StoppingRule(prior_variance=2, min_size=2)
+    (row,) = effect_bounds(completed(table, [([0, 2], [6, 8])]), ["test"], 0.1, rule).collect()
+    assert (row.difference, row.decision) == (6, "b_wins")
+    for end in (row.ci_low, row.ci_high):
+        (shifted,) = watched(table, [([0, 2], [6 - end, 8 - end])], rule)
+        assert shifted.p_value == pytest.approx(rule.alpha)
+
+
+def test_a_test_without_an_effect_is_given_up_for_good(table):
+    days = [([0, 1] * n, [0, 1] * n) for n in (5, 50, 2000)] + [([0] * 900, [1] * 900)]
+    rows = effect_bounds(completed(table, days), ["test"], margin=0.05).orderBy("dt").collect()
+    assert [row.decision for row in rows] == ["continue"] * 2 + ["no_difference"] * 2
+    assert (rows[0].ci_low, rows[0].ci_high) == (None, None)
+    assert rows[1].ci_high > 0.05 > rows[2].ci_high and rows[3].ci_low > 0
+
+
+def test_the_intervals_of_all_days_hold_the_true_effect_at_once(spark):
+    in_b = F.xxhash64("id") < 0
+    outcomes = spark.range(0, 200 * 30 * 40, 1, 4).select(
+        (F.col("id") % 200).alias("test"),
+        F.date_from_unix_date((F.col("id") / (200 * 40)).cast("int")).alias("dt"),
+        in_b.alias("in_b"),
+        (F.randn(1) + 0.3 * in_b.cast("int")).alias("outcome"),
+    )
+    bounds = effect_bounds(outcomes, ["test"], 0.05, StoppingRule(prior_variance=0.1)).collect()
+    bounded = [row for row in bounds if row.ci_low is not None]
+    assert len({row.test for row in bounded if not row.ci_low <= 0.3 <= row.ci_high}) <= 10
+    assert len({row.test for row in bounded if row.decision == "b_wins"}) >= 190
