@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallywell.functions.numeric import ratio
 from tallywell.functions.text import has_words, normalized
 from tallywell.models.flat_prices import fit_price_model, valuation_errors
+from tallywell.models.hazards import HazardModel, fit_hazards
 from tallywell.models.robust_covariance import CoreSpec, flag_joint_outliers
 from tallywell.operators import charts, cleaning, dependence, pricing, summaries, survival
 from tallywell.operators.derivations import date_parts
@@ -187,6 +189,59 @@ def flat_sale_survival(
     )
 
 
+def _as_known_on(listings: DataFrame, day: date) -> DataFrame:
+    """The listings made by that day, their ``days`` on the market and whether they ``sold``."""
+    age = F.datediff(F.lit(day), "listed_on")
+    sold = (F.col("days_on_market") <= age).eqNullSafe(True)
+    days = F.least("days_on_market", age)
+    return listings.where(F.col("listed_on") <= day).withColumns({"days": days, "sold": sold})
+
+
+def _sale_hazards(listings: DataFrame, market: str) -> HazardModel:
+    features = {
+        "doubled_price_per_m2": F.log2(ratio("price", "total_area")),
+        "doubled_area": F.log2("total_area"),
+        "one_more_room": F.col("rooms"),
+        "ground_floor": F.col("floor_no") == 1,
+        "top_floor": F.col("floor_no") == F.col("floors_total"),
+    }
+    return fit_hazards(listings, "days", "sold", features, [market])
+
+
+def flat_sale_hazards(
+    spark: SparkSession, data_dir: str, *, last_day: date = LAST_DAY, confidence: float = 0.95
+) -> DataFrame:
+    """How price, size and floor change the rate at which a flat sells, other things being equal.
+
+    Flats are compared within their locality, and those unsold on ``last_day`` count for as long as
+    they were seen. One whose price, area, rooms or floors are unknown takes no part.
+    """
+    listings = _as_known_on(_listings(spark, data_dir), last_day)
+    placed = listings.withColumn("locality", normalized("locality"))
+    return _sale_hazards(placed, "locality").effects(confidence)
+
+
+def flat_sale_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    horizon: int = 30,
+    last_day: date = LAST_DAY,
+    city: str = CITY,
+) -> DataFrame:
+    """Each unsold flat's chance of selling within ``horizon`` days, given how long it has waited.
+
+    Nothing after ``last_day`` is used. Most localities are too small for a pace of sales of their
+    own, so there is one for the city and one for all others. The chance is null for a flat whose
+    price, area, rooms or floors are unknown.
+    """
+    in_city = normalized("locality").eqNullSafe(normalized(F.lit(city)))
+    listings = _as_known_on(_listings(spark, data_dir), last_day).withColumn("in_city", in_city)
+    model = _sale_hazards(listings, "in_city")
+    unsold = model.forecast(listings.where("NOT sold"), "days", horizon)
+    return unsold.select("listing_id", "days", "relative_hazard", "chance")
+
+
 def listing_market_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each flat's value by the flats of its locality, rooms and year, against its asking price."""
     listings = _listings(spark, data_dir).select(

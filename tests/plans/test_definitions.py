@@ -82,4 +82,6 @@ def test_only_estimates_and_models_lack_a_definition():
         "experiment_false_stops",
         "channel_path_attribution",
         "listing_joint_outliers",
+        "flat_sale_hazards",
+        "flat_sale_forecast",
     }
