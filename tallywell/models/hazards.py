@@ -161,6 +161,7 @@ class HazardModel:
         A ratio above 1 means ending sooner. A small ``drift_p_value`` says that the ratio changes
         with the duration (the score test of Grambsch and Therneau, 1994), so it is only an average.
         All are null for a feature that is constant within strata or follows from earlier ones.
+        One that alone decides the order of events gets an extreme ratio and a boundless interval.
         """
         errors, drifts = np.full((2, len(self.features)), np.nan)
         if self.used:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallywell.models.hazards import fit_hazards
 from tallywell.plans import flats
 from tallywell.sources.catalog import read_table
+from tests.support.failures import lose_executors, losses_after_checkpoints
 from tests.support.settings import COMPILED, settings
 
 SPELLS = "place string, days double, ended boolean, x double, y double"
@@ -89,6 +90,25 @@ def test_without_any_event_nothing_is_estimated(table):
     assert [row.chance for row in model.forecast(spells, "days", 9).collect()] == [0, 0]
 
 
+def test_a_step_that_overshoots_is_halved_also_when_executors_are_lost(spark, table, as_if_large):
+    # One marked row and one of 200 others end together, which is likeliest at a ratio of 200.
+    rows = [("a", 1, True, 1, 0), ("a", 1, True, 0, 0), *[("a", 2, False, 0, 0)] * 199]
+    with losses_after_checkpoints(spark):
+        model = fit_hazards(table(SPELLS, rows), "days", "ended", ["x"])
+        forecast = model.forecast(table(SPELLS, [("a", 0, False, 0, 0)]), "days", horizon=1)
+    lose_executors(spark)
+    assert model.effects().first().hazard_ratio == pytest.approx(200)
+    assert forecast.first().chance == pytest.approx(1 - math.exp(-2 / 400))
+
+
+def test_a_feature_that_decides_the_order_alone_is_not_called_significant(table):
+    rows = [("a", days, True, float(days < 4), days % 2) for days in range(1, 9)]
+    model = fit_hazards(table(SPELLS, rows), "days", "ended", ["x", "y"])
+    decisive, other = model.effects().collect()
+    assert decisive.hazard_ratio > 1e6 and decisive.ci_low < 1 and decisive.p_value > 0.9
+    assert 0 < other.ci_low < other.ci_high < 100
+
+
 def test_a_forecast_made_earlier_matches_the_sales_that_followed(spark, test_data):
     data_dir = str(test_data / "sf0.1")
     with settings(spark, COMPILED):
