@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.dates import date_of, period_start
 from tallywell.functions.numeric import ratio
-from tallywell.operators.distinct import SKETCH_BITS, count_bitmaps, count_distinct_ids, id_bitmaps
+from tallywell.operators.distinct import (
+    SKETCH_BITS,
+    count_bits,
+    count_distinct_ids,
+    id_bitmaps,
+    merge_dealt_bitmaps,
+)
+from tallywell.operators.grouping import dealt_by
 from tallywell.operators.joins import join_groups
 from tallywell.operators.ordering import with_ranks
 from tallywell.operators.reshape import stack_periods
@@ -59,17 +66,19 @@ def dashboard_cube(events: DataFrame, dims: Sequence[str], grain: str = "week")
     """
     dated = events.withColumn("period_start", period_start("ts", grain))
     finest, cell = ["period_start", *dims], ["period_start", "rolled_up", *dims]
+    rows = events.count()
+    counts = count_distinct_ids(dated, finest, {"interactions": "event_id"}, rows)
     interactions = (
-        _in_every_subset(count_distinct_ids(dated, finest, {"interactions": "event_id"}), dims)
+        _in_every_subset(counts, dims)
         .groupBy(*cell)
         .agg(F.sum("interactions").alias("interactions"))
     )
-    bitmaps = id_bitmaps(dated, finest, {"readers": "reader_id"})
+    bitmaps = id_bitmaps(dated, finest, {"readers": "reader_id"}, rows)
     # With all rows of the same 64 readers in one task, every subset is counted where they lie:
     # the rows are multiplied after the shuffle instead of before it.
-    by_reader = bitmaps.repartition("period_start", "word")
-    readers = count_bitmaps(_in_every_subset(by_reader, dims), cell, ["readers"])
-    return join_groups(interactions, readers, cell)
+    by_reader = dealt_by(bitmaps, ["period_start", "word"], rows * 2 ** len(dims))
+    subsets = merge_dealt_bitmaps(_in_every_subset(by_reader, dims), cell)
+    return join_groups(interactions, count_bits(subsets, cell, ["readers"]), cell)
 
 
 def daily_reach_summaries(events: DataFrame, dims: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallywell.functions.dates import seconds_between
 from tallywell.functions.numeric import as_double, ratio
-from tallywell.operators.distinct import count_bitmaps, id_bitmaps
+from tallywell.operators.distinct import count_bitmaps, count_bits, id_bitmaps
 from tallywell.operators.horizons import acted_within_horizon
 from tallywell.operators.joins import hot_keys, salt, with_scalars
 from tallywell.operators.reshape import aliased, ensure_groups
@@ -23,7 +23,7 @@ from tallywell.workspace import materialize
 def event_frequency(events: DataFrame, by: Sequence[str] = ("event_type",)) -> DataFrame:
     """Distinct events and users per group, and the group's share of all users in the log."""
     bitmaps = materialize(id_bitmaps(events, by, {"events": "event_id", "users": "user_id"}))
-    counts = count_bitmaps(bitmaps, by, ["events", "users"])
+    counts = count_bits(bitmaps, by, ["events", "users"])
     everyone = count_bitmaps(bitmaps, [], ["users"]).toDF("all_users")
     user_share = ratio("users", "all_users").alias("user_share")
     return with_scalars(counts, everyone).select(*counts.columns, user_share)

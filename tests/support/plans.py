@@ -1,5 +1,6 @@
 """Looking at how Spark will run a DataFrame."""
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from unittest.mock import patch
@@ -19,6 +20,12 @@ def largest_task_share(df: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffle_widths(plans: list[str], column: str) -> list[int]:
+    """The number of tasks of each shuffle in the plans that has the column among its keys."""
+    shuffles = re.findall(r"Exchange \w+partitioning\((.*), (\d+)\), [A-Z]", "\n".join(plans))
+    return [int(tasks) for keys, tasks in shuffles if re.search(rf"\b{column}#", keys)]
+
+
 @contextmanager
 def watching_plans(spark: SparkSession, look: Callable[[str], None]) -> Iterator[None]:
     """Show ``look`` the plan of whatever is about to be checkpointed, stored or collected."""

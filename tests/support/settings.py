@@ -41,3 +41,11 @@ def large_table_paths(spark: SparkSession) -> Iterator[None]:
     }
     with settings(spark, changed), patch("tallywell.operators.ordering.ROWS_PER_WINDOW", 0):
         yield
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Let a task hold so many ``rows``, in a session that by itself shuffles all into one task."""
+    bound = patch("tallywell.operators.grouping.ROWS_PER_TASK", rows)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}), bound:
+        yield
