@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tallywell.functions.numeric import finite, ratio
+from tallywell.functions.numeric import finite, ratio, total
 from tallywell.functions.parsing import parse_as
 from tallywell.operators.derivations import Aliases, normalize_text
+from tallywell.operators.grouping import reduce_by_key
 from tallywell.operators.joins import enrich
 from tallywell.operators.quantiles import MEDIAN, summarize
 from tallywell.operators.reshape import stack, stack_measures
@@ -120,9 +121,10 @@ def drop_copies(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
 def dedup_exact(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row by ``order`` of each set with equal ``keys``; ``copies`` is the set's size."""
     others = [name for name in df.columns if name not in (*keys, *order)]
-    sets = df.groupBy(*keys).agg(
-        F.min(F.struct(*order, *others)).alias("_first"), F.count("*").alias("copies")
+    rows = df.select(
+        *keys, F.struct(*order, *others).alias("_first"), F.lit(1).cast("bigint").alias("copies")
     )
+    sets = reduce_by_key(rows, keys, {"_first": F.min, "copies": total})
     return sets.select(
         *(name if name in keys else F.col("_first")[name].alias(name) for name in df.columns),
         "copies",

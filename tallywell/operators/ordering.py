@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallywell.functions.numeric import as_double
+from tallywell.operators.grouping import tasks_for
 from tallywell.operators.joins import enrich
 from tallywell.operators.reshape import stack_measures
 from tallywell.workspace import materialize, single_row
@@ -33,6 +34,15 @@ def _in_window(rows: WindowSpec, sums: Sequence[str], previous: Sequence[str]) -
     }
 
 
+def _sliced(df: DataFrame, by: Sequence[str], order: Sequence[str], tasks: int | None) -> DataFrame:
+    """The rows with their ``_slice``: the part of a group that lies in one range of the order."""
+    keys = [*by, *order]
+    ranges = df.repartitionByRange(*keys) if tasks is None else df.repartitionByRange(tasks, *keys)
+    slice_key = F.struct(*by, F.spark_partition_id().alias("_range"))
+    # Range bounds come from a sample, so they are fixed here for all readers.
+    return materialize(ranges.withColumn("_slice", slice_key))
+
+
 def accumulate(
     df: DataFrame,
     by: Sequence[str],
@@ -40,19 +50,22 @@ def accumulate(
     sums: Sequence[str],
     previous: Sequence[str] = (),
     largest_group: int | None = None,
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Relate each row to the rows before it in its group. ``order`` must not tie in a group.
 
     For each column ``c`` in ``sums`` this adds ``c_before``, the sum over the earlier rows, and
     ``c_total``, the sum over the group. For each other in ``previous`` it adds ``c_previous``, the
     value in the row just before. ``largest_group`` is a bound on a group's rows, if one is known.
+    ``most_rows`` is one on all rows; without it, a table that proves large is cut a second time.
     """
     if largest_group is not None and largest_group <= ROWS_PER_WINDOW:
         return df.withColumns(_in_window(Window.partitionBy(*by).orderBy(*order), sums, previous))
 
-    slice_key = F.struct(*by, F.spark_partition_id().alias("_range"))
-    # Range bounds come from a sample, so they are fixed here for both of the readers below.
-    rows = materialize(df.repartitionByRange(*by, *order).withColumn("_slice", slice_key))
+    tasks = tasks_for(df.sparkSession, most_rows or 0)
+    rows = _sliced(df, by, order, tasks)
+    if most_rows is None and (tasks := tasks_for(df.sparkSession, rows.count())):
+        rows = _sliced(rows.drop("_slice"), by, order, tasks)
 
     slices = rows.groupBy("_slice").agg(
         *(F.sum(name).alias(name) for name in sums),
@@ -61,6 +74,8 @@ def accumulate(
     across = Window.partitionBy(*(F.col("_slice")[key] for key in by)).orderBy("_slice._range")
     carry = _in_window(across, sums, previous)
     carried = slices.withColumns(carry).select("_slice", F.struct(*carry).alias("_carry"))
+    if tasks is not None:
+        rows, carried = (side.repartition(tasks, "_slice") for side in (rows, carried))
 
     within = Window.partitionBy("_slice").orderBy(*order)
     columns, inherited = _in_window(within, sums, previous), F.col("_carry")

@@ -53,10 +53,11 @@ def sessions(events: DataFrame, steps: Sequence[str], idle_minutes: int) -> Data
     )
 
 
-def transitions(events: DataFrame, idle_minutes: int) -> DataFrame:
+def transitions(events: DataFrame, idle_minutes: int, most_rows: int | None = None) -> DataFrame:
     """What follows each type of event within ``idle_minutes``, for how many users and how soon.
 
-    A null ``next_event`` means that nothing did: the user left.
+    A null ``next_event`` means that nothing did: the user left. ``most_rows`` is a bound on the
+    number of events, if one is known; it saves a shuffle and cannot change the result.
     """
     backwards = events.select(
         "user_id",
@@ -64,7 +65,9 @@ def transitions(events: DataFrame, idle_minutes: int) -> DataFrame:
         (-epoch_seconds("ts")).alias("age"),
         F.bitwise_not("event_id").alias("tie"),
     )
-    followed = accumulate(backwards, ["user_id"], ["age", "tie"], [], ["age", "event_type"])
+    followed = accumulate(
+        backwards, ["user_id"], ["age", "tie"], [], ["age", "event_type"], most_rows=most_rows
+    )
     wait = F.col("age") - F.col("age_previous")
     in_time = wait <= 60 * idle_minutes
     moves = materialize(

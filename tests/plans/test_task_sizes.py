@@ -9,10 +9,11 @@ from math import ceil
 
 import pytest
 
-from tallywell.plans import news, news_sql
+from tallywell.operators.ordering import accumulate
+from tallywell.plans import news, news_sql, product, product_sql
 from tallywell.sources.catalog import read_table
 from tests.support.definitions import assert_matches_sql
-from tests.support.plans import shuffle_widths, watching_plans
+from tests.support.plans import largest_task_share, shuffle_widths, watching_plans
 from tests.support.settings import small_tasks
 
 ROWS_PER_TASK = 200
@@ -31,3 +32,23 @@ def test_the_cube_has_tasks_for_every_subset_of_its_filters(spark, awkward_dir,
     tasks = read_table(spark, awkward_dir, "card_events").count() / ROWS_PER_TASK
     events, subsets = ceil(tasks), ceil(8 * tasks)
     assert sorted(shuffle_widths(plans, "word")) == [1, 1, events, events, subsets]
+
+
+def test_transitions_have_tasks_for_all_events(spark, awkward_dir, plans):
+    transitions = product.event_transitions(spark, awkward_dir)
+    assert_matches_sql(transitions, product_sql.EVENT_TRANSITIONS, awkward_dir)
+    tasks = ceil(read_table(spark, awkward_dir, "app_log").count() / ROWS_PER_TASK)
+    assert shuffle_widths(plans, "event_id") == [tasks, 1]
+    assert shuffle_widths(plans, "user_id") == [tasks]
+    assert shuffle_widths(plans, "_slice").count(tasks) == 2
+
+
+@pytest.mark.parametrize("known", [{}, {"most_rows": 6000}])
+def test_running_sums_are_cut_by_their_rows(spark, known):
+    rows = spark.range(6000).selectExpr("id", "if(id < 2000, 0, id div 10) AS user", "1 AS n")
+    with small_tasks(spark, ROWS_PER_TASK):
+        summed = accumulate(rows, ["user"], ["id"], ["n"], ["id"], **known)
+        found = summed.select("id", "n_before", "n_total", "id_previous").collect()
+        assert largest_task_share(summed) * 6000 <= 5 * ROWS_PER_TASK
+    places = [(n, n, 2000) if n < 2000 else (n, n % 10, 10) for n in range(6000)]
+    assert sorted(found) == [(n, at, size, n - 1 if at else None) for n, at, size in places]
