@@ -24,12 +24,18 @@ from tallywell.operators.summaries import share_of_total
 from tallywell.workspace import materialize
 
 
-def daily_interactions(events: DataFrame, dims: Sequence[str]) -> DataFrame:
-    """Interactions and readers per ``event_date`` and ``dims``, and their share of the day."""
+def daily_interactions(
+    events: DataFrame, dims: Sequence[str], rows: int | None = None
+) -> DataFrame:
+    """Interactions and readers per ``event_date`` and ``dims``, and their share of the day.
+
+    ``rows`` is the size of ``events``, if known; it saves a pass and cannot change the result.
+    """
     counts = count_distinct_ids(
         events.withColumn("event_date", date_of("ts")),
         ["event_date", *dims],
         {"interactions": "event_id", "readers": "reader_id"},
+        rows,
     )
     return counts.withColumn("day_share", share_of_total("interactions", ["event_date"]))
 

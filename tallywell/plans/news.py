@@ -59,4 +59,6 @@ def news_dashboard_extract(
     events = run_sql(spark, CARD_EVENTS_EXTRACT, tables)
     export = export_csv(events, f"{output_dir}/card_events_csv")
     exported = scan_csv(spark, literal_path(export), events.schema)
-    return publish(dashboards.daily_interactions(exported, FILTERS), f"{output_dir}/dashboard")
+    # The count only sets the number of tasks; taken from the export, it would parse every field.
+    dashboard = dashboards.daily_interactions(exported, FILTERS, rows=events.count())
+    return publish(dashboard, f"{output_dir}/dashboard")

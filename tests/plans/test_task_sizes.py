@@ -52,3 +52,10 @@ def test_running_sums_are_cut_by_their_rows(spark, known):
         assert largest_task_share(summed) * 6000 <= 5 * ROWS_PER_TASK
     places = [(n, n, 2000) if n < 2000 else (n, n % 10, 10) for n in range(6000)]
     assert sorted(found) == [(n, at, size, n - 1 if at else None) for n, at, size in places]
+
+
+def test_the_extract_has_tasks_for_its_events_and_readers(spark, awkward_dir, plans, tmp_path):
+    dashboard = news.news_dashboard_extract(spark, awkward_dir, str(tmp_path))
+    assert_matches_sql(dashboard, news_sql.NEWS_DASHBOARD_EXTRACT, awkward_dir)
+    tasks = read_table(spark, awkward_dir, "card_events").count() / ROWS_PER_TASK
+    assert shuffle_widths(plans, "word") == [ceil(2 * tasks), 1]
